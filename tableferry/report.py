@@ -1,0 +1,144 @@
+"""Run the steps of a migration, one object at a time, and report a status for each."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tableferry.names import ObjectName
+from tableferry.runtime import local_frame
+
+SUCCESS, FAILED, DRY_RUN_SUCCESS = "SUCCESS", "FAILED", "DRY_RUN_SUCCESS"
+
+REPORT = """
+    object_name string, object_type string, source_name string, target_name string,
+    provider string, method string, status_code string, command_code string,
+    action string, reason string, status_text string, source_rows bigint, target_rows bigint,
+    started_at timestamp_ntz, finished_at timestamp_ntz
+"""
+
+logger = logging.getLogger("tableferry")
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """What became of one object."""
+
+    status_text: str
+    status_code: str = SUCCESS
+    command_code: str | None = None
+    action: str | None = None
+    reason: str | None = None
+    source_rows: int | None = None
+    target_rows: int | None = None
+
+    @classmethod
+    def verified(cls, rows: int, status_text: str, **details: str | None) -> Outcome:
+        """A success whose target was found to have as many rows as its source."""
+        return cls(status_text, source_rows=rows, target_rows=rows, **details)
+
+
+@dataclass(frozen=True)
+class Step:
+    """The migration of one object, checked and ready to run."""
+
+    object_type: str
+    source: ObjectName
+    target: ObjectName
+    method: str
+    run: Callable[[], Outcome]
+    provider: str | None = None
+
+
+@dataclass(frozen=True)
+class RunLog:
+    """A table that keeps the statuses of a request, so that a later run can take it up again."""
+
+    table: str
+    request_id: int
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The statuses of all runs of the request so far."""
+        if not spark.catalog.tableExists(self.table):
+            return self._keyed(local_frame(spark, [], REPORT), 0)
+        return spark.table(self.table).where(F.col("request_id") == self.request_id)
+
+    def progress(self, spark: SparkSession) -> tuple[int, set[tuple[str, str]]]:
+        """The number of runs so far, and the source and target of each real success."""
+        done = (F.col("status_code") == SUCCESS) & ~F.col("command_code").eqNullSafe(DRY_RUN_SUCCESS)
+        objects = (
+            self.read(spark)
+            .groupBy("source_name", "target_name")
+            .agg(F.max("run_no").alias("run_no"), F.bool_or(done).alias("done"))
+            .collect()
+        )
+        runs = max((row.run_no for row in objects), default=0)
+        return runs, {(row.source_name, row.target_name) for row in objects if row.done}
+
+    def append(self, statuses: DataFrame, run_no: int) -> None:
+        self._keyed(statuses, run_no).write.saveAsTable(self.table, mode="append")
+
+    def _keyed(self, statuses: DataFrame, run_no: int) -> DataFrame:
+        request, run = F.lit(self.request_id).cast("long"), F.lit(run_no)
+        return statuses.select(
+            F.xxhash64(request, run, "object_type", "source_name").alias("report_id"),
+            request.alias("request_id"),
+            run.alias("run_no"),
+            "*",
+        )
+
+
+def describe_error(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
+def run_steps(
+    spark: SparkSession, steps: Iterable[Step], log: RunLog | None = None, keep_going: bool = False
+) -> DataFrame:
+    """Run the steps in order and return one status each. An error becomes a FAILED status.
+
+    The run stops at its first failure unless told to keep going. With a log, each status is stored
+    as soon as it is known, and objects that the request has migrated before are skipped.
+    """
+    runs, finished = log.progress(spark) if log else (0, set())
+    statuses = []
+    for step in steps:
+        if (str(step.source), str(step.target)) in finished:
+            continue
+        status = _attempt(step)
+        statuses.append(status)
+        if log:
+            log.append(local_frame(spark, [status], REPORT), runs + 1)
+        if status["status_code"] == FAILED and not keep_going:
+            break
+    return local_frame(spark, statuses, REPORT)
+
+
+def _attempt(step: Step) -> dict[str, object]:
+    started_at = _now()
+    try:
+        outcome = step.run()
+    except Exception as error:
+        logger.debug("%s of %s failed", step.method, step.source, exc_info=True)
+        outcome = Outcome(describe_error(error), FAILED)
+    logger.info("%s %s -> %s: %s", step.method, step.source, step.target, outcome.status_code)
+    return {
+        "object_name": step.source.name,
+        "object_type": step.object_type,
+        "source_name": str(step.source),
+        "target_name": str(step.target),
+        "provider": step.provider,
+        "method": step.method,
+        "started_at": started_at,
+        "finished_at": _now(),
+        **asdict(outcome),
+    }
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
