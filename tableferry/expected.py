@@ -1,7 +1,7 @@
 """Independent statements of what the reports return, written for DuckDB and used to test them.
 
-Each lies in the folder ``sql`` beside its report, under the report's name. ``{{name}}`` in one
-stands for the statement in the neighbouring file of that name.
+Each lies in the folder ``sql`` beside its report, under the report's name. ``{{name}}`` stands for
+the statement in a neighbouring file, and ``{{package/name}}`` for one of another package.
 """
 
 from __future__ import annotations
@@ -19,5 +19,9 @@ def expected_sql(report: Callable[..., object]) -> str | None:
 
 
 def _expanded(file: Path) -> str:
-    text = file.read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda name: f"(\n{_expanded(file.with_stem(name[1]))})", text)
+    def included(mention: re.Match[str]) -> str:
+        package, name = mention.groups()
+        folder = file.parents[2] / package / "sql" if package else file.parent
+        return f"(\n{_expanded(folder / f'{name}.sql')})"
+
+    return re.sub(r"\{\{(?:(\w+)/)?(\w+)\}\}", included, file.read_text(encoding="utf-8"))

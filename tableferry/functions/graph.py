@@ -21,15 +21,15 @@ _FARTHEST = 2**31
 def longest_chains(nodes: DataFrame) -> DataFrame:
     """Give each node the least level that is at least its own and above that of all its inputs.
 
-    ``nodes`` has ``node``, ``level`` and ``inputs``, a list of other nodes. The result has ``node``
-    and ``level``, which is null for nodes that lie on a loop or depend on one.
+    ``nodes`` has ``node``, ``level`` and ``inputs``, a list of nodes that all have a row. In the
+    result, ``level`` is null for nodes that lie on a loop or depend on one. Other columns are kept.
     """
     waits = F.transform(
         "inputs", lambda name: F.struct(name.alias("input"), F.lit(1).cast("long").alias("gap"))
     )
-    start = nodes.select("node", F.col("level").cast("long"), waits.alias("waits"))
+    start = nodes.withColumns({"level": F.col("level").cast("long"), "waits": waits}).drop("inputs")
     settled = _until_stable(start, _fold_inputs, F.count_if(F.size("waits") > 0))
-    return settled.select("node", F.when(F.size("waits") == 0, F.col("level")).alias("level"))
+    return settled.withColumn("level", F.when(F.size("waits") == 0, F.col("level"))).drop("waits")
 
 
 def _fold_inputs(state: DataFrame) -> DataFrame:
@@ -40,19 +40,20 @@ def _fold_inputs(state: DataFrame) -> DataFrame:
         F.get("waits", 0).alias("onward"),
     )
     folded = F.col("input_level").isNotNull()
+    own = state.drop("level", "waits").columns
     return (
-        state.select("node", "level", F.inline_outer("waits"))
+        state.select(*own, "level", F.inline_outer("waits"))
         .join(simple, "input", "left")
         .select(
-            "node",
+            *own,
             F.greatest("level", F.col("input_level") + F.col("gap")).alias("level"),
             F.when(folded, F.col("onward.input")).otherwise(F.col("input")).alias("input"),
             (F.col("gap") + F.coalesce("onward.gap", F.lit(0))).alias("gap"),
         )
         .repartition("node")
-        .groupBy("node", "input")
+        .groupBy(*own, "input")
         .agg(F.max("level").alias("level"), F.least(F.max("gap"), F.lit(_FARTHEST)).alias("gap"))
-        .groupBy("node")
+        .groupBy(*own)
         .agg(
             F.max("level").alias("level"),
             F.collect_list(F.when(F.isnotnull("input"), F.struct("input", "gap"))).alias("waits"),

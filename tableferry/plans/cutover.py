@@ -10,7 +10,7 @@ from tableferry.functions.running import in_ordered_blocks, with_running_total
 from tableferry.names import SOURCE_CATALOG
 from tableferry.plans.jobs import table_users
 from tableferry.plans.storage import table_sizes
-from tableferry.plans.views import view_references, views_read
+from tableferry.plans.views import view_nodes, view_references
 from tableferry.runtime import store
 from tableferry.sources.exports import VIEW, of_type, tables_of
 
@@ -134,10 +134,5 @@ def _view_levels(source: DataFrame, placed: DataFrame, catalog: str) -> DataFram
     windows = placed.select(F.col("full_name").alias("referenced_name"), "window_no")
     reads = view_references(source, catalog).join(windows, "referenced_name", "left")
     earliest = F.coalesce(F.max("window_no"), F.lit(1))
-    views = (
-        of_type(source, VIEW)
-        .join(reads, F.col("full_name") == F.col("view_name"), "left")
-        .groupBy(F.col("full_name").alias("node"))
-        .agg((F.shiftleft(earliest, _STEP_BITS) + 1).alias("level"), views_read().alias("inputs"))
-    )
-    return graph.longest_chains(views).toDF("full_name", "level")
+    nodes = view_nodes(source, reads, level=F.shiftleft(earliest, _STEP_BITS) + 1)
+    return graph.longest_chains(nodes).withColumnRenamed("node", "full_name")

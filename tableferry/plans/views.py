@@ -91,29 +91,28 @@ def view_references(objects: DataFrame, catalog: str = SOURCE_CATALOG) -> DataFr
     )
 
 
-def views_read() -> Column:
-    """Aggregate one view's references into a list of views, which its own text bounds."""
-    return F.collect_list(F.when(F.col("referenced_type") == VIEW, F.col("referenced_name")))
+def view_nodes(objects: DataFrame, references: DataFrame, level: Column) -> DataFrame:
+    """Every view as a ``node`` whose ``inputs`` are the views it reads, a list its text bounds.
+
+    ``level`` is an aggregate over the view's references.
+    """
+    read_view = F.when(F.col("referenced_type") == VIEW, F.col("referenced_name"))
+    return (
+        of_type(objects, VIEW)
+        .join(references, F.col("full_name") == F.col("view_name"), "left")
+        .groupBy(F.col("full_name").alias("node"))
+        .agg(level.alias("level"), F.collect_list(read_view).alias("inputs"))
+    )
 
 
 def creation_order(objects: DataFrame, catalog: str = SOURCE_CATALOG) -> DataFrame:
     """The wave in which each view can be created; null if a loop of views stands in the way."""
-    stacked = (
-        view_references(objects, catalog)
-        .groupBy(F.col("view_name").alias("node"))
-        .agg(views_read().alias("inputs"))
-    )
-    waves = graph.longest_chains(stacked.withColumn("level", F.lit(1)))
-    wave = F.when(F.col("inputs").isNull(), 1).otherwise(F.col("level")).cast("int")
-    return (
-        of_type(objects, VIEW)
-        .join(stacked.join(waves, "node"), F.col("full_name") == F.col("node"), "left")
-        .select(
-            "full_name",
-            F.coalesce(F.array_size("inputs"), F.lit(0)).alias("view_inputs"),
-            wave.alias("wave"),
-            wave.isNull().alias("blocked_by_loop"),
-        )
+    nodes = view_nodes(objects, view_references(objects, catalog), level=F.lit(1))
+    return graph.longest_chains(nodes.withColumn("view_inputs", F.size("inputs"))).select(
+        F.col("node").alias("full_name"),
+        "view_inputs",
+        F.col("level").cast("int").alias("wave"),
+        F.col("level").isNull().alias("blocked_by_loop"),
     )
 
 
