@@ -7,7 +7,7 @@ together and rejects maps. The expressions here give it the missing markers.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_
 
@@ -49,6 +49,39 @@ def digest(hash_column: str, where: str = "true") -> Column:
     return F.expr(f"md5({sums})")
 
 
+def groupable(value: Column, data_type: T.DataType) -> Column:
+    """The value in a form fit for grouping: maps become sorted lists of entries, variants text.
+
+    Spark 4.1 accepts maps as grouping keys, but turns their null numbers into arbitrary ones.
+    """
+    if isinstance(data_type, T.VariantType):
+        return F.to_json(value)
+    converted = _inside(value, data_type, groupable)
+    return F.sort_array(F.map_entries(converted)) if isinstance(data_type, T.MapType) else converted
+
+
+def restored(value: Column, data_type: T.DataType) -> Column:
+    """The value of the given type that ``groupable`` turned into this one."""
+    if isinstance(data_type, T.VariantType):
+        return F.parse_json(value)
+    rebuilt = F.map_from_entries(value) if isinstance(data_type, T.MapType) else value
+    return _inside(rebuilt, data_type, restored)
+
+
+def _inside(
+    value: Column, data_type: T.DataType, convert: Callable[[Column, T.DataType], Column]
+) -> Column:
+    """Convert the fields, elements or map values of a value, if any of them needs it."""
+    if not any(kind in data_type.simpleString()[1:] for kind in ("map<", "variant")):
+        return value
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(value, lambda element: convert(element, data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        return F.transform_values(value, lambda _, held: convert(held, data_type.valueType))
+    fields = (convert(value[field.name], field.dataType).alias(field.name) for field in data_type)
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
 def _terms(value: str, data_type: T.DataType, level: int = 0) -> list[str]:
     """SQL expressions that together tell ``value`` from every other value of its type."""
     item = f"_item{level}"

@@ -112,6 +112,7 @@ def _swap(swap: Swap, folder: str) -> Outcome:
         return Outcome.verified(swap.finish(), "finished an interrupted swap", action="resume")
     copy = external_copy(swap.spark, swap.name, folder)
     if copy.source.object_type == EXTERNAL:
+        swap.clear_marks()
         return Outcome("already external at this location", action="none")
     reused = _verify_leftover(swap, copy)
     if not reused:

@@ -177,7 +177,7 @@ class Swap:
         except Exception:
             if retired and not self._is_name_taken():
                 ddl.rename_table(self.spark, self.retired, self.name)
-                ddl.unset_properties(self.spark, self.name, SERVES)
+                self.clear_marks()
                 self._follow_files(replace(retired, name=self.name))
             raise
 
@@ -187,17 +187,20 @@ class Swap:
         if VERIFIED_ROWS not in table.properties:
             raise MigrationError(f"{self.name} is not the verified successor of {self.retired}")
         verified = int(table.properties[VERIFIED_ROWS])
-        self._follow_files(table)
         if self.helper(self.retired):
+            partitions.sync_with_storage(self.spark, table)
             rows = fresh_rows(self.spark, self.name).count()
             if rows != verified:
                 raise VerificationError(f"{self.name} has {rows} rows, not the {verified} verified")
             if self.helper(self.staging):
                 ddl.drop_table(self.spark, self.staging)
             ddl.drop_table(self.spark, self.retired)
-        ddl.unset_properties(self.spark, self.name, SERVES, VERIFIED_ROWS)
+        self.clear_marks()
         return verified
 
+    def clear_marks(self) -> None:
+        ddl.unset_properties(self.spark, self.name, SERVES, VERIFIED_ROWS)
+
     def finish(self) -> int:
         """Run the stages that follow ``release_name``."""
         self.take_name()

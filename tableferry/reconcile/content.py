@@ -6,12 +6,13 @@ Rows are reduced to hashes where they are read. Only hashes are shuffled, except
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from tableferry.functions.rows import columns, digest, row_hash
+from tableferry.functions.rows import columns, digest, groupable, restored, row_hash
 from tableferry.names import quote
 from tableferry.reconcile.sides import SIDES, per_side, side_name, stacked
 from tableferry.runtime import BROADCAST_ROWS, store
@@ -72,9 +73,12 @@ def differing_rows(
     suspects = store(unbalanced(rows, "_high", "_low").drop("_net"), count=F.count("*"))
     if suspects.figures["count"] <= broadcast_rows:
         rows = rows.join(F.broadcast(suspects.rows), ["_high", "_low"], "left_semi")
-    values = columns(source.columns)
-    return unbalanced(rows, *values).select(
-        side_name(F.col("_net") > 0), F.abs("_net").alias("surplus"), *values
+
+    def each_column(convert: Callable[[Column, DataType], Column]) -> list[Column]:
+        return [convert(F.col(quote(f.name)), f.dataType).alias(f.name) for f in source.schema]
+
+    return unbalanced(rows, "_high", *each_column(groupable)).select(
+        side_name(F.col("_net") > 0), F.abs("_net").alias("surplus"), *each_column(restored)
     )
 
 

@@ -17,8 +17,8 @@ _MICROSECONDS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
-# With Spark's defaults, text formats cut timestamps to milliseconds, trim text and split rows at
-# line breaks. These options prevent that.
+# With Spark's defaults, text formats cut timestamps to milliseconds, trim text, split rows at line
+# breaks and take empty text for null. These options prevent that.
 LOSSLESS_OPTIONS = {
     "json": _MICROSECONDS,
     "csv": {
@@ -26,7 +26,7 @@ LOSSLESS_OPTIONS = {
         "multiLine": "true",
         "lineSep": "\n",
         "escape": '"',
-        "nullValue": "\\N",
+        "nullValue": "\N{SYMBOL FOR NULL}",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },

@@ -14,13 +14,12 @@ def list_files(spark: SparkSession, *folders: str) -> DataFrame:
 
     No file is opened, and Spark spreads the listing of many folders over the cluster.
     """
-    plus_kept = F.replace("path", F.lit("+"), F.lit("%2B"))
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(list(folders))
         .select(
-            F.url_decode(plus_kept).alias("file_uri"),
+            F.col("path").alias("file_uri"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         )
