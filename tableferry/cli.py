@@ -71,6 +71,8 @@ _ARGUMENTS = {
     "--target-function": {"help": "a new name, for a single function"},
     "--location": {"help": "make the target external, at this storage location"},
     "--compare-values": {"action": "store_true", "help": "verify every value, not only counts"},
+    "--trust-file-times": {"action": "store_true", "help": "skip partitions without newer files"},
+    "--parallel": {"type": int, "default": 1, "help": "how many tables to handle at once"},
     "--count-rows": {"action": "store_true", "help": "also compare the views' row counts"},
     "--apply": {"action": "store_false", "dest": "dry_run", "help": "default: a dry run"},
     "--query": {"help": "SQL whose result becomes the target"},
@@ -89,18 +91,19 @@ _ARGUMENTS = {
 _ROUTE = "source_schema target_catalog --target-schema --log"
 _FULL_ROUTE = "source_schema target_catalog target_schema --log"
 _COMMANDS = {
-    "schema": (tableferry.migrate_schema, f"{_ROUTE} --mounts"),
+    "schema": (tableferry.migrate_schema, f"{_ROUTE} --mounts --parallel"),
     "clone": (
         tableferry.clone_tables,
-        f"{_ROUTE} --tables --target-table --location --compare-values",
+        f"{_ROUTE} --tables --target-table --location --parallel "
+        "--compare-values --trust-file-times",
     ),
     "rewrite": (
         _rewrite,
         "source_table target_catalog --target-schema --log --target-table --location "
         "--query --file-format --option --partition-by",
     ),
-    "sync": (tableferry.sync_tables, f"{_FULL_ROUTE} --tables --apply --mounts"),
-    "align": (tableferry.align_tables, f"{_ROUTE} --tables --target-table --mounts"),
+    "sync": (tableferry.sync_tables, f"{_FULL_ROUTE} --tables --apply --mounts --parallel"),
+    "align": (tableferry.align_tables, f"{_ROUTE} --tables --target-table --mounts --parallel"),
     "convert": (tableferry.externalize_in_place, f"{_FULL_ROUTE} tables --mounts"),
     "swap": (
         tableferry.externalize_by_copy,

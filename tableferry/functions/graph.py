@@ -12,8 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions.joins import lookup
 from tableferry.runtime import store
 
+# A node jumps over a neighbour only if that leaves it at most this many links, or none more than it
+# had. Otherwise it keeps the link and waits: that costs passes, but never changes a result.
+_MOST_LINKS = 256
+
 # Distances double in every pass over a loop. They mean nothing there, but must not overflow.
 _FARTHEST = 2**31
 
@@ -32,23 +37,25 @@ def longest_chains(nodes: DataFrame) -> DataFrame:
     return settled.withColumn("level", F.when(F.size("waits") == 0, F.col("level"))).drop("waits")
 
 
+def _may_jump(own_links: Column, onward_links: Column) -> Column:
+    return (onward_links <= 1) | (own_links.cast("long") * onward_links <= _MOST_LINKS)
+
+
 def _fold_inputs(state: DataFrame) -> DataFrame:
-    """Replace each wait for a node that itself waits for at most one other by what it knows."""
-    simple = state.where(F.size("waits") <= 1).select(
-        F.col("node").alias("input"),
-        F.col("level").alias("input_level"),
-        F.get("waits", 0).alias("onward"),
-    )
-    folded = F.col("input_level").isNotNull()
+    """Take over the level that each input has so far, and wait for its inputs instead."""
     own = state.drop("level", "waits").columns
+    inputs = state.selectExpr("node AS input", "level AS input_level", "waits AS onward")
+    unchanged = F.array(F.struct("input", F.lit(0).cast("long").alias("gap")))
+    jumps = _may_jump(F.col("links"), F.array_size("onward"))
     return (
-        state.select(*own, "level", F.inline_outer("waits"))
-        .join(simple, "input", "left")
+        state.select(*own, "level", F.size("waits").alias("links"), F.inline_outer("waits"))
+        .join(inputs, "input", "left")
+        .withColumn("next", F.explode_outer(F.when(jumps, F.col("onward")).otherwise(unchanged)))
         .select(
             *own,
             F.greatest("level", F.col("input_level") + F.col("gap")).alias("level"),
-            F.when(folded, F.col("onward.input")).otherwise(F.col("input")).alias("input"),
-            (F.col("gap") + F.coalesce("onward.gap", F.lit(0))).alias("gap"),
+            "next.input",
+            (F.col("gap") + F.col("next.gap")).alias("gap"),
         )
         .repartition("node")
         .groupBy(*own, "input")
@@ -61,27 +68,32 @@ def _fold_inputs(state: DataFrame) -> DataFrame:
     )
 
 
-def reachable_leaves(edges: DataFrame) -> DataFrame:
+def reachable_leaves(links: DataFrame, leaves: DataFrame) -> DataFrame:
     """The distinct leaves that each node reaches at any depth, as ``node`` and ``leaf``.
 
-    ``edges`` has distinct rows of ``node``, ``target`` and ``is_leaf``. Loops are allowed.
+    Both inputs have two columns: a node and the node or leaf it points to. Loops are allowed.
     """
-    closed = _until_stable(edges, _inherit_leaves, F.count_if("is_leaf"))
+    edges = links.select("*", F.lit(False)).union(leaves.select("*", F.lit(True)))
+    start = edges.toDF("node", "target", "is_leaf").distinct()
+    closed = _until_stable(start, _inherit_leaves, F.count_if("is_leaf"))
     return closed.where("is_leaf").select("node", F.col("target").alias("leaf"))
 
 
 def _inherit_leaves(edges: DataFrame) -> DataFrame:
-    """Take over the leaves of each linked node, and skip it if it has at most one link itself."""
+    """Take over the leaves that each linked node has so far, and link to its links instead."""
     leaves = edges.where("is_leaf")
     links = edges.where("NOT is_leaf").select("node", F.col("target").alias("via"))
     inherited = links.join(leaves.withColumnRenamed("node", "via"), "via").drop("via")
-    onward = (
-        links.groupBy("node")
-        .agg(F.when(F.count("*") == 1, F.max("via")).otherwise(F.col("node")).alias("target"))
-        .withColumnRenamed("node", "via")
+    linked = links.groupBy("node").agg(F.collect_list("via").alias("onward"))
+    jumps = _may_jump(F.col("links"), F.size("onward"))
+    targets = F.when(jumps, F.col("onward")).otherwise(F.array("via"))
+    shortcuts = (
+        linked.select("node", F.size("onward").alias("links"), F.explode("onward").alias("via"))
+        .transform(lookup, linked.withColumnRenamed("node", "via"), "via", "inner")
+        .select("node", F.explode(targets).alias("target"), F.lit(False).alias("is_leaf"))
+        .where("node != target")
     )
-    moved = links.join(onward, "via").select("node", "target", F.lit(False).alias("is_leaf"))
-    return leaves.unionByName(inherited).unionByName(moved.where("node != target")).distinct()
+    return leaves.unionByName(inherited).unionByName(shortcuts).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -102,14 +114,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang the greater neighbours of each node on its least neighbour."""
     least = links.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    return links.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return lookup(links, least, "low").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its lesser neighbours on the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return links.join(least, "high").select(moved, "least").toDF("high", "low").distinct()
+    return lookup(links, least, "high").select(moved, "least").toDF("high", "low").distinct()
 
 
 def _until_stable(

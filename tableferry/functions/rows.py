@@ -37,13 +37,14 @@ def row_hash(fields: Iterable[T.StructField], seed: int = 0) -> Column:
     return F.expr(f"xxhash64({', '.join([str(seed), *terms])})")
 
 
-def digest(hash_column: str, where: str = "true") -> Column:
+def digest(hashed: str, where: str = "true") -> Column:
     """Aggregate row hashes into a short text that depends on neither order nor partitioning.
 
-    Hashes are added up, so a repeated row changes the digest. It is null without rows.
+    Both arguments are SQL expressions. Hashes are added up, so a repeated row changes the digest.
+    It is null without rows.
     """
     sums = " || ':' || ".join(
-        f"sum(if({where}, shiftrightunsigned({hash_column}, {shift}) & 65535, NULL))"
+        f"sum(if({where}, shiftrightunsigned({hashed}, {shift}) & 65535, NULL))"
         for shift in _PIECE_SHIFTS
     )
     return F.expr(f"md5({sums})")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions.joins import lookup
 from tableferry.runtime import store
 
 
@@ -63,7 +64,7 @@ def _rare_first(sets: DataFrame) -> DataFrame:
     tokens = sets.select("set_id", "is_left", F.explode("tokens").alias("token"))
     ordered = F.sort_array(F.collect_list(F.struct("count", "token")))
     return (
-        tokens.join(tokens.groupBy("token").count(), "token")
+        lookup(tokens, tokens.groupBy("token").count(), "token")
         .groupBy("set_id", "is_left")
         .agg(ordered["token"].alias("tokens"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions.joins import lookup
 from tableferry.functions.running import with_running_total
 from tableferry.functions.sqltext import first_match
 from tableferry.history.reports import failed, once
@@ -59,7 +60,7 @@ def ranked_causes(reports: DataFrame) -> DataFrame:
     ranks = with_running_total(ties, "through", F.col("count"), order=[F.desc("failures")]).select(
         "failures", (F.col("through") - F.col("count") + 1).cast("int").alias("cause_rank")
     )
-    return causes.join(ranks, "failures").select(*causes.columns, "cause_rank")
+    return lookup(causes, ranks, "failures").select(*causes.columns, "cause_rank")
 
 
 def message_groups(reports: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def message_groups(reports: DataFrame) -> DataFrame:
     ).rows
     templates = _templates(failures.select("pattern").distinct())
     return (
-        failures.join(templates, "pattern", "left")
+        lookup(failures, templates, "pattern")
         .groupBy(*cause, F.coalesce("template", "pattern").alias("template"))
         .agg(*_tallies(), F.min_by("message", "report_id").alias("example"))
     )

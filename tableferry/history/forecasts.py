@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions.joins import lookup
 from tableferry.functions.mounts import MOUNT_SCHEME
 from tableferry.history.reports import failed, once, succeeded
 from tableferry.names import SOURCE_CATALOG
@@ -77,7 +78,7 @@ def failure_risks(
 
     def with_rate(rows: DataFrame, name: str, key: list[str], broader: Column) -> DataFrame:
         rate = (F.col("failures") + smoothing * broader) / (F.col("tries") + smoothing)
-        joined = rows.join(tallies(*key), key, "left")
+        joined = lookup(rows, tallies(*key), key)
         return joined.withColumn(name, F.coalesce(rate, broader)).drop("tries", "failures")
 
     def odds(rate: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.history.reports import failed, is_migration, once, rows_copied, succeeded
-from tableferry.names import SOURCE_CATALOG
+from tableferry.names import SOURCE_CATALOG, TARGET_CATALOG
 from tableferry.sources.exports import in_catalog, tables_and_views_of
 
 
@@ -71,3 +71,20 @@ def daily_progress(
         .withColumn("remaining", F.sum("migrated").over(schema) - F.col("migrated_so_far"))
         .where(F.col("progress_day").isNotNull())
     )
+
+
+def lost_targets(reports: DataFrame, target: DataFrame, catalog: str = TARGET_CATALOG) -> DataFrame:
+    """Targets that the log reports as migrated but the catalog lacks, with their last success.
+
+    A restart trusts the log and would skip them, so they have to be requested anew.
+    """
+    existing = tables_and_views_of(target).select(in_catalog(catalog).alias("target_name"))
+    latest = F.max(F.struct("finished_at", "report_id", "request_id", "source_name"))
+    return (
+        reports.where(is_migration())
+        .groupBy(F.lower("target_name").alias("target_name"))
+        .agg(latest.alias("latest"))
+        .where(F.col("target_name").startswith(f"{catalog}."))
+        .join(existing, "target_name", "left_anti")
+        .select("target_name", "latest.*")
+    )

@@ -20,6 +20,11 @@ def migration_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.daily_progress(*read_tables(spark, data_dir, SOURCE, REPORTS))
 
 
+def lost_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects that were reported as migrated but are not in the target catalog now."""
+    return progress.lost_targets(*read_tables(spark, data_dir, REPORTS, "target_objects"))
+
+
 def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors that ended failed migrations, ranked."""
     return failures.ranked_causes(read_table(spark, data_dir, REPORTS))

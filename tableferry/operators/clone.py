@@ -11,9 +11,16 @@ from tableferry.names import LOAD_HISTORY_SUFFIX, NameList, ObjectName, Route
 from tableferry.operators import ddl
 from tableferry.operators.incremental import refresh_clone
 from tableferry.operators.publish import Copy, Swap, check_folder, folder_for, fresh_rows, publish
-from tableferry.provenance import stamp
+from tableferry.provenance import stamp, stamped_at
 from tableferry.report import Outcome, RunLog, Step, run_steps
-from tableferry.sources.catalog import TableDefinition, discover, find, find_helper, helper_mark
+from tableferry.sources.catalog import (
+    TableDefinition,
+    describe,
+    discover,
+    find,
+    find_helper,
+    helper_mark,
+)
 from tableferry.sources.exports import MANAGED
 
 
@@ -27,18 +34,23 @@ def clone_tables(
     target_table: str | None = None,
     location: str | None = None,
     compare_values: bool = False,
+    trust_file_times: bool = False,
+    parallel: int = 1,
     log: RunLog | None = None,
 ) -> DataFrame:
     """Clone all tables of a schema, or the listed ones, and report a status for each.
 
-    Clones are managed, or with a ``location`` external, each in a folder of its own name. An
-    existing target is replaced; if it is an earlier clone, only changed partitions are written.
-    Every copy is verified before its source is stamped. The run stops at the first failure.
+    Clones are managed, or with a ``location`` external, each in a folder of its own name. Every
+    copy is verified before its source is stamped, and the run stops at the first failure.
+
+    An existing target is replaced. If it is an earlier clone, only changed partitions are written,
+    and with ``trust_file_times`` those without a file newer than the last clone are not even read.
     """
     route = Route.between(source_schema, target_catalog, target_schema)
     sources = discover(spark, route.source, tables, views=False)
-    steps = clone_steps(spark, route, sources, target_table, location, compare_values)
-    return run_steps(spark, steps, log)
+    checks = {"compare_values": compare_values, "trust_file_times": trust_file_times}
+    steps = clone_steps(spark, route, sources, target_table, location, **checks)
+    return run_steps(spark, steps, log, parallel=parallel)
 
 
 def clone_steps(
@@ -47,7 +59,7 @@ def clone_steps(
     sources: list[TableDefinition],
     new_name: str | None = None,
     location: str | None = None,
-    compare_values: bool = False,
+    **checks: bool,
 ) -> list[Step]:
     """One step per source. Names and folders are all checked here, before anything is written."""
     steps = []
@@ -55,28 +67,32 @@ def clone_steps(
         folder = folder_for(spark, location, name) if location else None
         if folder:
             check_folder(spark, folder, sources, owners=[name, Swap(spark, name).staging])
-        run = partial(clone_table, spark, source, name, folder, compare_values)
+        run = partial(_clone, spark, source.name, name, folder, **checks)
         steps.append(Step(source.object_type, source.name, name, "clone", run, source.provider))
     return steps
 
 
-def clone_table(
+def _clone(
     spark: SparkSession,
-    source: TableDefinition,
+    source_name: ObjectName,
     name: ObjectName,
-    folder: str | None = None,
+    folder: str | None,
     compare_values: bool = False,
+    trust_file_times: bool = False,
 ) -> Outcome:
     """Clone one table with the progress of its streams and loads, but without its comment."""
+    source = describe(spark, source_name)
     wanted = replace(
         ddl.modelled_on(source, name, folder), comment=None, properties=ddl.clone_properties(source)
     )
     copy = Copy(source, wanted, fresh_rows(spark, source.name), compare_values)
     existing = find(spark, name)
     if existing and _is_earlier_clone(existing, wanted) and not Swap(spark, name).is_interrupted():
-        update = refresh_clone(spark, source.name, name)
+        equal_at = stamped_at(source.properties, "cloned", name) if trust_file_times else None
+        update = refresh_clone(spark, source.name, name, equal_at)
         rows = copy.verify(name) if compare_values else update.rows
-        ddl.unset_properties(spark, name, *ddl.clone_properties(existing).keys() - wanted.properties)
+        outdated = ddl.clone_properties(existing).keys() - wanted.properties
+        ddl.unset_properties(spark, name, *outdated)
         ddl.set_properties(spark, name, wanted.properties)
         action, text = "refresh", f"partitions written: {update.partitions_written}"
     else:

@@ -71,12 +71,13 @@ def withheld_note(source: TableDefinition) -> str:
 
 def create_statement(table: TableDefinition, columns: StructType | None) -> str:
     """The statement that creates the table. Without columns, the files describe themselves."""
-    clauses = [f"CREATE TABLE {table.name.sql}"]
+    is_external = table.object_type == EXTERNAL
+    clauses = [f"CREATE {'EXTERNAL ' if is_external else ''}TABLE {table.name.sql}"]
     if columns is not None:
         clauses.append(f"({StructType([_as_declared(column) for column in columns]).toDDL()})")
     if table.provider:
         clauses.append(f"USING {'.'.join(map(quote, table.provider.split('.')))}")
-    if table.object_type == EXTERNAL:
+    if is_external:
         clauses.append(f"LOCATION {literal(table.location)}")
     if columns is None:
         return "\n".join(clauses)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.errors import MigrationError
@@ -15,6 +16,7 @@ from tableferry.operators import partitions
 from tableferry.operators.partitions import Partition
 from tableferry.operators.publish import Copy, fresh_rows
 from tableferry.reconcile.content import fingerprints
+from tableferry.reconcile.sides import per_side, stacked
 from tableferry.reconcile.verify import assert_copy, schema_difference
 from tableferry.runtime import store
 from tableferry.sources import storage
@@ -31,41 +33,59 @@ class Update:
 
 
 def refresh_clone(
-    spark: SparkSession, source_table: str | ObjectName, target_table: str | ObjectName
+    spark: SparkSession,
+    source_table: str | ObjectName,
+    target_table: str | ObjectName,
+    equal_at: datetime | None = None,
 ) -> Update:
     """Rewrite the partitions of a clone whose contents differ from the source's.
 
-    Both tables are read once and nothing but digests is shuffled. The files of equal partitions are
-    not touched. ``changes`` has the partition columns, ``action`` (added, dropped, kept or
-    rewritten), ``rows_before`` and ``rows_after``.
+    Both tables are read once, and nothing but digests is shuffled. Given a time at which the two
+    were equal, a partition is not even read if it has no newer file and still the same row count.
+    ``changes`` has the partition columns, ``action`` (added, dropped, kept or rewritten),
+    ``rows_before`` and ``rows_after``. The files of kept partitions are not touched.
     """
     source, target = describe(spark, source_table), describe(spark, target_table)
-    if source.partition_columns != target.partition_columns:
+    by = target.partition_columns
+    if source.partition_columns != by:
         raise MigrationError(f"{source.name} and {target.name} are partitioned differently")
     wanted, held = _comparable_rows(spark, source, target)
-    action = (
-        F.when(F.col("content_match"), "kept")
-        .when(F.col("target_rows") == 0, "added")
-        .when(F.col("source_rows") == 0, "dropped")
-        .otherwise("rewritten")
-    )
-    changes = store(
-        fingerprints(wanted, held, target.partition_columns).select(
-            *columns(target.partition_columns),
-            action.alias("action"),
-            F.col("target_rows").alias("rows_before"),
-            F.col("source_rows").alias("rows_after"),
-        )
-    ).rows
+    if equal_at:
+        compared = _compare_touched(wanted, held, target, equal_at)
+    else:
+        compared = fingerprints(wanted, held, by)
+    action = F.when(F.col("content_match"), "kept").otherwise(_action("added", "dropped", "rewritten"))
+    changes = _stored_changes(compared, by, action)
+
     changed = changes.where("action != 'kept'").select(partitions.partition_of_row(target), "action")
     actions = {tuple(values): action for values, action in changed.collect()}
     vanished = {partition for partition, action in actions.items() if action == "dropped"}
     if actions:
-        _replace(Copy(source, target, wanted.where(partitions.in_partitions(target, actions))), vanished)
+        renewed = wanted.where(partitions.in_partitions(target, actions))
+        _replace(Copy(source, target, renewed), vanished)
     rows = assert_copy(wanted, fresh_rows(spark, target.name))
     return Update(changes, len(actions) - len(vanished), rows)
 
 
+def _compare_touched(
+    wanted: DataFrame, held: DataFrame, table: TableDefinition, since: datetime
+) -> DataFrame:
+    """Compare by file times and row counts, and by content only where those leave doubt."""
+    by = columns(table.partition_columns)
+    is_new = (F.col("_metadata.file_modification_time") >= since).alias("_is_new")
+    overview = store(
+        stacked(wanted.select(*by, is_new), held.select(*by, is_new))
+        .groupBy(*by)
+        .agg(*per_side("rows", F.count_if), F.count_if("_is_new").alias("_new_rows"))
+        .withColumn("content_match", F.expr("_new_rows = 0 AND source_rows = target_rows"))
+        .drop("_new_rows")
+    ).rows
+    doubtful = overview.where("NOT content_match").select(partitions.partition_of_row(table))
+    chosen = partitions.in_partitions(table, {tuple(row[0]) for row in doubtful.collect()})
+    exact = fingerprints(wanted.where(chosen), held.where(chosen), table.partition_columns)
+    return overview.where("content_match").union(exact.where(chosen).select(columns(overview.columns)))
+
+
 def merge_changes(
     spark: SparkSession,
     source_table: str | ObjectName,
@@ -80,22 +100,9 @@ def merge_changes(
     """
     source, target = describe(spark, source_table), describe(spark, target_table)
     wanted, held = _comparable_rows(spark, source, target)
-    action = (
-        F.when(F.col("target_rows") == 0, "insert")
-        .when(F.col("source_rows") == 0, "delete")
-        .otherwise("replace")
-    )
+    differing = fingerprints(wanted, held, key).where("NOT content_match")
     # Once stored, the keys have a known size, and Spark broadcasts them only if that is small.
-    changes = store(
-        fingerprints(wanted, held, key)
-        .where("NOT content_match")
-        .select(
-            *columns(key),
-            action.alias("action"),
-            F.col("target_rows").alias("rows_before"),
-            F.col("source_rows").alias("rows_after"),
-        )
-    ).rows
+    changes = _stored_changes(differing, key, _action("insert", "delete", "replace"))
 
     def matching(rows: DataFrame, how: str) -> DataFrame:
         return rows.join(changes, same_key(rows, changes, key), how)
@@ -121,6 +128,20 @@ def merge_changes(
     return Update(changes, len(touched - vanished), rows)
 
 
+def _action(only_in_source: str, only_in_target: str, in_both: str) -> Column:
+    return (
+        F.when(F.col("target_rows") == 0, only_in_source)
+        .when(F.col("source_rows") == 0, only_in_target)
+        .otherwise(in_both)
+    )
+
+
+def _stored_changes(compared: DataFrame, by: Sequence[str], action: Column) -> DataFrame:
+    """The comparison as a list of changes, stored before the target that it reads is altered."""
+    counts = (F.col("target_rows").alias("rows_before"), F.col("source_rows").alias("rows_after"))
+    return store(compared.select(*columns(by), action.alias("action"), *counts)).rows
+
+
 def _comparable_rows(
     spark: SparkSession, source: TableDefinition, target: TableDefinition
 ) -> tuple[DataFrame, DataFrame]:

@@ -6,9 +6,10 @@ Only the values that name partitions are handled outside Spark's tasks, as the c
 from __future__ import annotations
 
 from collections.abc import Collection
+from threading import Lock
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions.rows import columns
@@ -20,6 +21,11 @@ from tableferry.sources.inventory import registered_partitions
 # What stands for null in the name of a partition folder.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# insertInto ignores the writer option for this mode, so the session has to carry it. The lock keeps
+# one thread from changing it under another, which would wipe partitions that were meant to stay.
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_OVERWRITE_LOCK = Lock()
+
 Partition = tuple[str | None, ...]
 """The values of a table's partition columns, as text."""
 
@@ -40,11 +46,6 @@ def partition_of_folder(folder: str) -> Partition:
     return tuple(None if value == NULL_FOLDER else unquote(value) for value in values)
 
 
-def partitions_holding(rows: DataFrame, table: TableDefinition) -> set[Partition]:
-    """The partitions of ``table`` to which the rows belong."""
-    return {tuple(row[0]) for row in rows.select(partition_of_row(table)).distinct().collect()}
-
-
 def in_partitions(table: TableDefinition, partitions: Collection[Partition]) -> Column:
     """A filter for the partitions, in a form that lets the catalog prune all others."""
     types = {column.col_name: column.data_type for column in table.columns}
@@ -60,14 +61,20 @@ def in_partitions(table: TableDefinition, partitions: Collection[Partition]) ->
     return F.expr(" AND ".join(conditions))
 
 
+def append(table: TableDefinition, rows: DataFrame) -> None:
+    _writer(table, rows).insertInto(table.name.sql)
+
+
 def overwrite(table: TableDefinition, rows: DataFrame, *, whole_table: bool) -> None:
     """Replace all rows of the table, or only the partitions to which the new rows belong."""
-    spark = rows.sparkSession
-    by_name = rows.select(*columns(spark.table(table.name.sql).columns))
     mode = "static" if whole_table else "dynamic"
-    # insertInto ignores the writer option of this name, so the session has to carry it.
-    with setting(spark, "spark.sql.sources.partitionOverwriteMode", mode):
-        by_name.write.insertInto(table.name.sql, overwrite=True)
+    with _OVERWRITE_LOCK, setting(rows.sparkSession, _OVERWRITE_MODE, mode):
+        _writer(table, rows).insertInto(table.name.sql, overwrite=True)
+
+
+def _writer(table: TableDefinition, rows: DataFrame) -> DataFrameWriter:
+    """A writer of the rows in the table's column order, since an insert goes by position."""
+    return rows.select(*columns(rows.sparkSession.table(table.name.sql).columns)).write
 
 
 def add_partitions(

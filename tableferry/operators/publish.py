@@ -78,10 +78,13 @@ class Copy:
     is_plain_scan: bool = True
     """Whether the rows still arrive file by file, as the source stores them."""
 
-    def write_as(self, table: TableDefinition) -> None:
+    def write_as(self, table: TableDefinition, over_leftovers: bool = False) -> None:
         check_columns_fit(table.provider, self.rows.schema)
         self.rows.sparkSession.sql(ddl.create_statement(table, self.rows.schema))
-        partitions.overwrite(table, self.arranged(), whole_table=True)
+        if over_leftovers:
+            partitions.overwrite(table, self.arranged(), whole_table=True)
+        else:
+            partitions.append(table, self.arranged())
 
     def verify(self, name: ObjectName) -> int:
         return assert_copy(self.rows, fresh_rows(self.rows.sparkSession, name), self.compare_values)
@@ -133,7 +136,8 @@ class Swap:
         if leftover:
             ddl.drop_table(self.spark, self.staging)
         properties = {**copy.target.properties, **helper_mark(self.name)}
-        copy.write_as(replace(copy.target, name=self.staging, properties=properties))
+        staging = replace(copy.target, name=self.staging, properties=properties)
+        copy.write_as(staging, over_leftovers=bool(leftover and leftover.object_type == EXTERNAL))
 
     def verify(self, copy: Copy) -> None:
         rows = copy.verify(self.staging)

@@ -37,6 +37,7 @@ def sync_tables(
     tables: NameList = None,
     dry_run: bool = True,
     mounts: DataFrame | None = None,
+    parallel: int = 1,
     log: RunLog | None = None,
 ) -> DataFrame:
     """Register all external tables of a schema, or the listed ones, under the same names.
@@ -47,7 +48,7 @@ def sync_tables(
     route = Route.between(source_schema, target_catalog, required(target_schema, "target schema"))
     sources = discover(spark, route.source, tables, views=False)
     steps = register_steps(spark, route, sources, _judge if dry_run else register_table, mounts)
-    return run_steps(spark, steps, log, keep_going=dry_run)
+    return run_steps(spark, steps, log, keep_going=dry_run, parallel=parallel)
 
 
 def align_tables(
@@ -59,6 +60,7 @@ def align_tables(
     tables: NameList = None,
     target_table: str | None = None,
     mounts: DataFrame | None = None,
+    parallel: int = 1,
     log: RunLog | None = None,
 ) -> DataFrame:
     """Keep registered tables in line with their sources, each on its own; meant to run regularly.
@@ -69,7 +71,7 @@ def align_tables(
     route = Route.between(source_schema, target_catalog, target_schema)
     sources = discover(spark, route.source, tables, views=False)
     steps = register_steps(spark, route, sources, _align, mounts, target_table)
-    return run_steps(spark, steps, log, keep_going=True)
+    return run_steps(spark, steps, log, keep_going=True, parallel=parallel)
 
 
 def register_steps(

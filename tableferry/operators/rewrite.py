@@ -70,6 +70,7 @@ def rewrite_tables(
     tables: NameList = None,
     overrides: Overrides = Overrides(),
     location: str | None = None,
+    parallel: int = 1,
     log: RunLog | None = None,
 ) -> DataFrame:
     """Rewrite all or the listed tables alike, each in a folder of its own under ``location``."""
@@ -81,7 +82,7 @@ def rewrite_tables(
     for source, target in zip(sources, route.targets([table.name for table in sources])):
         folder = folder_for(spark, location, target) if location else None
         steps.append(_step(spark, source, target, folder, overrides, sources))
-    return run_steps(spark, steps, log)
+    return run_steps(spark, steps, log, parallel=parallel)
 
 
 def with_storage_paths(

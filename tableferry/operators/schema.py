@@ -23,6 +23,7 @@ def migrate_schema(
     target_schema: str | None = None,
     *,
     mounts: DataFrame | None = None,
+    parallel: int = 1,
     log: RunLog | None = None,
 ) -> DataFrame:
     """Clone the managed tables, register the external ones, then re-create functions and views.
@@ -46,4 +47,4 @@ def migrate_schema(
         *register_steps(spark, route, of_type(EXTERNAL), register_table, mounts),
         *in_dependency_order(defined_by_sql),
     ]
-    return run_steps(spark, steps, log)
+    return run_steps(spark, steps, log, parallel=parallel)

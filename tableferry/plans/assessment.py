@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.aggregates import total
+from tableferry.functions.joins import lookup
 from tableferry.functions.mounts import is_internal
 from tableferry.functions.sqltext import first_match
 from tableferry.names import TARGET_CATALOG
@@ -77,7 +78,7 @@ def sync_readiness(
         flag_known(tables, "schema_name", of_type(target, SCHEMA), "has_schema")
         .join(target.selectExpr("full_name", "object_type AS target_type"), "full_name", "left")
         .withColumn("verdict", verdict)
-        .join(internal_sizes, "folder", "left")
+        .transform(lookup, internal_sizes, "folder")
         .select("full_name", "verdict", status.alias("status"), must_move.alias("bytes_to_move"))
         .fillna(0)
     )

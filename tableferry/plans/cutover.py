@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions import graph
+from tableferry.functions.joins import lookup
 from tableferry.functions.running import in_ordered_blocks, with_running_total
 from tableferry.names import SOURCE_CATALOG
 from tableferry.plans.jobs import table_users
@@ -47,7 +48,7 @@ def cutover_windows(
     sizes = table_sizes(pending_tables, files, mounts).select("full_name", "total_bytes")
     tables = store(_in_bundles(sizes, uses.rows, budget_bytes)).rows
     placed = store(
-        tables.join(_pack(tables, budget_bytes), "bundle"), last_window=F.max("window_no")
+        lookup(tables, _pack(tables, budget_bytes), "bundle"), last_window=F.max("window_no")
     )
     last_window = placed.figures["last_window"] or 1
 
@@ -96,8 +97,8 @@ def _in_bundles(sizes: DataFrame, uses: DataFrame, budget: int) -> DataFrame:
         return tables.groupBy(*key).agg(leader.alias(name))
 
     return (
-        tables.join(fitting("circle_bundle", "circle"), "circle")
-        .join(fitting("job_bundle", "circle", "first_job"), ["circle", "first_job"])
+        lookup(tables, fitting("circle_bundle", "circle"), "circle")
+        .transform(lookup, fitting("job_bundle", "circle", "first_job"), ["circle", "first_job"])
         .withColumn("bundle", F.coalesce("circle_bundle", "job_bundle", "full_name"))
         .select("full_name", "total_bytes", "job_count", "circle", "bundle")
     )
@@ -126,13 +127,13 @@ def _pack(tables: DataFrame, budget: int) -> DataFrame:
     slotted = store(laid.select("bundle", slot.alias("slot"))).rows
     slots = in_ordered_blocks(slotted.select("slot").distinct(), ["slot"])
     numbered = with_running_total(slots, "window_no", F.lit(1), order=["slot"])
-    return slotted.join(numbered, "slot").select("bundle", "window_no")
+    return lookup(slotted, numbered, "slot").select("bundle", "window_no")
 
 
 def _view_levels(source: DataFrame, placed: DataFrame, catalog: str) -> DataFrame:
     """The earliest window and step of every view, also through views that are migrated already."""
     windows = placed.select(F.col("full_name").alias("referenced_name"), "window_no")
-    reads = view_references(source, catalog).join(windows, "referenced_name", "left")
+    reads = lookup(view_references(source, catalog), windows, "referenced_name")
     earliest = F.coalesce(F.max("window_no"), F.lit(1))
     nodes = view_nodes(source, reads, level=F.shiftleft(earliest, _STEP_BITS) + 1)
     return graph.longest_chains(nodes).withColumnRenamed("node", "full_name")

@@ -1,4 +1,4 @@
-"""Audit scheduled jobs: which need another security mode, and which must pause for a swap."""
+"""Audit scheduled jobs: their security modes, which must pause, and what they must be told."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.names import SOURCE_CATALOG
-from tableferry.sources.exports import MANAGED, of_type
+from tableferry.functions.joins import lookup
+from tableferry.functions.mounts import is_internal, resolve_mounts
+from tableferry.names import SOURCE_CATALOG, TARGET_CATALOG
+from tableferry.sources.exports import MANAGED, flag_known, in_catalog, of_type, tables_and_views_of
 from tableferry.sources.job_exports import readable_jobs
 
 # The cluster security modes that serve one user only.
@@ -65,18 +67,18 @@ def task_security_modes(exports: DataFrame) -> DataFrame:
 def table_users(exports: DataFrame, tables: DataFrame, catalog: str = SOURCE_CATALOG) -> DataFrame:
     """One row per table and unpaused job that has the table's name among its task parameters."""
 
-    def as_name(parameter: Column) -> Column:
-        return F.regexp_replace(F.lower(parameter), rf"^{re.escape(catalog)}\.(?=.*\.)", "")
+    def readings(parameter: Column) -> Column:
+        return F.array(F.lower(parameter), _without_catalog(F.lower(parameter), catalog))
 
-    names = F.array_distinct(F.transform("parameters", as_name))
+    names = F.array_distinct(F.flatten(F.transform("parameters", readings)))
     return (
         readable_jobs(exports)
         .where(~F.col("settings.schedule.pause_status").eqNullSafe(PAUSED))
         .withColumn("parameters", F.explode("settings.tasks.parameters"))
         .withColumn("full_name", F.explode(names))
+        .transform(lookup, tables.select("full_name"), "full_name", "inner")
         .groupBy("full_name", "job_id", "workspace", "creator")
         .agg(F.count("*").alias("task_count"))
-        .join(tables.select("full_name"), "full_name")
     )
 
 
@@ -85,3 +87,42 @@ def jobs_to_pause(
 ) -> DataFrame:
     """The jobs to pause before each managed table is swapped for an external one."""
     return table_users(exports, of_type(objects, MANAGED), catalog)
+
+
+def parameter_changes(
+    exports: DataFrame,
+    source: DataFrame,
+    target: DataFrame,
+    mounts: DataFrame | None,
+    source_catalog: str = SOURCE_CATALOG,
+    target_catalog: str = TARGET_CATALOG,
+) -> DataFrame:
+    """The task parameters that name a source object or an internal path, and their new values.
+
+    A change is ``ready`` if the object is in the target, or if the path lies on a mount.
+    """
+    old = F.col("old_value")
+    parameters = (
+        readable_jobs(exports)
+        .select("job_id", F.posexplode("settings.tasks.parameters").alias("task", "listed"))
+        .select("job_id", "task", F.posexplode("listed").alias("place", "old_value"))
+        .withColumn("name", _without_catalog(F.lower(old), source_catalog))
+        .transform(flag_known, "name", tables_and_views_of(source), "is_object")
+        .transform(flag_known, "name", tables_and_views_of(target), "migrated")
+        .where(F.col("is_object") | is_internal(old))
+    )
+    is_object, is_mounted = F.col("is_object"), F.col("mount_point").isNotNull()
+    new = F.when(is_object, in_catalog(target_catalog, "name"))
+    return resolve_mounts(parameters, "old_value", mounts).select(
+        "job_id",
+        (F.col("task") + 1).alias("task_no"),
+        (F.col("place") + 1).alias("parameter_no"),
+        F.when(is_object, "object").otherwise("path").alias("kind"),
+        old,
+        new.when(is_mounted, F.col("storage_path")).alias("new_value"),
+        F.when(is_object, F.col("migrated")).otherwise(is_mounted).alias("ready"),
+    )
+
+
+def _without_catalog(name: Column, catalog: str) -> Column:
+    return F.regexp_replace(name, rf"^{re.escape(catalog)}\.", "")

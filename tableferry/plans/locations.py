@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions import paths
 from tableferry.functions.aggregates import total
+from tableferry.functions.joins import lookup
 from tableferry.functions.mounts import is_internal, resolve_mounts
 from tableferry.sources.exports import (
     EXTERNAL,
@@ -81,7 +82,7 @@ def location_coverage(source: DataFrame, target: DataFrame, mounts: DataFrame |
         with_folder(tables_of(source), mounts)
         .where(~is_internal(F.col("folder")))
         .withColumn("root", F.explode(paths.enclosing_folders(F.col("folder"))))
-        .join(roots, "root", "left")
+        .transform(lookup, roots, "root")
         .groupBy("full_name", "folder")
         .agg(F.max_by("location_name", F.when(covered, F.length("root"))).alias("location_name"))
         .select("full_name", "folder", covered.alias("covered"), "location_name")
@@ -104,9 +105,8 @@ def location_overlaps(objects: DataFrame, mounts: DataFrame | None) -> DataFrame
         F.count("*").alias("tables"), F.sum("is_managed").alias("managed")
     )
     above = F.array_remove(paths.enclosing_folders(F.col("folder")), F.col("folder"))
-    nested = places.withColumn("outer", F.explode(above)).join(
-        places.toDF("outer", "outer_tables", "outer_managed"), "outer"
-    )
+    outer_places = places.toDF("outer", "outer_tables", "outer_managed")
+    nested = lookup(places.withColumn("outer", F.explode(above)), outer_places, "outer", "inner")
     both_ways = nested.selectExpr(
         "stack(2, folder, outer_tables, 0L, outer_managed, outer, 0L, tables, managed)"
         " AS (folder, outer_count, inner_count, managed_nearby)"
@@ -119,7 +119,7 @@ def location_overlaps(objects: DataFrame, mounts: DataFrame | None) -> DataFrame
         .where((F.col("tables") > 1) | F.col("outer_count").isNotNull())
         .fillna(0)
     )
-    return tables.join(crowded, "folder").select(
+    return lookup(tables, crowded, "folder", "inner").select(
         "full_name",
         "folder",
         (F.col("tables") - 1).alias("same_count"),

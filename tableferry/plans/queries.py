@@ -9,6 +9,7 @@ from tableferry.plans import (
     jobs,
     locations,
     requests,
+    retirement,
     statements,
     storage,
     views,
@@ -136,6 +137,12 @@ def function_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.function_statements(read_table(spark, data_dir, "function_lines"))
 
 
+def function_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables and views that each SQL function needs in the target."""
+    tables = read_tables(spark, data_dir, "function_lines", SOURCE, TARGET)
+    return views.function_references(*tables)
+
+
 def job_mode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs with a job cluster in a single-user security mode."""
     return jobs.single_user_jobs(read_table(spark, data_dir, JOBS))
@@ -151,6 +158,16 @@ def jobs_to_pause(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.jobs_to_pause(*read_tables(spark, data_dir, JOBS, SOURCE))
 
 
+def job_parameter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parameters that jobs need changed to work on the target."""
+    return jobs.parameter_changes(*read_tables(spark, data_dir, JOBS, SOURCE, TARGET, MOUNTS))
+
+
+def source_retirement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which source tables can be dropped, and what still depends on the others."""
+    return retirement.retirable_tables(*read_tables(spark, data_dir, SOURCE, TARGET, MOUNTS, JOBS))
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The problems of queued requests, which are sorted into two tables of a scratch schema."""
     schema = scratch_schema(spark, "requests")

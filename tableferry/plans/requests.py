@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.aggregates import labels_that_apply
+from tableferry.functions.joins import fan_out
 from tableferry.functions.running import in_ordered_blocks, with_running_total
 from tableferry.history.reports import is_migration, succeeded
 from tableferry.names import SOURCE_CATALOG, STAGING_SUFFIX
@@ -64,9 +65,8 @@ def _lookups(cleaned: DataFrame, objects: DataFrame) -> DataFrame:
     is_view = F.when(is_table() | (F.col("object_type") == VIEW), F.col("object_type") == VIEW)
     catalog = objects.withColumns({"source_schema": F.col("schema_name"), "is_view": is_view})
     fits = F.col("is_view") == F.col("wants_views")
-    whole_schemas = (
-        cleaned.where(F.col("source_names") == "").join(catalog, "source_schema").where(fits)
-    )
+    unlisted = cleaned.where(F.col("source_names") == "")
+    whole_schemas = fan_out(unlisted, catalog, "source_schema", spread_by="full_name").where(fits)
     by_name = cleaned.withColumn("object_name", F.explode("names")).join(
         catalog, ["source_schema", "object_name"], "left"
     )

@@ -1,14 +1,4 @@
-WITH tasks AS (
-    SELECT job_id, workspace, creator, unnest(listed) AS task, generate_subscripts(listed, 1) AS place
-    FROM (SELECT *, json_extract(settings, '$.tasks[*]') AS listed FROM {{sources/readable_jobs}})
-    WHERE (settings ->> '$.schedule.pause_status') IS DISTINCT FROM 'PAUSED'
-), parameters AS (
-    SELECT *, lower(unnest(json_extract_string(task, '$.parameters[*]'))) AS spelled FROM tasks
-), spellings AS (
-    SELECT full_name, unnest([full_name, 'hive_metastore.' || full_name]) AS spelled
-    FROM source_objects
-    WHERE object_type = 'MANAGED'
-)
-SELECT full_name, job_id, workspace, creator, count(DISTINCT place) AS task_count
-FROM parameters JOIN spellings USING (spelled)
+SELECT full_name, job_id, workspace, creator, count(DISTINCT task_no) AS task_count
+FROM {{task_parameters}} JOIN {{object_spellings}} ON spelling = lower(spelled)
+WHERE object_type = 'MANAGED' AND NOT paused
 GROUP BY ALL

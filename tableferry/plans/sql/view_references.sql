@@ -1,25 +1,6 @@
-WITH views AS (
-    SELECT full_name AS view_name, coalesce(view_namespace, schema_name) AS home,
-           regexp_extract_all(lower(view_text),
-               '(?s)''(?:[^''\\]|\\.?)*''?|"(?:[^"\\]|\\.?)*"?|--[^\n]*|/\*.*?(?:\*/|$)|`[^`]*`?|\w+|.'
-           ) AS tokens,
-           array_to_string([if(regexp_matches(t, '^([''"]|--|/\*)'), ' ', t) FOR t IN tokens], '')
-               .replace('`', '') AS code
+WITH texts AS (
+    SELECT full_name AS reader, view_text AS sql_text, coalesce(view_namespace, schema_name) AS home
     FROM source_objects
     WHERE object_type = 'VIEW'
-), written AS (
-    SELECT view_name, home, code,
-           unnest(regexp_extract_all(code, '\b(?:from|join)\s+(\w+(?:\.\w+)*)', 1)) AS spelled
-    FROM views
-), completed AS (
-    SELECT view_name, string_split(spelled, '.') AS words,
-           len(words) > 3 OR (len(words) = 3 AND words[1] <> 'hive_metastore') AS is_foreign,
-           CASE WHEN is_foreign THEN spelled
-                WHEN len(words) = 1 THEN home || '.' || spelled
-                ELSE words[-2] || '.' || words[-1] END AS referenced_name
-    FROM written
-    WHERE len(words) > 1 OR NOT regexp_matches(code, '\b' || spelled || '\s+as\s*\(')
 )
-SELECT DISTINCT view_name, referenced_name,
-       if(is_foreign, 'FOREIGN', coalesce(object_type, 'MISSING')) AS referenced_type
-FROM completed LEFT JOIN source_objects ON full_name = referenced_name
+SELECT reader AS view_name, referenced_name, referenced_type FROM {{text_references}}

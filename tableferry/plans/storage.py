@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions import paths
 from tableferry.functions.aggregates import total
+from tableferry.functions.joins import lookup
 from tableferry.names import TARGET_CATALOG
 from tableferry.plans.locations import with_folder
 from tableferry.runtime import store
@@ -56,7 +57,7 @@ def table_sizes(objects: DataFrame, files: DataFrame, mounts: DataFrame | None)
     return (
         with_folder(tables_of(objects), mounts)
         .select("full_name", "folder")
-        .join(folder_totals(files), "folder", "left")
+        .transform(lookup, folder_totals(files), "folder")
         .drop("folder")
         .fillna(0)
     )
@@ -72,7 +73,7 @@ def orphan_files(
     return (
         _per_parent(files)
         .withColumn("folder", F.explode(paths.enclosing_folders(F.col("parent_path"))))
-        .join(owners, "folder", "left")
+        .transform(lookup, owners, "folder")
         .groupBy(*report)
         .agg(F.count("owned").alias("owners"))
         .where(F.col("owners") == 0)
@@ -146,15 +147,13 @@ def clone_file_deltas(
         F.col("folder").alias("target_folder"),
     )
     sizes = folder_totals(files).select("folder", "file_count", "total_bytes")
-    pairs = store(
-        sources.dropna()
-        .join(targets.dropna(), "clone")
-        .join(sizes.toDF("source_folder", "source_files", "source_bytes"), "source_folder", "left")
-        .join(sizes.toDF("target_folder", "target_files", "target_bytes"), "target_folder", "left")
-        .fillna(0)
-    ).rows
+    pairs = sources.dropna().join(targets.dropna(), "clone")
+    for side in ("source", "target"):
+        sized = sizes.toDF(f"{side}_folder", f"{side}_files", f"{side}_bytes")
+        pairs = lookup(pairs, sized, f"{side}_folder")
+    pairs = store(pairs.fillna(0)).rows
     return (
-        pairs.join(_matching_files(pairs, files), ["source_folder", "target_folder"], "left")
+        lookup(pairs, _matching_files(pairs, files), ["source_folder", "target_folder"])
         .fillna(0)
         .selectExpr(
             "source_name",

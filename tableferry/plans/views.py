@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions import graph, sqltext
+from tableferry.functions.joins import lookup
+from tableferry.functions.rows import digest
 from tableferry.names import SOURCE_CATALOG, TARGET_CATALOG
+from tableferry.runtime import store
 from tableferry.sources.exports import (
     VIEW,
     flag_known,
@@ -17,6 +20,7 @@ from tableferry.sources.exports import (
     tables_and_views_of,
     tables_of,
 )
+from tableferry.sources.function_output import described_functions
 
 FOREIGN, MISSING = "FOREIGN", "MISSING"
 
@@ -65,29 +69,47 @@ def view_drift(
 
 def view_references(objects: DataFrame, catalog: str = SOURCE_CATALOG) -> DataFrame:
     """The names that each view reads, with their type: also FOREIGN catalogs and MISSING names."""
+    views = of_type(objects, VIEW).select(
+        F.col("full_name").alias("view_name"),
+        F.col("view_text").alias("text"),
+        F.coalesce("view_namespace", "schema_name").alias("home"),
+    )
+    return _references(views, "view_name", objects, catalog)
+
+
+def function_references(
+    lines: DataFrame, source: DataFrame, target: DataFrame, catalog: str = SOURCE_CATALOG
+) -> DataFrame:
+    """The names that each described SQL function reads, and whether the target has them yet.
+
+    A function can be re-created only once everything it reads is there.
+    """
+    schema = F.try_element_at(F.split("function_name", r"\."), F.lit(-2))
+    functions = (
+        described_functions(lines)
+        .where(F.col("kind").isin("sql_scalar", "sql_table"))
+        .select("function_id", F.col("body").alias("text"), F.lower(schema).alias("home"))
+    )
+    read = _references(functions, "function_id", source, catalog).dropna()
+    known = flag_known(read, "referenced_name", tables_and_views_of(target), "in_target")
+    return known.select(*read.columns, "in_target")
+
+
+def _references(texts: DataFrame, owner: str, objects: DataFrame, catalog: str) -> DataFrame:
+    """What each SQL ``text`` reads. Its bare names belong to the schema in ``home``."""
     own_catalog = rf"^{re.escape(catalog)}\.(?=\w++\.\w++$)"
 
     def completed(name: Column) -> Column:
-        in_home_schema = F.concat(F.coalesce("view_namespace", "schema_name"), F.lit("."), name)
         shortened = F.regexp_replace(name, own_catalog, "")
-        return F.struct(
-            F.when(name.contains("."), shortened).otherwise(in_home_schema).alias("referenced_name"),
-            shortened.like("%.%.%").alias("is_foreign"),
-        )
+        full = F.when(name.contains("."), shortened).otherwise(F.concat("home", F.lit("."), name))
+        return F.struct(full.alias("referenced_name"), shortened.like("%.%.%").alias("is_foreign"))
 
-    names = sqltext.names_read(F.col("code"))
-    read = (
-        of_type(objects, VIEW)
-        .withColumn("code", sqltext.bare_code(F.col("view_text")))
-        .select(
-            F.col("full_name").alias("view_name"),
-            F.inline(F.array_distinct(F.transform(names, completed))),
-        )
-    )
+    names = F.array_distinct(F.transform(sqltext.names_read(F.col("code")), completed))
+    read = texts.withColumn("code", sqltext.bare_code(F.col("text"))).select(owner, F.inline(names))
     known = objects.select(F.col("full_name").alias("referenced_name"), "object_type")
     kind = F.when(F.col("is_foreign"), FOREIGN).otherwise(F.coalesce("object_type", F.lit(MISSING)))
-    return read.join(known, "referenced_name", "left").select(
-        "view_name", "referenced_name", kind.alias("referenced_type")
+    return lookup(read, known, "referenced_name").select(
+        owner, "referenced_name", kind.alias("referenced_type")
     )
 
 
@@ -117,25 +139,37 @@ def creation_order(objects: DataFrame, catalog: str = SOURCE_CATALOG) -> DataFra
 
 
 def view_blockers(source: DataFrame, target: DataFrame, catalog: str = SOURCE_CATALOG) -> DataFrame:
-    """Follow each view down to its tables, and count those that are unmigrated or unknown."""
+    """Follow each view down to its tables, and count those that are unmigrated or unknown.
+
+    Tables that exactly the same views read are always reached together, so they are counted first
+    and travel as one leaf. The many readers of a view over many tables then cost one row each.
+    """
     kind = F.col("referenced_type")
-    edges = (
-        view_references(source, catalog)
-        .where(is_table("referenced_type") | kind.isin(VIEW, MISSING))
-        .select("view_name", "referenced_name", kind != VIEW)
-        .toDF("node", "target", "is_leaf")
-    )
-    tables = flag_known(tables_of(source), "full_name", tables_of(target), "migrated")
-    unknown, unmigrated = F.col("migrated").isNull(), ~F.col("migrated")
+    references = store(view_references(source, catalog)).rows
+    needed = references.where(is_table("referenced_type") | (kind == MISSING))
+    readers = digest("xxhash64(view_name)")
+    names = store(
+        needed.groupBy("referenced_name", "referenced_type")
+        .agg(readers.alias("leaf"))
+        .transform(flag_known, "referenced_name", tables_of(target), "migrated")
+    ).rows
+
+    unknown, unmigrated = kind == MISSING, (kind != MISSING) & ~F.col("migrated")
+    counts = {"base_tables": ~unknown, "unmigrated_tables": unmigrated, "unknown_names": unknown}
+    leaves = names.groupBy("leaf").agg(
+        *(F.count_if(condition).alias(name) for name, condition in counts.items()),
+        F.min(F.when(unknown | unmigrated, F.col("referenced_name"))).alias("first_blocker"),
+    )
+    reached = graph.reachable_leaves(
+        links=references.where(kind == VIEW).select("view_name", "referenced_name"),
+        leaves=lookup(needed, names, "referenced_name").select("view_name", "leaf"),
+    )
     needs = (
-        graph.reachable_leaves(edges)
-        .join(tables.select(F.col("full_name").alias("leaf"), "migrated"), "leaf", "left")
+        lookup(reached, leaves, "leaf")
         .groupBy(F.col("node").alias("full_name"))
         .agg(
-            F.count("migrated").alias("base_tables"),
-            F.count_if(unmigrated).alias("unmigrated_tables"),
-            F.count_if(unknown).alias("unknown_names"),
-            F.min(F.when(unknown | unmigrated, F.col("leaf"))).alias("first_blocker"),
+            *(F.sum(name).alias(name) for name in counts),
+            F.min("first_blocker").alias("first_blocker"),
         )
     )
     return (
@@ -162,6 +196,6 @@ def migration_groups(objects: DataFrame, catalog: str = SOURCE_CATALOG) -> DataF
     groups = members.groupBy("group_name").agg(
         F.count("*").alias("group_size"), F.count_distinct("schema_name").alias("group_schemas")
     )
-    return members.join(groups, "group_name").select(
+    return lookup(members, groups, "group_name").select(
         "full_name", "group_name", "group_size", "group_schemas"
     )

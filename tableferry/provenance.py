@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -21,3 +22,12 @@ def stamp(spark: SparkSession, source: ObjectName, verb: str, target: ObjectName
         f"{verb}_type": how,
     }
     spark.sql(f"ALTER TABLE {source.sql} SET TBLPROPERTIES {assignments(facts)}")
+
+
+def stamped_at(properties: Mapping[str, str], verb: str, target: ObjectName) -> datetime | None:
+    """When a table last went to ``target``; None if its stamp does not say so, with a time zone."""
+    try:
+        moment = datetime.fromisoformat(properties.get(f"{verb}_at", ""))
+    except ValueError:
+        return None
+    return moment if moment.tzinfo and properties.get(f"{verb}_to") == str(target) else None

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.functions.aggregates import total
+from tableferry.functions.joins import lookup
 from tableferry.functions.rows import columns, row_hash
 from tableferry.names import quote
 from tableferry.reconcile.sides import SIDES, per_side, side_name, stacked
@@ -32,7 +33,7 @@ def differing_totals(
     )
     figures = [f"{side}_{name}" for name in ("rows", "amount") for side in SIDES]
     return (
-        per_period.join(shared_periods, "_period")
+        lookup(per_period, shared_periods, "_period", "inner")
         .groupBy(key_column)
         .agg(*(total(name).alias(name) for name in figures))
         .withColumn("row_difference", F.col("source_rows") - F.col("target_rows"))

@@ -1,4 +1,4 @@
-"""Run the steps of a migration, one object at a time, and report a status for each."""
+"""Run the steps of a migration, one for each object, and report a status for each."""
 
 from __future__ import annotations
 
@@ -6,12 +6,15 @@ import logging
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from itertools import groupby
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.names import ObjectName
-from tableferry.runtime import local_frame
+from tableferry.runtime import concurrently, local_frame
+from tableferry.sources.exports import EXTERNAL, MANAGED
 
 SUCCESS, FAILED, DRY_RUN_SUCCESS = "SUCCESS", "FAILED", "DRY_RUN_SUCCESS"
 
@@ -54,6 +57,11 @@ class Step:
     run: Callable[[], Outcome]
     provider: str | None = None
 
+    @property
+    def identity(self) -> tuple[str, str, str]:
+        """What a log knows the step by. A function may have the same name as a table."""
+        return self.object_type, str(self.source), str(self.target)
+
 
 @dataclass(frozen=True)
 class RunLog:
@@ -68,17 +76,17 @@ class RunLog:
             return self._keyed(local_frame(spark, [], REPORT), 0)
         return spark.table(self.table).where(F.col("request_id") == self.request_id)
 
-    def progress(self, spark: SparkSession) -> tuple[int, set[tuple[str, str]]]:
-        """The number of runs so far, and the source and target of each real success."""
-        done = (F.col("status_code") == SUCCESS) & ~F.col("command_code").eqNullSafe(DRY_RUN_SUCCESS)
+    def progress(self, spark: SparkSession) -> tuple[int, set[tuple[str, ...]]]:
+        """The number of runs so far, and the identities of the steps that really succeeded."""
+        is_real = ~F.col("command_code").eqNullSafe(DRY_RUN_SUCCESS)
         objects = (
             self.read(spark)
-            .groupBy("source_name", "target_name")
-            .agg(F.max("run_no").alias("run_no"), F.bool_or(done).alias("done"))
+            .groupBy("object_type", "source_name", "target_name")
+            .agg(F.max("run_no"), F.bool_or(is_real & (F.col("status_code") == SUCCESS)))
             .collect()
         )
-        runs = max((row.run_no for row in objects), default=0)
-        return runs, {(row.source_name, row.target_name) for row in objects if row.done}
+        runs = max((run_no for *_, run_no, _ in objects), default=0)
+        return runs, {tuple(identity) for *identity, _, done in objects if done}
 
     def append(self, statuses: DataFrame, run_no: int) -> None:
         self._keyed(statuses, run_no).write.saveAsTable(self.table, mode="append")
@@ -98,25 +106,38 @@ def describe_error(error: Exception) -> str:
 
 
 def run_steps(
-    spark: SparkSession, steps: Iterable[Step], log: RunLog | None = None, keep_going: bool = False
+    spark: SparkSession,
+    steps: Iterable[Step],
+    log: RunLog | None = None,
+    *,
+    keep_going: bool = False,
+    parallel: int = 1,
 ) -> DataFrame:
     """Run the steps in order and return one status each. An error becomes a FAILED status.
 
-    The run stops at its first failure unless told to keep going. With a log, each status is stored
+    No step starts after a failure, unless told to keep going. Up to ``parallel`` tables are under
+    way at once, so that small ones do not leave the cluster idle. With a log, each status is stored
     as soon as it is known, and objects that the request has migrated before are skipped.
     """
     runs, finished = log.progress(spark) if log else (0, set())
-    statuses = []
-    for step in steps:
-        if (str(step.source), str(step.target)) in finished:
-            continue
+    stopped, writing_log = Event(), Lock()
+
+    def run(step: Step) -> dict[str, object] | None:
+        if stopped.is_set():
+            return None
         status = _attempt(step)
-        statuses.append(status)
-        if log:
-            log.append(local_frame(spark, [status], REPORT), runs + 1)
         if status["status_code"] == FAILED and not keep_going:
-            break
-    return local_frame(spark, statuses, REPORT)
+            stopped.set()
+        if log:
+            with writing_log:
+                log.append(local_frame(spark, [status], REPORT), runs + 1)
+        return status
+
+    pending = (step for step in steps if step.identity not in finished)
+    statuses = []
+    for are_tables, alike in groupby(pending, lambda step: step.object_type in (MANAGED, EXTERNAL)):
+        statuses += concurrently(spark, run, alike, parallel if are_tables else 1)
+    return local_frame(spark, filter(None, statuses), REPORT)
 
 
 def _attempt(step: Step) -> dict[str, object]:

@@ -13,7 +13,6 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -129,7 +128,7 @@ def concurrently(
 ) -> list[Result]:
     """Apply ``work`` to each item, overlapping the waits for the catalog or the cluster."""
     items = list(items)
-    if len(items) <= 1:
+    if min(len(items), threads) <= 1:
         return [work(item) for item in items]
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]

@@ -155,7 +155,8 @@ def printed_facts(spark: SparkSession, name: ObjectName) -> dict[str, Any]:
             section[label] = value
     details = sections["# Detailed Table Information"]
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name.sql}").collect())
-    options = {key for key in properties if key.startswith("option.")}
+    # Spark hands a plug-in catalog each option twice as a property, with and without this prefix.
+    options = {k.removeprefix("option."): v for k, v in properties.items() if k.startswith("option.")}
     labels = ("Type", "Provider", "Location", "Comment", "Owner")
     return {label.lower(): details[label] for label in labels if details.get(label)} | {
         "columns": [
@@ -169,8 +170,12 @@ def printed_facts(spark: SparkSession, name: ObjectName) -> dict[str, Any]:
         ],
         "partition_columns": list(sections.get("# Partition Information", ())),
         "clustering_columns": list(sections.get("# Clustering Information", ())),
-        "storage_properties": {key.removeprefix("option."): properties[key] for key in options},
-        "table_properties": {key: properties[key] for key in properties.keys() - options},
+        "storage_properties": options,
+        "table_properties": {
+            key: value
+            for key, value in properties.items()
+            if key.removeprefix("option.") not in options
+        },
     }
 
 

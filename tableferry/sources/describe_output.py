@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.aggregates import first_where
+from tableferry.functions.joins import lookup
 from tableferry.runtime import store
 from tableferry.sources.sections import section_lines, with_ordinal
 
@@ -40,19 +41,16 @@ def described_objects(lines: DataFrame) -> DataFrame:
         F.min(F.when(label == DETAIL_HEADING, line)).alias("details_at"),
         F.min(F.when(label == PARTITION_HEADING, line)).alias("partitions_at"),
     )
-    # Grouping on a copy of the key frees the join to split a description with very many lines.
     details = (
-        lines.where(label.isin(*DETAILS))
-        .join(headings, "describe_id")
+        lookup(lines.where(label.isin(*DETAILS)), headings, "describe_id")
         .where(line > F.col("details_at"))
-        .groupBy(F.struct("describe_id").alias("key"))
+        .groupBy("describe_id")
         .agg(
             *(
                 first_where(F.col("data_type"), label == printed, "line_no").alias(column)
                 for printed, column in DETAILS.items()
             )
         )
-        .select("key.describe_id", *DETAILS.values())
     )
     is_partitioned = F.coalesce(F.col("partitions_at") < F.col("details_at"), F.lit(False))
     return (

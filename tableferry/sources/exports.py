@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.functions.joins import lookup
+
 MANAGED, EXTERNAL, VIEW, SCHEMA, LOCATION = "MANAGED", "EXTERNAL", "VIEW", "SCHEMA", "LOCATION"
 
 OBJECTS = """
@@ -82,4 +84,4 @@ def in_catalog(catalog: str, name: Column | str = "full_name") -> Column:
 def flag_known(rows: DataFrame, name: str, objects: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether the column ``name`` holds the full name of one of the objects."""
     known = objects.select(F.col("full_name").alias(name), F.lit(True).alias(flag))
-    return rows.join(known, name, "left").withColumn(flag, F.col(flag).isNotNull())
+    return lookup(rows, known, name).withColumn(flag, F.col(flag).isNotNull())

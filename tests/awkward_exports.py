@@ -220,7 +220,8 @@ class Inventor:
 
         def parameter() -> str | None:
             name = f"sa.{self.one(*OBJECT_NAMES)}"
-            return self.one(None, name, name.upper(), f"hive_metastore.{name}", f"lake.{name}")
+            spelled = self.one(name, name.upper(), f"hive_metastore.{name}", f"lake.{name}")
+            return self.one(self.location(), spelled, spelled, spelled)
 
         def entry() -> dict | None:
             keyed = {"job_cluster_key": self.one(None, "a", "b"), "new_cluster": cluster()}
@@ -283,6 +284,7 @@ class Inventor:
             "report_id": number,
             "request_id": self.random.randrange(160),
             "source_name": self.one(None, *(f"hive_metastore.sa.{name}" for name in OBJECT_NAMES[:12])),
+            "target_name": self.one(None, "sea.sa.t1", f"Lake.sa.{self.one(*OBJECT_NAMES)}"),
             "provider": self.one(None, "orc", "ORC", self.one("orc", "orc", "rare")),
             "status_code": self.one("SUCCESS", "SUCCESS", "FAILED", "FAILED", "success"),
             "command_code": self.one(None, "SUCCESS", "DRY_RUN_SUCCESS"),

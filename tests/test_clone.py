@@ -1,6 +1,9 @@
+import os
+from pathlib import Path
+
 import pytest
 
-from tableferry import MigrationError, clone_tables, merge_changes, refresh_clone
+from tableferry import MigrationError, RunLog, clone_tables, merge_changes, refresh_clone
 from tableferry.operators.publish import Copy, Swap
 from tableferry.sources.exports import read_table
 from tests.support import bag, crash, data_files, same_rows, statuses, succeeded
@@ -185,6 +188,40 @@ def test_a_refresh_writes_changed_partitions_only(spark, house, layout, purged):
     assert house.files("$t.loads") == after
 
 
+def test_trusting_file_times_skips_only_partitions_that_look_untouched(house):
+    house.create_loads(clauses=BY_AREA, using="csv")
+    succeeded(clone_tables(*house.route))
+    folder = Path(house.describe("$s.loads").location.removeprefix("file:"))
+    # A change that leaves no trace in file times or row counts, made up for the test.
+    (forged,) = (folder / "area=007").glob("*.csv")
+    forged = forged.rename(forged.with_name("forged.csv"))
+    forged.write_text("4,0.01\n")
+    os.utime(forged, (0, 0))
+    next((folder / "area=north").glob("*.csv")).unlink()
+    house.sql("INSERT OVERWRITE $s.loads PARTITION (area = 'sea/air=50%') VALUES (2, 1)")
+
+    def written(**parameters):
+        return succeeded(clone_tables(*house.route, **parameters))["loads"].status_text
+
+    assert written(trust_file_times=True) == "partitions written: 1"
+    assert bag(house.table("$t.loads").exceptAll(house.table("$s.loads"))) == {(4, 200, "007"): 1}
+    assert written() == "partitions written: 1"
+    assert same_rows(house.table("$s.loads"), house.table("$t.loads"))
+
+
+def test_tables_cloned_and_refreshed_side_by_side_all_arrive(spark, house):
+    names = [f"t{number}" for number in range(5)]
+    for name in names:
+        house.create_loads(f"$s.{name}", BY_AREA)
+
+    for request in (1, 2):
+        house.sql(*(f"INSERT INTO $s.{name} VALUES (9, 1, '{name}')" for name in names))
+        log = RunLog(house.name("$t.statuses"), request)
+        assert list(succeeded(clone_tables(*house.route, parallel=4, log=log))) == names
+        assert log.read(spark).count() == len(names)
+        assert all(same_rows(house.table(f"$s.{n}"), house.table(f"$t.{n}")) for n in names)
+
+
 @pytest.mark.parametrize("layout", [None, "ship_day"])
 def test_a_merge_makes_the_target_equal_and_then_finds_nothing(spark, house, awkward_folder, layout):
     source, copy = (read_table(spark, awkward_folder, n) for n in ("shipments", "shipments_copy"))

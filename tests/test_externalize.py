@@ -80,7 +80,7 @@ def test_a_swap_may_die_before_any_change(house, tmp_path, monkeypatch, changes_
     with monkeypatch.context() as patch:
         for name in ("set_properties", "unset_properties", "rename_table", "drop_table"):
             patch.setattr(ddl, name, dying(getattr(ddl, name)))
-        for name in ("overwrite", "sync_with_storage"):
+        for name in ("append", "sync_with_storage"):
             patch.setattr(partitions, name, dying(getattr(partitions, name)))
         assert statuses(trial.run()) == [("loads", "FAILED")]
 

@@ -20,13 +20,19 @@ def tangle(seed: int) -> dict[int, list[int]]:
 GRAPHS = {
     "empty": {},
     "chain": {(place * 37) % 100: [(place - 1) * 37 % 100][:place] for place in range(100)},
-    "ladder": {node: list(range(max(node - 2, 0), node)) for node in range(9)},
+    "ladder": {node: list(range(max(node - 2, 0), node)) for node in range(90)},
     "loops": {0: [0], 1: [2], 2: [3], 3: [1], 4: [3, 5], 5: [], 6: [7, 8], 7: [6, 8], 8: [6, 7]},
     "hub": {0: [1, 2], 1: [], 2: [1], **{node: [0] for node in range(3, 200)}},
+    "wide": {node: list(range(node // 20 * 20))[-20:] for node in range(80)},
     "tangle": tangle(3),
 }
 
 
+def edges(spark, targets: dict[int, list[int]]):
+    pairs = ({"a": node, "b": other} for node in targets for other in targets[node])
+    return local_frame(spark, pairs, "a int, b int")
+
+
 def reach(inputs: dict[int, list[int]], start: int) -> set[int]:
     seen, pending = set(), list(inputs[start])
     while pending:
@@ -61,29 +67,18 @@ def test_reachable_leaves_match_a_search(spark, shape):
     def leaves(node):
         return [1000 + node // 4] if node % 2 else []
 
-    edges = local_frame(
-        spark,
-        (
-            {"node": node, "target": target, "is_leaf": target >= 1000}
-            for node in inputs
-            for target in inputs[node] + leaves(node)
-        ),
-        "node int, target int, is_leaf boolean",
-    )
+    reached = graph.reachable_leaves(edges(spark, inputs), edges(spark, {n: leaves(n) for n in inputs}))
     expected = {(n, leaf) for n in inputs for via in {n} | reach(inputs, n) for leaf in leaves(via)}
-    assert bag(graph.reachable_leaves(edges)) == bag(expected)
+    assert bag(reached) == bag(expected)
 
 
 @pytest.mark.parametrize("shape", GRAPHS)
 def test_components_match_a_search(spark, shape):
     inputs = GRAPHS[shape]
     both_ways = {n: inputs[n] + [m for m in inputs if n in inputs[m]] for n in inputs}
-    edges = local_frame(
-        spark, ({"a": node, "b": other} for node in inputs for other in inputs[node]), "a int, b int"
-    )
     least = {node: min({node} | reach(both_ways, node)) for node in inputs}
     expected = [(node, component) for node, component in least.items() if node != component]
-    assert bag(graph.connected_components(edges)) == bag(expected)
+    assert bag(graph.connected_components(edges(spark, inputs))) == bag(expected)
 
 
 def test_a_long_chain_takes_few_passes(spark, monkeypatch):
