@@ -44,7 +44,7 @@ def copy_durations(reports: DataFrame, min_samples: int = 10) -> DataFrame:
             F.when(fits, F.regr_intercept(time, size)).alias("intercept"),
             F.when(fits, F.regr_slope(time, size)).alias("slope"),
         )
-        .withColumn("seconds_per_gib", F.exp(F.col("intercept") + F.col("slope") * F.ln(F.lit(GIB))))
+        .withColumn("seconds_per_gib", F.expr(f"exp(intercept + slope * ln({GIB}))"))
     )
 
 

@@ -67,7 +67,7 @@ def externalize_by_copy(
     staging_schema: str | None = None,
     log: RunLog | None = None,
 ) -> DataFrame:
-    """Replace managed tables by external ones of the same name, each in a folder under ``location``.
+    """Replace managed tables by external ones of the same name, in folders under ``location``.
 
     Every value of a copy is verified before the original is touched, and the original is dropped
     last, so a complete table exists at every moment. Started again with the same parameters, an

@@ -54,12 +54,14 @@ def refresh_clone(
         compared = _compare_touched(wanted, held, target, equal_at)
     else:
         compared = fingerprints(wanted, held, by)
-    action = F.when(F.col("content_match"), "kept").otherwise(_action("added", "dropped", "rewritten"))
+    if_changed = _action("added", "dropped", "rewritten")
+    action = F.when(F.col("content_match"), "kept").otherwise(if_changed)
     changes = _stored_changes(compared, by, action)
 
-    changed = changes.where("action != 'kept'").select(partitions.partition_of_row(target), "action")
+    partition = partitions.partition_of_row(target)
+    changed = changes.where("action != 'kept'").select(partition, "action")
     actions = {tuple(values): action for values, action in changed.collect()}
-    vanished = {partition for partition, action in actions.items() if action == "dropped"}
+    vanished = {values for values in actions if actions[values] == "dropped"}
     if actions:
         renewed = wanted.where(partitions.in_partitions(target, actions))
         _replace(Copy(source, target, renewed), vanished)
@@ -83,7 +85,8 @@ def _compare_touched(
     doubtful = overview.where("NOT content_match").select(partitions.partition_of_row(table))
     chosen = partitions.in_partitions(table, {tuple(row[0]) for row in doubtful.collect()})
     exact = fingerprints(wanted.where(chosen), held.where(chosen), table.partition_columns)
-    return overview.where("content_match").union(exact.where(chosen).select(columns(overview.columns)))
+    untouched = overview.where("content_match")
+    return untouched.unionByName(exact.where(chosen), allowMissingColumns=True)
 
 
 def merge_changes(

@@ -92,7 +92,8 @@ class Copy:
     def arranged(self) -> DataFrame:
         """The rows, distributed for the target's layout. Only a new layout costs a shuffle."""
         wanted = self.target.partition_columns
-        if wanted and not (self.is_plain_scan and set(wanted) <= set(self.source.partition_columns)):
+        follows_files = self.is_plain_scan and set(wanted) <= set(self.source.partition_columns)
+        if wanted and not follows_files:
             # Unlike repartition, rebalance splits a huge partition and merges tiny ones.
             return self.rows.hint("rebalance", *columns(wanted))
         if not wanted and self.target.clustering_columns:

@@ -42,12 +42,12 @@ def sync_tables(
 ) -> DataFrame:
     """Register all external tables of a schema, or the listed ones, under the same names.
 
-    A dry run, which is the default, changes nothing. It judges every table, gives the ``reason``
+    A dry run, which is the default, changes nothing. It assesses every table, gives the ``reason``
     and counts the rows at stake. A real run verifies each table and stops at the first failure.
     """
     route = Route.between(source_schema, target_catalog, required(target_schema, "target schema"))
     sources = discover(spark, route.source, tables, views=False)
-    steps = register_steps(spark, route, sources, _judge if dry_run else register_table, mounts)
+    steps = register_steps(spark, route, sources, _assess if dry_run else register_table, mounts)
     return run_steps(spark, steps, log, keep_going=dry_run, parallel=parallel)
 
 
@@ -82,7 +82,7 @@ def register_steps(
     mounts: DataFrame | None = None,
     new_name: str | None = None,
 ) -> list[Step]:
-    """One step per source, which calls ``work`` with the source, its target and its storage path."""
+    """One step per source, which calls ``work`` with the source, target and storage path."""
     located = local_frame(
         spark,
         (
@@ -147,7 +147,7 @@ def drift(source: TableDefinition, target: TableDefinition | None) -> str:
     return "in_sync" if target.columns == source.columns else "schema_changed"
 
 
-def _judge(spark: SparkSession, source: TableDefinition, name: ObjectName, place: Row) -> Outcome:
+def _assess(spark: SparkSession, source: TableDefinition, name: ObjectName, place: Row) -> Outcome:
     ready = Outcome("can be registered", command_code=DRY_RUN_SUCCESS, reason="ready")
     verdict = obstacle(spark, source, name, place) or ready
     return replace(verdict, action=None, source_rows=spark.table(source.name.sql).count())

@@ -18,7 +18,7 @@ from tableferry.sources.routines import function_names
 _RAW_STRING = r"""[rR](?:'[^']*+'|"[^"]*+")"""
 _PART = r"\w++|`(?:[^`]++|``)*+`"
 _TOKEN = re.compile(
-    rf"{_RAW_STRING}|{STRING_OR_COMMENT}|(?P<name>(?:{_PART})(?:\s*+\.\s*+(?:{_PART}))*+)", re.DOTALL
+    rf"(?s){_RAW_STRING}|{STRING_OR_COMMENT}|(?P<name>(?:{_PART})(?:\s*+\.\s*+(?:{_PART}))*+)"
 )
 _CALL = re.compile(r"\s*+\(")
 
@@ -33,7 +33,8 @@ class Repointer:
 
     @classmethod
     def along(cls, spark: SparkSession, route: Route) -> Repointer:
-        return cls(route, {*object_names(spark, route.source), *function_names(spark, route.source)})
+        names = object_names(spark, route.source) + function_names(spark, route.source)
+        return cls(route, set(names))
 
     def text(self, sql: str) -> str:
         return _TOKEN.sub(lambda token: self._name(token[0]) if token["name"] else token[0], sql)

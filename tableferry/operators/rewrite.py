@@ -8,7 +8,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tableferry.functions.mounts import is_internal, resolve_mounts
 from tableferry.names import NameList, ObjectName, Route, quote
@@ -169,5 +168,5 @@ def _with_layout(
 
 def _as_stored(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
     """A folder name cannot hold empty text, so in a partition column it becomes null."""
-    texts = [name for name in partition_columns if isinstance(rows.schema[name].dataType, StringType)]
+    texts = [name for name, kind in rows.dtypes if name in partition_columns and kind == "string"]
     return rows.withColumns({name: F.nullif(F.col(quote(name)), F.lit("")) for name in texts})

@@ -62,7 +62,8 @@ def function_steps(
     steps = {}
     for source, name in zip(sources, repointer.route.targets([f.name for f in sources], new_name)):
         is_sql = source.kind not in (PYTHON, CLASS)
-        wanted = replace(source, name=name, body=repointer.text(source.body) if is_sql else source.body)
+        body = repointer.text(source.body) if is_sql else source.body
+        wanted = replace(source, name=name, body=body)
         run = partial(_migrate, spark, repointer, wanted)
         steps[Step(UDF, source.name, name, "recreate", run)] = source.body if is_sql else ""
     return steps
@@ -150,7 +151,9 @@ def _compiled(stored: FunctionDefinition) -> Callable[..., object]:
     return scope["stored"]
 
 
-def call_table_function(spark: SparkSession, name: str | ObjectName, *arguments: object) -> DataFrame:
+def call_table_function(
+    spark: SparkSession, name: str | ObjectName, *arguments: object
+) -> DataFrame:
     """The rows of a SQL table function, which Spark cannot call by a qualified name."""
     name = ObjectName.parse(name)
     markers = ", ".join("?" * len(arguments))

@@ -84,5 +84,7 @@ def _create_statement(view: TableDefinition, name: ObjectName, text: str) -> str
 
     aliases = ", ".join(quote(c.col_name) + comment(c.col_comment) for c in view.columns)
     properties = ddl.user_properties(view)
-    clauses = comment(view.comment) + (f" TBLPROPERTIES {assignments(properties)}" if properties else "")
+    clauses = comment(view.comment)
+    if properties:
+        clauses += f" TBLPROPERTIES {assignments(properties)}"
     return f"CREATE OR REPLACE VIEW {name.sql} ({aliases}){clauses} AS {text}"

@@ -110,5 +110,5 @@ def _declared(entries: str) -> Column:
     """Entries as a declaration list. Descriptions print a comment without the word COMMENT."""
     return F.concat_ws(
         ", ",
-        F.transform(entries, lambda entry: F.regexp_replace(entry, r"(?s)^(.*?) '", "$1 COMMENT '")),
+        F.transform(entries, lambda text: F.regexp_replace(text, r"(?s)^(.*?) '", "$1 COMMENT '")),
     )

@@ -105,7 +105,7 @@ def partition_repairs(objects: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _partitions_on_storage(tables: DataFrame, files: DataFrame) -> DataFrame:
-    """Cut every folder before each of its trailing ``name=value`` segments, and look for a table."""
+    """Cut each folder before each of its trailing ``name=value`` segments, and look for a table."""
     place = F.col("parent_path")
     trailing = F.regexp_count(F.reverse(place), F.lit(r"\G[^/=]*+=[^/]*+/"))
     candidates = (

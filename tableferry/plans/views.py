@@ -191,7 +191,7 @@ def migration_groups(objects: DataFrame, catalog: str = SOURCE_CATALOG) -> DataF
     members = (
         tables_and_views_of(objects)
         .join(graph.connected_components(links), F.col("full_name") == F.col("node"), "left")
-        .select("full_name", "schema_name", F.coalesce("component", "full_name").alias("group_name"))
+        .selectExpr("full_name", "schema_name", "coalesce(component, full_name) AS group_name")
     )
     groups = members.groupBy("group_name").agg(
         F.count("*").alias("group_size"), F.count_distinct("schema_name").alias("group_schemas")

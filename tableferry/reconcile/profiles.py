@@ -106,6 +106,9 @@ def estimated_keys(
     hashed = row_hash(source.schema[name] for name in key)
     (group,) = columns([by])
 
+    def sketched(side: Column) -> Column:
+        return F.theta_sketch_agg(F.when(side, hashed), precision_bits)
+
     def merged(side: str) -> Column:
         return F.theta_union_agg(f"{side}_sketch", precision_bits)
 
@@ -115,10 +118,7 @@ def estimated_keys(
     sketches = (
         stacked(source, target)
         .groupBy(group)
-        .agg(
-            *per_side("rows", F.count_if),
-            *per_side("sketch", lambda side: F.theta_sketch_agg(F.when(side, hashed), precision_bits)),
-        )
+        .agg(*per_side("rows", F.count_if), *per_side("sketch", sketched))
     )
     overall = sketches.agg(
         *(total(f"{side}_rows").alias(f"{side}_rows") for side in SIDES),

@@ -124,7 +124,9 @@ def find(spark: SparkSession, name: ObjectName) -> TableDefinition | None:
     return describe(spark, name) if spark.catalog.tableExists(name.sql) else None
 
 
-def find_helper(spark: SparkSession, name: ObjectName, served: ObjectName) -> TableDefinition | None:
+def find_helper(
+    spark: SparkSession, name: ObjectName, served: ObjectName
+) -> TableDefinition | None:
     """The helper table of that name, if there is one. Someone else's table there is an error."""
     table = find(spark, name)
     if table and table.serves != served.name:
@@ -156,7 +158,11 @@ def printed_facts(spark: SparkSession, name: ObjectName) -> dict[str, Any]:
     details = sections["# Detailed Table Information"]
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name.sql}").collect())
     # Spark hands a plug-in catalog each option twice as a property, with and without this prefix.
-    options = {k.removeprefix("option."): v for k, v in properties.items() if k.startswith("option.")}
+    options = {
+        key.removeprefix("option."): value
+        for key, value in properties.items()
+        if key.startswith("option.")
+    }
     labels = ("Type", "Provider", "Location", "Comment", "Owner")
     return {label.lower(): details[label] for label in labels if details.get(label)} | {
         "columns": [
@@ -213,7 +219,7 @@ def _definition(name: ObjectName, facts: Mapping[str, Any]) -> TableDefinition:
         view_home=SchemaName.parse(home.replace("`", "")) if home and "." in home else None,
         owner=facts.get("owner"),
         created_at=created and datetime.fromisoformat(created).replace(tzinfo=None),
-        withheld=tuple(sorted(k for k, v in [*options.items(), *properties.items()] if v == REDACTED)),
+        withheld=tuple(key for key, value in (options | properties).items() if value == REDACTED),
     )
 
 
@@ -225,7 +231,8 @@ def _type_text(described: Mapping[str, Any]) -> str:
         case {"key_type": key, "value_type": value}:
             return f"map<{_type_text(key)},{_type_text(value)}>"
         case {"fields": fields}:
-            return "struct<" + ",".join(f["name"] + ":" + _type_text(f["type"]) for f in fields) + ">"
+            members = (f"{member['name']}:{_type_text(member['type'])}" for member in fields)
+            return f"struct<{','.join(members)}>"
         case {"precision": precision, "scale": scale}:
             return f"decimal({precision},{scale})"
         case {"name": kind, "length": length}:

@@ -40,7 +40,7 @@ def with_lossless_defaults(provider: str, options: Mapping[str, str]) -> dict[st
     """The options, completed by those that keep every value intact. Given options win."""
     given = {key.lower() for key in options}
     defaults = LOSSLESS_OPTIONS.get(provider, {})
-    return {key: value for key, value in defaults.items() if key.lower() not in given} | dict(options)
+    return {**{key: defaults[key] for key in defaults if key.lower() not in given}, **options}
 
 
 def check_columns_fit(provider: str, schema: T.StructType) -> None:

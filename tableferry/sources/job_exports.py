@@ -20,7 +20,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def latest_exports(exports: DataFrame) -> DataFrame:
     """The newest export of each job with parsed ``settings``, which are null if unreadable."""
-    newest = F.max_by(F.struct("exported_at", "workspace", "creator", "settings_json"), "exported_at")
+    newest = F.max_by(F.struct(*exports.drop("job_id").columns), "exported_at")
     # As the only element of a list, text that is cut off or goes on after its end fails as a whole.
     parsed = F.from_json(
         F.concat(F.lit("["), "settings_json", F.lit("]")), f"array<{SETTINGS}>", _STRICT_JSON

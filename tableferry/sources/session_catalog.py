@@ -17,15 +17,18 @@ def mark_external(spark: SparkSession, table: ObjectName) -> None:
     """Change a managed table's type to external. Its location and partitions stay as they are."""
     catalog = _metastore(spark, table)
     entry = catalog.getTable(table.schema.name, table.name)
-    fields = {entry.productElementName(i): entry.productElement(i) for i in range(entry.productArity())}
-    fields["tableType"] = spark._jvm.org.apache.spark.sql.catalyst.catalog.CatalogTableType.EXTERNAL()
+    places = range(entry.productArity())
+    fields = {entry.productElementName(place): entry.productElement(place) for place in places}
+    table_types = spark._jvm.org.apache.spark.sql.catalyst.catalog.CatalogTableType
+    fields["tableType"] = table_types.EXTERNAL()
     catalog.alterTable(entry.copy(*fields.values()))
     spark.catalog.refreshTable(table.sql)
 
 
 def function_resources(spark: SparkSession, function: ObjectName) -> tuple[tuple[str, str], ...]:
     """The kind (JAR, FILE or ARCHIVE) and URI of each resource of a class-backed function."""
-    listed = _metastore(spark, function).getFunction(function.schema.name, function.name).resources()
+    entry = _metastore(spark, function).getFunction(function.schema.name, function.name)
+    listed = entry.resources()
     resources = (listed.apply(place) for place in range(listed.size()))
     return tuple((item.resourceType().resourceType().upper(), item.uri()) for item in resources)
 

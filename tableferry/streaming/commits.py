@@ -89,7 +89,8 @@ class Appender:
         """Move the staged files in. What stays behind after a crash is exactly what is missing."""
         files = list(storage.relative_files(self.spark, folder))
         folders = {file.rpartition("/")[0] for file in files}
-        partitions.add_partitions(self.spark, table, set(map(partitions.partition_of_folder, folders)))
+        filled = set(map(partitions.partition_of_folder, folders))
+        partitions.add_partitions(self.spark, table, filled)
         for file in files:
             storage.move(self.spark, f"{folder}/{file}", f"{table.location}/{file}")
 
@@ -113,7 +114,8 @@ class Upserter(Appender):
         news = store(self.combine(rows), touched=F.collect_set(partitions.partition_of_row(table)))
         touched = set(map(tuple, news.figures["touched"]))
         if touched:
-            held = fresh_rows(self.spark, table.name).where(partitions.in_partitions(table, touched))
+            is_touched = partitions.in_partitions(table, touched)
+            held = fresh_rows(self.spark, table.name).where(is_touched)
             same = same_key(held, news.rows, self.key)
             changed = self.combine(held.join(news.rows, same, "left_semi").unionByName(news.rows))
             unchanged = held.join(news.rows, same, "left_anti")

@@ -51,7 +51,7 @@ class StreamWriter:
     partition_by: Sequence[str] = ()
 
     def start(self, table: str | ObjectName, every: str | None = None) -> StreamingQuery:
-        """Write to the table, which is created if need be: at intervals, or until input runs out."""
+        """Write to the table, created if need be: at intervals, or until the input runs out."""
         name = ObjectName.parse(table)
         ensure_table(self.stream.sparkSession, name, self.table_schema, self.partition_by)
 
@@ -152,7 +152,12 @@ def latest_versions(
 
 
 def running_totals(
-    stream: DataFrame, checkpoint: str, key: Sequence[str], amount: str, time: str, partition: Column
+    stream: DataFrame,
+    checkpoint: str,
+    key: Sequence[str],
+    amount: str,
+    time: str,
+    partition: Column,
 ) -> StreamWriter:
     """A writer that keeps ``row_count``, ``<amount>_sum`` and ``last_update`` per key.
 

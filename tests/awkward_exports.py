@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tableferry.plans.requests import JOB_KINDS
 from tableferry.sources.exports import SCHEMAS
 
 SHIPMENTS = """
@@ -42,14 +43,16 @@ SQL_NOISE = [
     *(" ", " ", "\n", ".", ",", "-", "/", "*", "é", "x", "(", ")"),
     *("'from sa.t1'", '"hive_metastore.x"', "'it\\'s join t2'", "`a'b`", "`--`"),
     *("-- from sa.t3 'x\n", "/* hive_metastore.sa.t4 * / */", "/**/"),
-    *("hive_metastore", "HIVE_metastore.", "`Hive_Metastore`.", "hive_metastore_id.", "x.hive_metastore."),
+    *("hive_metastore", "HIVE_metastore.", "`Hive_Metastore`."),
+    *("hive_metastore_id.", "x.hive_metastore."),
     *(" t1 AS (", " t2 as\n("),
 ]
 UNCLOSED = ["", "", "", "", "' from sa.t5", "/* join t6", "`hive_metastore.", '"x\\']
 CLAUSES = [
-    *("USING parquet", "USING\nCSV", "using orc", "XUSING json", "COMMENT 'it\\'s (LOCATION \\'x\\')'"),
-    *("COMMENT ''", "OPTIONS (\n 'a' = ')' )", "PARTITIONED BY (bucket(4, (`a)`)))", "CLUSTER BY(a)"),
-    *("TBLPROPERTIES ()", "LOCATION 'dbfs:/mnt/a/x/a%20b'", "LOCATION 'dbfs:/mnt/a'", "LOCATION ''"),
+    *("USING parquet", "USING\nCSV", "using orc", "XUSING json"),
+    *("COMMENT 'it\\'s (LOCATION \\'x\\')'", "COMMENT ''", "OPTIONS (\n 'a' = ')' )"),
+    *("PARTITIONED BY (bucket(4, (`a)`)))", "CLUSTER BY(a)", "TBLPROPERTIES ()"),
+    *("LOCATION 'dbfs:/mnt/a/x/a%20b'", "LOCATION 'dbfs:/mnt/a'", "LOCATION ''"),
     *("LOCATION 's3://one/a%20b'", "LOCATION", "`LOCATION` 'no'", "AS SELECT 1", "ALIAS"),
 ]
 START = datetime(2024, 3, 9, 23)
@@ -103,7 +106,8 @@ class Inventor:
         def read() -> str:
             schema = self.one(*SCHEMA_NAMES)
             qualifier = self.one(
-                "", f"{schema}.", f"`{schema}`.", f"Hive_Metastore.{schema}.", "a.b.", "hive_metastore."
+                *("", f"{schema}.", f"`{schema}`.", f"Hive_Metastore.{schema}."),
+                *("a.b.", "hive_metastore."),
             )
             verb = self.one(" FROM ", " join\n", " from/**/", " xfrom ")
             return f"{verb}{qualifier}{self.one(*OBJECT_NAMES)} "
@@ -156,7 +160,8 @@ class Inventor:
     def storage_files(self) -> list[dict]:
         def uri() -> str:
             folders = self.some(SEGMENTS, 2) + self.some(PARTITION_SEGMENTS, 2)
-            return "/".join([self.one(*STORAGE_ROOTS), *folders, self.one("f", "g", "_ok", ".crc", "")])
+            name = self.one("f", "g", "_ok", ".crc", "")
+            return "/".join([self.one(*STORAGE_ROOTS), *folders, name])
 
         return self.untidy(
             [
@@ -180,7 +185,7 @@ class Inventor:
         return self.untidy(
             [
                 {"describe_id": described, "line_no": line, "col_name": self.one(*labels)}
-                | {"data_type": self.one(None, "", "Int", "View"), "col_comment": self.one(None, "c")}
+                | {"data_type": self.one(None, "", "Int"), "col_comment": self.one(None, "c")}
                 for described in range(80)
                 for line in self.line_numbers(self.one(1, 8, 30))
             ]
@@ -189,9 +194,10 @@ class Inventor:
     def function_lines(self) -> list[dict]:
         def text() -> str | None:
             return self.one(
-                *(None, "", "   ", "   b INT 'x' 'y' ", "  ()", "\tc INT", "Configs: x", "Function:f"),
-                *("Function: c.s.f", "Function:\n f\nmore", "Type: TABLE", "Type: table", "Comment: "),
-                *("Input: ()", "Input:a  INT 'it'", "Input:", "Returns: INT", "Returns: r INT 'why'"),
+                *(None, "", "   ", "   b INT 'x' 'y' ", "  ()", "\tc INT", "Configs: x"),
+                *("Function:f", "Function: c.s.f", "Function:\n f\nmore"),
+                *("Type: TABLE", "Type: table", "Comment: ", "Input: ()"),
+                *("Input:a  INT 'it'", "Input:", "Returns: INT", "Returns: r INT 'why'"),
                 *("Deterministic: TRUE", "Deterministic: no", "Comment: it's a \\ $1\r", "Class:"),
                 *("Language: Python", f"Body:  {self.sql_text()}", "Body: x\nClass: y"),
                 self.one("Class: a.B", "Owner: kim", "Owner: lee"),
@@ -244,7 +250,7 @@ class Inventor:
             "unknown": [{"x": 1}],
         }
         text = json.dumps(settings, indent=self.one(None, 1))
-        broken = (None, "", "null", text[:-1], f"{text} x", f"[{text}]", f"{text},{text}", "{'a': 1}")
+        broken = (None, "", "null", text[:-1], f"{text} x", f"[{text}]", f"{text},{{}}", "{'a': 1}")
         return self.one(self.one(*broken), text, text, f" {text}\n")
 
     def job_exports(self) -> list[dict]:
@@ -263,7 +269,7 @@ class Inventor:
         return {
             "request_id": number,
             "submitted_at": self.moment(),
-            "job_kind": self.one(None, "move", "clone", " CTAS", "ctas", "sync", "convert", "swap", "view"),
+            "job_kind": self.one(None, "move", " CTAS", *JOB_KINDS),
             "source_schema": self.one(None, "nowhere", " SA ", *SCHEMA_NAMES),
             "source_names": self.one(*blank, ",", *[listed] * 6),
             "target_catalog": self.one(None, "lake", " Lake", "lake"),
@@ -283,7 +289,7 @@ class Inventor:
         return {
             "report_id": number,
             "request_id": self.random.randrange(160),
-            "source_name": self.one(None, *(f"hive_metastore.sa.{name}" for name in OBJECT_NAMES[:12])),
+            "source_name": self.one(None, *(f"hive_metastore.sa.t{n}" for n in range(12))),
             "target_name": self.one(None, "sea.sa.t1", f"Lake.sa.{self.one(*OBJECT_NAMES)}"),
             "provider": self.one(None, "orc", "ORC", self.one("orc", "orc", "rare")),
             "status_code": self.one("SUCCESS", "SUCCESS", "FAILED", "FAILED", "success"),
@@ -309,7 +315,9 @@ class Inventor:
             "weight": self.one(None, 0.0, -0.0, float("nan"), float("inf")),
             "seal": self.one(None, b"", b"\0"),
             "tags": self.one(None, [], [None], ["a", None], [None, "a"], ["a"]),
-            "attrs": self.one(None, {}, {"a": None, "b": 1}, {"b": 1, "a": None}, {"a": 1, "b": None}),
+            "attrs": self.one(
+                None, {}, {"a": None, "b": 1}, {"b": 1, "a": None}, {"a": 1, "b": None}
+            ),
             "parcel": self.one(None, {"pieces": None, "kind": None}, {"pieces": 1, "kind": ""}),
         }
 

@@ -23,7 +23,8 @@ def test_every_value_survives_and_the_clone_outlives_its_source(spark, house, ex
 
 def test_the_definition_goes_along_but_comment_and_stamps_stay(house):
     house.sql(
-        """CREATE TABLE $s.loads (id INT COMMENT 'it\\'s (the) key', code VARCHAR(3) DEFAULT 'x', d INT)
+        """CREATE TABLE $s.loads (
+               id INT COMMENT 'it\\'s (the) key', code VARCHAR(3) DEFAULT 'x', d INT)
            USING orc OPTIONS (compression 'zlib') PARTITIONED BY (d)
            CLUSTERED BY (id) SORTED BY (code) INTO 2 BUCKETS
            COMMENT 'raw' TBLPROPERTIES (team = 'freight', synced_to = 'elsewhere')""",
@@ -54,7 +55,8 @@ def test_external_clones_get_a_folder_each_and_can_be_cloned_again(house, tmp_pa
         house.create_loads(f"$s.{name}", BY_AREA if name == "loads" else "")
 
     def clone():
-        return succeeded(clone_tables(*house.route, tables="Loads, tokens", location=f"{tmp_path}/a b"))
+        location = f"{tmp_path}/a b"
+        return succeeded(clone_tables(*house.route, tables="Loads, tokens", location=location))
 
     clone()
     house.sql("INSERT INTO $s.tokens VALUES (9, 1, 'west')")
@@ -223,9 +225,9 @@ def test_tables_cloned_and_refreshed_side_by_side_all_arrive(spark, house):
 
 
 @pytest.mark.parametrize("layout", [None, "ship_day"])
-def test_a_merge_makes_the_target_equal_and_then_finds_nothing(spark, house, awkward_folder, layout):
+def test_a_merge_equalises_and_a_second_finds_nothing(spark, house, awkward_folder, layout):
     source, copy = (read_table(spark, awkward_folder, n) for n in ("shipments", "shipments_copy"))
-    source.where("ship_day != '2024-03-07' OR ship_day IS NULL").write.saveAsTable(house.name("$s.loads"))
+    source.where("NOT ship_day <=> '2024-03-07'").write.saveAsTable(house.name("$s.loads"))
     copy.write.saveAsTable(house.name("$t.loads"), partitionBy=layout)
     before = house.files("$t.loads")
     tables = (spark, house.name("$s.loads"), house.name("$t.loads"), ["shipment_id"])

@@ -71,7 +71,8 @@ def test_views_follow_all_that_they_reach(schedule):
 
     assert {r.full_name for r in schedule.rows if r.blocked_by_loop} == looping & schedule.pending
     for view in schedule.pending - looping:
-        assert all(schedule.place[n] < schedule.place[view] for n in reached(view) & schedule.pending)
+        for name in reached(view) & schedule.pending:
+            assert schedule.place[name] < schedule.place[view]
 
 
 def test_a_job_pauses_once_if_all_tables_tied_to_it_fit_a_window(schedule):

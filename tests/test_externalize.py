@@ -63,7 +63,9 @@ def test_a_swap_keeps_the_table_but_for_its_place(house, tmp_path, stage_elsewhe
 
 @pytest.mark.parametrize("stage_elsewhere", [False, True])
 @pytest.mark.parametrize("changes_allowed", range(8))
-def test_a_swap_may_die_before_any_change(house, tmp_path, monkeypatch, changes_allowed, stage_elsewhere):
+def test_a_swap_may_die_before_any_change(
+    house, tmp_path, monkeypatch, changes_allowed, stage_elsewhere
+):
     staging_schema = house.target.name if stage_elsewhere else None
     trial = Trial(house, tmp_path, tables="loads", staging_schema=staging_schema)
     attempts = []

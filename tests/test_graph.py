@@ -67,7 +67,8 @@ def test_reachable_leaves_match_a_search(spark, shape):
     def leaves(node):
         return [1000 + node // 4] if node % 2 else []
 
-    reached = graph.reachable_leaves(edges(spark, inputs), edges(spark, {n: leaves(n) for n in inputs}))
+    own_leaves = edges(spark, {node: leaves(node) for node in inputs})
+    reached = graph.reachable_leaves(edges(spark, inputs), own_leaves)
     expected = {(n, leaf) for n in inputs for via in {n} | reach(inputs, n) for leaf in leaves(via)}
     assert bag(reached) == bag(expected)
 

@@ -58,7 +58,7 @@ def test_without_history_every_attempt_is_a_coin_toss(spark, awkward_folder):
 def test_messages_that_differ_in_names_and_numbers_fall_together(spark):
     # These tracebacks and addresses are made up for the test.
     texts = [
-        "Traceback:\n  File 'a.py', line 3\nAssertionError: column net_eur differs for sales.orders",
+        "Traceback:\n  File 'a.py', line 3\nAssertionError: column net_eur differs for sales.x",
         "AssertionError: column batch differs for hr_2.staff\n",
         "AssertionError: row totals differ for sales.orders",
         "a.b.AuthError: [DENIED] kim@corp.example may not create `lake`.`x`",
@@ -90,4 +90,5 @@ def test_messages_that_differ_in_names_and_numbers_fall_together(spark):
 def test_every_failure_is_in_exactly_one_message_group(spark, export_folder):
     failed = "SELECT count(DISTINCT report_id) FROM sync_reports WHERE status_code = 'FAILED'"
     groups = queries.failure_message_groups(spark, export_folder)
-    assert bag(groups.agg(F.sum("failures"))) == bag(duck_over(export_folder).sql(failed).fetchall())
+    expected = duck_over(export_folder).sql(failed).fetchall()
+    assert bag(groups.agg(F.sum("failures"))) == bag(expected)

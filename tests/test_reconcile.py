@@ -10,7 +10,8 @@ from tableferry.reconcile import content, profiles, queries
 from tableferry.sources.exports import read_tables
 from tests.support import bag, duck_over
 
-BOTH = "(SELECT 'source' AS side, * FROM shipments UNION ALL SELECT 'target', * FROM shipments_copy)"
+BOTH = """(
+    SELECT 'source' AS side, * FROM shipments UNION ALL SELECT 'target', * FROM shipments_copy)"""
 WHOLE_ROWS = f"""(
     SELECT * EXCLUDE (side) REPLACE (list_sort(map_entries(attrs)) AS attrs),
            count(*) FILTER (side = 'source') AS here, count(*) FILTER (side = 'target') AS there
@@ -26,7 +27,8 @@ def sides(spark, folder):
 
 
 def compared_by(key):
-    return f"SELECT {key}, sum(here), sum(there), bool_and(here = there) FROM {WHOLE_ROWS} GROUP BY 1"
+    figures = "sum(here), sum(there), bool_and(here = there)"
+    return f"SELECT {key}, {figures} FROM {WHOLE_ROWS} GROUP BY {key}"
 
 
 def test_fingerprints_match_exactly_where_the_rows_do(spark, export_folder):
@@ -101,7 +103,7 @@ def test_many_keys_are_estimated_closely_and_repeats_change_nothing(spark):
     def estimates(source):
         target = spark.range(300_000, 900_000).selectExpr("id", "id % 2 AS day")
         found = profiles.estimated_keys(source, target, ["id"], "day")
-        return sorted(found.select("is_total", "source_keys", "target_keys", "union_keys").collect())
+        return sorted(found.drop("day", "source_rows", "target_rows").collect())
 
     source = spark.range(600_000).selectExpr("id", "id % 2 AS day")
     once = estimates(source)
@@ -119,7 +121,8 @@ def test_quantiles_stand_near_their_rank(spark, export_folder):
     assert len(found) == len(amounts)
     for row in found:
         values = amounts[row.side, row.depot]
-        assert (row.value_count, row.min_amount, row.max_amount) == (len(values), *values[:: len(values) - 1])
+        assert row.value_count == len(values)
+        assert (row.min_amount, row.max_amount) == (values[0], values[-1])
         for share, quantile in {0.5: row.p50, 0.9: row.p90, 0.99: row.p99}.items():
             first = max(math.floor((share - 0.005) * len(values)), 1)
             assert quantile in values[first - 1 : math.ceil((share + 0.005) * len(values))]

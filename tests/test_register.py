@@ -35,10 +35,14 @@ def test_a_dry_run_is_the_default_judges_every_table_and_changes_nothing(house,
     external("$s.b")
     external("$s.c")
     house.sql("CREATE VIEW $t.b AS SELECT 1 AS one")
-    report = sync_tables(*house.route).select("object_name", "reason", "command_code", "source_rows")
-
-    assert bag(report) == bag(
-        [("a", "managed_source", None, 6), ("b", "name_taken", None, 6), ("c", "ready", "DRY_RUN_SUCCESS", 6)]
+    report = sync_tables(*house.route)
+
+    assert bag(report.select("object_name", "reason", "command_code", "source_rows")) == bag(
+        [
+            ("a", "managed_source", None, 6),
+            ("b", "name_taken", None, 6),
+            ("c", "ready", "DRY_RUN_SUCCESS", 6),
+        ]
     )
     assert statuses(sync_tables(*house.route, dry_run=False)) == [("a", "FAILED")]
     assert house.target_names() == ["b"]
@@ -104,7 +108,7 @@ def test_aligning_again_shows_new_partitions(house, external):
 def test_a_repair_follows_what_another_writer_left(spark, house, external):
     external("$s.loads", "PARTITIONED BY (area)")
     assert house.table("$s.loads").count() == 6
-    rows = house.sql("SELECT 9L AS id, 1::DECIMAL(9,2) AS amount, explode(array('a/b', NULL)) AS area")
+    rows = house.sql("SELECT 9L id, 1::DECIMAL(9,2) amount, explode(array('a/b', NULL)) area")
     rows.write.parquet(house.describe("$s.loads").location, mode="overwrite", partitionBy="area")
     before = house.files("$s.loads")
     changes = dict(repair_partitions(spark, house.name("$s.loads")).collect())

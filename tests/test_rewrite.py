@@ -55,7 +55,8 @@ def test_other_formats_keep_every_value(spark, house, export_folder, file_format
 
 
 def test_csv_keeps_quotes_separators_and_line_breaks(spark, house):
-    texts = ['a"b', '"', "a,b;c", "a\\", '\\"', "x\r\ny", "x\ry", "\n", " a ", "null", "#", "", None]
+    texts = ['a"b', '"', "a,b;c", "a\\", '\\"', "x\r\ny", "x\ry", "\n", " a ", "#"]
+    texts += ["null", "\\N", "", None]
     rows = local_frame(spark, ({"a": text, "b": text} for text in texts), "a string, b string")
     rows.write.saveAsTable(house.name("$s.loads"))
     succeeded(rewrite(house, overrides=Overrides(file_format="csv", options={"header": "true"})))
@@ -129,7 +130,8 @@ def test_several_tables_are_rewritten_into_a_folder_each(house, tmp_path):
 def test_mounted_paths_in_rows_are_rewritten_on_the_way(spark, house):
     house.sql(
         """CREATE TABLE $s.loads USING parquet AS SELECT * FROM VALUES
-           ('dbfs:/mnt/a/eu/x%20y+z'), ('dbfs:/mnt/a2/x'), ('s3://b/x%20y'), (''), (NULL) AS v(scan)"""
+           ('dbfs:/mnt/a/eu/x%20y+z'), ('dbfs:/mnt/a2/x'), ('s3://b/x%20y'), (''), (NULL)
+           AS v(scan)"""
     )
     mounts = exported(
         spark,

@@ -78,10 +78,17 @@ def test_an_appender_goes_on_with_the_clone_and_leaves_the_source(spark, house,
 @pytest.mark.parametrize("resume_on", ["$s.loads", "$t.loads"])
 @pytest.mark.parametrize(
     ("module", "step", "number"),
-    [(ddl, "set_properties", 1), (storage, "move", 1), (storage, "move", 3), (ddl, "set_properties", 2)],
+    [
+        (ddl, "set_properties", 1),
+        (storage, "move", 1),
+        (storage, "move", 3),
+        (ddl, "set_properties", 2),
+    ],
     ids=["before the note", "before the files", "between files", "after the files"],
 )
-def test_a_batch_lands_once_wherever_its_append_dies(spark, house, monkeypatch, module, step, number, resume_on):
+def test_a_batch_lands_once_wherever_its_append_dies(
+    spark, house, monkeypatch, module, step, number, resume_on
+):
     house.create_loads(clauses="PARTITIONED BY (area)")
     house.create_loads("$s.batch")
     batch = house.table("$s.batch")
@@ -100,12 +107,14 @@ def test_a_batch_lands_once_wherever_its_append_dies(spark, house, monkeypatch,
     [(ddl, "set_properties", 1), (partitions, "overwrite", 1), (ddl, "set_properties", 2)],
     ids=["before the note", "before the overwrite", "after the overwrite"],
 )
-def test_a_batch_is_added_up_once_wherever_its_upsert_dies(spark, house, monkeypatch, module, step, number):
+def test_a_batch_is_added_up_once_wherever_its_upsert_dies(
+    spark, house, monkeypatch, module, step, number
+):
     house.sql(
         "CREATE TABLE $s.loads (id INT, total BIGINT, odd INT) USING parquet PARTITIONED BY (odd)",
         "INSERT INTO $s.loads VALUES (1, 10, 1), (3, 30, 1), (2, 20, 0)",
     )
-    batch = house.sql("SELECT * FROM VALUES (1, 1L, 1), (1, 1L, 1), (5, 5L, 1) AS v(id, total, odd)")
+    batch = house.sql("VALUES (1, 1L, 1), (1, 1L, 1), (5, 5L, 1) AS v(id, total, odd)")
 
     def upserter(schema):
         def add_up(rows):
@@ -140,7 +149,8 @@ def test_a_clone_that_missed_batches_is_refused(spark, house):
 def test_a_late_older_version_never_wins_across_the_cut_over(spark, house, tmp_path):
     feed = Feed(spark, tmp_path)
     shard = writers.hash_shards(["id"], 2)
-    writer = writers.latest_versions(feed.stream, feed.checkpoint, ["id"], ["seen", "amount"], shard)
+    order = ["seen", "amount"]
+    writer = writers.latest_versions(feed.stream, feed.checkpoint, ["id"], order, shard)
     feed.deliver((1, None, 5), (2, Decimal(1), 1), (None, Decimal(1), None))
     writer.drain(house.name("$s.loads"))
     feed.deliver((1, Decimal(9), 4), (2, Decimal(2), 1), (2, None, 1), (None, None, 0))
@@ -178,7 +188,8 @@ def test_statuses_count_each_report_once_across_a_crash(spark, house, tmp_path):
     feed = Feed(spark, tmp_path, SCHEMAS["sync_reports"])
     writer = monitor.object_statuses(feed.stream, feed.checkpoint, house.name("$t.rejects"))
     newest, nameless = report(2, "a", "SUCCESS", 5), report(3, None, "FAILED", 1)
-    feed.deliver(newest, newest, nameless, report(4, "a", "SUCCESS", 9, command_code="DRY_RUN_SUCCESS"))
+    trial = report(4, "a", "SUCCESS", 9, command_code="DRY_RUN_SUCCESS")
+    feed.deliver(newest, newest, nameless, trial)
     with pytest.raises(StreamingQueryException):
         dying_after_each_batch(writer).drain(house.name("$t.statuses"))
     feed.deliver(newest, nameless, report(1, "a", "FAILED", 4))
@@ -228,7 +239,8 @@ def test_a_clone_knows_which_files_were_loaded(spark, house, landing, tmp_path):
 
     assert [load("$t.moved"), load("$t.moved")] == [3, 0]
     assert (house.table("$s.loads").count(), house.table("$t.moved").count()) == (2, 5)
-    assert bag(load_history(spark, house.name("$t.moved")).select("load_no")) == {(0,): 2, (1,): 2, (2,): 1}
+    history = load_history(spark, house.name("$t.moved"))
+    assert bag(history.select("load_no")) == {(0,): 2, (1,): 2, (2,): 1}
 
 
 def test_a_load_that_failed_is_redone_on_the_clone(spark, house, landing, tmp_path):

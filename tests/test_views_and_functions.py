@@ -29,7 +29,7 @@ def both_have_loads(house):
     [
         ("FROM old.sales.orders o JOIN Sales.Orders", "FROM lake.shop.orders o JOIN shop.Orders"),
         ("`old`.`sales`.`orders`.id, sales.orders.*", "`lake`.`shop`.`orders`.id, shop.orders.*"),
-        ("FROM old.hr.staff, hr.staff, other.sales.orders", "FROM lake.hr.staff, hr.staff, other.sales.orders"),
+        ("old.hr.staff, hr.staff, sea.sales.orders", "lake.hr.staff, hr.staff, sea.sales.orders"),
         ("sales.amount, old.amount, x.sales.orders, presales.orders", None),
         ("'sales.orders' \"it\\\"s sales.orders\" /* sales.orders */ -- sales.orders", None),
         ("r'\\' FROM sales.orders", "r'\\' FROM shop.orders"),
@@ -52,15 +52,16 @@ def test_views_are_created_in_order_and_read_only_the_target(spark, house, both_
     report = succeeded(migrate_views(*house.route, count_rows=True))
     source, target = house.describe("$s.north"), house.describe("$t.north")
 
-    assert [(name, row.target_rows) for name, row in report.items()] == [("north", 2), ("all_north", 4)]
-    assert (target.columns, target.comment, target.properties) == (source.columns, "cold", {"team": "a"})
+    assert [(n, row.target_rows) for n, row in report.items()] == [("north", 2), ("all_north", 4)]
+    assert target.columns == source.columns
+    assert (target.comment, target.properties) == ("cold", {"team": "a"})
     assert {row.action for row in succeeded(migrate_views(*house.route)).values()} == {"none"}
     assert spark.catalog.currentDatabase() == "default"
     house.sql("DROP SCHEMA $s CASCADE")
     assert bag(house.table("$t.all_north")) == rows
 
 
-def test_views_are_replaced_if_their_text_differs_or_binds_to_the_source(spark, house, both_have_loads):
+def test_views_that_differ_or_bind_to_the_source_are_replaced(spark, house, both_have_loads):
     with current_schema(spark, house.source):
         house.sql(*(f"CREATE VIEW {s}.bare AS SELECT id FROM loads" for s in ("$s", "$t")))
     house.sql(
@@ -84,8 +85,10 @@ def test_a_view_never_replaces_a_table_and_its_failure_stops_the_run(spark, hous
 
 def test_a_renamed_scalar_function_keeps_its_whole_signature(spark, house):
     house.sql(
-        """CREATE FUNCTION $s.net(amount DECIMAL(9,2), rate DECIMAL(3,2) DEFAULT 0.05 COMMENT "fee's")
-           RETURNS DECIMAL(12,4) DETERMINISTIC COMMENT "clerk's \\\\ rate" RETURN amount * (1 - rate)"""
+        """CREATE FUNCTION $s.net(
+               amount DECIMAL(9,2), rate DECIMAL(3,2) DEFAULT 0.05 COMMENT "fee's")
+           RETURNS DECIMAL(12,4) DETERMINISTIC COMMENT "clerk's \\\\ rate"
+           RETURN amount * (1 - rate)"""
     )
     (source,) = discover_functions(spark, house.source)
     succeeded(migrate_functions(*house.route, functions="NET", target_function="after_fee"))
@@ -97,20 +100,22 @@ def test_a_renamed_scalar_function_keeps_its_whole_signature(spark, house):
     assert house.sql("SELECT $t.after_fee(10)").first()[0] == Decimal("9.5")
 
 
-def test_sql_functions_read_and_call_the_target_and_replace_older_ones(spark, house, both_have_loads):
+def test_sql_functions_use_the_target_and_replace_older_ones(spark, house, both_have_loads):
     house.sql(
         "INSERT INTO $t.loads VALUES (9, 1, 'north')",
         "CREATE FUNCTION $s.twice(x BIGINT) RETURN x * 2",
         "CREATE FUNCTION $t.twice(x BIGINT) RETURNS INT RETURN NULL",
         "CREATE FUNCTION $s.last_id() RETURN (SELECT max(id) FROM $s.loads)",
-        """CREATE FUNCTION $s.loads_in(wanted STRING) RETURNS TABLE (doubled BIGINT COMMENT 'id * 2')
+        """CREATE FUNCTION $s.loads_in(wanted STRING)
+           RETURNS TABLE (doubled BIGINT COMMENT 'id * 2')
            RETURN SELECT $s.twice(id) FROM $s.loads WHERE area = wanted""",
     )
     for _ in range(2):
         assert list(succeeded(migrate_functions(*house.route))) == ["last_id", "twice", "loads_in"]
     house.sql("DROP SCHEMA $s CASCADE")
 
-    assert bag(call_table_function(spark, house.name("$t.loads_in"), "north")) == {(2,): 2, (18,): 1}
+    northern = call_table_function(spark, house.name("$t.loads_in"), "north")
+    assert bag(northern) == {(2,): 2, (18,): 1}
     assert house.sql("SELECT $t.last_id()").first()[0] == 9
 
 
@@ -130,7 +135,8 @@ def test_a_python_function_moves_unchanged_and_runs_only_once_loaded(spark, hous
 def test_a_class_function_keeps_its_class_and_resources(spark, house, tmp_path):
     archive = tmp_path / "functions.jar"
     zipfile.ZipFile(archive, "w").close()
-    house.sql(f"CREATE FUNCTION $s.custom AS 'example.Custom' USING JAR '{archive}', FILE '{archive}'")
+    resources = f"JAR '{archive}', FILE '{archive}'"
+    house.sql(f"CREATE FUNCTION $s.custom AS 'example.Custom' USING {resources}")
     succeeded(migrate_functions(*house.route))
     (target,) = discover_functions(spark, house.target)
 
