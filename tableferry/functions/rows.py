@@ -26,6 +26,12 @@ def columns(names: Iterable[str]) -> list[Column]:
     return [F.col(quote(name)) for name in names]
 
 
+def is_plain(data_type: T.DataType) -> bool:
+    """Whether values of the type are single numbers, texts, times or flags."""
+    composite = (T.BinaryType, T.ArrayType, T.MapType, T.StructType, T.VariantType)
+    return not isinstance(data_type, composite)
+
+
 def same_key(left: DataFrame, right: DataFrame, key: Iterable[str]) -> Column:
     """A join condition under which null equals null."""
     return reduce(and_, (left[quote(name)].eqNullSafe(right[quote(name)]) for name in key))

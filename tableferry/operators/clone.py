@@ -22,6 +22,7 @@ from tableferry.sources.catalog import (
     helper_mark,
 )
 from tableferry.sources.exports import MANAGED
+from tableferry.sources.formats import PLAIN_FILES
 
 
 def clone_tables(
@@ -121,11 +122,5 @@ def _is_earlier_clone(existing: TableDefinition, wanted: TableDefinition) -> boo
 
     A managed table without partitions would be written whole anyway, which a swap does more safely.
     """
-
-    def storage_of(table: TableDefinition) -> tuple[object, ...]:
-        folder = None if table.object_type == MANAGED else table.location
-        layout = (table.partition_columns, table.clustering_columns, table.buckets)
-        return table.object_type, folder, table.columns, table.provider, table.options, layout
-
     is_worthwhile = bool(wanted.partition_columns) or wanted.object_type != MANAGED
-    return is_worthwhile and storage_of(existing) == storage_of(wanted)
+    return is_worthwhile and wanted.provider in PLAIN_FILES and existing.is_stored_like(wanted)

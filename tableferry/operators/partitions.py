@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.rows import columns
 from tableferry.names import ObjectName, literal, quote
-from tableferry.runtime import local_frame, setting
+from tableferry.runtime import local_frame, settings
 from tableferry.sources.catalog import TableDefinition, describe
 from tableferry.sources.inventory import registered_partitions
 
@@ -68,7 +68,7 @@ def append(table: TableDefinition, rows: DataFrame) -> None:
 def overwrite(table: TableDefinition, rows: DataFrame, *, whole_table: bool) -> None:
     """Replace all rows of the table, or only the partitions to which the new rows belong."""
     mode = "static" if whole_table else "dynamic"
-    with _OVERWRITE_LOCK, setting(rows.sparkSession, _OVERWRITE_MODE, mode):
+    with _OVERWRITE_LOCK, settings(rows.sparkSession, {_OVERWRITE_MODE: mode}):
         _writer(table, rows).insertInto(table.name.sql, overwrite=True)
 
 

@@ -78,13 +78,11 @@ class Copy:
     is_plain_scan: bool = True
     """Whether the rows still arrive file by file, as the source stores them."""
 
-    def write_as(self, table: TableDefinition, over_leftovers: bool = False) -> None:
-        check_columns_fit(table.provider, self.rows.schema)
-        self.rows.sparkSession.sql(ddl.create_statement(table, self.rows.schema))
-        if over_leftovers:
-            partitions.overwrite(table, self.arranged(), whole_table=True)
-        else:
-            partitions.append(table, self.arranged())
+    def declare(self, table: TableDefinition) -> None:
+        """Create the empty table. What a query happens never to leave null is no constraint."""
+        schema = self.rows.schema if self.is_plain_scan else self.rows.schema.toNullable()
+        check_columns_fit(table.provider, schema)
+        self.rows.sparkSession.sql(ddl.create_statement(table, schema))
 
     def verify(self, name: ObjectName) -> int:
         return assert_copy(self.rows, fresh_rows(self.rows.sparkSession, name), self.compare_values)
@@ -138,7 +136,11 @@ class Swap:
             ddl.drop_table(self.spark, self.staging)
         properties = {**copy.target.properties, **helper_mark(self.name)}
         staging = replace(copy.target, name=self.staging, properties=properties)
-        copy.write_as(staging, over_leftovers=bool(leftover and leftover.object_type == EXTERNAL))
+        copy.declare(staging)
+        if leftover and leftover.location == staging.location:
+            partitions.overwrite(staging, copy.arranged(), whole_table=True)
+        else:
+            partitions.append(staging, copy.arranged())
 
     def verify(self, copy: Copy) -> None:
         rows = copy.verify(self.staging)
@@ -235,8 +237,9 @@ def publish(copy: Copy) -> int:
     existing = find(spark, name)
     if existing is None and copy.target.object_type == MANAGED:
         # Nothing to protect, and renaming a managed table would move every file once more.
+        copy.declare(copy.target)
         try:
-            copy.write_as(copy.target)
+            partitions.append(copy.target, copy.arranged())
             return copy.verify(name)
         except Exception:
             ddl.drop_table(spark, name)

@@ -119,23 +119,35 @@ def obstacle(
 def register_table(
     spark: SparkSession, source: TableDefinition, name: ObjectName, place: Row
 ) -> Outcome:
-    """Register one table in place of an external one of that name, verify it, stamp its source."""
+    """Register one table, verify it and stamp its source.
+
+    An external table of that name is replaced, unless it is this very registration.
+    """
     if refusal := obstacle(spark, source, name, place):
         return refusal
     rows = fresh_rows(spark, source.name)
-    action = "recreate" if spark.catalog.tableExists(name.sql) else "create"
-    ddl.drop_table(spark, name)
-    try:
-        declare_over_files(ddl.modelled_on(source, name, place.resolved_location), rows)
-        count = assert_copy(rows, spark.table(name.sql))
-    except Exception:
-        ddl.drop_table(spark, name)
-        raise
+    wanted, existing = ddl.modelled_on(source, name, place.resolved_location), find(spark, name)
+    if existing and existing.is_stored_like(wanted):
+        partitions.sync_with_storage(spark, existing)
+        action, count = "none", assert_copy(rows, spark.table(name.sql))
+    else:
+        action, count = "recreate" if existing else "create", _declare_verified(wanted, rows)
     stamp(spark, source.name, "synced", name, "registered over the same files")
     text = f"registered over {place.resolved_location}{ddl.withheld_note(source)}"
     return Outcome.verified(count, text, command_code=SUCCESS, action=action, reason="ready")
 
 
+def _declare_verified(table: TableDefinition, rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    ddl.drop_table(spark, table.name)
+    try:
+        declare_over_files(table, rows)
+        return assert_copy(rows, spark.table(table.name.sql))
+    except Exception:
+        ddl.drop_table(spark, table.name)
+        raise
+
+
 def drift(source: TableDefinition, target: TableDefinition | None) -> str:
     """How a target differs from its source. Location, options and properties are not compared."""
     if target is None:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -11,8 +12,8 @@ from pyspark.sql import SparkSession
 from tableferry.functions.sqltext import STRING_OR_COMMENT
 from tableferry.names import Route, SchemaName, quote
 from tableferry.report import Step
-from tableferry.runtime import current_schema
-from tableferry.sources.catalog import object_names
+from tableferry.runtime import current_schema, settings
+from tableferry.sources.catalog import SqlContext, object_names
 from tableferry.sources.routines import function_names
 
 _RAW_STRING = r"""[rR](?:'[^']*+'|"[^"]*+")"""
@@ -39,18 +40,20 @@ class Repointer:
     def text(self, sql: str) -> str:
         return _TOKEN.sub(lambda token: self._name(token[0]) if token["name"] else token[0], sql)
 
-    def execute(self, spark: SparkSession, statement: str, source_home: SchemaName | None) -> None:
-        """Run a CREATE statement so that its bare names belong to the counterpart of their schema.
+    @contextmanager
+    def like(self, spark: SparkSession, context: SqlContext) -> Iterator[None]:
+        """Give the session a body's settings, and the target's counterpart of its schema.
 
         A body records its schema even if it has no bare name, so the counterpart need not exist.
         """
-        home = source_home or self.route.source
+        home = context.home or self.route.source
         if home.catalog == self.route.source.catalog and home != self.route.source:
             home = SchemaName(self.route.target.catalog, home.name)
         if home == self.route.source or not spark.catalog.databaseExists(home.sql):
             home = self.route.target
-        with current_schema(spark, home):
-            spark.sql(statement)
+        settable = {k: v for k, v in context.settings.items() if spark.conf.isModifiable(k)}
+        with current_schema(spark, home), settings(spark, settable):
+            yield
 
     def _name(self, written: str) -> str:
         source, target = self.route.source, self.route.target

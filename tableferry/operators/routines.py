@@ -70,9 +70,10 @@ def function_steps(
 
 
 def _migrate(spark: SparkSession, repointer: Repointer, wanted: FunctionDefinition) -> Outcome:
-    repointer.execute(spark, create_statement(wanted), wanted.home)
+    with repointer.like(spark, wanted.context):
+        spark.sql(create_statement(wanted))
     read = describe_python_function if wanted.kind == PYTHON else describe_function
-    if replace(read(spark, wanted.name), home=wanted.home) != wanted:
+    if replace(read(spark, wanted.name), context=wanted.context) != wanted:
         raise VerificationError(f"{wanted.name} does not read back as it was defined")
     return Outcome(f"re-created as a {wanted.kind} function", action="replace")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tableferry.operators import ddl
 from tableferry.operators.repoint import Repointer, in_dependency_order
 from tableferry.reconcile.verify import assert_copy, schema_difference
 from tableferry.report import Outcome, RunLog, Step, run_steps
-from tableferry.sources.catalog import TableDefinition, discover, find
+from tableferry.sources.catalog import ColumnDefinition, TableDefinition, discover, find
 from tableferry.sources.exports import VIEW
 
 
@@ -64,12 +65,14 @@ def _migrate(
         raise MigrationError(f"{name} exists and is not a view")
     elif existing.view_text != text:
         action, reason = "replace", "text_changed"
-    elif existing.view_home == repointer.route.source:
+    elif existing.view_context.home == repointer.route.source:
         action, reason = "replace", "reads_source"
     else:
         action, reason = "none", "in_sync"
     if action != "none":
-        repointer.execute(spark, _create_statement(view, name, text), view.view_home)
+        with repointer.like(spark, view.view_context):
+            columns = _in_output_order(view, spark.sql(text).columns)
+            spark.sql(_create_statement(replace(view, name=name, view_text=text, columns=columns)))
 
     source_rows, target_rows = spark.table(view.name.sql), spark.table(name.sql)
     if difference := schema_difference(source_rows.schema, target_rows.schema, strict=False):
@@ -78,7 +81,18 @@ def _migrate(
     return Outcome.verified(rows, "reads the target", action=action, reason=reason)
 
 
-def _create_statement(view: TableDefinition, name: ObjectName, text: str) -> str:
+def _in_output_order(view: TableDefinition, outputs: list[str]) -> tuple[ColumnDefinition, ...]:
+    """The view's columns in the order in which its query yields them in the target.
+
+    Aliases go by position, and ``SELECT *`` yields another order once a table is repartitioned.
+    """
+    by_output = dict(zip(view.view_outputs, view.columns))
+    if sorted(by_output) != sorted(outputs):
+        return view.columns
+    return tuple(by_output[output] for output in outputs)
+
+
+def _create_statement(view: TableDefinition) -> str:
     def comment(remark: str | None) -> str:
         return "" if remark is None else f" COMMENT {literal(remark)}"
 
@@ -87,4 +101,4 @@ def _create_statement(view: TableDefinition, name: ObjectName, text: str) -> str
     clauses = comment(view.comment)
     if properties:
         clauses += f" TBLPROPERTIES {assignments(properties)}"
-    return f"CREATE OR REPLACE VIEW {name.sql} ({aliases}){clauses} AS {text}"
+    return f"CREATE OR REPLACE VIEW {view.name.sql} ({aliases}){clauses} AS {view.view_text}"

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tableferry.functions.rows import columns, digest, groupable, restored, row_hash
+from tableferry.functions.rows import columns, digest, groupable, is_plain, restored, row_hash
 from tableferry.names import quote
 from tableferry.reconcile.sides import SIDES, per_side, side_name, stacked
 from tableferry.runtime import BROADCAST_ROWS, store
@@ -59,25 +59,26 @@ def differing_rows(
 ) -> DataFrame:
     """Each distinct row that one ``side`` holds more often than the other, and its ``surplus``.
 
-    A first pass nets 128-bit row hashes. If few are left, they are broadcast and only the rows that
-    have them are shuffled. If the tables differ widely, all rows are grouped instead.
+    A first pass nets rows by two hashes: a cheap one of their plain columns, and one of the whole
+    row. If few are left, the cheap hashes are broadcast and only the rows that have them are
+    shuffled and compared. If the tables differ widely, all rows are.
     """
-    rows = stacked(source, target).withColumns(
-        {"_high": row_hash(source.schema, 1), "_low": row_hash(source.schema, 2)}
-    )
+    plain = [field for field in source.schema if is_plain(field.dataType)]
+    rows = stacked(source, target).withColumn("_plain", row_hash(plain, seed=1))
 
     def unbalanced(candidates: DataFrame, *key: Column | str) -> DataFrame:
         net = F.sum(F.when(F.col("_is_source"), 1).otherwise(-1))
         return candidates.groupBy(*key).agg(net.alias("_net")).where("_net != 0")
 
-    suspects = store(unbalanced(rows, "_high", "_low").drop("_net"), count=F.count("*"))
+    hashes = unbalanced(rows, "_plain", row_hash(source.schema))
+    suspects = store(hashes.select("_plain"), count=F.count("*"))
     if suspects.figures["count"] <= broadcast_rows:
-        rows = rows.join(F.broadcast(suspects.rows), ["_high", "_low"], "left_semi")
+        rows = rows.join(F.broadcast(suspects.rows), "_plain", "left_semi")
 
     def each_column(convert: Callable[[Column, DataType], Column]) -> list[Column]:
         return [convert(F.col(quote(f.name)), f.dataType).alias(f.name) for f in source.schema]
 
-    return unbalanced(rows, "_high", *each_column(groupable)).select(
+    return unbalanced(rows, "_plain", *each_column(groupable)).select(
         side_name(F.col("_net") > 0), F.abs("_net").alias("surplus"), *each_column(restored)
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tableferry.functions.aggregates import total
 from tableferry.functions.joins import lookup
-from tableferry.functions.rows import columns, row_hash
+from tableferry.functions.rows import columns, is_plain, row_hash
 from tableferry.names import quote
 from tableferry.reconcile.sides import SIDES, per_side, side_name, stacked
 from tableferry.runtime import local_frame
@@ -48,8 +48,7 @@ def column_profiles(source: DataFrame, target: DataFrame) -> DataFrame:
     Binary and nested columns are skipped. All columns are counted in one scan: each cell becomes a
     row, with its value in a slot for its type, and equal cells are combined before the shuffle.
     """
-    nested = (T.BinaryType, T.ArrayType, T.MapType, T.StructType, T.VariantType)
-    fields = [field for field in source.schema if not isinstance(field.dataType, nested)]
+    fields = [field for field in source.schema if is_plain(field.dataType)]
     types = list(dict.fromkeys([T.StringType(), *(field.dataType for field in fields)]))
     slots = ["text", *(f"slot{number}" for number in range(1, len(types)))]
     cells = ", ".join(

@@ -47,6 +47,15 @@ class Buckets:
     sorted_by: tuple[str, ...] = ()
 
 
+@dataclass(frozen=True)
+class SqlContext:
+    """What a stored SQL body keeps from the session that created it, and needs to mean the same."""
+
+    home: SchemaName | None = None
+    """The schema to which its bare names belong."""
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class TableDefinition:
     """A table or view as its catalog describes it, or as it is to be created."""
@@ -63,7 +72,9 @@ class TableDefinition:
     properties: Mapping[str, str] = field(default_factory=dict)
     comment: str | None = None
     view_text: str | None = None
-    view_home: SchemaName | None = None
+    view_context: SqlContext = SqlContext()
+    view_outputs: tuple[str, ...] = ()
+    """What the view's query called its columns when the view was created."""
     owner: str | None = None
     created_at: datetime | None = None
     withheld: tuple[str, ...] = ()
@@ -78,6 +89,13 @@ class TableDefinition:
         """Whether the catalog, not the format, keeps the list of partitions."""
         return bool(self.partition_columns) and self.provider not in SELF_DESCRIBING
 
+    def is_stored_like(self, other: TableDefinition) -> bool:
+        """Whether columns, format, options, layout and, if it is external, the folder are equal."""
+        parts = ["object_type", "columns", "provider", "options"]
+        parts += ["partition_columns", "clustering_columns", "buckets"]
+        parts += [] if self.object_type == MANAGED else ["location"]
+        return all(getattr(self, part) == getattr(other, part) for part in parts)
+
     @property
     def serves(self) -> str | None:
         """For a helper object of this library, the name of the object it serves."""
@@ -198,8 +216,8 @@ def _definition(name: ObjectName, facts: Mapping[str, Any]) -> TableDefinition:
     def listed(key: str) -> tuple[str, ...]:
         return tuple(facts.get(key, ()))
 
-    buckets, home = facts.get("num_buckets"), facts.get("view_catalog_and_namespace")
-    created = facts.get("created_time")
+    buckets, created = facts.get("num_buckets"), facts.get("created_time")
+    home = facts.get("view_catalog_and_namespace", "").replace("`", "")
     return TableDefinition(
         name=name,
         object_type=facts["type"],
@@ -216,7 +234,11 @@ def _definition(name: ObjectName, facts: Mapping[str, Any]) -> TableDefinition:
         properties=shown(properties),
         comment=facts.get("comment"),
         view_text=facts.get("view_text"),
-        view_home=SchemaName.parse(home.replace("`", "")) if home and "." in home else None,
+        view_context=SqlContext(
+            SchemaName.parse(home) if "." in home else None,
+            shown(facts.get("view_creation_spark_configuration", {})),
+        ),
+        view_outputs=listed("view_query_output_columns"),
         owner=facts.get("owner"),
         created_at=created and datetime.fromisoformat(created).replace(tzinfo=None),
         withheld=tuple(key for key, value in (options | properties).items() if value == REDACTED),

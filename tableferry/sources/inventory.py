@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.names import NameList, SchemaName
@@ -40,7 +40,7 @@ def inventory(
 def column_inventory(objects: DataFrame) -> DataFrame:
     """One row per top-level column of each object, with its role and the object's definition."""
 
-    def among(names: str):
+    def among(names: str) -> Column:
         return F.coalesce(F.array_contains(names, F.col("column.col_name")), F.lit(False))
 
     return objects.select("*", F.posexplode("column_defs").alias("place", "column")).select(
@@ -82,7 +82,7 @@ def _record(spark: SparkSession, table: TableDefinition) -> dict[str, object]:
         "table_properties": table.properties,
         "table_comment": table.comment,
         "view_text": table.view_text,
-        "view_namespace": table.view_home and table.view_home.name,
+        "view_namespace": table.view_context.home and table.view_context.home.name,
         "owner_name": table.owner,
         "created_at": table.created_at,
     }

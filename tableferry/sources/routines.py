@@ -33,8 +33,7 @@ class FunctionDefinition:
     body: str | None = None
     deterministic: bool | None = None
     comment: str | None = None
-    home: SchemaName | None = None
-    """The schema to which the bare names in a SQL body belong."""
+    context: catalog.SqlContext = catalog.SqlContext()
     class_name: str | None = None
     resources: tuple[tuple[str, str], ...] = ()
 
@@ -70,8 +69,13 @@ def describe_function(spark: SparkSession, name: ObjectName) -> FunctionDefiniti
         resources = session_catalog.function_resources(spark, name)
         return FunctionDefinition(name, CLASS, class_name=printed["Class"], resources=resources)
 
-    facts = {k.removeprefix(_SQL_FUNCTION): v for k, v in json.loads(printed["Usage"]).items()}
-    home = [facts.get(f"catalogAndNamespace.part.{place}") for place in range(2)]
+    stored = json.loads(printed["Usage"])
+
+    def under(prefix: str) -> dict[str, str]:
+        return {key.removeprefix(prefix): stored[key] for key in stored if key.startswith(prefix)}
+
+    facts = under(_SQL_FUNCTION)
+    home = [stored.get(f"catalogAndNamespace.part.{place}") for place in range(2)]
     return FunctionDefinition(
         name,
         SQL_TABLE if facts["isTableFunc"] == "true" else SQL_SCALAR,
@@ -80,7 +84,7 @@ def describe_function(spark: SparkSession, name: ObjectName) -> FunctionDefiniti
         body=facts.get("expression") or facts["query"],
         deterministic={"true": True, "false": False}.get(facts.get("deterministic")),
         comment=facts.get("comment"),
-        home=SchemaName(*home) if all(home) else None,
+        context=catalog.SqlContext(SchemaName(*home) if all(home) else None, under("sqlConfig.")),
     )
 
 

@@ -58,10 +58,14 @@ def relative_files(spark: SparkSession, folder: str) -> Iterator[str]:
             yield name
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _open(spark, path)
+    system.mkdirs(location)
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Rename a file within one file system."""
+    """Rename a file into an existing folder of the same file system."""
     system, target = _open(spark, destination)
-    system.mkdirs(target.getParent())
     if not system.rename(spark._jvm.org.apache.hadoop.fs.Path(source), target):
         raise OSError(f"could not move {source} to {destination}")
 

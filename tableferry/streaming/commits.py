@@ -91,6 +91,8 @@ class Appender:
         folders = {file.rpartition("/")[0] for file in files}
         filled = set(map(partitions.partition_of_folder, folders))
         partitions.add_partitions(self.spark, table, filled)
+        for partition_folder in folders:
+            storage.make_folder(self.spark, f"{table.location}/{partition_folder}")
         for file in files:
             storage.move(self.spark, f"{folder}/{file}", f"{table.location}/{file}")
 

@@ -2,6 +2,7 @@
 
 A report may come again in any later batch, and none may be dropped as late. So the ids of all
 reports seen stay in Spark's state store, without a watermark; there is one per object and attempt.
+``shards`` says over how many tasks they are spread.
 """
 
 from __future__ import annotations
@@ -49,10 +50,10 @@ def object_statuses(
         once.folder.discard()
         return True
 
-    return replace(statuses, sink=sink)
+    return replace(statuses, sink=sink, state_partitions=shards)
 
 
-def hourly_outcomes(reports: DataFrame, checkpoint: str) -> StreamWriter:
+def hourly_outcomes(reports: DataFrame, checkpoint: str, shards: int = 8) -> StreamWriter:
     """A writer that keeps reports, failures and rows copied per clock hour and object type."""
     increments = (
         reports.select(
@@ -76,4 +77,5 @@ def hourly_outcomes(reports: DataFrame, checkpoint: str) -> StreamWriter:
         (F.sum("failures") / F.sum("reports")).alias("failure_rate"),
     ]
     month = F.trunc(F.col("hour_start").cast("date"), "month").alias("month")
-    return upserting(increments, checkpoint, ["hour_start", "object_type"], month, aggregates)
+    hours = upserting(increments, checkpoint, ["hour_start", "object_type"], month, aggregates)
+    return replace(hours, state_partitions=shards)

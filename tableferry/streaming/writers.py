@@ -20,9 +20,12 @@ from tableferry.names import ObjectName, quote
 from tableferry.operators import ddl
 from tableferry.operators.clone import clone_tables
 from tableferry.report import SUCCESS
+from tableferry.runtime import settings
 from tableferry.sources.catalog import TableDefinition
 from tableferry.streaming.commits import Appender, Upserter
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 Sink = Callable[[DataFrame, int, ObjectName, str], bool]
 """Takes a batch, its number, the table and the writer's id; says whether it read the batch."""
 
@@ -49,6 +52,8 @@ class StreamWriter:
     sink: Sink
     table_schema: StructType
     partition_by: Sequence[str] = ()
+    state_partitions: int | None = None
+    """How many tasks keep the stream's state. The first run fixes it for the checkpoint."""
 
     def start(self, table: str | ObjectName, every: str | None = None) -> StreamingQuery:
         """Write to the table, created if need be: at intervals, or until the input runs out."""
@@ -64,7 +69,9 @@ class StreamWriter:
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         output = self.stream.writeStream.foreachBatch(write).trigger(**trigger)
-        return output.option("checkpointLocation", self.checkpoint).start()
+        tasks = {_SHUFFLE_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
+        with settings(self.stream.sparkSession, tasks):
+            return output.option("checkpointLocation", self.checkpoint).start()
 
     def drain(self, table: str | ObjectName) -> None:
         """Write all input that has arrived to the table, and stop cleanly."""

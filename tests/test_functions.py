@@ -13,7 +13,7 @@ from tableferry.functions.running import in_ordered_blocks, with_running_total
 from tableferry.functions.similarity import _signatures, similar_sets
 from tableferry.functions.type_text import type_leaves
 from tableferry.names import literal
-from tableferry.runtime import local_frame, setting
+from tableferry.runtime import local_frame, settings
 from tableferry.sources.create_statements import statement_clauses
 from tableferry.sources.exports import read_tables
 from tests.support import bag, exported
@@ -102,7 +102,7 @@ def test_row_hash_follows_exact_equality(spark, first, second, equal):
 
 def test_running_totals_cross_block_borders(spark):
     rows = spark.range(3000).selectExpr("if(id < 2500, 0, id % 7) AS owner", "id", "id % 5 AS size")
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         blocked = in_ordered_blocks(rows, ["owner", "id"])
     totals = with_running_total(blocked, "total", F.col("size"), group=["owner"], order=["id"])
     found = sorted(totals.select("owner", "id", "size", "total", "block").collect())

@@ -24,6 +24,7 @@ def test_registered_tables_read_the_same_files_with_the_same_options(house, exte
     report = succeeded(sync_tables(*house.route, dry_run=False))
 
     assert [row.command_code for row in report.values()] == ["SUCCESS", "SUCCESS"]
+    assert succeeded(sync_tables(*house.route, dry_run=False))["loads"].action == "none"
     assert data_files(tmp_path) == before
     for name in ("legacy", "loads"):
         assert house.describe(f"$t.{name}").location == house.describe(f"$s.{name}").location

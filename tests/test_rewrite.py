@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tableferry import Overrides, rewrite_table, rewrite_tables
 from tableferry.operators.rewrite import with_storage_paths
-from tableferry.runtime import local_frame, setting
+from tableferry.runtime import local_frame, settings
 from tableferry.sources.exports import read_table
 from tests.support import bag, exported, same_rows, succeeded
 
@@ -107,7 +107,7 @@ def test_clustered_files_hold_ranges_and_share_a_frequent_value(spark, house):
         "CREATE TABLE $s.loads (id BIGINT, account BIGINT) USING parquet CLUSTER BY (account)",
         "INSERT INTO $s.loads SELECT id, if(id % 2 = 0, 50, id * 7 % 100) FROM range(8000)",
     )
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         succeeded(rewrite(house))
     per_file = house.table("$t.loads").groupBy("_metadata.file_name")
     ranges = sorted(row[1:] for row in per_file.agg(F.min("account"), F.max("account")).collect())

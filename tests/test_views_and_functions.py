@@ -13,7 +13,7 @@ from tableferry import (
 )
 from tableferry.names import Route
 from tableferry.operators.repoint import Repointer
-from tableferry.runtime import current_schema
+from tableferry.runtime import current_schema, settings
 from tableferry.sources.routines import discover_functions
 from tests.support import bag, statuses, succeeded
 
@@ -75,6 +75,18 @@ def test_views_that_differ_or_bind_to_the_source_are_replaced(spark, house, both
     assert house.table("$t.stale").count() == 1
 
 
+def test_a_view_means_the_same_over_reordered_columns_and_in_another_zone(spark, house):
+    house.sql(
+        "CREATE TABLE $s.ab USING parquet AS SELECT 'left' AS a, 'right' AS b",
+        "CREATE TABLE $t.ab USING parquet PARTITIONED BY (a) AS SELECT * FROM $s.ab",
+    )
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        house.sql("CREATE VIEW $s.v (x, y, z) AS SELECT *, hour(timestamp_seconds(0)) h FROM $s.ab")
+    succeeded(migrate_views(*house.route))
+
+    assert house.table("$t.v").first().asDict() == {"x": "left", "y": "right", "z": 9}
+
+
 def test_a_view_never_replaces_a_table_and_its_failure_stops_the_run(spark, house):
     house.sql(*(f"CREATE VIEW $s.{name} AS SELECT 1 AS one" for name in "abc"))
     house.create_loads("$t.b")
