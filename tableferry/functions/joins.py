@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,13 +23,38 @@ def lookup(
     return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
 
 
-def fan_out(few: DataFrame, many: DataFrame, on: str, spread_by: str, salts: int = 32) -> DataFrame:
-    """An inner join whose result is far larger than its inputs, with each key salted.
+def fan_out(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    ids: tuple[str, str],
+    part_rows: int = 1000,
+) -> DataFrame:
+    """An inner join whose result may be far larger than its inputs, with large keys salted.
 
-    Adaptive execution judges skew by input size, so it would leave such a key in one task.
-    ``spread_by`` is a column of ``many`` with many values.
+    Adaptive execution measures skew by input size, so it would leave such a key in one task. Here
+    each side of a large key is cut into parts by its column in ``ids``, and any two parts may meet
+    in a different task. Small keys are not repeated.
     """
-    repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    spread = many.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    left, right = (side.repartition(on, "_salt") for side in (repeated, spread))
-    return left.join(right, [on, "_salt"]).drop("_salt")
+
+    def parts(is_left: bool) -> Column:
+        return F.ceil(F.count_if(F.col("_is_left") == is_left) / part_rows)
+
+    keys = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    large = (
+        keys.groupBy(*on)
+        .agg(parts(True).alias("_left"), parts(False).alias("_right"))
+        .where("_left * _right > 1")
+    )
+
+    def salted(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        return (
+            lookup(rows, large, on)
+            .fillna(1, [own, other])
+            .withColumn(own, F.pmod(F.xxhash64(row_id), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(*on, "_left", "_right")
+        )
+
+    sides = salted(left, ids[0], "_left", "_right"), salted(right, ids[1], "_right", "_left")
+    return sides[0].join(sides[1], [*on, "_left", "_right"]).drop("_left", "_right")

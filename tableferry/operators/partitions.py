@@ -61,6 +61,13 @@ def in_partitions(table: TableDefinition, partitions: Collection[Partition]) ->
     return F.expr(" AND ".join(conditions))
 
 
+def rebalanced(rows: DataFrame, table: TableDefinition) -> DataFrame:
+    """The rows gathered by partition. Unlike repartition, this splits a huge one among tasks."""
+    if not table.partition_columns:
+        return rows
+    return rows.hint("rebalance", *columns(table.partition_columns))
+
+
 def append(table: TableDefinition, rows: DataFrame) -> None:
     _writer(table, rows).insertInto(table.name.sql)
 

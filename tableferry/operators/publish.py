@@ -92,8 +92,7 @@ class Copy:
         wanted = self.target.partition_columns
         follows_files = self.is_plain_scan and set(wanted) <= set(self.source.partition_columns)
         if wanted and not follows_files:
-            # Unlike repartition, rebalance splits a huge partition and merges tiny ones.
-            return self.rows.hint("rebalance", *columns(wanted))
+            return partitions.rebalanced(self.rows, self.target)
         if not wanted and self.target.clustering_columns:
             # The hash lets a very frequent value spread over neighbouring files.
             keys = columns(self.target.clustering_columns)

@@ -133,7 +133,9 @@ def _rewrite(
     recoded = bool(overrides.file_format or overrides.options)
     if recoded:
         provider = (overrides.file_format or source.provider).strip().lower()
-        options = with_lossless_defaults(provider, overrides.options or wanted.options)
+        # A Hive table's options name the classes that read it, and mean nothing to other formats.
+        kept = {} if source.provider == "hive" and provider != "hive" else wanted.options
+        options = with_lossless_defaults(provider, overrides.options or kept)
         wanted = replace(wanted, provider=provider, options=options)
 
     stored = _as_stored(rows, wanted.partition_columns)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry.names import SchemaName
 from tableferry.plans import (
     assessment,
     cutover,
@@ -168,9 +169,9 @@ def source_retirement(spark: SparkSession, data_dir: str) -> DataFrame:
     return retirement.retirable_tables(*read_tables(spark, data_dir, SOURCE, TARGET, MOUNTS, JOBS))
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The problems of queued requests, which are sorted into two tables of a scratch schema."""
-    schema = scratch_schema(spark, "requests")
+def validate_requests(spark: SparkSession, data_dir: str, into: str = "") -> DataFrame:
+    """The problems of queued requests, which are filed in the schema ``into`` or a scratch one."""
+    schema = SchemaName.parse(into) if into else scratch_schema(spark, "requests")
     return requests.screen_requests(
         *read_tables(spark, data_dir, REQUESTS, SOURCE),
         valid_table=schema.child("valid").sql,

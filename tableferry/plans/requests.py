@@ -63,14 +63,18 @@ def _lookups(cleaned: DataFrame, objects: DataFrame) -> DataFrame:
     paired with the rest of a large schema.
     """
     is_view = F.when(is_table() | (F.col("object_type") == VIEW), F.col("object_type") == VIEW)
-    catalog = objects.withColumns({"source_schema": F.col("schema_name"), "is_view": is_view})
-    fits = F.col("is_view") == F.col("wants_views")
-    unlisted = cleaned.where(F.col("source_names") == "")
-    whole_schemas = fan_out(unlisted, catalog, "source_schema", spread_by="full_name").where(fits)
+    catalog = objects.withColumn("source_schema", F.col("schema_name"))
+    whole_schemas = fan_out(
+        cleaned.where(F.col("source_names") == ""),
+        catalog.withColumn("wants_views", is_view),
+        on=["source_schema", "wants_views"],
+        ids=("request_id", "full_name"),
+    )
     by_name = cleaned.withColumn("object_name", F.explode("names")).join(
         catalog, ["source_schema", "object_name"], "left"
     )
-    return whole_schemas.unionByName(by_name).withColumn("is_selected", fits)
+    is_selected = is_view == F.col("wants_views")
+    return whole_schemas.unionByName(by_name).withColumn("is_selected", is_selected)
 
 
 def _selected(cleaned: DataFrame, objects: DataFrame) -> DataFrame:
@@ -159,14 +163,14 @@ def target_collisions(requests: DataFrame, objects: DataFrame) -> DataFrame:
         _cleaned(requests)
         .where((F.col("job_kind") != "swap") & (F.col("target_catalog") != ""))
         .groupBy(*parameters, "names")
-        .agg(F.min("request_id").alias("first_request"), F.count("*").alias("repeats"))
+        .agg(F.min("request_id").alias("request_id"), F.count("*").alias("repeats"))
     )
     claims = _selected(distinct_requests, objects).withColumn("target_name", _requested_target())
     parties = (
         claims.where(F.col("target_name").isNotNull())
         .groupingSets(
-            [("target_name", "full_name"), ("target_name", "first_request", "repeats")],
-            *("target_name", "full_name", "first_request", "repeats"),
+            [("target_name", "full_name"), ("target_name", "request_id", "repeats")],
+            *("target_name", "full_name", "request_id", "repeats"),
         )
         .count()
     )

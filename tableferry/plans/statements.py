@@ -34,7 +34,7 @@ def retargeted_tables(
     A table on the platform's own storage gets no statement, because its data must be copied.
     """
     rest, location = F.col("rest"), F.col("location")
-    clause = f"(?s)({through_clause_words('LOCATION')}){STRING_CONTENT}"
+    clause = f"(?s)^({through_clause_words('LOCATION')}){STRING_CONTENT}"
     name = F.replace(F.regexp_extract("createtab_stmt", _CREATE_TABLE, 1), F.lit("`"))
     located = (
         statements.where(F.col("createtab_stmt").rlike(_CREATE_TABLE))

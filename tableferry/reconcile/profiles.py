@@ -95,12 +95,12 @@ def column_profiles(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def estimated_keys(
-    source: DataFrame, target: DataFrame, key: Sequence[str], by: str, precision_bits: int = 15
+    source: DataFrame, target: DataFrame, key: Sequence[str], by: str, precision_bits: int = 14
 ) -> DataFrame:
     """Estimates of the distinct keys in each side and in both, per value of ``by`` and in all.
 
     The row over everything has ``is_total``. Theta sketches keep the least 2^precision_bits hashes:
-    exact up to that many keys, within 0.6% (one standard error) beyond, and unmoved by repeats.
+    exact up to that many keys, within 0.8% (one standard error) beyond, and unmoved by repeats.
     """
     hashed = row_hash(source.schema[name] for name in key)
     (group,) = columns([by])

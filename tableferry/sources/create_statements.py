@@ -48,10 +48,10 @@ def outline(text: Column) -> Column:
 
 
 def through_clause_words(words: str, unless_after: str | None = None) -> str:
-    """A pattern from the start of an outline to just behind the first use of the clause words."""
+    """A pattern that, from the start of an outline, runs to just behind the first clause words."""
     wanted = r"\s++".join(words.split()) + r"(?!\w)"
     stops = rf"{wanted}|{unless_after}(?!\w)" if unless_after else wanted
-    return rf"^(?:(?!{stops})(?:\s++|{SINGLE_QUOTED}|{BACKTICKED}|{WORD}|.))*+{wanted}\s*+"
+    return rf"(?:(?!{stops})(?:\s++|{SINGLE_QUOTED}|{BACKTICKED}|{WORD}|.))*+{wanted}\s*+"
 
 
 def statement_clauses(statements: DataFrame) -> DataFrame:
@@ -66,23 +66,23 @@ def statement_clauses(statements: DataFrame) -> DataFrame:
         return through_clause_words(words, unless_after="AS")
 
     def list_after(lead: str) -> Column:
-        start = F.length(first_match(shape, rf"(?s)({lead}\() *+\)"))
+        start = F.length(first_match(shape, rf"(?s)^({lead}\() *+\)"))
         length = F.instr(F.substr(shape, start + 1), ")") - 1
         return F.trim(F.substr(rest, start + 1, length))
 
     clauses = {
         "object_kind": F.regexp_extract(text, _HEAD, 1),
         "object_name": F.replace(F.regexp_extract(text, _HEAD, 2), F.lit("`")),
-        "provider": first_match(shape, rf"(?s){through('USING')}({WORD})"),
-        "column_list": list_after("^"),
+        "provider": first_match(shape, rf"(?s)^{through('USING')}({WORD})"),
+        "column_list": list_after(""),
     }
     for words, column in LIST_CLAUSES.items():
         clauses[column] = list_after(through(words))
     for words, column in STRING_CLAUSES.items():
-        clauses[column] = unescaped(first_match(shape, f"(?s){through(words)}{STRING_CONTENT}"))
+        clauses[column] = unescaped(first_match(shape, f"(?s)^{through(words)}{STRING_CONTENT}"))
 
     return (
-        statements.withColumn("text", F.translate("createtab_stmt", "\n", " "))
+        statements.withColumn("text", F.replace("createtab_stmt", F.lit("\n"), F.lit(" ")))
         .withColumn("rest", F.regexp_extract(text, f"(?s){_HEAD}(.*)", 3))
         .withColumn("outline", outline(rest))
         .withColumn("readable", F.coalesce(shape.rlike(r"^\( *+\)"), F.lit(False)))

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry.names import SchemaName
 from tableferry.runtime import scratch_schema
 from tableferry.sources import create_statements, describe_output, function_output, job_exports
 from tableferry.sources.exports import read_table
 
 
-def describe_to_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per described table or view, stored as a table in a new scratch schema."""
-    schema = scratch_schema(spark, "inventory")
+def describe_to_inventory(spark: SparkSession, data_dir: str, into: str = "") -> DataFrame:
+    """One row per described object, stored in the schema ``into`` or in a new scratch schema."""
+    schema = SchemaName.parse(into) if into else scratch_schema(spark, "inventory")
     return describe_output.save_inventory(
         read_table(spark, data_dir, "describe_lines"),
         inventory_table=schema.child("objects").sql,

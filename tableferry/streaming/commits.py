@@ -2,7 +2,7 @@
 
 Spark may hand a batch over again after a restart. So each writer notes its last batch in a property
 of the table, where a clone finds it too. A batch is first written to a staging folder, then noted,
-then applied; a writer that finds a noted but unfinished batch completes it from that folder.
+then moved in; a writer that finds a noted but unfinished batch completes it from that folder.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from tableferry.operators.publish import fresh_rows
 from tableferry.runtime import Scratch, store
 from tableferry.sources import storage
 from tableferry.sources.catalog import TableDefinition, describe
+from tableferry.sources.exports import MANAGED
 from tableferry.sources.formats import PLAIN_FILES
 
-Combine = Callable[[DataFrame], DataFrame]
-"""Reduces rows shaped like the table to one per key, whatever their order and grouping."""
+# What is still to be done with a staging folder: add its rows, or replace partitions by them.
+_ADD, _REPLACE = "add", "replace"
 
 
 @dataclass(frozen=True)
@@ -38,13 +39,13 @@ class Appender:
 
     def last_batch(self) -> int:
         """The last batch that the table holds, or -1. An unfinished one is completed first."""
-        definition = describe(self.spark, self.table)
-        batch, _, pending = definition.properties.get(self._key, "-1").partition(" ")
-        if pending:
-            folder = bytes.fromhex(pending).decode()
-            unapplied = self._staged_rows(definition, folder)
-            self._commit(definition, int(batch), unapplied)
-        return int(batch)
+        table = describe(self.spark, self.table)
+        batch_id, *unfinished = table.properties.get(self._key, "-1").split()
+        if unfinished:
+            task, folder = unfinished
+            staged_rows = self._staged_rows(table, bytes.fromhex(folder).decode())
+            self._commit(table, int(batch_id), staged_rows, task)
+        return int(batch_id)
 
     def write(self, batch_id: int, rows: DataFrame) -> bool:
         """Apply the batch unless the table has it already. Returns whether it was applied."""
@@ -56,49 +57,64 @@ class Appender:
                 f"{self.table} lacks batches {last + 1} to {batch_id - 1}; "
                 "clone it again from the table that the writer last wrote to"
             )
-        self._apply_new(describe(self.spark, self.table), batch_id, rows)
+        self._apply(describe(self.spark, self.table), batch_id, rows)
         return True
 
-    @property
-    def _key(self) -> str:
-        return ddl.WRITER_PREFIX + hashlib.sha256(self.writer.encode()).hexdigest()[:16]
-
-    def _apply_new(self, table: TableDefinition, batch_id: int, rows: DataFrame) -> None:
-        self._commit(table, batch_id, _by_partition(rows, table))
+    def _apply(self, table: TableDefinition, batch_id: int, rows: DataFrame) -> None:
+        self._commit(table, batch_id, partitions.rebalanced(rows, table), _ADD)
+
+    def _commit(self, table: TableDefinition, batch_id: int, rows: DataFrame, task: str) -> None:
+        staged = self._stage(table, rows)
+        self._note(batch_id, task, staged.path)
+        if task == _ADD:
+            self._move_in(table, staged.path)
+        elif table.object_type == MANAGED and table.partition_columns:
+            partitions.drop_partitions(self.spark, table, self._partitions_in(staged.path))
+            self._note(batch_id, _ADD, staged.path)
+            self._move_in(table, staged.path)
+        else:
+            # Only an overwrite removes this table's old files. It can be repeated, too.
+            partitions.overwrite(table, self._staged_rows(table, staged.path), whole_table=False)
+        self._note(batch_id)
+        staged.discard()
+        self.spark.catalog.refreshTable(table.name.sql)
 
-    def _commit(self, table: TableDefinition, batch_id: int, rows: DataFrame) -> None:
+    def _stage(self, table: TableDefinition, rows: DataFrame) -> Scratch:
+        """Write the rows beside the table's data, where readers skip them and moving is cheap."""
         if table.provider not in PLAIN_FILES or table.buckets:
             raise MigrationError(f"{table.name} is not a plain, unbucketed file table")
-        # Beside the table's data, so that moving a file in is a rename; readers skip the folder.
         staged = Scratch(self.spark, f"{table.location}/_staging")
         declared = self.spark.table(table.name.sql).schema
-        (
-            rows.select(*columns(declared.names))
-            .to(declared)
-            .write.options(**table.options)
-            .save(staged.path, table.provider, partitionBy=list(table.partition_columns))
-        )
-        noted = f"{batch_id} {staged.path.encode().hex()}"
-        ddl.set_properties(self.spark, table.name, {self._key: noted})
-        self._install(table, staged.path)
-        ddl.set_properties(self.spark, table.name, {self._key: str(batch_id)})
-        staged.discard()
-        self.spark.catalog.refreshTable(table.name.sql)
+        files = rows.select(*columns(declared.names)).to(declared).write.options(**table.options)
+        files.save(staged.path, table.provider, partitionBy=list(table.partition_columns))
+        return staged
+
+    def _staged_rows(self, table: TableDefinition, folder: str) -> DataFrame:
+        declared = self.spark.table(table.name.sql).schema
+        return self.spark.read.options(**table.options).load(folder, table.provider, declared)
+
+    def _partitions_in(self, folder: str) -> dict[partitions.Partition, str]:
+        """The partitions that have files in a staging folder, each with its subfolder."""
+        below = {file.rpartition("/")[0] for file in storage.relative_files(self.spark, folder)}
+        return {partitions.partition_of_folder(subfolder): subfolder for subfolder in below}
 
-    def _install(self, table: TableDefinition, folder: str) -> None:
+    def _move_in(self, table: TableDefinition, folder: str) -> None:
         """Move the staged files in. What stays behind after a crash is exactly what is missing."""
-        files = list(storage.relative_files(self.spark, folder))
-        folders = {file.rpartition("/")[0] for file in files}
-        filled = set(map(partitions.partition_of_folder, folders))
+        filled = self._partitions_in(folder)
         partitions.add_partitions(self.spark, table, filled)
-        for partition_folder in folders:
-            storage.make_folder(self.spark, f"{table.location}/{partition_folder}")
-        for file in files:
+        for subfolder in filled.values():
+            storage.make_folder(self.spark, f"{table.location}/{subfolder}")
+        for file in storage.relative_files(self.spark, folder):
             storage.move(self.spark, f"{folder}/{file}", f"{table.location}/{file}")
 
-    def _staged_rows(self, table: TableDefinition, folder: str) -> DataFrame:
-        declared = self.spark.table(table.name.sql).schema
-        return self.spark.read.options(**table.options).load(folder, table.provider, declared)
+    def _note(self, batch_id: int, task: str = "", folder: str = "") -> None:
+        """Record progress. The folder is in hexadecimal, as Spark redacts values like "url"."""
+        note = f"{batch_id} {task} {folder.encode().hex()}".strip()
+        ddl.set_properties(self.spark, self.table, {self._key: note})
+
+    @property
+    def _key(self) -> str:
+        return ddl.WRITER_PREFIX + hashlib.sha256(self.writer.encode()).hexdigest()[:16]
 
 
 @dataclass(frozen=True)
@@ -110,28 +126,19 @@ class Upserter(Appender):
     """
 
     key: Sequence[str]
-    combine: Combine
+    combine: Callable[[DataFrame], DataFrame]
+    """Reduces rows shaped like the table to one per key, whatever their order and grouping."""
 
-    def _apply_new(self, table: TableDefinition, batch_id: int, rows: DataFrame) -> None:
+    def _apply(self, table: TableDefinition, batch_id: int, rows: DataFrame) -> None:
         news = store(self.combine(rows), touched=F.collect_set(partitions.partition_of_row(table)))
-        touched = set(map(tuple, news.figures["touched"]))
-        if touched:
+        if touched := set(map(tuple, news.figures["touched"])):
             is_touched = partitions.in_partitions(table, touched)
             held = fresh_rows(self.spark, table.name).where(is_touched)
             same = same_key(held, news.rows, self.key)
             changed = self.combine(held.join(news.rows, same, "left_semi").unionByName(news.rows))
             unchanged = held.join(news.rows, same, "left_anti")
-            self._commit(table, batch_id, unchanged.unionByName(_by_partition(changed, table)))
+            merged = unchanged.unionByName(partitions.rebalanced(changed, table))
+            self._commit(table, batch_id, merged, _REPLACE)
         else:
-            ddl.set_properties(self.spark, table.name, {self._key: str(batch_id)})
+            self._note(batch_id)
         news.folder.discard()
-
-    def _install(self, table: TableDefinition, folder: str) -> None:
-        """Overwrite from the staged files, which stay whole, so that this can be repeated."""
-        partitions.overwrite(table, self._staged_rows(table, folder), whole_table=False)
-
-
-def _by_partition(rows: DataFrame, table: TableDefinition) -> DataFrame:
-    if not table.partition_columns:
-        return rows
-    return rows.hint("rebalance", *columns(table.partition_columns))

@@ -103,15 +103,23 @@ def test_a_batch_lands_once_wherever_its_append_dies(
 
 
 @pytest.mark.parametrize(
-    ("module", "step", "number"),
-    [(ddl, "set_properties", 1), (partitions, "overwrite", 1), (ddl, "set_properties", 2)],
-    ids=["before the note", "before the overwrite", "after the overwrite"],
+    ("is_external", "module", "step", "number"),
+    [
+        (False, ddl, "set_properties", 1),
+        (False, partitions, "drop_partitions", 1),
+        (False, ddl, "set_properties", 2),
+        (False, storage, "move", 2),
+        (False, ddl, "set_properties", 3),
+        (True, partitions, "overwrite", 1),
+        (True, ddl, "set_properties", 2),
+    ],
 )
 def test_a_batch_is_added_up_once_wherever_its_upsert_dies(
-    spark, house, monkeypatch, module, step, number
+    spark, house, monkeypatch, tmp_path, is_external, module, step, number
 ):
+    place = f"LOCATION '{tmp_path}/source'" if is_external else ""
     house.sql(
-        "CREATE TABLE $s.loads (id INT, total BIGINT, odd INT) USING parquet PARTITIONED BY (odd)",
+        f"CREATE TABLE $s.loads (id INT, total LONG) USING orc PARTITIONED BY (odd INT) {place}",
         "INSERT INTO $s.loads VALUES (1, 10, 1), (3, 30, 1), (2, 20, 0)",
     )
     batch = house.sql("VALUES (1, 1L, 1), (1, 1L, 1), (5, 5L, 1) AS v(id, total, odd)")
@@ -125,7 +133,7 @@ def test_a_batch_is_added_up_once_wherever_its_upsert_dies(
     with monkeypatch.context() as patch, pytest.raises(Crash):
         die_at_call(patch, module, step, number)
         upserter(house.source).write(0, batch)
-    succeeded(clone_tables(*house.route))
+    succeeded(clone_tables(*house.route, location=f"{tmp_path}/clone" if is_external else None))
     even_files = {file: time for file, time in house.files("$t.loads").items() if "odd=0" in file}
     upserter(house.target).write(0, batch)
 

@@ -3,6 +3,8 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tableferry import (
     call_table_function,
@@ -40,6 +42,13 @@ def test_only_qualifiers_are_repointed(written, repointed):
     assert repointer.text(written) == (repointed or written)
 
 
+@given(st.lists(st.sampled_from([*"'\"`\\. \n", "--", "/*", "*/", "old", "sales", "orders"])))
+def test_repointing_twice_changes_nothing_more(pieces):
+    repointer = Repointer(Route.between("old.sales", "lake", "shop"), {"orders"})
+    once = repointer.text("".join(pieces))
+    assert repointer.text(once) == once
+
+
 def test_views_are_created_in_order_and_read_only_the_target(spark, house, both_have_loads):
     with current_schema(spark, house.source):
         house.sql(
