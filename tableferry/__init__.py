@@ -17,7 +17,7 @@ from tableferry.operators.schema import migrate_schema
 from tableferry.operators.views import migrate_views
 from tableferry.reconcile.verify import verify_tables
 from tableferry.report import RunLog
-from tableferry.sources.inventory import inventory
+from tableferry.sources.inventory import export_catalog, inventory
 
 __all__ = [
     "MigrationError",
@@ -28,6 +28,7 @@ __all__ = [
     "call_table_function",
     "clone_tables",
     "define_python_function",
+    "export_catalog",
     "externalize_by_copy",
     "externalize_in_place",
     "inventory",

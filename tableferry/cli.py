@@ -65,6 +65,7 @@ _ARGUMENTS = {
     "key": {"nargs": "+"},
     "--target-schema": {"help": "default: the name of the source schema"},
     "--tables": {"help": "comma-separated names; default: all"},
+    "--schemas": {"help": "comma-separated names; default: all"},
     "--views": {"help": "comma-separated names; default: all"},
     "--functions": {"help": "comma-separated names; default: all"},
     "--target-table": {"help": "a new name, for a single table"},
@@ -115,6 +116,7 @@ _COMMANDS = {
     "merge": (_merge, "source target key"),
     "verify": (_verify, "source target"),
     "inventory": (tableferry.inventory, "schema"),
+    "export": (tableferry.export_catalog, "catalog path --schemas"),
     "report": (_report, "name data_dir"),
 }
 
@@ -148,6 +150,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = job(spark, **parameters)
     except ValueError as error:
         parser.error(str(error))
+    except tableferry.MigrationError as error:
+        parser.exit(1, f"{error}\n")
 
     if output:
         result.write.parquet(output)

@@ -39,7 +39,8 @@ def name_tuple(names: Iterable[str]) -> str:
 
 def assignments(values: Mapping[str, str]) -> str:
     """Keys and values in parentheses, as OPTIONS and TBLPROPERTIES take them."""
-    return f"({', '.join(f'{literal(key)} = {literal(value)}' for key, value in values.items())})"
+    pairs = (f"{literal(key)} = {literal(value)}" for key, value in values.items())
+    return f"({', '.join(pairs)})"
 
 
 def required(value: str | None, what: str) -> str:

@@ -13,6 +13,7 @@ from tableferry.operators.incremental import refresh_clone
 from tableferry.operators.publish import Copy, Swap, check_folder, folder_for, fresh_rows, publish
 from tableferry.provenance import stamp, stamped_at
 from tableferry.report import Outcome, RunLog, Step, run_steps
+from tableferry.sources import storage
 from tableferry.sources.catalog import (
     TableDefinition,
     describe,
@@ -89,19 +90,26 @@ def _clone(
     copy = Copy(source, wanted, fresh_rows(spark, source.name), compare_values)
     existing = find(spark, name)
     if existing and _is_earlier_clone(existing, wanted) and not Swap(spark, name).is_interrupted():
-        equal_at = stamped_at(source.properties, "cloned", name) if trust_file_times else None
-        update = refresh_clone(spark, source.name, name, equal_at)
-        rows = copy.verify(name) if compare_values else update.rows
-        outdated = ddl.clone_properties(existing).keys() - wanted.properties
-        ddl.unset_properties(spark, name, *outdated)
-        ddl.set_properties(spark, name, wanted.properties)
-        action, text = "refresh", f"partitions written: {update.partitions_written}"
+        outcome = _refresh(copy, existing, trust_file_times)
     else:
-        rows = publish(copy)
-        action, text = "replace" if existing else "create", "copied in full"
+        size = storage.size_in_bytes(spark, source.location)
+        action = "replace" if existing else "create"
+        outcome = Outcome.verified(publish(copy), "copied whole", action=action, source_bytes=size)
     _clone_load_history(spark, source.name, name)
     stamp(spark, source.name, "cloned", name, f"{wanted.object_type.lower()} clone")
-    return Outcome.verified(rows, text + ddl.withheld_note(source), action=action)
+    return replace(outcome, status_text=outcome.status_text + ddl.withheld_note(source))
+
+
+def _refresh(copy: Copy, existing: TableDefinition, trust_file_times: bool) -> Outcome:
+    spark, name = copy.rows.sparkSession, existing.name
+    equal_at = stamped_at(copy.source.properties, "cloned", name) if trust_file_times else None
+    update = refresh_clone(spark, copy.source.name, name, equal_at)
+    rows = copy.verify(name) if copy.compare_values else update.rows
+    outdated = ddl.clone_properties(existing).keys() - copy.target.properties
+    ddl.unset_properties(spark, name, *outdated)
+    ddl.set_properties(spark, name, copy.target.properties)
+    text = f"partitions written: {update.partitions_written}"
+    return Outcome.verified(rows, text, action="refresh")
 
 
 def _clone_load_history(spark: SparkSession, source: ObjectName, target: ObjectName) -> None:

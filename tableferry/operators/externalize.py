@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import VerificationError
 from tableferry.names import (
@@ -17,8 +17,9 @@ from tableferry.names import (
     name_list,
     required,
 )
-from tableferry.operators import ddl, register
+from tableferry.operators import ddl
 from tableferry.operators.publish import Copy, Swap, check_folder, folder_for, fresh_rows
+from tableferry.operators.register import Registration, register_steps
 from tableferry.provenance import STAMP_KEYS
 from tableferry.report import Outcome, RunLog, Step, run_steps
 from tableferry.sources import catalog, session_catalog
@@ -45,16 +46,16 @@ def externalize_in_place(
     if not name_list(tables):
         raise ValueError("the tables to convert must be listed")
     sources = catalog.discover(spark, route.source, tables, views=False)
-    return run_steps(spark, register.register_steps(spark, route, sources, _convert, mounts), log)
+    return run_steps(spark, register_steps(spark, route, sources, _convert, mounts), log)
 
 
-def _convert(spark: SparkSession, source: TableDefinition, name: ObjectName, place: Row) -> Outcome:
-    converted = replace(source, object_type=EXTERNAL)
-    if refusal := register.obstacle(spark, converted, name, place):
+def _convert(planned: Registration) -> Outcome:
+    converted = replace(planned, source=replace(planned.source, object_type=EXTERNAL))
+    if refusal := converted.refusal():
         return refusal
-    if source.object_type == MANAGED:
-        session_catalog.mark_external(spark, source.name)
-    return register.register_table(spark, converted, name, place)
+    if planned.source.object_type == MANAGED:
+        session_catalog.mark_external(planned.spark, planned.source.name)
+    return converted.apply()
 
 
 def externalize_by_copy(
@@ -88,15 +89,25 @@ def externalize_by_copy(
             continue
         folder = folder_for(spark, root, swap.name)
         if (table.object_type, table.location) != (EXTERNAL, folder):
-            if table.object_type != MANAGED:
-                raise ValueError(f"{table.name} is not a managed table")
             others = [other for other in present if other.name != swap.staging]
+            _check_droppable(table, others)
             check_folder(spark, folder, others, owners=[swap.staging])
         run = partial(_swap, swap, folder)
         steps.append(Step(MANAGED, swap.name, swap.name, "swap", run, table.provider))
     return run_steps(spark, steps, log)
 
 
+def _check_droppable(table: TableDefinition, neighbours: list[TableDefinition]) -> None:
+    """Refuse an original that is not managed, or with which more would go than its copy has."""
+    if table.object_type != MANAGED:
+        raise ValueError(f"{table.name} is not a managed table")
+    if table.withheld:
+        raise ValueError(f"{table.name} would lose the hidden {', '.join(table.withheld)}")
+    for other in neighbours:
+        if other is not table and f"{other.location}/".startswith(f"{table.location}/"):
+            raise ValueError(f"dropping {table.name} would delete the files of {other.name}")
+
+
 def external_copy(spark: SparkSession, name: ObjectName, folder: str) -> Copy:
     """A copy that is to be the same table at another place, so it keeps stamps and comment."""
     original = catalog.describe(spark, name)

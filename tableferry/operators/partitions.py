@@ -5,7 +5,8 @@ Only the values that name partitions are handled outside Spark's tasks, as the c
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import json
+from collections.abc import Collection, Mapping
 from threading import Lock
 from urllib.parse import unquote
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.rows import columns
 from tableferry.names import ObjectName, literal, quote
-from tableferry.runtime import local_frame, settings
+from tableferry.runtime import concurrently, local_frame, settings
 from tableferry.sources.catalog import TableDefinition, describe
 from tableferry.sources.inventory import registered_partitions
 
@@ -85,29 +86,41 @@ def _writer(table: TableDefinition, rows: DataFrame) -> DataFrameWriter:
 
 
 def add_partitions(
-    spark: SparkSession, table: TableDefinition, partitions: Collection[Partition]
+    spark: SparkSession, table: TableDefinition, folders: Mapping[Partition, str]
 ) -> None:
-    if partitions and table.has_catalog_partitions:
-        listed = " ".join(_specs(table, partitions))
-        spark.sql(f"ALTER TABLE {table.name.sql} ADD IF NOT EXISTS {listed}")
+    """Register partitions at their folders, unless the table has them already."""
+    if folders and table.has_catalog_partitions:
+        listed = (f"{_spec(table, key)} LOCATION {literal(path)}" for key, path in folders.items())
+        spark.sql(f"ALTER TABLE {table.name.sql} ADD IF NOT EXISTS {' '.join(listed)}")
 
 
 def drop_partitions(
     spark: SparkSession, table: TableDefinition, partitions: Collection[Partition]
 ) -> None:
     """Take partitions out of a table. As with DROP TABLE, only a managed table loses the files."""
-    if not partitions or not table.partition_columns:
-        return
-    listed = ", ".join(_specs(table, partitions))
-    spark.sql(f"ALTER TABLE {table.name.sql} DROP IF EXISTS {listed}")
+    if partitions:
+        listed = ", ".join(_spec(table, partition) for partition in partitions)
+        spark.sql(f"ALTER TABLE {table.name.sql} DROP IF EXISTS {listed}")
+
+
+def locate_missing(
+    spark: SparkSession, source: TableDefinition, target: TableDefinition
+) -> dict[Partition, str]:
+    """The partitions that the source has and the target lacks, each with its location."""
+
+    def location(partition: Partition) -> str:
+        statement = f"DESCRIBE TABLE EXTENDED {source.name.sql} {_spec(source, partition)} AS JSON"
+        return json.loads(spark.sql(statement).collect()[0][0])["location"]
 
+    lacking = set(registered_partitions(spark, source)) - set(registered_partitions(spark, target))
+    missing = list(map(partition_of_folder, lacking))
+    return dict(zip(missing, concurrently(spark, location, missing)))
 
-def _specs(table: TableDefinition, partitions: Collection[Partition]) -> list[str]:
-    def spec(values: Partition) -> str:
-        pairs = zip(table.partition_columns, values, strict=True)
-        return ", ".join(f"{quote(name)} = {literal(value)}" for name, value in pairs)
 
-    return [f"PARTITION ({spec(values)})" for values in partitions]
+def _spec(table: TableDefinition, partition: Partition) -> str:
+    pairs = zip(table.partition_columns, partition, strict=True)
+    values = ", ".join(f"{quote(name)} = {literal(value)}" for name, value in pairs)
+    return f"PARTITION ({values})"
 
 
 def sync_with_storage(spark: SparkSession, table: TableDefinition) -> None:

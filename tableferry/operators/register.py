@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import replace
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tableferry.errors import MigrationError
+from tableferry.functions.mounts import is_internal, resolve_mounts
 from tableferry.names import NameList, ObjectName, Route, required
 from tableferry.operators import ddl, partitions
 from tableferry.operators.publish import declare_over_files, fresh_rows
-from tableferry.plans.locations import resolved_locations
 from tableferry.provenance import stamp
 from tableferry.reconcile.verify import assert_copy
 from tableferry.report import DRY_RUN_SUCCESS, FAILED, SUCCESS, Outcome, RunLog, Step, run_steps
@@ -47,7 +49,8 @@ def sync_tables(
     """
     route = Route.between(source_schema, target_catalog, required(target_schema, "target schema"))
     sources = discover(spark, route.source, tables, views=False)
-    steps = register_steps(spark, route, sources, _assess if dry_run else register_table, mounts)
+    work = Registration.assess if dry_run else Registration.apply
+    steps = register_steps(spark, route, sources, work, mounts)
     return run_steps(spark, steps, log, keep_going=dry_run, parallel=parallel)
 
 
@@ -70,7 +73,7 @@ def align_tables(
     """
     route = Route.between(source_schema, target_catalog, target_schema)
     sources = discover(spark, route.source, tables, views=False)
-    steps = register_steps(spark, route, sources, _align, mounts, target_table)
+    steps = register_steps(spark, route, sources, Registration.align, mounts, target_table)
     return run_steps(spark, steps, log, keep_going=True, parallel=parallel)
 
 
@@ -78,77 +81,108 @@ def register_steps(
     spark: SparkSession,
     route: Route,
     sources: list[TableDefinition],
-    work: Callable[[SparkSession, TableDefinition, ObjectName, Row], Outcome],
+    work: Callable[[Registration], Outcome],
     mounts: DataFrame | None = None,
     new_name: str | None = None,
 ) -> list[Step]:
-    """One step per source, which calls ``work`` with the source, target and storage path."""
-    located = local_frame(
-        spark,
-        (
-            {"full_name": t.name.name, "object_type": t.object_type, "storage_location": t.location}
-            for t in sources
-        ),
-        "full_name string, object_type string, storage_location string",
-    )
-    places = {place.full_name: place for place in resolved_locations(located, mounts).collect()}
+    """One step per source, which does ``work`` with its registration."""
+    folders = reachable_paths(spark, (source.location for source in sources), mounts)
     steps = []
     for source, name in zip(sources, route.targets([table.name for table in sources], new_name)):
-        run = partial(work, spark, source, name, places[source.name.name])
+        run = partial(work, Registration(spark, source, name, folders.get(source.location), mounts))
         steps.append(Step(source.object_type, source.name, name, "register", run, source.provider))
     return steps
 
 
-def obstacle(
-    spark: SparkSession, source: TableDefinition, name: ObjectName, place: Row
-) -> Outcome | None:
-    """The refusal for the first thing that keeps the source from being registered, if any does."""
-    if place.resolved_location is None:
-        reason = place.outcome
-    elif source.object_type != EXTERNAL:
-        reason = "managed_source"
-    elif not spark.catalog.databaseExists(name.schema.sql):
-        reason = "schema_missing"
-    elif (existing := find(spark, name)) and existing.object_type != EXTERNAL:
-        reason = "name_taken"
-    else:
-        return None
-    return Outcome(REFUSALS[reason], FAILED, action="refuse", reason=reason)
-
-
-def register_table(
-    spark: SparkSession, source: TableDefinition, name: ObjectName, place: Row
-) -> Outcome:
-    """Register one table, verify it and stamp its source.
-
-    An external table of that name is replaced, unless it is this very registration.
-    """
-    if refusal := obstacle(spark, source, name, place):
-        return refusal
-    rows = fresh_rows(spark, source.name)
-    wanted, existing = ddl.modelled_on(source, name, place.resolved_location), find(spark, name)
-    if existing and existing.is_stored_like(wanted):
-        partitions.sync_with_storage(spark, existing)
-        action, count = "none", assert_copy(rows, spark.table(name.sql))
-    else:
-        action, count = "recreate" if existing else "create", _declare_verified(wanted, rows)
-    stamp(spark, source.name, "synced", name, "registered over the same files")
-    text = f"registered over {place.resolved_location}{ddl.withheld_note(source)}"
-    return Outcome.verified(count, text, command_code=SUCCESS, action=action, reason="ready")
-
-
-def _declare_verified(table: TableDefinition, rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    ddl.drop_table(spark, table.name)
-    try:
-        declare_over_files(table, rows)
-        return assert_copy(rows, spark.table(table.name.sql))
-    except Exception:
-        ddl.drop_table(spark, table.name)
-        raise
-
-
-def drift(source: TableDefinition, target: TableDefinition | None) -> str:
+def reachable_paths(
+    spark: SparkSession, locations: Iterable[str | None], mounts: DataFrame | None
+) -> dict[str, str]:
+    """The storage path of each location for which there is one that a target can use."""
+    listed = local_frame(spark, ({"location": place} for place in locations), "location string")
+    usable = resolve_mounts(listed, "location", mounts).where(~is_internal(F.col("storage_path")))
+    return dict(usable.select("location", "storage_path").collect())
+
+
+@dataclass(frozen=True)
+class Registration:
+    """A source table, the name it is to get in the target, and the storage path of its files."""
+
+    spark: SparkSession
+    source: TableDefinition
+    name: ObjectName
+    folder: str | None
+    mounts: DataFrame | None = None
+
+    def refusal(self) -> Outcome | None:
+        """The outcome for the first thing that stands in the way, if anything does."""
+        if self.folder is None:
+            reason = "needs_copy" if self.source.location else "no_location"
+        elif self.source.object_type != EXTERNAL:
+            reason = "managed_source"
+        elif not self.spark.catalog.databaseExists(self.name.schema.sql):
+            reason = "schema_missing"
+        elif (existing := find(self.spark, self.name)) and existing.object_type != EXTERNAL:
+            reason = "name_taken"
+        else:
+            return None
+        return Outcome(REFUSALS[reason], FAILED, action="refuse", reason=reason)
+
+    def assess(self) -> Outcome:
+        """Say whether the table could be registered, and how many rows it has."""
+        ready = Outcome("can be registered", command_code=DRY_RUN_SUCCESS, reason="ready")
+        rows = self.spark.table(self.source.name.sql).count()
+        return replace(self.refusal() or ready, action=None, source_rows=rows)
+
+    def apply(self) -> Outcome:
+        """Register the table, verify it and stamp its source.
+
+        An external table of that name is replaced, unless it is this very registration.
+        """
+        if refusal := self.refusal():
+            return refusal
+        rows = fresh_rows(self.spark, self.source.name)
+        wanted = ddl.modelled_on(self.source, self.name, self.folder)
+        existing = find(self.spark, self.name)
+        if existing and existing.is_stored_like(wanted):
+            partitions.sync_with_storage(self.spark, existing)
+            action, count = "none", self._complete(existing, rows)
+        else:
+            action, count = "recreate" if existing else "create", self._create(wanted, rows)
+        stamp(self.spark, self.source.name, "synced", self.name, "registered over the same files")
+        text = f"registered over {self.folder}{ddl.withheld_note(self.source)}"
+        return Outcome.verified(count, text, command_code=SUCCESS, action=action, reason="ready")
+
+    def align(self) -> Outcome:
+        """Register the table only if its target is missing or has drifted."""
+        existing = find(self.spark, self.name)
+        reason = _drift(self.source, existing)
+        if reason != "in_sync":
+            return replace(self.apply(), reason=reason)
+        if existing.object_type == EXTERNAL:
+            partitions.sync_with_storage(self.spark, existing)
+        return Outcome("format and columns are equal", action="none", reason=reason)
+
+    def _create(self, table: TableDefinition, rows: DataFrame) -> int:
+        ddl.drop_table(self.spark, self.name)
+        try:
+            declare_over_files(table, rows)
+            return self._complete(table, rows)
+        except Exception:
+            ddl.drop_table(self.spark, self.name)
+            raise
+
+    def _complete(self, table: TableDefinition, rows: DataFrame) -> int:
+        """Add the partitions that the source keeps outside its folder, then verify the target."""
+        if strays := partitions.locate_missing(self.spark, self.source, table):
+            folders = reachable_paths(self.spark, strays.values(), self.mounts)
+            if unreachable := set(strays.values()) - folders.keys():
+                raise MigrationError(f"{min(unreachable)}: {REFUSALS['needs_copy']}")
+            moved = {partition: folders[location] for partition, location in strays.items()}
+            partitions.add_partitions(self.spark, table, moved)
+        return assert_copy(rows, fresh_rows(self.spark, self.name))
+
+
+def _drift(source: TableDefinition, target: TableDefinition | None) -> str:
     """How a target differs from its source. Location, options and properties are not compared."""
     if target is None:
         return "missing"
@@ -157,20 +191,3 @@ def drift(source: TableDefinition, target: TableDefinition | None) -> str:
     if target.provider != source.provider:
         return "format_changed"
     return "in_sync" if target.columns == source.columns else "schema_changed"
-
-
-def _assess(spark: SparkSession, source: TableDefinition, name: ObjectName, place: Row) -> Outcome:
-    ready = Outcome("can be registered", command_code=DRY_RUN_SUCCESS, reason="ready")
-    verdict = obstacle(spark, source, name, place) or ready
-    return replace(verdict, action=None, source_rows=spark.table(source.name.sql).count())
-
-
-def _align(spark: SparkSession, source: TableDefinition, name: ObjectName, place: Row) -> Outcome:
-    existing = find(spark, name)
-    reason = drift(source, existing)
-    if reason == "in_sync":
-        if existing.object_type == EXTERNAL:
-            partitions.sync_with_storage(spark, existing)
-        return Outcome("format and columns are equal", action="none", reason=reason)
-    outcome = register_table(spark, source, name, place)
-    return replace(outcome, reason=reason)

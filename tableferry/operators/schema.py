@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.names import Route
 from tableferry.operators.clone import clone_steps
-from tableferry.operators.register import register_steps, register_table
+from tableferry.operators.register import Registration, register_steps
 from tableferry.operators.repoint import Repointer, in_dependency_order
 from tableferry.operators.routines import function_steps
 from tableferry.operators.views import view_steps
@@ -44,7 +44,7 @@ def migrate_schema(
     }
     steps = [
         *clone_steps(spark, route, of_type(MANAGED)),
-        *register_steps(spark, route, of_type(EXTERNAL), register_table, mounts),
+        *register_steps(spark, route, of_type(EXTERNAL), Registration.apply, mounts),
         *in_dependency_order(defined_by_sql),
     ]
     return run_steps(spark, steps, log, parallel=parallel)

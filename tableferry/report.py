@@ -21,7 +21,8 @@ SUCCESS, FAILED, DRY_RUN_SUCCESS = "SUCCESS", "FAILED", "DRY_RUN_SUCCESS"
 REPORT = """
     object_name string, object_type string, source_name string, target_name string,
     provider string, method string, status_code string, command_code string,
-    action string, reason string, status_text string, source_rows bigint, target_rows bigint,
+    action string, reason string, status_text string,
+    source_bytes bigint, source_rows bigint, target_rows bigint,
     started_at timestamp_ntz, finished_at timestamp_ntz
 """
 
@@ -37,11 +38,13 @@ class Outcome:
     command_code: str | None = None
     action: str | None = None
     reason: str | None = None
+    source_bytes: int | None = None
+    """Set if the whole source was copied, so that copy times can be learned from the log."""
     source_rows: int | None = None
     target_rows: int | None = None
 
     @classmethod
-    def verified(cls, rows: int, status_text: str, **details: str | None) -> Outcome:
+    def verified(cls, rows: int, status_text: str, **details: str | int | None) -> Outcome:
         """A success whose target was found to have as many rows as its source."""
         return cls(status_text, source_rows=rows, target_rows=rows, **details)
 

@@ -110,15 +110,17 @@ def helper_mark(served: ObjectName) -> dict[str, str]:
 
 def object_names(spark: SparkSession, schema: SchemaName) -> list[str]:
     """The names of the schema's persistent tables and views, in order."""
+    if not spark.catalog.databaseExists(schema.sql):
+        raise ValueError(f"there is no schema {schema}")
     listed = spark.sql(f"SHOW TABLES IN {schema.sql}").collect()
     return sorted(row.tableName.lower() for row in listed if not row.isTemporary)
 
 
-def choose(available: Iterable[str], listed: NameList, schema: SchemaName) -> list[str]:
+def choose(available: Iterable[str], listed: NameList, owner: SchemaName | str) -> list[str]:
     """The listed names, or all available ones if none is listed. Unknown names are an error."""
     names = name_list(listed)
     if unknown := sorted(set(names) - set(available)):
-        raise ValueError(f"{schema} has no {', '.join(unknown)}")
+        raise ValueError(f"{owner} has no {', '.join(unknown)}")
     return names or sorted(available)
 
 

@@ -10,10 +10,11 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.names import NameList, SchemaName
+from tableferry.names import NameList, SchemaName, quote
 from tableferry.runtime import concurrently, local_frame
-from tableferry.sources.catalog import TableDefinition, discover
-from tableferry.sources.exports import OBJECTS
+from tableferry.sources import storage
+from tableferry.sources.catalog import TableDefinition, choose, discover
+from tableferry.sources.exports import OBJECTS, SCHEMA
 
 
 def inventory(
@@ -37,6 +38,26 @@ def inventory(
     return local_frame(spark, records, OBJECTS + (", row_count bigint" if count_rows else ""))
 
 
+def export_catalog(
+    spark: SparkSession, catalog: str, path: str, schemas: NameList = None
+) -> DataFrame:
+    """Write all schemas of a catalog, or the listed ones, and their objects to a new folder.
+
+    The result is what an export folder holds as ``source_objects`` or ``target_objects``. Schemas
+    are written one by one, so a metastore of any size is never held in memory.
+    """
+    if not storage.is_vacant(spark, path):
+        raise ValueError(f"{path} is not empty")
+    listed = spark.sql(f"SHOW SCHEMAS IN {quote(catalog)}").collect()
+    for name in choose([row[0].strip("`") for row in listed], schemas, catalog):
+        schema = SchemaName(catalog, name)
+        itself = {"full_name": name, "schema_name": name, "object_type": SCHEMA}
+        itself["storage_location"] = spark.catalog.getDatabase(schema.sql).locationUri
+        objects = inventory(spark, schema).unionByName(local_frame(spark, [itself], OBJECTS))
+        objects.hint("rebalance").write.parquet(path, mode="append")
+    return spark.read.schema(OBJECTS).parquet(path)
+
+
 def column_inventory(objects: DataFrame) -> DataFrame:
     """One row per top-level column of each object, with its role and the object's definition."""
 

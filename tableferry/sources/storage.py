@@ -43,6 +43,14 @@ def is_vacant(spark: SparkSession, path: str) -> bool:
     return not system.exists(location) or not system.listStatusIterator(location).hasNext()
 
 
+def size_in_bytes(spark: SparkSession, path: str | None) -> int | None:
+    """The size of everything under a path; None if there is no such path."""
+    if path is None:
+        return None
+    system, location = _open(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else None
+
+
 def relative_files(spark: SparkSession, folder: str) -> Iterator[str]:
     """The visible files under one folder, relative to it; none if it is absent."""
     system, location = _open(spark, folder)

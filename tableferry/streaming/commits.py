@@ -101,9 +101,10 @@ class Appender:
     def _move_in(self, table: TableDefinition, folder: str) -> None:
         """Move the staged files in. What stays behind after a crash is exactly what is missing."""
         filled = self._partitions_in(folder)
-        partitions.add_partitions(self.spark, table, filled)
-        for subfolder in filled.values():
-            storage.make_folder(self.spark, f"{table.location}/{subfolder}")
+        homes = {partition: f"{table.location}/{below}" for partition, below in filled.items()}
+        partitions.add_partitions(self.spark, table, homes)
+        for home in homes.values():
+            storage.make_folder(self.spark, home)
         for file in storage.relative_files(self.spark, folder):
             storage.move(self.spark, f"{folder}/{file}", f"{table.location}/{file}")
 

@@ -3,9 +3,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry import inventory
+from tableferry import export_catalog, inventory
 from tableferry.names import ObjectName, Route, name_list
 from tableferry.plans.drift import table_drift
+from tableferry.plans.queries import schema_assessment
 from tableferry.plans.storage import table_sizes
 from tableferry.sources import catalog
 from tableferry.sources.inventory import column_inventory
@@ -35,6 +36,8 @@ def test_discovery_selects_by_kind_and_name_and_skips_temporary_views(spark, hou
         found("loads, passing")
     with pytest.raises(ValueError, match="must not be empty"):
         inventory(spark, " ")
+    with pytest.raises(ValueError, match="no schema"):
+        inventory(spark, "nowhere")
     spark.catalog.dropTempView("passing")
 
 
@@ -71,3 +74,16 @@ def test_planning_reports_run_on_live_inventories(spark, house):
     assert bag(source.select("row_count", F.size("known_partitions"))) == {(6, 5): 1}
     assert table_drift(source, target).first()[2:] == ("format_changed", "refuse")
     assert table_sizes(source, files, None).first().file_count == len(house.files("$s.loads"))
+
+
+def test_an_exported_catalog_feeds_the_reports(spark, house, tmp_path):
+    house.create_loads()
+    house.sql("CREATE VIEW $s.all_loads AS SELECT * FROM $s.loads")
+    for table, schemas in {"source_objects": "$s", "target_objects": "$s, $t"}.items():
+        export_catalog(spark, "spark_catalog", f"{tmp_path}/{table}.parquet", house.name(schemas))
+    (found,) = schema_assessment(spark, str(tmp_path)).collect()
+
+    assert (found.managed_tables, found.view_count, found.objects_in_target) == (1, 1, 2)
+    assert found.schema_in_target
+    with pytest.raises(ValueError, match="not empty"):
+        export_catalog(spark, "spark_catalog", str(tmp_path))

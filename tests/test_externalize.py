@@ -123,3 +123,13 @@ def test_a_swap_rejects_an_empty_location_and_external_tables(spark, house, tmp_
     with pytest.raises(ValueError, match="b is not a managed table"):
         externalize_by_copy(spark, house.source.name, f"{tmp_path}/new")
     assert house.describe("$s.a").object_type == "MANAGED"
+
+
+def test_a_swap_never_drops_what_its_copy_would_lack(spark, house, tmp_path):
+    house.create_loads("$s.host")
+    house.create_loads("$s.guest", f"LOCATION '{house.describe('$s.host').location}/guest'")
+    house.create_loads("$s.linked", "TBLPROPERTIES (wiki_url = 'wiki.example')")
+
+    for name, message in {"host": "files of .*guest", "linked": "hidden wiki_url"}.items():
+        with pytest.raises(ValueError, match=message):
+            externalize_by_copy(spark, house.source.name, str(tmp_path), tables=name)

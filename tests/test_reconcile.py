@@ -138,7 +138,7 @@ def test_empty_tables_still_report_every_column(spark, awkward_folder):
     }
 
 
-def test_verification_judges_schema_then_count_and_each_pair_alone(spark, house):
+def test_verification_checks_schema_then_count_and_each_pair_alone(spark, house):
     house.create_loads()
     variants = {
         "repriced": "SELECT id, -amount AS amount, area FROM $s.loads",

@@ -1,9 +1,12 @@
+from dataclasses import replace
+
 import pytest
-from pyspark.sql import Row
 
 from tableferry import align_tables, repair_partitions, sync_tables
-from tableferry.operators.register import register_table
-from tests.support import bag, by_name, data_files, same_rows, statuses, succeeded
+from tableferry.names import Route
+from tableferry.operators.register import Registration, register_steps
+from tableferry.report import run_steps
+from tests.support import bag, by_name, data_files, exported, same_rows, statuses, succeeded
 
 
 @pytest.fixture
@@ -31,7 +34,7 @@ def test_registered_tables_read_the_same_files_with_the_same_options(house, exte
         assert same_rows(house.table(f"$s.{name}"), house.table(f"$t.{name}"))
 
 
-def test_a_dry_run_is_the_default_judges_every_table_and_changes_nothing(house, external):
+def test_a_dry_run_is_the_default_assesses_every_table_and_changes_nothing(house, external):
     house.create_loads("$s.a")
     external("$s.b")
     external("$s.c")
@@ -57,16 +60,37 @@ def test_the_target_schema_must_be_named_and_exist(house, external):
     assert sync_tables(*house.route[:3], "nowhere").first().reason == "schema_missing"
 
 
-def test_a_mount_that_leads_elsewhere_or_nowhere_leaves_no_target(spark, house, external, tmp_path):
+def test_partitions_outside_the_table_folder_are_registered_too(house, external):
+    external("$s.loads", "PARTITIONED BY (area)")
+    external("$s.archive")
+    archive = house.describe("$s.archive").location
+    house.sql(f"ALTER TABLE $s.loads ADD PARTITION (area = 'old/far') LOCATION '{archive}'")
+
+    report = succeeded(sync_tables(*house.route, tables="loads", dry_run=False))
+    assert report["loads"].target_rows == 12
+
+
+@pytest.mark.parametrize(
+    ("location", "message"),
+    [
+        ("dbfs:/mnt/data/$s.loads", "registered over file:"),
+        ("dbfs:/mnt/data/empty", "6 rows, the target 0"),
+        ("dbfs:/mnt/gone/$s.loads", "clone the table instead"),
+    ],
+)
+def test_only_a_mount_that_leads_to_the_files_gives_a_target(
+    spark, house, external, tmp_path, location, message
+):
     external("$s.loads")
     (tmp_path / "empty").mkdir()
-    tables = (spark, house.describe("$s.loads"), house.target.child("loads"))
-
-    unmounted = register_table(*tables, Row(outcome="needs_copy", resolved_location=None))
-    assert (unmounted.status_code, unmounted.reason) == ("FAILED", "needs_copy")
-    with pytest.raises(Exception, match="6 rows, the target 0"):
-        register_table(*tables, Row(outcome="mounted", resolved_location=f"{tmp_path}/empty"))
-    assert house.target_names() == []
+    mount = {"mount_point": "/mnt/data", "mount_source": f"file:{tmp_path}"}
+    mounted = replace(house.describe("$s.loads"), location=house.name(location))
+    route, mounts = Route(house.source, house.target), exported(spark, "mounts", mount)
+    steps = register_steps(spark, route, [mounted], Registration.apply, mounts)
+    status = run_steps(spark, steps).first()
+
+    assert message in status.status_text
+    assert house.target_names() == (["loads"] if status.status_code == "SUCCESS" else [])
 
 
 def test_drifted_targets_are_recreated_only_if_external(house, external, tmp_path):

@@ -9,8 +9,15 @@ from tests.support import bag, duck_over
 STATED = sorted(name for name, report in reports().items() if expected_sql(report))
 
 
+def assert_joins_on_keys_only(result, capsys):
+    result.explain()
+    plan = capsys.readouterr().out
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_report_agrees_with_its_sql(spark, export_folder, name):
+def test_report_agrees_with_its_sql(spark, export_folder, name, capsys):
     report = reports()[name]
     result = report(spark, export_folder)
     expected = duck_over(export_folder).sql(expected_sql(report))
@@ -19,13 +26,9 @@ def test_report_agrees_with_its_sql(spark, export_folder, name):
     assert result.columns == list(expected.columns)
     assert rows
     assert rows == bag(expected.fetchall())
+    assert_joins_on_keys_only(result, capsys)
 
 
-@pytest.mark.parametrize("name", sorted(reports()))
-def test_report_joins_on_keys_only(spark, data_root, name, capsys):
-    reports()[name](spark, f"{data_root}/sf0.001").explain()
-    plan = capsys.readouterr().out
-
-    assert "CartesianProduct" not in plan
-    assert "BroadcastNestedLoopJoin" not in plan
-    assert "BatchEvalPython" not in plan
+@pytest.mark.parametrize("name", sorted(reports().keys() - STATED))
+def test_other_report_joins_on_keys_only(spark, data_root, name, capsys):
+    assert_joins_on_keys_only(reports()[name](spark, f"{data_root}/sf0.001"), capsys)
