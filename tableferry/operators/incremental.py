@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -65,8 +65,7 @@ def refresh_clone(
     if actions:
         renewed = wanted.where(partitions.in_partitions(target, actions))
         _replace(Copy(source, target, renewed), vanished)
-    rows = assert_copy(wanted, fresh_rows(spark, target.name))
-    return Update(changes, len(actions) - len(vanished), rows)
+    return Update(changes, len(actions) - len(vanished), _verify(wanted, target, actions))
 
 
 def _compare_touched(
@@ -110,25 +109,16 @@ def merge_changes(
     def matching(rows: DataFrame, how: str) -> DataFrame:
         return rows.join(changes, same_key(rows, changes, key), how)
 
-    def places(rows: DataFrame, is_change: bool, stays: bool) -> DataFrame:
-        return rows.select(partitions.partition_of_row(target), F.lit(is_change), F.lit(stays))
-
     incoming, staying = matching(wanted, "left_semi"), matching(held, "left_anti")
-    layout = (
-        places(incoming, is_change=True, stays=True)
-        .union(places(matching(held, "left_semi"), is_change=True, stays=False))
-        .union(places(staying, is_change=False, stays=True))
-        .distinct()
-        .collect()
+    gaining, losing, keeping = partitions.partitions_holding(
+        target, incoming, matching(held, "left_semi"), staying
     )
-    touched = {tuple(values) for values, is_change, _ in layout if is_change}
-    vanished = touched - {tuple(values) for values, _, stays in layout if stays}
+    touched, vanished = gaining | losing, losing - gaining - keeping
     if touched:
         kept = staying.where(partitions.in_partitions(target, touched))
         merged = kept.unionByName(Copy(source, target, incoming).arranged())
         _replace(Copy(target, target, merged), vanished)
-    rows = assert_copy(wanted, fresh_rows(spark, target.name), compare_values=True)
-    return Update(changes, len(touched - vanished), rows)
+    return Update(changes, len(touched - vanished), _verify(wanted, target, touched))
 
 
 def _action(only_in_source: str, only_in_target: str, in_both: str) -> Column:
@@ -167,3 +157,11 @@ def _replace(copy: Copy, vanished: set[Partition]) -> None:
     secured = store(copy.rows)
     partitions.overwrite(table, Copy(table, table, secured.rows).arranged(), whole_table=True)
     secured.folder.discard()
+
+
+def _verify(wanted: DataFrame, table: TableDefinition, touched: Collection[Partition]) -> int:
+    """Compare the touched partitions by value, since all others just were, and count the table."""
+    held = fresh_rows(wanted.sparkSession, table.name)
+    is_touched = partitions.in_partitions(table, touched)
+    assert_copy(wanted.where(is_touched), held.where(is_touched), compare_values=True)
+    return assert_copy(wanted, held)

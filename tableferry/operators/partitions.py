@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Mapping
+from functools import reduce
 from threading import Lock
 from urllib.parse import unquote
 
@@ -47,6 +48,15 @@ def partition_of_folder(folder: str) -> Partition:
     return tuple(None if value == NULL_FOLDER else unquote(value) for value in values)
 
 
+def partitions_holding(table: TableDefinition, *frames: DataFrame) -> list[set[Partition]]:
+    """For each frame, the partitions of the table to which its rows belong, found in one job."""
+    tagged = [rows.select(F.lit(at), partition_of_row(table)) for at, rows in enumerate(frames)]
+    found = [set() for _ in frames]
+    for at, values in reduce(DataFrame.union, tagged).distinct().collect():
+        found[at].add(tuple(values))
+    return found
+
+
 def in_partitions(table: TableDefinition, partitions: Collection[Partition]) -> Column:
     """A filter for the partitions, in a form that lets the catalog prune all others."""
     types = {column.col_name: column.data_type for column in table.columns}

@@ -24,8 +24,10 @@ from tableferry.sources.exports import (
     of_type,
 )
 
+# The kinds of request: copy, rewrite, register, make external in place or by copy, move views.
 JOB_KINDS = ("clone", "ctas", "sync", "convert", "swap", "view")
 
+# The parameters in which case does not matter, and those in which it does.
 _NAMES = (
     "job_kind",
     "source_schema",

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tableferry.names import ObjectName, assignments
 
+# The verbs of the stamps that a clone, a rewrite and a registration leave.
 VERBS = ("cloned", "upgraded", "synced")
 STAMP_KEYS = frozenset(f"{verb}_{part}" for verb in VERBS for part in ("to", "by", "at", "type"))
 

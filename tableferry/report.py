@@ -16,6 +16,7 @@ from tableferry.names import ObjectName
 from tableferry.runtime import concurrently, local_frame
 from tableferry.sources.exports import EXTERNAL, MANAGED
 
+# The two status codes, and the command code of a registration that was only tried.
 SUCCESS, FAILED, DRY_RUN_SUCCESS = "SUCCESS", "FAILED", "DRY_RUN_SUCCESS"
 
 REPORT = """
@@ -92,7 +93,8 @@ class RunLog:
         return runs, {tuple(identity) for *identity, _, done in objects if done}
 
     def append(self, statuses: DataFrame, run_no: int) -> None:
-        self._keyed(statuses, run_no).write.saveAsTable(self.table, mode="append")
+        keyed = self._keyed(statuses, run_no)
+        keyed.write.saveAsTable(self.table, mode="append", partitionBy="request_id")
 
     def _keyed(self, statuses: DataFrame, run_no: int) -> DataFrame:
         request, run = F.lit(self.request_id).cast("long"), F.lit(run_no)

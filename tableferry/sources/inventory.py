@@ -15,6 +15,12 @@ from tableferry.runtime import concurrently, local_frame
 from tableferry.sources import storage
 from tableferry.sources.catalog import TableDefinition, choose, discover
 from tableferry.sources.exports import OBJECTS, SCHEMA
+from tableferry.sources.routines import discover_functions
+
+FUNCTIONS = """
+    function_name string, kind string, parameters string, returns string, body string,
+    deterministic boolean, comment string, class_name string
+"""
 
 
 def inventory(
@@ -38,6 +44,17 @@ def inventory(
     return local_frame(spark, records, OBJECTS + (", row_count bigint" if count_rows else ""))
 
 
+def function_inventory(
+    spark: SparkSession, schema: str | SchemaName, names: NameList = None
+) -> DataFrame:
+    """One row per user function of a schema, all or by name, with its whole definition."""
+    records = (
+        asdict(function) | {"function_name": function.name.name}
+        for function in discover_functions(spark, schema, names)
+    )
+    return local_frame(spark, records, FUNCTIONS)
+
+
 def export_catalog(
     spark: SparkSession, catalog: str, path: str, schemas: NameList = None
 ) -> DataFrame:
