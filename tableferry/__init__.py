@@ -6,6 +6,7 @@ from tableferry.operators.externalize import externalize_by_copy, externalize_in
 from tableferry.operators.incremental import merge_changes, refresh_clone
 from tableferry.operators.partitions import repair_partitions
 from tableferry.operators.register import align_tables, sync_tables
+from tableferry.operators.requests import run_requests
 from tableferry.operators.rewrite import Overrides, rewrite_table, rewrite_tables
 from tableferry.operators.routines import (
     call_table_function,
@@ -15,8 +16,11 @@ from tableferry.operators.routines import (
 )
 from tableferry.operators.schema import migrate_schema
 from tableferry.operators.views import migrate_views
+from tableferry.reconcile.routines import compare_aggregate_functions, compare_scalar_functions
 from tableferry.reconcile.verify import verify_tables
 from tableferry.report import RunLog
+from tableferry.runtime import scratch_scope
+from tableferry.session import session_builder
 from tableferry.sources.inventory import export_catalog, inventory
 
 __all__ = [
@@ -27,6 +31,8 @@ __all__ = [
     "align_tables",
     "call_table_function",
     "clone_tables",
+    "compare_aggregate_functions",
+    "compare_scalar_functions",
     "define_python_function",
     "export_catalog",
     "externalize_by_copy",
@@ -41,6 +47,9 @@ __all__ = [
     "repair_partitions",
     "rewrite_table",
     "rewrite_tables",
+    "run_requests",
+    "scratch_scope",
+    "session_builder",
     "sync_tables",
     "verify_tables",
 ]

@@ -1,24 +1,30 @@
-"""The command line: one command per migration job, and ``report`` for all reports."""
+"""The command line: one command per migration job, plus ``compare`` and ``report``."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 import tableferry
 from tableferry.history import queries as history
-from tableferry.names import STAGING_SUFFIX
+from tableferry.names import SESSION_CATALOG, STAGING_SUFFIX
 from tableferry.plans import queries as plans
+from tableferry.reconcile import content, profiles
 from tableferry.reconcile import queries as reconcile
 from tableferry.report import FAILED
 from tableferry.sources import queries as sources
+from tableferry.sources.storage import list_files
 
+Job = Callable[..., DataFrame]
 
-def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+
+def reports() -> dict[str, Job]:
     """Every report over an export folder, by name."""
     return {
         name: report
@@ -28,9 +34,13 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _report(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+def _report(spark: SparkSession, name: str, data_dir: str, **choices: object) -> DataFrame:
     """Run a report over a folder of exported metadata."""
-    return reports()[name](spark, data_dir)
+    report = reports()[name]
+    given = {key: value for key, value in choices.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(report).parameters.keys():
+        raise ValueError(f"{name} takes no --{min(unknown).replace('_', '-')}")
+    return report(spark, data_dir, **given)
 
 
 def _rewrite(
@@ -47,6 +57,11 @@ def _rewrite(
     return tableferry.rewrite_table(spark, overrides=overrides, **parameters)
 
 
+def _run(spark: SparkSession, requests_table: str, **parameters: object) -> DataFrame:
+    """Carry out the requests that are queued in a table, skipping what the log has as done."""
+    return tableferry.run_requests(spark, spark.table(requests_table), **parameters)
+
+
 def _merge(spark: SparkSession, source: str, target: str, key: list[str]) -> DataFrame:
     """Repair a copy by exchanging the rows of the keys that differ from the source."""
     return tableferry.merge_changes(spark, source, target, key).changes
@@ -54,7 +69,23 @@ def _merge(spark: SparkSession, source: str, target: str, key: list[str]) -> Dat
 
 def _verify(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Check that a table has the schema and the row count of its source."""
-    return tableferry.verify_tables(spark, {source: (source, target)})
+    verdicts = tableferry.verify_tables(spark, {source: (source, target)})
+    return verdicts.withColumnRenamed("status", "status_code")
+
+
+def _files(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """List the visible files under storage folders, in the shape that the reports read."""
+    return list_files(spark, *folders)
+
+
+def _on_tables(comparison: Job) -> Job:
+    """A job that gives a comparison of two DataFrames the rows of two named tables."""
+
+    @wraps(comparison)
+    def job(spark: SparkSession, source: str, target: str, **parameters: object) -> DataFrame:
+        return comparison(spark.table(source), spark.table(target), **parameters)
+
+    return job
 
 
 _ARGUMENTS = {
@@ -62,7 +93,12 @@ _ARGUMENTS = {
     "source_table": {"help": "schema.table or catalog.schema.table"},
     "name": {"choices": sorted(reports()), "metavar": "name", "help": "one of %(choices)s"},
     "data_dir": {"help": "the folder that holds the exported tables"},
-    "key": {"nargs": "+"},
+    "folders": {"nargs": "+"},
+    "key": {"nargs": "+", "help": "the columns that identify a row"},
+    "amount": {"help": "the column to add up"},
+    "period": {"help": "a column such as a day; only its values on both sides are compared"},
+    "value": {"help": "a numeric column"},
+    "--source-catalog": {"default": SESSION_CATALOG},
     "--target-schema": {"help": "default: the name of the source schema"},
     "--tables": {"help": "comma-separated names; default: all"},
     "--schemas": {"help": "comma-separated names; default: all"},
@@ -71,6 +107,7 @@ _ARGUMENTS = {
     "--target-table": {"help": "a new name, for a single table"},
     "--target-function": {"help": "a new name, for a single function"},
     "--location": {"help": "make the target external, at this storage location"},
+    "--copy-files": {"action": "store_true", "help": "copy files as they are, where possible"},
     "--compare-values": {"action": "store_true", "help": "verify every value, not only counts"},
     "--trust-file-times": {"action": "store_true", "help": "skip partitions without newer files"},
     "--parallel": {"type": int, "default": 1, "help": "how many tables to handle at once"},
@@ -79,8 +116,13 @@ _ARGUMENTS = {
     "--query": {"help": "SQL whose result becomes the target"},
     "--option": {"action": "append", "default": [], "metavar": "KEY=VALUE"},
     "--partition-by": {"nargs": "+", "default": [], "metavar": "COLUMN"},
+    "--by": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "one result per value"},
+    "--fraction": {"type": float, "default": 0.01, "help": "the share of keys to compare"},
     "--mounts": {"help": "a table of mount_point and mount_source"},
     "--staging-suffix": {"default": STAGING_SUFFIX},
+    "--into": {"metavar": "SCHEMA", "help": "where a report that writes tables puts them"},
+    "--budget-bytes": {"type": int, "help": "the most that a cut-over window may move"},
+    "--score-from": {"type": date.fromisoformat, "help": "the first day to give a failure risk"},
     "--log": {
         "nargs": 2,
         "metavar": ("TABLE", "REQUEST_ID"),
@@ -91,12 +133,15 @@ _ARGUMENTS = {
 
 _ROUTE = "source_schema target_catalog --target-schema --log"
 _FULL_ROUTE = "source_schema target_catalog target_schema --log"
-_COMMANDS = {
-    "schema": (tableferry.migrate_schema, f"{_ROUTE} --mounts --parallel"),
+
+# The commands that return statuses, each with its job and arguments. A failure sets the exit code.
+_MIGRATIONS = {
+    "schema": (tableferry.migrate_schema, f"{_ROUTE} --mounts --copy-files --parallel"),
+    "run": (_run, "requests_table log_table --source-catalog --mounts --parallel"),
     "clone": (
         tableferry.clone_tables,
         f"{_ROUTE} --tables --target-table --location --parallel "
-        "--compare-values --trust-file-times",
+        "--copy-files --compare-values --trust-file-times",
     ),
     "rewrite": (
         _rewrite,
@@ -105,59 +150,81 @@ _COMMANDS = {
     ),
     "sync": (tableferry.sync_tables, f"{_FULL_ROUTE} --tables --apply --mounts --parallel"),
     "align": (tableferry.align_tables, f"{_ROUTE} --tables --target-table --mounts --parallel"),
-    "convert": (tableferry.externalize_in_place, f"{_FULL_ROUTE} tables --mounts"),
+    "convert": (tableferry.externalize_in_place, f"{_FULL_ROUTE} tables --mounts --parallel"),
     "swap": (
         tableferry.externalize_by_copy,
-        "source_schema location --log --tables --staging-suffix --staging-schema",
+        "source_schema location --log --tables --staging-suffix --staging-schema "
+        "--copy-files --parallel",
     ),
     "views": (tableferry.migrate_views, f"{_ROUTE} --views --count-rows"),
     "functions": (tableferry.migrate_functions, f"{_FULL_ROUTE} --functions --target-function"),
+    "verify": (_verify, "source target"),
+}
+_TOOLS = {
     "repair": (tableferry.repair_partitions, "table_name"),
     "merge": (_merge, "source target key"),
-    "verify": (_verify, "source target"),
     "inventory": (tableferry.inventory, "schema"),
     "export": (tableferry.export_catalog, "catalog path --schemas"),
-    "report": (_report, "name data_dir"),
+    "files": (_files, "folders"),
+    "report": (_report, "name data_dir --into --budget-bytes --score-from"),
+}
+_COMPARISONS = {
+    "digests": (_on_tables(content.fingerprints), "source target --by"),
+    "rows": (_on_tables(content.differing_rows), "source target"),
+    "cells": (_on_tables(content.column_mismatches), "source target key"),
+    "sample": (_on_tables(content.sampled_keys), "source target key --fraction"),
+    "profiles": (_on_tables(profiles.column_profiles), "source target"),
+    "totals": (_on_tables(profiles.differing_totals), "source target amount period key"),
+    "keys": (_on_tables(profiles.estimated_keys), "source target key --by"),
+    "quantiles": (_on_tables(profiles.estimated_quantiles), "source target value --by"),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tableferry", description=tableferry.__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (job, arguments) in _COMMANDS.items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.set_defaults(job=job)
+    add_command = parser.add_subparsers(required=True, metavar="command").add_parser
+    _add_commands(add_command, _MIGRATIONS, has_statuses=True)
+    _add_commands(add_command, _TOOLS)
+    compare = add_command("compare", help="Find out where a copy differs from its source.")
+    _add_commands(compare.add_subparsers(required=True, metavar="method").add_parser, _COMPARISONS)
+    return parser
+
+
+def _add_commands(
+    add_command: Callable[..., argparse.ArgumentParser],
+    commands: Mapping[str, tuple[Job, str]],
+    has_statuses: bool = False,
+) -> None:
+    for name, (job, arguments) in commands.items():
+        about = inspect.getdoc(job).replace("%", " percent")
+        command = add_command(name, help=about.splitlines()[0], description=about)
+        command.set_defaults(job=job, has_statuses=has_statuses)
         for argument in [*arguments.split(), "--output"]:
             command.add_argument(argument, **_ARGUMENTS.get(argument, {}))
-    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if a migration or verification failed."""
     parser = _parser()
     parameters = vars(parser.parse_args(arguments))
-    job, output = parameters.pop("job"), parameters.pop("output")
+    job, has_statuses, output = (parameters.pop(key) for key in ("job", "has_statuses", "output"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tableferry").setLevel(logging.INFO)
 
-    spark = SparkSession.builder.appName("tableferry").getOrCreate()
+    spark = SparkSession.getActiveSession() or tableferry.session_builder().getOrCreate()
     if parameters.get("mounts"):
         parameters["mounts"] = spark.table(parameters["mounts"])
-    try:
-        if log := parameters.get("log"):
-            parameters["log"] = tableferry.RunLog(log[0], int(log[1]))
-        result = job(spark, **parameters)
-    except ValueError as error:
-        parser.error(str(error))
-    except tableferry.MigrationError as error:
-        parser.exit(1, f"{error}\n")
-
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(100, truncate=100)
-    outcome = next((name for name in ("status_code", "status") if name in result.columns), None)
-    if job is _report or outcome is None:
-        return 0
-    return 0 if result.where(result[outcome] == FAILED).isEmpty() else 1
+    with tableferry.scratch_scope():
+        try:
+            if log := parameters.get("log"):
+                parameters["log"] = tableferry.RunLog(log[0], int(log[1]))
+            result = job(spark, **parameters)
+        except ValueError as error:
+            parser.error(str(error))
+        except tableferry.MigrationError as error:
+            parser.exit(1, f"{error}\n")
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(100, truncate=100)
+        return 1 if has_statuses and not result.where(result.status_code == FAILED).isEmpty() else 0

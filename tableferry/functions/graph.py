@@ -42,14 +42,17 @@ def _may_jump(own_links: Column, onward_links: Column) -> Column:
 
 
 def _fold_inputs(state: DataFrame) -> DataFrame:
-    """Take over the level that each input has so far, and wait for its inputs instead."""
+    """Take over the level that each input has so far, and wait for its inputs instead.
+
+    Nodes that wait for nothing, which soon are nearly all, pass by the aggregates.
+    """
     own = state.drop("level", "waits").columns
     inputs = state.selectExpr("node AS input", "level AS input_level", "waits AS onward")
     unchanged = F.array(F.struct("input", F.lit(0).cast("long").alias("gap")))
     jumps = _may_jump(F.col("links"), F.array_size("onward"))
     return (
-        state.select(*own, "level", F.size("waits").alias("links"), F.inline_outer("waits"))
-        .join(inputs, "input", "left")
+        state.select(*own, "level", F.size("waits").alias("links"), F.inline("waits"))
+        .join(inputs, "input")
         .withColumn("next", F.explode_outer(F.when(jumps, F.col("onward")).otherwise(unchanged)))
         .select(
             *own,
@@ -65,6 +68,7 @@ def _fold_inputs(state: DataFrame) -> DataFrame:
             F.max("level").alias("level"),
             F.collect_list(F.when(F.isnotnull("input"), F.struct("input", "gap"))).alias("waits"),
         )
+        .unionByName(state.where(F.size("waits") == 0))
     )
 
 

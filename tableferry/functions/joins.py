@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most words of a Bloom filter. Each is broadcast as two 64-bit numbers, so 32 MiB in all.
+FILTER_WORDS = 2**21
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -58,3 +61,19 @@ def fan_out(
 
     sides = salted(left, ids[0], "_left", "_right"), salted(right, ids[1], "_right", "_left")
     return sides[0].join(sides[1], [*on, "_left", "_right"]).drop("_left", "_right")
+
+
+def probably_among(
+    rows: DataFrame, wanted: DataFrame, hashed: str, words: int = FILTER_WORDS
+) -> DataFrame:
+    """All rows whose 64-bit hash in the column ``hashed`` is among the wanted, and some others.
+
+    This is a semi-join that does not shuffle the rows. The wanted hashes are folded into a Bloom
+    filter of at most ``words`` rows, which bounds the broadcast however many there are. With ten
+    times as many hashes as words, about one unwanted row in sixteen passes.
+    """
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {by}) & 63))" for by in (0, 6, 12)))
+    bloom_filter = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom_filter), passes, "left_semi")

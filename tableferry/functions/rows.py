@@ -20,6 +20,9 @@ from tableferry.names import quote
 # A 64-bit hash is summed in four 16-bit pieces, so that no sum overflows below 2^47 rows.
 _PIECE_SHIFTS = (0, 16, 32, 48)
 
+# An arbitrary number that is hashed after each element of a list, so that a null keeps its place.
+_SEPARATOR = 7_395_120_846_213_570_961
+
 
 def columns(names: Iterable[str]) -> list[Column]:
     """Top-level columns by name, even if a name holds dots or spaces."""
@@ -90,7 +93,11 @@ def _inside(
 
 
 def _terms(value: str, data_type: T.DataType, level: int = 0) -> list[str]:
-    """SQL expressions that together tell ``value`` from every other value of its type."""
+    """SQL expressions that together tell ``value`` from every other value of its type.
+
+    Lists and maps of simple values get by without a lambda, which would keep Spark from compiling
+    the hash of the whole row.
+    """
     item = f"_item{level}"
     if isinstance(data_type, T.StructType):
         content = [
@@ -98,6 +105,10 @@ def _terms(value: str, data_type: T.DataType, level: int = 0) -> list[str]:
             for field in data_type
             for term in _terms(f"{value}.{quote(field.name)}", field.dataType, level)
         ]
+    elif isinstance(data_type, T.ArrayType) and _hash_exactly(data_type.elementType):
+        content = _separated(value, f"size({value})")
+    elif isinstance(data_type, T.MapType) and _hash_exactly(data_type.keyType, data_type.valueType):
+        content = _separated(f"sort_array(map_entries({value}))", f"size({value})")
     elif isinstance(data_type, T.ArrayType):
         inner = ", ".join(_terms(item, data_type.elementType, level + 1))
         content = [f"size({value})", f"transform({value}, {item} -> xxhash64({inner}))"]
@@ -110,8 +121,22 @@ def _terms(value: str, data_type: T.DataType, level: int = 0) -> list[str]:
         content = [f"size({value})", f"sort_array({entries})"]
     elif isinstance(data_type, T.VariantType):
         content = [f"to_json({value})"]
-    elif isinstance(data_type, T.StringType) and not data_type.isUTF8BinaryCollation():
+    elif _is_collated(data_type):
         content = [f"cast({value} AS binary)"]
     else:
         content = [value]
     return [f"isnull({value})", *content]
+
+
+def _separated(elements: str, size: str) -> list[str]:
+    return [size, f"arrays_zip({elements}, array_repeat({_SEPARATOR}, {size}))"]
+
+
+def _hash_exactly(*data_types: T.DataType) -> bool:
+    """Whether Spark's hash alone tells all non-null values of these types apart."""
+    nested = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
+    return not any(isinstance(kind, nested) or _is_collated(kind) for kind in data_types)
+
+
+def _is_collated(data_type: T.DataType) -> bool:
+    return isinstance(data_type, T.StringType) and not data_type.isUTF8BinaryCollation()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,15 @@ from tableferry.sources.exports import MANAGED
 from tableferry.sources.formats import PLAIN_FILES
 
 
+@dataclass(frozen=True)
+class CloneMethod:
+    """How tables are copied and checked. The fields are explained at ``clone_tables``."""
+
+    copy_files: bool = False
+    compare_values: bool = False
+    trust_file_times: bool = False
+
+
 def clone_tables(
     spark: SparkSession,
     source_schema: str,
@@ -35,6 +44,7 @@ def clone_tables(
     tables: NameList = None,
     target_table: str | None = None,
     location: str | None = None,
+    copy_files: bool = False,
     compare_values: bool = False,
     trust_file_times: bool = False,
     parallel: int = 1,
@@ -43,15 +53,17 @@ def clone_tables(
     """Clone all tables of a schema, or the listed ones, and report a status for each.
 
     Clones are managed, or with a ``location`` external, each in a folder of its own name. Every
-    copy is verified before its source is stamped, and the run stops at the first failure.
+    copy is verified before its source is stamped, with ``compare_values`` down to every value, and
+    the run stops at the first failure. With ``copy_files``, a table's files are copied as they are
+    where that is possible, which costs a fraction of writing its rows anew.
 
     An existing target is replaced. If it is an earlier clone, only changed partitions are written,
     and with ``trust_file_times`` those without a file newer than the last clone are not even read.
     """
     route = Route.between(source_schema, target_catalog, target_schema)
     sources = discover(spark, route.source, tables, views=False)
-    checks = {"compare_values": compare_values, "trust_file_times": trust_file_times}
-    steps = clone_steps(spark, route, sources, target_table, location, **checks)
+    method = CloneMethod(copy_files, compare_values, trust_file_times)
+    steps = clone_steps(spark, route, sources, method, target_table, location)
     return run_steps(spark, steps, log, parallel=parallel)
 
 
@@ -59,9 +71,9 @@ def clone_steps(
     spark: SparkSession,
     route: Route,
     sources: list[TableDefinition],
+    method: CloneMethod,
     new_name: str | None = None,
     location: str | None = None,
-    **checks: bool,
 ) -> list[Step]:
     """One step per source. Names and folders are all checked here, before anything is written."""
     steps = []
@@ -69,7 +81,7 @@ def clone_steps(
         folder = folder_for(spark, location, name) if location else None
         if folder:
             check_folder(spark, folder, sources, owners=[name, Swap(spark, name).staging])
-        run = partial(_clone, spark, source.name, name, folder, **checks)
+        run = partial(_clone, spark, source.name, name, folder, method)
         steps.append(Step(source.object_type, source.name, name, "clone", run, source.provider))
     return steps
 
@@ -79,18 +91,18 @@ def _clone(
     source_name: ObjectName,
     name: ObjectName,
     folder: str | None,
-    compare_values: bool = False,
-    trust_file_times: bool = False,
+    method: CloneMethod,
 ) -> Outcome:
     """Clone one table with the progress of its streams and loads, but without its comment."""
     source = describe(spark, source_name)
     wanted = replace(
         ddl.modelled_on(source, name, folder), comment=None, properties=ddl.clone_properties(source)
     )
-    copy = Copy(source, wanted, fresh_rows(spark, source.name), compare_values)
+    rows = fresh_rows(spark, source.name)
+    copy = Copy(source, wanted, rows, method.compare_values, copy_files=method.copy_files)
     existing = find(spark, name)
     if existing and _is_earlier_clone(existing, wanted) and not Swap(spark, name).is_interrupted():
-        outcome = _refresh(copy, existing, trust_file_times)
+        outcome = _refresh(copy, existing, method.trust_file_times)
     else:
         size = storage.size_in_bytes(spark, source.location)
         action = "replace" if existing else "create"

@@ -35,6 +35,7 @@ def externalize_in_place(
     *,
     tables: NameList,
     mounts: DataFrame | None = None,
+    parallel: int = 1,
     log: RunLog | None = None,
 ) -> DataFrame:
     """Make the listed tables external without moving data, and register them in the target.
@@ -46,7 +47,8 @@ def externalize_in_place(
     if not name_list(tables):
         raise ValueError("the tables to convert must be listed")
     sources = catalog.discover(spark, route.source, tables, views=False)
-    return run_steps(spark, register_steps(spark, route, sources, _convert, mounts), log)
+    steps = register_steps(spark, route, sources, _convert, mounts)
+    return run_steps(spark, steps, log, parallel=parallel)
 
 
 def _convert(planned: Registration) -> Outcome:
@@ -66,13 +68,16 @@ def externalize_by_copy(
     tables: NameList = None,
     staging_suffix: str = STAGING_SUFFIX,
     staging_schema: str | None = None,
+    copy_files: bool = False,
+    parallel: int = 1,
     log: RunLog | None = None,
 ) -> DataFrame:
     """Replace managed tables by external ones of the same name, in folders under ``location``.
 
     Every value of a copy is verified before the original is touched, and the original is dropped
     last, so a complete table exists at every moment. Started again with the same parameters, an
-    interrupted run goes on where it stopped. Pause the tables' writers first.
+    interrupted run goes on where it stopped. Pause the tables' writers first. ``copy_files`` is as
+    for ``clone_tables``.
     """
     schema = SchemaName.parse(source_schema, "source schema")
     root, suffix = required(location, "location"), required(staging_suffix, "staging suffix")
@@ -92,9 +97,9 @@ def externalize_by_copy(
             others = [other for other in present if other.name != swap.staging]
             _check_droppable(table, others)
             check_folder(spark, folder, others, owners=[swap.staging])
-        run = partial(_swap, swap, folder)
+        run = partial(_swap, swap, folder, copy_files)
         steps.append(Step(MANAGED, swap.name, swap.name, "swap", run, table.provider))
-    return run_steps(spark, steps, log)
+    return run_steps(spark, steps, log, parallel=parallel)
 
 
 def _check_droppable(table: TableDefinition, neighbours: list[TableDefinition]) -> None:
@@ -118,7 +123,7 @@ def external_copy(spark: SparkSession, name: ObjectName, folder: str) -> Copy:
     return Copy(original, wanted, fresh_rows(spark, name), compare_values=True)
 
 
-def _swap(swap: Swap, folder: str) -> Outcome:
+def _swap(swap: Swap, folder: str, copy_files: bool) -> Outcome:
     if swap.is_interrupted():
         return Outcome.verified(swap.finish(), "finished an interrupted swap", action="resume")
     copy = external_copy(swap.spark, swap.name, folder)
@@ -127,7 +132,7 @@ def _swap(swap: Swap, folder: str) -> Outcome:
         return Outcome("already external at this location", action="none")
     reused = _verify_leftover(swap, copy)
     if not reused:
-        swap.prepare(copy)
+        swap.prepare(replace(copy, copy_files=copy_files))
     swap.release_name()
     text = f"moved to {folder}{ddl.withheld_note(copy.source)}"
     return Outcome.verified(swap.finish(), text, action="resume" if reused else "replace")

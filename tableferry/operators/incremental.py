@@ -18,7 +18,7 @@ from tableferry.operators.publish import Copy, fresh_rows
 from tableferry.reconcile.content import fingerprints
 from tableferry.reconcile.sides import per_side, stacked
 from tableferry.reconcile.verify import assert_copy, schema_difference
-from tableferry.runtime import store
+from tableferry.runtime import scratch_scope, store
 from tableferry.sources import storage
 from tableferry.sources.catalog import TableDefinition, describe
 
@@ -59,13 +59,13 @@ def refresh_clone(
     changes = _stored_changes(compared, by, action)
 
     partition = partitions.partition_of_row(target)
-    changed = changes.where("action != 'kept'").select(partition, "action")
+    changed = changes.where("_action != 'kept'").select(partition, "_action")
     actions = {tuple(values): action for values, action in changed.collect()}
     vanished = {values for values in actions if actions[values] == "dropped"}
     if actions:
         renewed = wanted.where(partitions.in_partitions(target, actions))
         _replace(Copy(source, target, renewed), vanished)
-    return Update(changes, len(actions) - len(vanished), _verify(wanted, target, actions))
+    return _update(changes, len(actions) - len(vanished), _verify(wanted, target, actions))
 
 
 def _compare_touched(
@@ -116,9 +116,16 @@ def merge_changes(
     touched, vanished = gaining | losing, losing - gaining - keeping
     if touched:
         kept = staying.where(partitions.in_partitions(target, touched))
-        merged = kept.unionByName(Copy(source, target, incoming).arranged())
+        # The filter changes no row, but lets the scan of the source skip all other partitions.
+        arriving = incoming.where(partitions.in_partitions(target, gaining))
+        merged = kept.unionByName(Copy(source, target, arriving).arranged())
         _replace(Copy(target, target, merged), vanished)
-    return Update(changes, len(touched - vanished), _verify(wanted, target, touched))
+    return _update(changes, len(touched - vanished), _verify(wanted, target, touched))
+
+
+def _update(changes: DataFrame, partitions_written: int, rows: int) -> Update:
+    """The action gets its name last, since a table may have a column that is called so too."""
+    return Update(changes.withColumnRenamed("_action", "action"), partitions_written, rows)
 
 
 def _action(only_in_source: str, only_in_target: str, in_both: str) -> Column:
@@ -132,7 +139,7 @@ def _action(only_in_source: str, only_in_target: str, in_both: str) -> Column:
 def _stored_changes(compared: DataFrame, by: Sequence[str], action: Column) -> DataFrame:
     """The comparison as a list of changes, stored before the target that it reads is altered."""
     counts = (F.col("target_rows").alias("rows_before"), F.col("source_rows").alias("rows_after"))
-    return store(compared.select(*columns(by), action.alias("action"), *counts)).rows
+    return store(compared.select(*columns(by), action.alias("_action"), *counts)).rows
 
 
 def _comparable_rows(
@@ -154,9 +161,9 @@ def _replace(copy: Copy, vanished: set[Partition]) -> None:
         partitions.drop_partitions(copy.rows.sparkSession, table, vanished)
         return
     # Spark empties an unpartitioned table before it writes, so the rows are secured first.
-    secured = store(copy.rows)
-    partitions.overwrite(table, Copy(table, table, secured.rows).arranged(), whole_table=True)
-    secured.folder.discard()
+    with scratch_scope():
+        secured = store(copy.rows).rows
+        partitions.overwrite(table, Copy(table, table, secured).arranged(), whole_table=True)
 
 
 def _verify(wanted: DataFrame, table: TableDefinition, touched: Collection[Partition]) -> int:

@@ -16,6 +16,7 @@ from tableferry.errors import MigrationError, VerificationError
 from tableferry.functions.rows import columns, row_hash
 from tableferry.names import STAGING_SUFFIX, ObjectName, SchemaName
 from tableferry.operators import ddl, partitions
+from tableferry.operators.file_copy import copy_table_files
 from tableferry.reconcile.verify import assert_copy
 from tableferry.sources import storage
 from tableferry.sources.catalog import (
@@ -77,6 +78,8 @@ class Copy:
     compare_values: bool = False
     is_plain_scan: bool = True
     """Whether the rows still arrive file by file, as the source stores them."""
+    copy_files: bool = False
+    """Whether the source's files are to be copied as they are, where that is possible."""
 
     def declare(self, table: TableDefinition) -> None:
         """Create the empty table. What a query happens never to leave null is no constraint."""
@@ -84,6 +87,14 @@ class Copy:
         check_columns_fit(table.provider, schema)
         self.rows.sparkSession.sql(ddl.create_statement(table, schema))
 
+    def fill(self, table: TableDefinition) -> None:
+        """Put the rows into the empty table."""
+        if self.copy_files:
+            created = describe(self.rows.sparkSession, table.name)
+            if copy_table_files(self.source, self.rows, created):
+                return
+        partitions.append(table, self.arranged())
+
     def verify(self, name: ObjectName) -> int:
         return assert_copy(self.rows, fresh_rows(self.rows.sparkSession, name), self.compare_values)
 
@@ -139,7 +150,7 @@ class Swap:
         if leftover and leftover.location == staging.location:
             partitions.overwrite(staging, copy.arranged(), whole_table=True)
         else:
-            partitions.append(staging, copy.arranged())
+            copy.fill(staging)
 
     def verify(self, copy: Copy) -> None:
         rows = copy.verify(self.staging)
@@ -238,7 +249,7 @@ def publish(copy: Copy) -> int:
         # Nothing to protect, and renaming a managed table would move every file once more.
         copy.declare(copy.target)
         try:
-            partitions.append(copy.target, copy.arranged())
+            copy.fill(copy.target)
             return copy.verify(name)
         except Exception:
             ddl.drop_table(spark, name)

@@ -18,8 +18,12 @@ from tableferry.sources.routines import function_names
 
 _RAW_STRING = r"""[rR](?:'[^']*+'|"[^"]*+")"""
 _PART = r"\w++|`(?:[^`]++|``)*+`"
+_NAME = rf"(?:{_PART})(?:\s*+\.\s*+(?:{_PART}))*+"
+# The string in IDENTIFIER('sales.orders') is the one kind that holds a name.
+_NAME_IN_STRING = rf"""(?P<before>identifier\s*+\(\s*+['"](?={_NAME}['"]))"""
 _TOKEN = re.compile(
-    rf"(?s){_RAW_STRING}|{STRING_OR_COMMENT}|(?P<name>(?:{_PART})(?:\s*+\.\s*+(?:{_PART}))*+)"
+    rf"(?si){_RAW_STRING}|{STRING_OR_COMMENT}|"
+    rf"{_NAME_IN_STRING}?(?P<name>{_NAME})(?(before)(?P<after>.))"
 )
 _CALL = re.compile(r"\s*+\(")
 
@@ -38,7 +42,14 @@ class Repointer:
         return cls(route, set(names))
 
     def text(self, sql: str) -> str:
-        return _TOKEN.sub(lambda token: self._name(token[0]) if token["name"] else token[0], sql)
+        """The SQL as it must read in the target."""
+
+        def repointed(token: re.Match[str]) -> str:
+            if not token["name"]:
+                return token[0]
+            return (token["before"] or "") + self._name(token["name"]) + (token["after"] or "")
+
+        return _TOKEN.sub(repointed, sql)
 
     @contextmanager
     def like(self, spark: SparkSession, context: SqlContext) -> Iterator[None]:
@@ -97,7 +108,7 @@ def _mentions(sql: str, own_name: str) -> tuple[set[str], set[str]]:
     mentioned, used, previous = set(), set(), ""
     for token in _TOKEN.finditer(sql):
         if token["name"]:
-            name = _unquoted(re.findall(_PART, token[0])[-1])
+            name = _unquoted(re.findall(_PART, token["name"])[-1])
             mentioned.add(name)
             if previous in ("from", "join") or _CALL.match(sql, token.end()):
                 used.add(name)

@@ -57,7 +57,9 @@ def rewrite_table(
         raise ValueError(f"{name} is not a table")
     (target,) = route.targets([name], target_table)
     folder = storage.qualified(spark, location) if location else None
-    return run_steps(spark, [_step(spark, sources[0], target, folder, overrides, sources)], log)
+    if folder:
+        _check_folder(spark, folder, sources, target, log)
+    return run_steps(spark, [_step(spark, sources[0], target, folder, overrides)], log)
 
 
 def rewrite_tables(
@@ -67,6 +69,7 @@ def rewrite_tables(
     target_schema: str | None = None,
     *,
     tables: NameList = None,
+    target_table: str | None = None,
     overrides: Overrides = Overrides(),
     location: str | None = None,
     parallel: int = 1,
@@ -77,10 +80,13 @@ def rewrite_tables(
         raise ValueError("a SQL query names its own tables, so it fits rewrite_table only")
     route = Route.between(source_schema, target_catalog, target_schema)
     sources = discover(spark, route.source, tables, views=False)
+    targets = route.targets([table.name for table in sources], target_table)
     steps = []
-    for source, target in zip(sources, route.targets([table.name for table in sources])):
+    for source, target in zip(sources, targets):
         folder = folder_for(spark, location, target) if location else None
-        steps.append(_step(spark, source, target, folder, overrides, sources))
+        if folder:
+            _check_folder(spark, folder, sources, target, log)
+        steps.append(_step(spark, source, target, folder, overrides))
     return run_steps(spark, steps, log, parallel=parallel)
 
 
@@ -105,16 +111,25 @@ def with_storage_paths(
     )
 
 
+def _check_folder(
+    spark: SparkSession,
+    folder: str,
+    sources: list[TableDefinition],
+    target: ObjectName,
+    log: RunLog | None,
+) -> None:
+    """A rewrite needs a fresh folder, but a restart finds there the target that it has finished."""
+    finished = [target] if log else []
+    check_folder(spark, folder, sources, owners=[Swap(spark, target).staging, *finished])
+
+
 def _step(
     spark: SparkSession,
     source: TableDefinition,
     target: ObjectName,
     folder: str | None,
     overrides: Overrides,
-    protected: list[TableDefinition],
 ) -> Step:
-    if folder:
-        check_folder(spark, folder, protected, owners=[Swap(spark, target).staging])
     run = partial(_rewrite, spark, source, ddl.modelled_on(source, target, folder), overrides)
     return Step(source.object_type, source.name, target, "rewrite", run, source.provider)
 

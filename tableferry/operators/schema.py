@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.names import Route
-from tableferry.operators.clone import clone_steps
+from tableferry.operators.clone import CloneMethod, clone_steps
 from tableferry.operators.register import Registration, register_steps
 from tableferry.operators.repoint import Repointer, in_dependency_order
 from tableferry.operators.routines import function_steps
@@ -23,6 +23,7 @@ def migrate_schema(
     target_schema: str | None = None,
     *,
     mounts: DataFrame | None = None,
+    copy_files: bool = False,
     parallel: int = 1,
     log: RunLog | None = None,
 ) -> DataFrame:
@@ -30,6 +31,7 @@ def migrate_schema(
 
     Each object follows those it needs, and tables and views are verified by columns and row count.
     The run stops at the first failure; with a ``log``, the next run takes it up from there.
+    ``copy_files`` is as for ``clone_tables``.
     """
     route = Route.between(source_schema, target_catalog, target_schema)
     objects = discover(spark, route.source)
@@ -43,7 +45,7 @@ def migrate_schema(
         **view_steps(spark, repointer, of_type(VIEW), count_rows=True),
     }
     steps = [
-        *clone_steps(spark, route, of_type(MANAGED)),
+        *clone_steps(spark, route, of_type(MANAGED), CloneMethod(copy_files)),
         *register_steps(spark, route, of_type(EXTERNAL), Registration.apply, mounts),
         *in_dependency_order(defined_by_sql),
     ]

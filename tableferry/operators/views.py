@@ -16,6 +16,9 @@ from tableferry.report import Outcome, RunLog, Step, run_steps
 from tableferry.sources.catalog import ColumnDefinition, TableDefinition, discover, find
 from tableferry.sources.exports import VIEW
 
+# The ways, besides its default, in which Spark lets a view follow changes of the columns it reads.
+_SCHEMA_MODES = ("BINDING", "TYPE EVOLUTION", "EVOLUTION")
+
 
 def migrate_views(
     spark: SparkSession,
@@ -97,8 +100,11 @@ def _create_statement(view: TableDefinition) -> str:
         return "" if remark is None else f" COMMENT {literal(remark)}"
 
     aliases = ", ".join(quote(c.col_name) + comment(c.col_comment) for c in view.columns)
-    properties = ddl.user_properties(view)
-    clauses = comment(view.comment)
-    if properties:
+    # With a list of aliases, Spark would not let an evolving view gain columns.
+    clauses = "" if view.view_schema_mode == "EVOLUTION" else f"({aliases})"
+    clauses += comment(view.comment)
+    if view.view_schema_mode in _SCHEMA_MODES:
+        clauses += f" WITH SCHEMA {view.view_schema_mode}"
+    if properties := ddl.user_properties(view):
         clauses += f" TBLPROPERTIES {assignments(properties)}"
-    return f"CREATE OR REPLACE VIEW {view.name.sql} ({aliases}){clauses} AS {view.view_text}"
+    return f"CREATE OR REPLACE VIEW {view.name.sql} {clauses} AS {view.view_text}"

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.aggregates import labels_that_apply
+from tableferry.functions.rows import row_hash
 from tableferry.functions.similarity import similar_sets
 from tableferry.functions.type_text import type_leaves
 from tableferry.sources.exports import EXTERNAL, is_table, tables_of
@@ -18,15 +19,17 @@ def _column_list() -> Column:
 def table_drift(source: DataFrame, target: DataFrame) -> DataFrame:
     """Why each table differs from its target, and whether to create, re-create, refuse or leave it.
 
-    Only an external target is ever re-created, because dropping it keeps its files.
+    Only an external target is ever re-created, because dropping it keeps its files. Column lists,
+    which may be very long, meet as hashes.
     """
 
     def side(objects: DataFrame, name: str) -> DataFrame:
-        return objects.select(
+        listed = objects.withColumn("column_defs", _column_list())
+        return listed.select(
             "full_name",
             F.col("object_type").alias(f"{name}_type"),
             F.lower("provider").alias(f"{name}_format"),
-            _column_list().alias(f"{name}_columns"),
+            row_hash([listed.schema["column_defs"]]).alias(f"{name}_columns"),
         )
 
     reason = (
@@ -54,12 +57,13 @@ def _column_pairs(source: DataFrame, target: DataFrame) -> DataFrame:
     """One row per column name of each table whose two column lists differ.
 
     ``source`` and ``target`` hold the first entry of that name, and ``*_position`` its place.
-    Columns are matched inside the table's row, so only the tables are shuffled.
+    Columns are matched inside the table's row, so only the tables are shuffled. They are never
+    broadcast: Spark reckons a list as one element, and would take a huge side for a small one.
     """
     sources = tables_of(source).select("full_name", _column_list().alias("source_columns"))
     targets = tables_of(target).select("full_name", _column_list().alias("target_columns"))
     pairs = (
-        sources.join(targets, "full_name")
+        sources.join(targets.hint("merge"), "full_name")
         .where(F.col("source_columns") != F.col("target_columns"))
         .withColumn("source_names", F.col("source_columns.col_name"))
         .withColumn("target_names", F.col("target_columns.col_name"))

@@ -199,8 +199,9 @@ def resume_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.resume_worklist(*read_tables(spark, data_dir, REQUESTS, SOURCE, "sync_reports"))
 
 
-def cutover_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pending objects, packed into cut-over windows under the default byte budget."""
-    return cutover.cutover_windows(
-        *read_tables(spark, data_dir, SOURCE, TARGET, FILES, MOUNTS, JOBS)
-    )
+def cutover_schedule(
+    spark: SparkSession, data_dir: str, budget_bytes: int = cutover.DEFAULT_BUDGET_BYTES
+) -> DataFrame:
+    """All pending objects, packed into cut-over windows under a byte budget."""
+    tables = read_tables(spark, data_dir, SOURCE, TARGET, FILES, MOUNTS, JOBS)
+    return cutover.cutover_windows(*tables, budget_bytes)

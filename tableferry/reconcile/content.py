@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tableferry.functions.joins import FILTER_WORDS, probably_among
 from tableferry.functions.rows import columns, digest, groupable, is_plain, restored, row_hash
 from tableferry.names import quote
 from tableferry.reconcile.sides import SIDES, per_side, side_name, stacked
-from tableferry.runtime import BROADCAST_ROWS, store
 
 
 def fingerprints(source: DataFrame, target: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -55,13 +55,13 @@ def sampled_keys(
 
 
 def differing_rows(
-    source: DataFrame, target: DataFrame, broadcast_rows: int = BROADCAST_ROWS
+    source: DataFrame, target: DataFrame, filter_words: int = FILTER_WORDS
 ) -> DataFrame:
     """Each distinct row that one ``side`` holds more often than the other, and its ``surplus``.
 
     A first pass nets rows by two hashes: a cheap one of their plain columns, and one of the whole
-    row. If few are left, the cheap hashes are broadcast and only the rows that have them are
-    shuffled and compared. If the tables differ widely, all rows are.
+    row. The cheap hashes that are left become a Bloom filter, and only the rows that pass it are
+    shuffled and compared. The more the tables differ, the more equal rows pass and cancel out.
     """
     plain = [field for field in source.schema if is_plain(field.dataType)]
     rows = stacked(source, target).withColumn("_plain", row_hash(plain, seed=1))
@@ -70,25 +70,24 @@ def differing_rows(
         net = F.sum(F.when(F.col("_is_source"), 1).otherwise(-1))
         return candidates.groupBy(*key).agg(net.alias("_net")).where("_net != 0")
 
-    hashes = unbalanced(rows, "_plain", row_hash(source.schema))
-    suspects = store(hashes.select("_plain"), count=F.count("*"))
-    if suspects.figures["count"] <= broadcast_rows:
-        rows = rows.join(F.broadcast(suspects.rows), "_plain", "left_semi")
-
     def each_column(convert: Callable[[Column, DataType], Column]) -> list[Column]:
         return [convert(F.col(quote(f.name)), f.dataType).alias(f.name) for f in source.schema]
 
-    return unbalanced(rows, "_plain", *each_column(groupable)).select(
+    hashes = unbalanced(rows, "_plain", row_hash(source.schema))
+    suspects = probably_among(rows, hashes, "_plain", filter_words)
+    return unbalanced(suspects, "_plain", *each_column(groupable)).select(
         side_name(F.col("_net") > 0), F.abs("_net").alias("surplus"), *each_column(restored)
     )
 
 
-def column_mismatches(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+def column_mismatches(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per column, how many pairs of rows differ in it, and how often through a lost or gained null.
 
-    A pair is a key with exactly one row on each side. Cells travel as 64-bit hashes.
+    A pair is a key with exactly one row on each side. Cells travel as 64-bit hashes. ``first_id``
+    is the least key with a mismatch: a struct, if the key has several columns.
     """
-    fields = [field for field in source.schema if field.name != key]
+    fields = [field for field in source.schema if field.name not in key]
+    whole_key = F.struct(*columns(key)) if len(key) > 1 else columns(key)[0]
     cells = [
         F.when(F.col(quote(field.name)).isNotNull(), row_hash([field])).alias(f"cell{place}")
         for place, field in enumerate(fields)
@@ -113,7 +112,7 @@ def column_mismatches(source: DataFrame, target: DataFrame, key: str) -> DataFra
     tallies = [tally(place, field.name) for place, field in enumerate(fields)]
     return (
         stacked(source, target)
-        .select(F.col(quote(key)).alias("key"), "_is_source", *cells)
+        .select(whole_key.alias("key"), "_is_source", *cells)
         .groupBy("key")
         .agg(*per_side("rows", F.count_if), F.array(*pairs).alias("cells"))
         .where("source_rows = 1 AND target_rows = 1")

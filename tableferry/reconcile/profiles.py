@@ -16,25 +16,36 @@ from tableferry.reconcile.sides import SIDES, per_side, side_name, stacked
 from tableferry.runtime import local_frame
 
 
+def totals(source: DataFrame, target: DataFrame, by: Sequence[str], amount: str) -> DataFrame:
+    """Per value of ``by``, each side's row count and summed amount, and whether both agree."""
+    (summed,) = columns([amount])
+    agrees = F.expr("source_rows = target_rows AND source_amount <=> target_amount")
+    return (
+        stacked(source, target)
+        .groupBy(*columns(by))
+        .agg(
+            *per_side("rows", F.count_if),
+            *per_side("amount", lambda side: F.sum(F.when(side, summed))),
+        )
+        .withColumn("agrees", agrees)
+    )
+
+
 def differing_totals(
-    source: DataFrame, target: DataFrame, key: str, amount: str, period: str
+    source: DataFrame, target: DataFrame, key: Sequence[str], amount: str, period: str
 ) -> DataFrame:
     """The keys whose row count or summed amount differs, over the periods that both sides hold."""
-    key_column, amount_column, period_column = columns([key, amount, period])
-    rows = stacked(source, target)
     shared_periods = (
-        rows.groupBy(period_column.alias("_period"))
+        stacked(source, target)
+        .groupBy(F.col(quote(period)).alias("_period"))
         .agg((F.min("_is_source") != F.max("_is_source")).alias("_on_both_sides"))
         .where("_on_both_sides")
     )
-    per_period = rows.groupBy(key_column, period_column.alias("_period")).agg(
-        *per_side("rows", F.count_if),
-        *per_side("amount", lambda side: F.sum(F.when(side, amount_column))),
-    )
+    per_period = totals(source, target, [*key, period], amount).withColumnRenamed(period, "_period")
     figures = [f"{side}_{name}" for name in ("rows", "amount") for side in SIDES]
     return (
         lookup(per_period, shared_periods, "_period", "inner")
-        .groupBy(key_column)
+        .groupBy(*columns(key))
         .agg(*(total(name).alias(name) for name in figures))
         .withColumn("row_difference", F.col("source_rows") - F.col("target_rows"))
         .withColumn("amount_difference", F.col("source_amount") - F.col("target_amount"))
@@ -95,7 +106,11 @@ def column_profiles(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def estimated_keys(
-    source: DataFrame, target: DataFrame, key: Sequence[str], by: str, precision_bits: int = 14
+    source: DataFrame,
+    target: DataFrame,
+    key: Sequence[str],
+    by: Sequence[str] = (),
+    precision_bits: int = 14,
 ) -> DataFrame:
     """Estimates of the distinct keys in each side and in both, per value of ``by`` and in all.
 
@@ -103,7 +118,6 @@ def estimated_keys(
     exact up to that many keys, within 0.8% (one standard error) beyond, and unmoved by repeats.
     """
     hashed = row_hash(source.schema[name] for name in key)
-    (group,) = columns([by])
 
     def sketched(side: Column) -> Column:
         return F.theta_sketch_agg(F.when(side, hashed), precision_bits)
@@ -116,7 +130,7 @@ def estimated_keys(
 
     sketches = (
         stacked(source, target)
-        .groupBy(group)
+        .groupBy(*columns(by))
         .agg(*per_side("rows", F.count_if), *per_side("sketch", sketched))
     )
     overall = sketches.agg(
@@ -127,9 +141,10 @@ def estimated_keys(
     return (
         sketches.withColumn("is_total", F.lit(False))
         .unionByName(overall, allowMissingColumns=True)
+        .where(F.col("is_total") | F.lit(bool(by)))
         .select(
             "is_total",
-            group,
+            *columns(by),
             "source_rows",
             "target_rows",
             *(estimate(F.col(f"{side}_sketch"), side) for side in SIDES),

@@ -31,7 +31,7 @@ def row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns the copy has damaged."""
-    return content.column_mismatches(*_sides(spark, data_dir), key=KEY)
+    return content.column_mismatches(*_sides(spark, data_dir), key=[KEY])
 
 
 def sample_verify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def sample_verify(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts whose rows or money differ on the days that both tables hold."""
     totals = profiles.differing_totals(
-        *_sides(spark, data_dir), key="account_id", amount=AMOUNT, period=DAY
+        *_sides(spark, data_dir), key=["account_id"], amount=AMOUNT, period=DAY
     )
     money = ("source_amount", "target_amount", "amount_difference")
     return totals.withColumns({name: F.col(name).cast("decimal(38,2)") for name in money})
@@ -55,7 +55,7 @@ def column_profile_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct shipments per day and in all, in each table and in both together."""
-    estimates = profiles.estimated_keys(*_sides(spark, data_dir), key=[KEY], by=DAY)
+    estimates = profiles.estimated_keys(*_sides(spark, data_dir), key=[KEY], by=[DAY])
     scope = F.when(F.col("is_total"), "all").otherwise("day")
     return estimates.withColumn("is_total", scope).withColumnRenamed("is_total", "scope")
 

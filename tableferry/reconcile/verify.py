@@ -72,6 +72,8 @@ def verify_tables(spark: SparkSession, pairs: Mapping[str, tuple[str, str]]) ->
 
     def check(name: str) -> dict[str, object]:
         try:
+            for table in pairs[name]:
+                spark.catalog.refreshTable(table)
             finding = _compare(*map(spark.table, pairs[name]))
         except Exception as error:
             finding = {"verdict": "unreadable", "description": describe_error(error)}

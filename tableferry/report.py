@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.names import ObjectName
-from tableferry.runtime import concurrently, local_frame
+from tableferry.runtime import concurrently, local_frame, scratch_scope
 from tableferry.sources.exports import EXTERNAL, MANAGED
 
 # The two status codes, and the command code of a registration that was only tried.
@@ -27,6 +27,8 @@ REPORT = """
     started_at timestamp_ntz, finished_at timestamp_ntz
 """
 
+_TABLE = "TABLE"
+
 logger = logging.getLogger("tableferry")
 
 
@@ -63,8 +65,13 @@ class Step:
 
     @property
     def identity(self) -> tuple[str, str, str]:
-        """What a log knows the step by. A function may have the same name as a table."""
-        return self.object_type, str(self.source), str(self.target)
+        """What a log knows the step by."""
+        return _kind(self.object_type), str(self.source), str(self.target)
+
+
+def _kind(object_type: str) -> str:
+    """A function may have the name of a table, but a table stays itself when it turns external."""
+    return _TABLE if object_type in (MANAGED, EXTERNAL) else object_type
 
 
 @dataclass(frozen=True)
@@ -76,9 +83,7 @@ class RunLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The statuses of all runs of the request so far."""
-        if not spark.catalog.tableExists(self.table):
-            return self._keyed(local_frame(spark, [], REPORT), 0)
-        return spark.table(self.table).where(F.col("request_id") == self.request_id)
+        return read_log(spark, self.table).where(F.col("request_id") == self.request_id)
 
     def progress(self, spark: SparkSession) -> tuple[int, set[tuple[str, ...]]]:
         """The number of runs so far, and the identities of the steps that really succeeded."""
@@ -86,27 +91,44 @@ class RunLog:
         objects = (
             self.read(spark)
             .groupBy("object_type", "source_name", "target_name")
-            .agg(F.max("run_no"), F.bool_or(is_real & (F.col("status_code") == SUCCESS)))
+            .agg(
+                F.max("run_no").alias("last_run"),
+                F.bool_or(is_real & (F.col("status_code") == SUCCESS)).alias("done"),
+            )
             .collect()
         )
-        runs = max((run_no for *_, run_no, _ in objects), default=0)
-        return runs, {tuple(identity) for *identity, _, done in objects if done}
+        runs = max((row.last_run for row in objects), default=0)
+        done = (row for row in objects if row.done)
+        return runs, {(_kind(row.object_type), row.source_name, row.target_name) for row in done}
 
     def append(self, statuses: DataFrame, run_no: int) -> None:
-        keyed = self._keyed(statuses, run_no)
-        keyed.write.saveAsTable(self.table, mode="append", partitionBy="request_id")
-
-    def _keyed(self, statuses: DataFrame, run_no: int) -> DataFrame:
+        """Store the statuses of a run."""
         request, run = F.lit(self.request_id).cast("long"), F.lit(run_no)
-        return statuses.select(
+        keyed = statuses.select(
             F.xxhash64(request, run, "object_type", "source_name").alias("report_id"),
             request.alias("request_id"),
             run.alias("run_no"),
             "*",
         )
+        keyed.write.saveAsTable(self.table, mode="append", partitionBy="request_id")
+
+    def reject(self, spark: SparkSession, why: str) -> None:
+        """Record a run that could not start, as a failure without an object."""
+        outcome = Outcome(why, FAILED, action="refuse", reason="invalid_request")
+        status = asdict(outcome) | dict.fromkeys(("started_at", "finished_at"), utc_now())
+        runs, _ = self.progress(spark)
+        self.append(local_frame(spark, [status], REPORT), runs + 1)
+
+
+def read_log(spark: SparkSession, table: str) -> DataFrame:
+    """The statuses of all requests in a log table; none if nothing has been logged there yet."""
+    if spark.catalog.tableExists(table):
+        return spark.table(table)
+    return local_frame(spark, [], f"report_id bigint, run_no int, {REPORT}, request_id bigint")
 
 
 def describe_error(error: Exception) -> str:
+    """The error as the last line of a traceback shows it, which the failure reports read."""
     return f"{type(error).__name__}: {error}"
 
 
@@ -140,15 +162,16 @@ def run_steps(
 
     pending = (step for step in steps if step.identity not in finished)
     statuses = []
-    for are_tables, alike in groupby(pending, lambda step: step.object_type in (MANAGED, EXTERNAL)):
+    for are_tables, alike in groupby(pending, lambda step: _kind(step.object_type) == _TABLE):
         statuses += concurrently(spark, run, alike, parallel if are_tables else 1)
     return local_frame(spark, filter(None, statuses), REPORT)
 
 
 def _attempt(step: Step) -> dict[str, object]:
-    started_at = _now()
+    started_at = utc_now()
     try:
-        outcome = step.run()
+        with scratch_scope():
+            outcome = step.run()
     except Exception as error:
         logger.debug("%s of %s failed", step.method, step.source, exc_info=True)
         outcome = Outcome(describe_error(error), FAILED)
@@ -161,10 +184,11 @@ def _attempt(step: Step) -> dict[str, object]:
         "provider": step.provider,
         "method": step.method,
         "started_at": started_at,
-        "finished_at": _now(),
+        "finished_at": utc_now(),
         **asdict(outcome),
     }
 
 
-def _now() -> datetime:
+def utc_now() -> datetime:
+    """The time as statuses record it: in UTC, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)

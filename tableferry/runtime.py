@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any, TypeVar
 
@@ -18,9 +19,6 @@ from pyspark.sql.types import StructType
 
 from tableferry.names import SESSION_CATALOG, SchemaName, literal
 
-# The most rows of a few fixed-width columns that a job may broadcast.
-BROADCAST_ROWS = 2_000_000
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -55,6 +53,25 @@ class Scratch:
         path.getFileSystem(settings).delete(path, True)
 
 
+_SCOPE: ContextVar[list[Scratch]] = ContextVar("scratch folders of the innermost scope")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of a block, discard the intermediate rows that jobs have stored during it.
+
+    A result may still read from them, so write or collect it inside the block.
+    """
+    folders: list[Scratch] = []
+    token = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
 @dataclass(frozen=True)
 class Stored:
     """Rows kept in the shared folder, with figures gathered while they were written."""
@@ -68,10 +85,12 @@ def store(rows: DataFrame, **figures: Column) -> Stored:
     """Write rows to the shared folder and read them back.
 
     This cuts their lineage, lets them outlive any executor, and gives the optimizer their true
-    size. ``figures`` are aggregates over the rows that cost no further pass.
+    size. ``figures`` are aggregates over the rows that cost no further pass. The files stay until
+    the enclosing ``scratch_scope`` ends.
     """
     spark = rows.sparkSession
     folder = Scratch(spark)
+    _SCOPE.get([]).append(folder)
     observation = Observation()
     if figures:
         rows = rows.observe(observation, *(value.alias(name) for name, value in figures.items()))
@@ -133,5 +152,8 @@ def concurrently(
     if min(len(items), threads) <= 1:
         return [work(item) for item in items]
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

@@ -75,6 +75,8 @@ class TableDefinition:
     view_context: SqlContext = SqlContext()
     view_outputs: tuple[str, ...] = ()
     """What the view's query called its columns when the view was created."""
+    view_schema_mode: str | None = None
+    """How the view follows changes in the columns of what it reads, such as EVOLUTION."""
     owner: str | None = None
     created_at: datetime | None = None
     withheld: tuple[str, ...] = ()
@@ -241,6 +243,7 @@ def _definition(name: ObjectName, facts: Mapping[str, Any]) -> TableDefinition:
             shown(facts.get("view_creation_spark_configuration", {})),
         ),
         view_outputs=listed("view_query_output_columns"),
+        view_schema_mode=facts.get("view_schema_mode"),
         owner=facts.get("owner"),
         created_at=created and datetime.fromisoformat(created).replace(tzinfo=None),
         withheld=tuple(key for key, value in (options | properties).items() if value == REDACTED),

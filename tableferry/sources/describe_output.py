@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.aggregates import first_where
 from tableferry.functions.joins import lookup
-from tableferry.runtime import store
+from tableferry.runtime import scratch_scope, store
 from tableferry.sources.sections import section_lines, with_ordinal
 
 # The headings and detail labels that DESCRIBE prints, and the column each detail becomes.
@@ -62,11 +62,11 @@ def described_objects(lines: DataFrame) -> DataFrame:
 
 def save_inventory(lines: DataFrame, inventory_table: str, rejects_table: str) -> DataFrame:
     """Write the described objects as a table, and those without a name or type as another."""
-    described = store(described_objects(lines))
     complete = F.col("object_name").isNotNull() & F.col("object_type").isNotNull()
-    described.rows.where(complete).write.saveAsTable(inventory_table, mode="overwrite")
-    described.rows.where(~complete).write.saveAsTable(rejects_table, mode="overwrite")
-    described.folder.discard()
+    with scratch_scope():
+        described = store(described_objects(lines)).rows
+        described.where(complete).write.saveAsTable(inventory_table, mode="overwrite")
+        described.where(~complete).write.saveAsTable(rejects_table, mode="overwrite")
     return lines.sparkSession.table(inventory_table)
 
 

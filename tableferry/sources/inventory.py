@@ -55,6 +55,25 @@ def function_inventory(
     return local_frame(spark, records, FUNCTIONS)
 
 
+def schema_inventory(spark: SparkSession, catalog: str, names: NameList = None) -> DataFrame:
+    """One row per schema of a catalog, all or by name, with its location."""
+    return local_frame(spark, _schema_records(spark, catalog, names), OBJECTS)
+
+
+def _schema_records(spark: SparkSession, catalog: str, names: NameList) -> list[dict[str, str]]:
+    def record(name: str) -> dict[str, str]:
+        location = spark.catalog.getDatabase(SchemaName(catalog, name).sql).locationUri
+        return {
+            "full_name": name,
+            "schema_name": name,
+            "object_type": SCHEMA,
+            "storage_location": location,
+        }
+
+    listed = [row[0].strip("`") for row in spark.sql(f"SHOW SCHEMAS IN {quote(catalog)}").collect()]
+    return concurrently(spark, record, choose(listed, names, catalog))
+
+
 def export_catalog(
     spark: SparkSession, catalog: str, path: str, schemas: NameList = None
 ) -> DataFrame:
@@ -65,11 +84,8 @@ def export_catalog(
     """
     if not storage.is_vacant(spark, path):
         raise ValueError(f"{path} is not empty")
-    listed = spark.sql(f"SHOW SCHEMAS IN {quote(catalog)}").collect()
-    for name in choose([row[0].strip("`") for row in listed], schemas, catalog):
-        schema = SchemaName(catalog, name)
-        itself = {"full_name": name, "schema_name": name, "object_type": SCHEMA}
-        itself["storage_location"] = spark.catalog.getDatabase(schema.sql).locationUri
+    for itself in _schema_records(spark, catalog, schemas):
+        schema = SchemaName(catalog, itself["schema_name"])
         objects = inventory(spark, schema).unionByName(local_frame(spark, [itself], OBJECTS))
         objects.hint("rebalance").write.parquet(path, mode="append")
     return spark.read.schema(OBJECTS).parquet(path)

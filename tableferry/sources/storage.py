@@ -51,29 +51,34 @@ def size_in_bytes(spark: SparkSession, path: str | None) -> int | None:
     return system.getContentSummary(location).getLength() if system.exists(location) else None
 
 
-def relative_files(spark: SparkSession, folder: str) -> Iterator[str]:
+def relative_files(spark: SparkSession, folder: str) -> list[str]:
     """The visible files under one folder, relative to it; none if it is absent."""
     system, location = _open(spark, folder)
-    if not system.exists(location):
-        return
-    for entry in system.listStatus(location):
-        name = entry.getPath().getName()
+    return list(_visible_files(system, location)) if system.exists(location) else []
+
+
+def _visible_files(system: Any, folder: Any) -> Iterator[str]:
+    for entry in system.listStatus(folder):
+        path = entry.getPath()
+        name = path.getName()
         if name.startswith(".") or (name.startswith("_") and "=" not in name):
             continue
         if entry.isDirectory():
-            yield from (f"{name}/{below}" for below in relative_files(spark, f"{folder}/{name}"))
+            yield from (f"{name}/{below}" for below in _visible_files(system, path))
         else:
             yield name
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they exist."""
     system, location = _open(spark, path)
     system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Rename a file into an existing folder of the same file system."""
+    """Rename a file within its file system, creating its new folder if need be."""
     system, target = _open(spark, destination)
+    system.mkdirs(target.getParent())
     if not system.rename(spark._jvm.org.apache.hadoop.fs.Path(source), target):
         raise OSError(f"could not move {source} to {destination}")
 

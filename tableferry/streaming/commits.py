@@ -19,7 +19,7 @@ from tableferry.functions.rows import columns, same_key
 from tableferry.names import ObjectName
 from tableferry.operators import ddl, partitions
 from tableferry.operators.publish import fresh_rows
-from tableferry.runtime import Scratch, store
+from tableferry.runtime import Scratch, concurrently, scratch_scope, store
 from tableferry.sources import storage
 from tableferry.sources.catalog import TableDefinition, describe
 from tableferry.sources.exports import MANAGED
@@ -28,6 +28,9 @@ from tableferry.sources.formats import PLAIN_FILES
 # What is still to be done with a staging folder: add its rows, or replace partitions by them.
 _ADD, _REPLACE = "add", "replace"
 
+# On an object store a move is a copy by the store itself, and the writer only waits for it.
+_MOVES_AT_ONCE = 32
+
 
 @dataclass(frozen=True)
 class Appender:
@@ -39,7 +42,9 @@ class Appender:
 
     def last_batch(self) -> int:
         """The last batch that the table holds, or -1. An unfinished one is completed first."""
-        table = describe(self.spark, self.table)
+        return self._completed(describe(self.spark, self.table))
+
+    def _completed(self, table: TableDefinition) -> int:
         batch_id, *unfinished = table.properties.get(self._key, "-1").split()
         if unfinished:
             task, folder = unfinished
@@ -49,7 +54,8 @@ class Appender:
 
     def write(self, batch_id: int, rows: DataFrame) -> bool:
         """Apply the batch unless the table has it already. Returns whether it was applied."""
-        last = self.last_batch()
+        table = describe(self.spark, self.table)
+        last = self._completed(table)
         if batch_id <= last:
             return False
         if batch_id > last + 1:
@@ -57,7 +63,8 @@ class Appender:
                 f"{self.table} lacks batches {last + 1} to {batch_id - 1}; "
                 "clone it again from the table that the writer last wrote to"
             )
-        self._apply(describe(self.spark, self.table), batch_id, rows)
+        with scratch_scope():
+            self._apply(table, batch_id, rows)
         return True
 
     def _apply(self, table: TableDefinition, batch_id: int, rows: DataFrame) -> None:
@@ -65,13 +72,14 @@ class Appender:
 
     def _commit(self, table: TableDefinition, batch_id: int, rows: DataFrame, task: str) -> None:
         staged = self._stage(table, rows)
+        files = storage.relative_files(self.spark, staged.path)
         self._note(batch_id, task, staged.path)
         if task == _ADD:
-            self._move_in(table, staged.path)
+            self._move_in(table, staged.path, files)
         elif table.object_type == MANAGED and table.partition_columns:
-            partitions.drop_partitions(self.spark, table, self._partitions_in(staged.path))
+            partitions.drop_partitions(self.spark, table, _partitions_of(files))
             self._note(batch_id, _ADD, staged.path)
-            self._move_in(table, staged.path)
+            self._move_in(table, staged.path, files)
         else:
             # Only an overwrite removes this table's old files. It can be repeated, too.
             partitions.overwrite(table, self._staged_rows(table, staged.path), whole_table=False)
@@ -93,21 +101,16 @@ class Appender:
         declared = self.spark.table(table.name.sql).schema
         return self.spark.read.options(**table.options).load(folder, table.provider, declared)
 
-    def _partitions_in(self, folder: str) -> dict[partitions.Partition, str]:
-        """The partitions that have files in a staging folder, each with its subfolder."""
-        below = {file.rpartition("/")[0] for file in storage.relative_files(self.spark, folder)}
-        return {partitions.partition_of_folder(subfolder): subfolder for subfolder in below}
-
-    def _move_in(self, table: TableDefinition, folder: str) -> None:
+    def _move_in(self, table: TableDefinition, folder: str, files: list[str]) -> None:
         """Move the staged files in. What stays behind after a crash is exactly what is missing."""
-        filled = self._partitions_in(folder)
-        homes = {partition: f"{table.location}/{below}" for partition, below in filled.items()}
-        partitions.add_partitions(self.spark, table, homes)
-        for home in homes.values():
-            storage.make_folder(self.spark, home)
-        for file in storage.relative_files(self.spark, folder):
+
+        def move(file: str) -> None:
             storage.move(self.spark, f"{folder}/{file}", f"{table.location}/{file}")
 
+        homes = {key: f"{table.location}/{below}" for key, below in _partitions_of(files).items()}
+        partitions.add_partitions(self.spark, table, homes)
+        concurrently(self.spark, move, files, _MOVES_AT_ONCE)
+
     def _note(self, batch_id: int, task: str = "", folder: str = "") -> None:
         """Record progress. The folder is in hexadecimal, as Spark redacts values like "url"."""
         note = f"{batch_id} {task} {folder.encode().hex()}".strip()
@@ -142,4 +145,9 @@ class Upserter(Appender):
             self._commit(table, batch_id, merged, _REPLACE)
         else:
             self._note(batch_id)
-        news.folder.discard()
+
+
+def _partitions_of(files: list[str]) -> dict[partitions.Partition, str]:
+    """The partitions to which staged files belong, each with its subfolder."""
+    below = {file.rpartition("/")[0] for file in files}
+    return {partitions.partition_of_folder(subfolder): subfolder for subfolder in below}

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tableferry.names import LOAD_HISTORY_SUFFIX, ObjectName
 from tableferry.operators import ddl
-from tableferry.runtime import store
+from tableferry.runtime import scratch_scope, store
 from tableferry.sources.catalog import TableDefinition, find_helper, helper_mark
 from tableferry.sources.exports import SCHEMAS
 from tableferry.sources.storage import list_files
@@ -58,12 +58,12 @@ def load_new_files(
     def unloaded(files: DataFrame) -> DataFrame:
         return files.join(load_history(spark, name), "file_uri", "left_anti")
 
-    new = store(unloaded(list_files(spark, folder)), count=F.count("*"))
-    for load_no, _ in enumerate(range(0, new.figures["count"], files_per_load), last + 1):
-        chosen = unloaded(new.rows).limit(files_per_load)
-        history.write(load_no, chosen.withColumn("load_no", F.lit(load_no)))
-        append_rows(load_no)
-    new.folder.discard()
+    with scratch_scope():
+        new = store(unloaded(list_files(spark, folder)), count=F.count("*"))
+        for load_no, _ in enumerate(range(0, new.figures["count"], files_per_load), last + 1):
+            chosen = unloaded(new.rows).limit(files_per_load)
+            history.write(load_no, chosen.withColumn("load_no", F.lit(load_no)))
+            append_rows(load_no)
     return new.figures["count"]
 
 

@@ -1,8 +1,8 @@
 """Watch a running migration through the stream of its status reports.
 
-A report may come again in any later batch, and none may be dropped as late. So the ids of all
-reports seen stay in Spark's state store, without a watermark; there is one per object and attempt.
-``shards`` says over how many tasks they are spread.
+A report may come again in any later batch, and none may be dropped as late. So all reports
+seen stay in Spark's state store, without a watermark; there is one per object and attempt. The
+store is RocksDB, which keeps them on disk, and ``shards`` says over how many tasks they are spread.
 """
 
 from __future__ import annotations
@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 
 from tableferry.history.reports import failed, is_trial, succeeded
 from tableferry.names import ObjectName
-from tableferry.runtime import store
+from tableferry.runtime import scratch_scope, store
 from tableferry.streaming.commits import Appender
 from tableferry.streaming.writers import StreamWriter, ensure_table, hash_shards, newest, upserting
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def object_statuses(
     reports: DataFrame, checkpoint: str, rejects_table: str | ObjectName, shards: int = 8
@@ -30,7 +37,7 @@ def object_statuses(
     attempts = (
         reports.where(~is_trial())
         .select("source_name", *latest)
-        .dropDuplicates(["report_id"])
+        .transform(_first_arrivals)
         .withColumns({"attempts": F.lit(1).cast("long"), "failures": failed().cast("long")})
     )
     aggregates = [
@@ -43,14 +50,14 @@ def object_statuses(
     ensure_table(reports.sparkSession, rejects, attempts.select(*latest).schema)
 
     def sink(batch: DataFrame, batch_id: int, table: ObjectName, writer: str) -> bool:
-        once = store(batch)
         nameless = F.col("source_name").isNull()
-        Appender(batch.sparkSession, rejects, writer).write(batch_id, once.rows.where(nameless))
-        statuses.sink(once.rows.where(~nameless), batch_id, table, writer)
-        once.folder.discard()
+        with scratch_scope():
+            once = store(batch).rows
+            Appender(batch.sparkSession, rejects, writer).write(batch_id, once.where(nameless))
+            statuses.sink(once.where(~nameless), batch_id, table, writer)
         return True
 
-    return replace(statuses, sink=sink, state_partitions=shards)
+    return _with_state(replace(statuses, sink=sink), shards)
 
 
 def hourly_outcomes(reports: DataFrame, checkpoint: str, shards: int = 8) -> StreamWriter:
@@ -69,7 +76,7 @@ def hourly_outcomes(reports: DataFrame, checkpoint: str, shards: int = 8) -> Str
             failed().cast("double").alias("failure_rate"),
             F.coalesce(F.when(succeeded(), F.col("target_rows")), F.lit(0)).alias("rows_copied"),
         )
-        .dropDuplicates(["report_id"])
+        .transform(_first_arrivals)
         .drop("report_id")
     )
     aggregates = [
@@ -78,4 +85,24 @@ def hourly_outcomes(reports: DataFrame, checkpoint: str, shards: int = 8) -> Str
     ]
     month = F.trunc(F.col("hour_start").cast("date"), "month").alias("month")
     hours = upserting(increments, checkpoint, ["hour_start", "object_type"], month, aggregates)
-    return replace(hours, state_partitions=shards)
+    return _with_state(hours, shards)
+
+
+def _first_arrivals(reports: DataFrame) -> DataFrame:
+    """Each report once, in the batch in which it first comes.
+
+    Unlike ``dropDuplicates``, an aggregate combines a flood of repeats before the shuffle. In a
+    stream the current time is that of the batch, so a report is new if it has only one such time.
+    """
+    return (
+        reports.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*reports.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+def _with_state(writer: StreamWriter, shards: int) -> StreamWriter:
+    state_settings = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(shards)}
+    return replace(writer, output_mode="update", state_settings=state_settings)

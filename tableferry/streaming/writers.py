@@ -6,8 +6,8 @@ a job that stops on one table goes on with a clone of it as if nothing had happe
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +24,6 @@ from tableferry.runtime import settings
 from tableferry.sources.catalog import TableDefinition
 from tableferry.streaming.commits import Appender, Upserter
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 Sink = Callable[[DataFrame, int, ObjectName, str], bool]
 """Takes a batch, its number, the table and the writer's id; says whether it read the batch."""
 
@@ -52,8 +50,9 @@ class StreamWriter:
     sink: Sink
     table_schema: StructType
     partition_by: Sequence[str] = ()
-    state_partitions: int | None = None
-    """How many tasks keep the stream's state. The first run fixes it for the checkpoint."""
+    output_mode: str = "append"
+    state_settings: Mapping[str, str] = field(default_factory=dict)
+    """How Spark keeps the stream's state. The first run fixes that for the checkpoint."""
 
     def start(self, table: str | ObjectName, every: str | None = None) -> StreamingQuery:
         """Write to the table, created if need be: at intervals, or until the input runs out."""
@@ -68,10 +67,9 @@ class StreamWriter:
                 batch.write.format("noop").mode("append").save()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        output = self.stream.writeStream.foreachBatch(write).trigger(**trigger)
-        tasks = {_SHUFFLE_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
-        with settings(self.stream.sparkSession, tasks):
-            return output.option("checkpointLocation", self.checkpoint).start()
+        output = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(write)
+        with settings(self.stream.sparkSession, self.state_settings):
+            return output.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
 
     def drain(self, table: str | ObjectName) -> None:
         """Write all input that has arrived to the table, and stop cleanly."""

@@ -257,3 +257,25 @@ def test_tables_with_other_columns_are_not_updated(spark, house):
     house.sql("CREATE TABLE $t.loads USING parquet AS SELECT id FROM $s.loads")
     with pytest.raises(MigrationError, match="columns differ: amount, area"):
         refresh_clone(spark, house.name("$s.loads"), house.name("$t.loads"))
+
+
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [
+        ("STRING", "'buy', 'kept', NULL"),
+        ("BOOLEAN", "true, false, NULL"),
+        ("TIMESTAMP", "timestamp'2024-03-01 10:00:00.5', timestamp'2024-03-10 03:00:00', NULL"),
+    ],
+)
+def test_updates_take_partition_columns_of_any_name_and_type(spark, house, kind, values):
+    for schema, amount in (("$s", 1), ("$t", 2)):
+        house.sql(
+            f"CREATE TABLE {schema}.loads (`a.b c` INT, action {kind}) PARTITIONED BY (action)",
+            f"INSERT INTO {schema}.loads SELECT {amount}, explode(array({values}))",
+        )
+    names = house.name("$s.loads"), house.name("$t.loads")
+
+    assert refresh_clone(spark, *names).partitions_written == 3
+    house.sql("INSERT INTO $t.loads SELECT 3, max(action) FROM $s.loads")
+    assert merge_changes(spark, *names, key=["action"]).partitions_written == 1
+    assert same_rows(house.table("$s.loads"), house.table("$t.loads"))

@@ -86,6 +86,13 @@ def test_type_leaves(spark, text, leaves):
         ("struct(array(1), array(2))", "struct(array(1, 2), array())", False),
         ("array(array(1), array())", "array(array(), array(1))", False),
         ("array(1, NULL)", "array(NULL, 1)", False),
+        ("array(1L, NULL, 2L)", "array(1L, 2L, NULL)", False),
+        ("array('', NULL)", "array(NULL, '')", False),
+        ("array(cast(NULL AS int))", "array()", False),
+        ("cast(array() AS array<int>)", "NULL", False),
+        ("map('a', NULL, 'b', 'c')", "map('a', 'b', 'c', NULL)", False),
+        ("map('a', 1, 'b', NULL)", "map('b', NULL, 'a', 1)", True),
+        ("array('a' COLLATE UTF8_LCASE)", "array('A' COLLATE UTF8_LCASE)", False),
         ("struct(cast(NULL AS int))", "NULL", False),
         ("map('a', 1, 'b', 2)", "map('a', 2, 'b', 1)", False),
         ("'a' COLLATE UTF8_LCASE", "'A' COLLATE UTF8_LCASE", False),

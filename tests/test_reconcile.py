@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from tableferry import verify_tables
+from tableferry import compare_aggregate_functions, compare_scalar_functions, verify_tables
 from tableferry.reconcile import content, profiles, queries
 from tableferry.sources.exports import read_tables
 from tests.support import bag, duck_over
@@ -60,9 +60,9 @@ def test_row_diff_lists_each_surplus(spark, export_folder):
     assert all(json.loads(row.row_text)["shipment_id"] == row.shipment_id for row in rows)
 
 
-def test_row_diff_is_the_same_when_too_much_differs_to_broadcast(spark, awkward_folder):
+def test_row_diff_is_the_same_when_so_much_differs_that_its_filter_is_full(spark, awkward_folder):
     source, target = sides(spark, awkward_folder)
-    grouped = content.differing_rows(source, target, broadcast_rows=0)
+    grouped = content.differing_rows(source, target, filter_words=1)
 
     assert bag(grouped) == bag(content.differing_rows(source, target))
     assert content.differing_rows(source, source).isEmpty()
@@ -102,7 +102,7 @@ def test_few_keys_are_counted_exactly(spark, export_folder):
 def test_many_keys_are_estimated_closely_and_repeats_change_nothing(spark):
     def estimates(source):
         target = spark.range(300_000, 900_000).selectExpr("id", "id % 2 AS day")
-        found = profiles.estimated_keys(source, target, ["id"], "day")
+        found = profiles.estimated_keys(source, target, ["id"], ["day"])
         return sorted(found.drop("day", "source_rows", "target_rows").collect())
 
     source = spark.range(600_000).selectExpr("id", "id % 2 AS day")
@@ -131,9 +131,9 @@ def test_quantiles_stand_near_their_rank(spark, export_folder):
 def test_empty_tables_still_report_every_column(spark, awkward_folder):
     empty = [side.limit(0) for side in sides(spark, awkward_folder)]
 
-    assert bag(content.column_mismatches(*empty, "shipment_id").select("compared")) == {(0,): 17}
+    assert bag(content.column_mismatches(*empty, ["shipment_id"]).select("compared")) == {(0,): 17}
     assert bag(profiles.column_profiles(*empty).select("same_profile")) == {(True,): 14}
-    assert bag(profiles.estimated_keys(*empty, ["shipment_id"], "depot")) == {
+    assert bag(profiles.estimated_keys(*empty, ["shipment_id"], ["depot"])) == {
         (True, None, 0, 0, 0, 0, 0): 1
     }
 
@@ -160,3 +160,34 @@ def test_verification_checks_schema_then_count_and_each_pair_alone(spark, house)
     )
     with pytest.raises(ValueError, match="target table name"):
         verify_tables(spark, {"blank": (house.name("$s.loads"), " ")})
+
+
+def test_cells_are_paired_by_a_key_of_several_columns(spark):
+    source = spark.sql("VALUES (1, NULL, 'a'), (1, 2, 'b'), (2, 1, 'c') AS v(day, id, note)")
+    target = spark.sql("VALUES (1, NULL, 'a'), (1, 2, NULL), (2, 1, 'C') AS v(day, id, note)")
+
+    found = content.column_mismatches(source, target, ["day", "id"])
+    assert bag(found) == {("note", 3, 2, 1, 0, (1, 2)): 1}
+
+
+def test_scalar_functions_agree_only_if_every_call_does(house):
+    house.sql(
+        "CREATE FUNCTION $s.f(x INT) RETURN map('a', x, 'b', 0)",
+        "CREATE FUNCTION $t.f(x INT) RETURN map('b', 0, 'a', abs(x))",
+    )
+    rows = house.sql("VALUES (NULL), (5), (0), (-1) AS v(x)")
+    calls = {"plain": "x", "one less": "x - 1"}
+    compared = compare_scalar_functions(rows, house.name("$s.f"), house.name("$t.f"), calls)
+
+    assert compared.columns == ["x", "plain", "one less", "agrees"]
+    assert bag(compared.selectExpr("x", "plain.a", "agrees")) == bag(
+        [(None, None, True), (5, 5, True), (0, 0, False), (-1, 1, False)]
+    )
+
+
+def test_aggregate_functions_are_compared_per_group(spark):
+    rows = spark.sql("VALUES (1, 7), (1, 7), (2, 1), (2, 3), (NULL, NULL) AS v(day, x)")
+
+    assert bag(compare_aggregate_functions(rows, "min", "max", "x", by=["day"])) == bag(
+        [(1, 2, 7, 7, True), (2, 2, 1, 3, False), (None, 1, None, None, True)]
+    )

@@ -3,7 +3,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry import Overrides, rewrite_table, rewrite_tables
+from tableferry import Overrides, RunLog, rewrite_table, rewrite_tables
 from tableferry.operators.rewrite import with_storage_paths
 from tableferry.runtime import local_frame, settings
 from tableferry.sources.exports import read_table
@@ -127,6 +127,15 @@ def test_several_tables_are_rewritten_into_a_folder_each(house, tmp_path):
     assert house.describe("$t.b").location == f"file:{tmp_path}/b"
 
 
+def test_a_restart_passes_over_the_folders_that_it_has_filled(house, tmp_path):
+    parameters = {"location": str(tmp_path), "log": RunLog(house.name("$t.log"), 1)}
+    house.create_loads("$s.a")
+    succeeded(rewrite_tables(*house.route, **parameters))
+    house.create_loads("$s.b")
+
+    assert list(succeeded(rewrite_tables(*house.route, **parameters))) == ["b"]
+
+
 def test_mounted_paths_in_rows_are_rewritten_on_the_way(spark, house):
     house.sql(
         """CREATE TABLE $s.loads USING parquet AS SELECT * FROM VALUES

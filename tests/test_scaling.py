@@ -6,14 +6,15 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry.functions.joins import fan_out, lookup
+from tableferry.functions.joins import fan_out, lookup, probably_among
 from tableferry.operators import partitions
 from tableferry.operators.publish import Copy
 from tableferry.plans import queries as plans
 from tableferry.plans import views
 from tableferry.reconcile import queries as reconcile
-from tableferry.runtime import settings, shared_folder, store
-from tests.support import bag, exported
+from tableferry.runtime import concurrently, scratch_scope, settings, shared_folder, store
+from tableferry.sources.storage import is_vacant
+from tests.support import Crash, bag, exported
 
 NO_BROADCASTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -58,6 +59,19 @@ def test_a_fan_out_is_a_whole_join_spread_over_tasks(spark):
         assert largest_share(joined) < 0.2
 
 
+def test_a_bloom_filter_passes_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(100_000).selectExpr("id < 10000 AS is_wanted", "xxhash64(id) AS hashed")
+    passed = probably_among(rows, rows.where("is_wanted"), "hashed", words=1000)
+    counts = dict(passed.groupBy("is_wanted").count().collect())
+
+    assert counts[True] == 10_000
+    assert counts[False] < 90_000 / 12
+
+
+def test_rows_with_simple_lists_and_maps_are_hashed_without_a_lambda(spark, data_root, plan_of):
+    assert "lambda" not in plan_of(reconcile.content_fingerprint(spark, f"{data_root}/sf0.001"))
+
+
 def test_the_readers_of_a_wide_view_are_not_paired_with_its_tables(spark, monkeypatch):
     def item(name, object_type, text=None):
         named = {"full_name": f"s.{name}", "schema_name": "s"}
@@ -118,3 +132,13 @@ def test_stored_rows_lie_in_the_shared_folder(spark):
 
     assert stored.figures == {"count": 3}
     assert shared_folder(spark).removeprefix("file:") in stored.rows.inputFiles()[0]
+
+
+def test_a_scope_discards_what_its_threads_stored_and_nothing_else(spark):
+    outside = store(spark.range(1))
+    with pytest.raises(Crash), scratch_scope():
+        inside = concurrently(spark, lambda size: store(spark.range(size)), [1, 2])
+        raise Crash
+
+    assert all(is_vacant(spark, stored.folder.path) for stored in inside)
+    assert outside.rows.count() == 1

@@ -88,6 +88,7 @@ def test_every_command_runs_and_tells_failure_by_its_exit_code(spark, house, tmp
         "views $s spark_catalog --target-schema $t --count-rows": 0,
         "schema $s spark_catalog --target-schema $t": 0,
         "inventory $t": 0,
+        f"files {tmp_path}/new": 0,
         f"report sync_readiness {data_root}/sf0.001 --output {tmp_path}/out": 0,
     }
     assert {line: main(house.name(line).split()) for line in exit_codes} == exit_codes
@@ -95,3 +96,33 @@ def test_every_command_runs_and_tells_failure_by_its_exit_code(spark, house, tmp
     assert spark.read.parquet(f"{tmp_path}/out").count() > 0
     with pytest.raises(SystemExit):
         main(house.name("clone $s spark_catalog --tables nowhere").split())
+
+
+@pytest.mark.parametrize(
+    ("command", "rows"),
+    [
+        ("digests $s.loads $t.loads --by area", 5),
+        ("rows $s.loads $t.loads", 2),
+        ("cells $s.loads $t.loads id", 2),
+        ("sample $s.loads $t.loads id area --fraction 1", 5),
+        ("profiles $s.loads $t.loads", 3),
+        ("totals $s.loads $t.loads amount id area", 1),
+        ("keys $s.loads $t.loads id", 1),
+        ("quantiles $s.loads $t.loads amount", 2),
+    ],
+)
+def test_every_comparison_runs_on_live_tables(spark, house, tmp_path, command, rows):
+    house.create_loads()
+    house.sql("CREATE VIEW $t.loads AS SELECT id, abs(amount) AS amount, area FROM $s.loads")
+
+    assert main(house.name(f"compare {command} --output {tmp_path}/out").split()) == 0
+    assert spark.read.parquet(f"{tmp_path}/out").count() == rows
+
+
+def test_a_report_takes_only_its_own_choices(spark, house, data_root):
+    folder, into = f"{data_root}/sf0.001", ["--into", house.target.name]
+
+    assert main(["report", "validate_requests", folder, *into]) == 0
+    assert house.target_names() == ["rejected", "valid"]
+    with pytest.raises(SystemExit):
+        main(["report", "run_summary", folder, *into])

@@ -35,6 +35,8 @@ def both_have_loads(house):
         ("sales.amount, old.amount, x.sales.orders, presales.orders", None),
         ("'sales.orders' \"it\\\"s sales.orders\" /* sales.orders */ -- sales.orders", None),
         ("r'\\' FROM sales.orders", "r'\\' FROM shop.orders"),
+        ("FROM Identifier( 'sales.orders' ) o", "FROM Identifier( 'shop.orders' ) o"),
+        ("identifier('sales.orders x'), my_identifier('sales.orders')", None),
     ],
 )
 def test_only_qualifiers_are_repointed(written, repointed):
@@ -96,6 +98,19 @@ def test_a_view_means_the_same_over_reordered_columns_and_in_another_zone(spark,
     assert house.table("$t.v").first().asDict() == {"x": "left", "y": "right", "z": 9}
 
 
+def test_a_view_keeps_the_way_it_follows_new_columns(spark, house, both_have_loads):
+    house.sql(
+        "CREATE VIEW $s.open WITH SCHEMA EVOLUTION AS SELECT * FROM IDENTIFIER('$s.loads')",
+        "CREATE VIEW $s.strict WITH SCHEMA BINDING AS SELECT * FROM $s.loads",
+    )
+    succeeded(migrate_views(*house.route))
+    house.sql("ALTER TABLE $t.loads ADD COLUMN extra INT")
+
+    assert house.table("$t.open").columns == ["id", "amount", "area", "extra"]
+    assert house.table("$t.strict").columns == ["id", "amount", "area"]
+    assert house.describe("$t.strict").view_schema_mode == "BINDING"
+
+
 def test_a_view_never_replaces_a_table_and_its_failure_stops_the_run(spark, house):
     house.sql(*(f"CREATE VIEW $s.{name} AS SELECT 1 AS one" for name in "abc"))
     house.create_loads("$t.b")
