@@ -5,8 +5,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Splits hot join keys and huge output partitions among tasks.
     "spark.sql.adaptive.enabled": "true",
-    # A task of a clone meets few partitions, so it need not sort its rows by them before writing.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A run repeats the same few plans for each table, batch or pass; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line behind each expression takes several calls to the JVM.

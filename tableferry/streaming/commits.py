@@ -126,7 +126,8 @@ class Upserter(Appender):
     """Merges the batches of one writer into a table with one row per key.
 
     The table's partition columns must follow from the key. Only partitions with a key of the batch
-    are rewritten, and only the rows of those keys are combined.
+    are rewritten, into as few files as their size allows, and only the rows of those keys are
+    combined.
     """
 
     key: Sequence[str]
@@ -141,7 +142,7 @@ class Upserter(Appender):
             same = same_key(held, news.rows, self.key)
             changed = self.combine(held.join(news.rows, same, "left_semi").unionByName(news.rows))
             unchanged = held.join(news.rows, same, "left_anti")
-            merged = unchanged.unionByName(partitions.rebalanced(changed, table))
+            merged = partitions.rebalanced(unchanged.unionByName(changed), table)
             self._commit(table, batch_id, merged, _REPLACE)
         else:
             self._note(batch_id)

@@ -24,6 +24,10 @@ from tableferry.runtime import settings
 from tableferry.sources.catalog import TableDefinition
 from tableferry.streaming.commits import Appender, Upserter
 
+# Spark turns this off for a stream with state, and then ignores the hint to gather rows by
+# partition, so that every task would write a small file into every partition.
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+
 Sink = Callable[[DataFrame, int, ObjectName, str], bool]
 """Takes a batch, its number, the table and the writer's id; says whether it read the batch."""
 
@@ -62,7 +66,9 @@ class StreamWriter:
         def write(batch: DataFrame, batch_id: int) -> None:
             # The id belongs to the checkpoint: with a new one, batch numbers rightly start afresh.
             writer = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            if not self.sink(batch, batch_id, name, writer):
+            with settings(batch.sparkSession, _ADAPTIVE):
+                was_read = self.sink(batch, batch_id, name, writer)
+            if not was_read:
                 # Stateful operators save their state only when their batch is computed.
                 batch.write.format("noop").mode("append").save()
 

@@ -208,6 +208,16 @@ def test_statuses_count_each_report_once_across_a_crash(spark, house, tmp_path):
     assert bag(house.table("$t.rejects").select("report_id")) == {(3,): 1}
 
 
+def test_a_shard_stays_one_file_however_many_tasks_and_batches_write_it(spark, house, tmp_path):
+    feed = Feed(spark, tmp_path, SCHEMAS["sync_reports"])
+    for first in (0, 100):
+        feed.deliver(*(report(n, f"table {n}", "SUCCESS", 1) for n in range(first, first + 100)))
+    writer = monitor.object_statuses(feed.stream, feed.checkpoint, house.name("$t.rejects"), 3)
+    writer.drain(house.name("$t.statuses"))
+
+    assert (house.table("$t.statuses").count(), len(house.files("$t.statuses"))) == (200, 3)
+
+
 def test_hours_take_late_reports_and_ignore_repeats(spark, house, tmp_path):
     feed = Feed(spark, tmp_path, SCHEMAS["sync_reports"])
     copied = report(1, "a", "SUCCESS", 2, target_rows=7)
