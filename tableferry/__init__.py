@@ -18,7 +18,7 @@ from tableferry.operators.schema import migrate_schema
 from tableferry.operators.views import migrate_views
 from tableferry.reconcile.routines import compare_aggregate_functions, compare_scalar_functions
 from tableferry.reconcile.verify import verify_tables
-from tableferry.report import RunLog
+from tableferry.runs import RunLog
 from tableferry.runtime import scratch_scope
 from tableferry.session import session_builder
 from tableferry.sources.inventory import export_catalog, inventory

@@ -17,7 +17,7 @@ from tableferry.names import SESSION_CATALOG, STAGING_SUFFIX
 from tableferry.plans import queries as plans
 from tableferry.reconcile import content, profiles
 from tableferry.reconcile import queries as reconcile
-from tableferry.report import FAILED
+from tableferry.runs import FAILED
 from tableferry.sources import queries as sources
 from tableferry.sources.storage import list_files
 

@@ -14,6 +14,7 @@ def as_folder(location: Column) -> Column:
 
 
 def last_segment(path: Column) -> Column:
+    """What stands after the last slash; the whole path without one."""
     return F.substring_index(path, "/", -1)
 
 
@@ -28,6 +29,7 @@ def depth(path: Column) -> Column:
 
 
 def leading_segments(path: Column, count: Column) -> Column:
+    """The path cut after so many segments."""
     return F.call_function("substring_index", path, F.lit("/"), count)
 
 

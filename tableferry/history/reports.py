@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.aggregates import total
-from tableferry.report import DRY_RUN_SUCCESS, FAILED, SUCCESS
+from tableferry.runs import DRY_RUN_SUCCESS, FAILED, SUCCESS
 
 
 def succeeded() -> Column:
+    """Whether the attempt succeeded, be it only as a dry run."""
     return F.col("status_code") == SUCCESS
 
 
 def failed() -> Column:
+    """Whether the attempt failed."""
     return F.col("status_code") == FAILED
 
 
@@ -26,6 +28,7 @@ def is_migration() -> Column:
 
 
 def rows_copied() -> Column:
+    """The total of the rows that successful attempts wrote."""
     return total(F.when(succeeded(), F.col("target_rows")))
 
 

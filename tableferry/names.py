@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ STAGING_SUFFIX = "temporary"
 # What the name of the table ends in that records the files loaded into another.
 LOAD_HISTORY_SUFFIX = "load_history"
 
+_NAME_PART = r"`(?:[^`]|``)+`|[^.`]+"
+
 NameList = str | Iterable[str] | None
 
 
@@ -56,6 +59,22 @@ def name_list(names: NameList) -> list[str]:
     return sorted({part.strip().lower() for part in parts} - {""})
 
 
+def unquote(part: str) -> str:
+    """One part of a name as it is meant, whether or not it is written in backticks."""
+    return part[1:-1].replace("``", "`") if part.startswith("`") else part
+
+
+def _name_parts(text: str | None, what: str, form: str) -> list[str]:
+    """The parts of a dotted name of the given form. The first, the catalog, may be left out."""
+    text, count = required(text, what), form.count(".") + 1
+    parts = re.findall(_NAME_PART, text)
+    if ".".join(parts) != text or len(parts) not in (count - 1, count):
+        raise ValueError(f"{what} must be written as {form}, not as {text}")
+    catalog, *names = [SESSION_CATALOG, *(unquote(part.strip()) for part in parts)][-count:]
+    # Spark ignores case in the name of the session catalog, but not in those of others.
+    return [SESSION_CATALOG if catalog.lower() == SESSION_CATALOG else catalog, *names]
+
+
 @dataclass(frozen=True, order=True)
 class SchemaName:
     """A schema of a catalog."""
@@ -68,14 +87,16 @@ class SchemaName:
         """Read ``schema`` or ``catalog.schema``; the session catalog is the default."""
         if isinstance(text, SchemaName):
             return text
-        catalog, _, name = required(text, what).rpartition(".")
-        return cls(catalog or SESSION_CATALOG, required(name, what).lower())
+        catalog, name = _name_parts(text, what, "[catalog.]schema")
+        return cls(catalog, name.lower())
 
     @property
     def sql(self) -> str:
+        """The quoted name, for statements."""
         return f"{quote(self.catalog)}.{quote(self.name)}"
 
     def child(self, name: str) -> ObjectName:
+        """The name of an object of this schema."""
         return ObjectName(self, required(name, "object name").lower())
 
     def __str__(self) -> str:
@@ -94,14 +115,16 @@ class ObjectName:
         """Read ``schema.name`` or ``catalog.schema.name``."""
         if isinstance(text, ObjectName):
             return text
-        schema, _, name = required(text, what).rpartition(".")
-        return SchemaName.parse(schema, f"the schema of {text!r}").child(name)
+        catalog, schema, name = _name_parts(text, what, "[catalog.]schema.name")
+        return SchemaName(catalog, schema.lower()).child(name)
 
     @property
     def sql(self) -> str:
+        """The quoted name, for statements."""
         return f"{self.schema.sql}.{quote(self.name)}"
 
     def with_suffix(self, suffix: str) -> ObjectName:
+        """The name of a helper object in the same schema."""
         return self.schema.child(f"{self.name}_{suffix}")
 
     def __str__(self) -> str:
@@ -119,11 +142,9 @@ class Route:
     def between(cls, source_schema: str, target_catalog: str, target_schema: str | None) -> Route:
         """Check a job's parameters. Without a target schema the source's name is used."""
         source = SchemaName.parse(source_schema, "source schema")
-        target = SchemaName(
-            required(target_catalog, "target catalog"),
-            (target_schema or "").strip().lower() or source.name,
-        )
-        return cls(source, target)
+        catalog = required(target_catalog, "target catalog")
+        schema = (target_schema or "").strip() or quote(source.name)
+        return cls(source, SchemaName.parse(f"{catalog}.{schema}", "target schema"))
 
     def targets(self, sources: list[ObjectName], new_name: str | None = None) -> list[ObjectName]:
         """The target name of each source. A new name fits a single source only."""

@@ -12,7 +12,7 @@ from tableferry.operators import ddl
 from tableferry.operators.incremental import refresh_clone
 from tableferry.operators.publish import Copy, Swap, check_folder, folder_for, fresh_rows, publish
 from tableferry.provenance import stamp, stamped_at
-from tableferry.report import Outcome, RunLog, Step, run_steps
+from tableferry.runs import Outcome, RunLog, Step, run_steps
 from tableferry.sources import storage
 from tableferry.sources.catalog import (
     TableDefinition,

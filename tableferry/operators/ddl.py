@@ -34,6 +34,9 @@ WRITER_PREFIX = "tableferry.writer."
 # Where Spark keeps the declared type of a CHAR or VARCHAR column, which it reads as a string.
 _DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 
+# Where Spark keeps the default that a column has now, and the one with which it was added.
+_CURRENT_DEFAULT, _FIRST_DEFAULT = "CURRENT_DEFAULT", "EXISTS_DEFAULT"
+
 
 def user_properties(table: TableDefinition) -> dict[str, str]:
     """The properties that people set, as opposed to bookkeeping."""
@@ -62,15 +65,32 @@ def modelled_on(source: TableDefinition, name: ObjectName, location: str | None)
     )
 
 
+def withheld_keys(table: TableDefinition) -> list[str]:
+    """The options and properties that a copy should have but cannot be given."""
+    return [key for key in table.withheld if key not in _BOOKKEEPING]
+
+
 def withheld_note(source: TableDefinition) -> str:
     """A remark for the status if some values could not be carried over, else empty."""
-    if not source.withheld:
-        return ""
-    return f"; set by hand, as the catalog hides their values: {', '.join(source.withheld)}"
+    hidden = ", ".join(withheld_keys(source))
+    return hidden and f"; set by hand, as the catalog hides their values: {hidden}"
+
+
+def create_table(spark: SparkSession, table: TableDefinition, columns: StructType | None) -> None:
+    """Create the table in its catalog. Without columns, the files describe themselves.
+
+    A column's first default also stands in where older files lack the column. So it is declared
+    with that one, and only then given the default that it has now.
+    """
+    spark.sql(_create_statement(table, columns))
+    for column in columns or ():
+        default = column.metadata.get(_CURRENT_DEFAULT)
+        if default != column.metadata.get(_FIRST_DEFAULT):
+            change = "DROP DEFAULT" if default is None else f"SET DEFAULT {default}"
+            spark.sql(f"ALTER TABLE {table.name.sql} ALTER COLUMN {quote(column.name)} {change}")
 
 
-def create_statement(table: TableDefinition, columns: StructType | None) -> str:
-    """The statement that creates the table. Without columns, the files describe themselves."""
+def _create_statement(table: TableDefinition, columns: StructType | None) -> str:
     is_external = table.object_type == EXTERNAL
     clauses = [f"CREATE {'EXTERNAL ' if is_external else ''}TABLE {table.name.sql}"]
     if columns is not None:
@@ -94,6 +114,8 @@ def create_statement(table: TableDefinition, columns: StructType | None) -> str:
         clauses.append(f"INTO {table.buckets.count} BUCKETS")
     if table.comment is not None:
         clauses.append(f"COMMENT {literal(table.comment)}")
+    if table.collation:
+        clauses.append(f"DEFAULT COLLATION {quote(table.collation)}")
     if table.properties:
         clauses.append(f"TBLPROPERTIES {assignments(table.properties)}")
     return "\n".join(clauses)
@@ -102,15 +124,20 @@ def create_statement(table: TableDefinition, columns: StructType | None) -> str:
 def _as_declared(column: StructField) -> StructField:
     declared = column.metadata.get(_DECLARED_TYPE)
     data_type = DataType.fromDDL(declared) if declared else column.dataType
-    return StructField(column.name, data_type, column.nullable, column.metadata)
+    metadata = {key: value for key, value in column.metadata.items() if key != _CURRENT_DEFAULT}
+    if _FIRST_DEFAULT in metadata:
+        metadata[_CURRENT_DEFAULT] = metadata[_FIRST_DEFAULT]
+    return StructField(column.name, data_type, column.nullable, metadata)
 
 
 def set_properties(spark: SparkSession, name: ObjectName, values: Mapping[str, str]) -> None:
+    """Add or change properties of a table, keeping its others."""
     if values:
         spark.sql(f"ALTER TABLE {name.sql} SET TBLPROPERTIES {assignments(values)}")
 
 
 def unset_properties(spark: SparkSession, name: ObjectName, *keys: str) -> None:
+    """Remove those of the properties that the table has."""
     if listed := ", ".join(map(literal, keys)):
         spark.sql(f"ALTER TABLE {name.sql} UNSET TBLPROPERTIES IF EXISTS ({listed})")
 

@@ -21,11 +21,15 @@ from tableferry.operators import ddl
 from tableferry.operators.publish import Copy, Swap, check_folder, folder_for, fresh_rows
 from tableferry.operators.register import Registration, register_steps
 from tableferry.provenance import STAMP_KEYS
-from tableferry.report import Outcome, RunLog, Step, run_steps
+from tableferry.reconcile.verify import assert_copy
+from tableferry.runs import Outcome, RunLog, Step, run_steps
 from tableferry.sources import catalog, session_catalog
 from tableferry.sources.catalog import TableDefinition
 from tableferry.sources.exports import EXTERNAL, MANAGED
 
+# With one of these options or session settings, a scan passes over files that it cannot read.
+_LENIENT_READS = ("ignoreCorruptFiles", "ignoreMissingFiles")
+
 
 def externalize_in_place(
     spark: SparkSession,
@@ -96,6 +100,7 @@ def externalize_by_copy(
         if (table.object_type, table.location) != (EXTERNAL, folder):
             others = [other for other in present if other.name != swap.staging]
             _check_droppable(table, others)
+            _check_read_whole(spark, table)
             check_folder(spark, folder, others, owners=[swap.staging])
         run = partial(_swap, swap, folder, copy_files)
         steps.append(Step(MANAGED, swap.name, swap.name, "swap", run, table.provider))
@@ -106,13 +111,21 @@ def _check_droppable(table: TableDefinition, neighbours: list[TableDefinition])
     """Refuse an original that is not managed, or with which more would go than its copy has."""
     if table.object_type != MANAGED:
         raise ValueError(f"{table.name} is not a managed table")
-    if table.withheld:
-        raise ValueError(f"{table.name} would lose the hidden {', '.join(table.withheld)}")
+    if hidden := ddl.withheld_keys(table):
+        raise ValueError(f"{table.name} would lose the hidden {', '.join(hidden)}")
     for other in neighbours:
         if other is not table and f"{other.location}/".startswith(f"{table.location}/"):
             raise ValueError(f"dropping {table.name} would delete the files of {other.name}")
 
 
+def _check_read_whole(spark: SparkSession, table: TableDefinition) -> None:
+    """Refuse a swap in which the copy and its verification could both miss the same file."""
+    options = {key.lower(): value for key, value in table.options.items()}
+    for name in _LENIENT_READS:
+        if options.get(name.lower(), spark.conf.get(f"spark.sql.files.{name}")).lower() == "true":
+            raise ValueError(f"{table.name} cannot be swapped while {name} is on")
+
+
 def external_copy(spark: SparkSession, name: ObjectName, folder: str) -> Copy:
     """A copy that is to be the same table at another place, so it keeps stamps and comment."""
     original = catalog.describe(spark, name)
@@ -133,6 +146,8 @@ def _swap(swap: Swap, folder: str, copy_files: bool) -> Outcome:
     reused = _verify_leftover(swap, copy)
     if not reused:
         swap.prepare(replace(copy, copy_files=copy_files))
+    # The copy saw the files of its start. A writer that was not paused may have added some since.
+    assert_copy(fresh_rows(swap.spark, swap.name), swap.spark.table(swap.staging.sql))
     swap.release_name()
     text = f"moved to {folder}{ddl.withheld_note(copy.source)}"
     return Outcome.verified(swap.finish(), text, action="resume" if reused else "replace")

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from tableferry.functions import paths
 from tableferry.functions.aggregates import total
-from tableferry.names import SESSION_CATALOG
+from tableferry.names import SESSION_CATALOG, ObjectName
 from tableferry.operators import partitions
 from tableferry.runtime import scratch_scope, store
 from tableferry.sources import storage
-from tableferry.sources.catalog import TableDefinition
+from tableferry.sources.catalog import TableDefinition, describe
 from tableferry.sources.formats import PLAIN_FILES
 
 # A file is copied by one task. Beyond this size, splitting it into rows is the faster way.
@@ -41,12 +41,13 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 logger = logging.getLogger("tableferry")
 
 
-def copy_table_files(source: TableDefinition, rows: DataFrame, target: TableDefinition) -> bool:
+def copy_table_files(source: TableDefinition, rows: DataFrame, target_name: ObjectName) -> bool:
     """Copy the files behind ``rows``, a scan of the source, into an empty table stored like it.
 
     Returns False, with nothing written, if the table has to be copied row by row instead.
     """
     spark = rows.sparkSession
+    target = describe(spark, target_name)
     if not _holds_plain_files(source, target):
         return _declined(source, "it or its target is not a plain file table")
     storage.make_folder(spark, target.location)

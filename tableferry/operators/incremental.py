@@ -73,9 +73,13 @@ def _compare_touched(
 ) -> DataFrame:
     """Compare by file times and row counts, and by content only where those leave doubt."""
     by = columns(table.partition_columns)
-    is_new = (F.col("_metadata.file_modification_time") >= since).alias("_is_new")
+
+    def dated(rows: DataFrame) -> DataFrame:
+        written_at = rows.metadataColumn("_metadata")["file_modification_time"]
+        return rows.select(*by, (written_at >= since).alias("_is_new"))
+
     overview = store(
-        stacked(wanted.select(*by, is_new), held.select(*by, is_new))
+        stacked(dated(wanted), dated(held))
         .groupBy(*by)
         .agg(*per_side("rows", F.count_if), F.count_if("_is_new").alias("_new_rows"))
         .withColumn("content_match", F.expr("_new_rows = 0 AND source_rows = target_rows"))

@@ -11,13 +11,14 @@ from functools import reduce
 from threading import Lock
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions.rows import columns
-from tableferry.names import ObjectName, literal, quote
+from tableferry.names import ObjectName, assignments, literal, quote
 from tableferry.runtime import concurrently, local_frame, settings
 from tableferry.sources.catalog import TableDefinition, describe
+from tableferry.sources.formats import writer_options
 from tableferry.sources.inventory import registered_partitions
 
 # What stands for null in the name of a partition folder.
@@ -80,19 +81,26 @@ def rebalanced(rows: DataFrame, table: TableDefinition) -> DataFrame:
 
 
 def append(table: TableDefinition, rows: DataFrame) -> None:
-    _writer(table, rows).insertInto(table.name.sql)
+    """Add the rows to the table, matching columns by name."""
+    _insert(table, rows, overwrite=False)
 
 
 def overwrite(table: TableDefinition, rows: DataFrame, *, whole_table: bool) -> None:
     """Replace all rows of the table, or only the partitions to which the new rows belong."""
     mode = "static" if whole_table else "dynamic"
     with _OVERWRITE_LOCK, settings(rows.sparkSession, {_OVERWRITE_MODE: mode}):
-        _writer(table, rows).insertInto(table.name.sql, overwrite=True)
-
-
-def _writer(table: TableDefinition, rows: DataFrame) -> DataFrameWriter:
-    """A writer of the rows in the table's column order, since an insert goes by position."""
-    return rows.select(*columns(rows.sparkSession.table(table.name.sql).columns)).write
+        _insert(table, rows, overwrite=True)
+
+
+def _insert(table: TableDefinition, rows: DataFrame, overwrite: bool) -> None:
+    """Insert the rows in the table's column order. Only the statement passes options on."""
+    spark = rows.sparkSession
+    ordered = rows.select(*columns(spark.table(table.name.sql).columns))
+    if options := writer_options(table.provider, table.options):
+        into = f"{'OVERWRITE' if overwrite else 'INTO'} {table.name.sql}"
+        spark.sql(f"INSERT {into} WITH {assignments(options)} TABLE {{rows}}", rows=ordered)
+    else:
+        ordered.write.insertInto(table.name.sql, overwrite)
 
 
 def add_partitions(

@@ -17,7 +17,7 @@ from tableferry.functions.rows import columns, row_hash
 from tableferry.names import STAGING_SUFFIX, ObjectName, SchemaName
 from tableferry.operators import ddl, partitions
 from tableferry.operators.file_copy import copy_table_files
-from tableferry.reconcile.verify import assert_copy
+from tableferry.reconcile.verify import Witness, assert_copy
 from tableferry.sources import storage
 from tableferry.sources.catalog import (
     SERVES,
@@ -28,7 +28,7 @@ from tableferry.sources.catalog import (
     helper_mark,
 )
 from tableferry.sources.exports import EXTERNAL, MANAGED
-from tableferry.sources.formats import SELF_DESCRIBING, check_columns_fit
+from tableferry.sources.formats import PLAIN_FILES, SELF_DESCRIBING, TEXT_FORMATS, check_columns_fit
 
 # Set on a staging table once it has passed verification, until the swap is complete.
 VERIFIED_ROWS = "tableferry.verified_rows"
@@ -43,7 +43,7 @@ def fresh_rows(spark: SparkSession, name: ObjectName) -> DataFrame:
 def declare_over_files(table: TableDefinition, rows: DataFrame) -> None:
     """Create an external table over files that already hold ``rows``, with all its partitions."""
     declared = None if table.provider in SELF_DESCRIBING else rows.schema
-    rows.sparkSession.sql(ddl.create_statement(table, declared))
+    ddl.create_table(rows.sparkSession, table, declared)
     partitions.sync_with_storage(rows.sparkSession, table)
 
 
@@ -80,23 +80,44 @@ class Copy:
     """Whether the rows still arrive file by file, as the source stores them."""
     copy_files: bool = False
     """Whether the source's files are to be copied as they are, where that is possible."""
+    witness: Witness | None = None
+    """If given, the target is verified against what was written, not against a second read."""
 
     def declare(self, table: TableDefinition) -> None:
         """Create the empty table. What a query happens never to leave null is no constraint."""
         schema = self.rows.schema if self.is_plain_scan else self.rows.schema.toNullable()
         check_columns_fit(table.provider, schema)
-        self.rows.sparkSession.sql(ddl.create_statement(table, schema))
+        ddl.create_table(self.rows.sparkSession, table, schema)
 
     def fill(self, table: TableDefinition) -> None:
-        """Put the rows into the empty table."""
-        if self.copy_files:
-            created = describe(self.rows.sparkSession, table.name)
-            if copy_table_files(self.source, self.rows, created):
-                return
-        partitions.append(table, self.arranged())
+        """Put the rows into the table that was just declared."""
+        spark = self.rows.sparkSession
+        if table.provider not in PLAIN_FILES and not spark.table(table.name.sql).isEmpty():
+            # Its options name a table of another system, which the source then has in common.
+            raise MigrationError(f"a new {table.provider} table has no storage of its own")
+        if self.copy_files and copy_table_files(self.source, self.rows, table.name):
+            return
+        partitions.append(table, self._outgoing())
+
+    def refill(self, table: TableDefinition) -> None:
+        """Put the rows into the table in place of those that a failed copy left in its folder."""
+        partitions.overwrite(table, self._outgoing(), whole_table=True)
 
     def verify(self, name: ObjectName) -> int:
-        return assert_copy(self.rows, fresh_rows(self.rows.sparkSession, name), self.compare_values)
+        """Return the row count of the table, or raise if it does not hold the rows."""
+        held = fresh_rows(self.rows.sparkSession, name)
+        if self.witness:
+            return self.witness.assert_copy(held)
+        return assert_copy(self.rows, held, self._checks_values)
+
+    def witnessed(self) -> Copy:
+        """The same copy, computing its rows only once."""
+        return replace(self, witness=Witness(self.rows.schema, self._checks_values))
+
+    @property
+    def _checks_values(self) -> bool:
+        """A text format may alter values, and is read whole for a count anyway."""
+        return self.compare_values or self.target.provider in TEXT_FORMATS
 
     def arranged(self) -> DataFrame:
         """The rows, distributed for the target's layout. Only a new layout costs a shuffle."""
@@ -111,6 +132,9 @@ class Copy:
             return ranged.sortWithinPartitions(*keys)
         return self.rows
 
+    def _outgoing(self) -> DataFrame:
+        return self.witness.watch(self.arranged()) if self.witness else self.arranged()
+
 
 @dataclass(frozen=True)
 class Swap:
@@ -123,14 +147,17 @@ class Swap:
 
     @property
     def staging(self) -> ObjectName:
+        """The name under which the new table is built."""
         schema = self.staging_schema or self.name.schema
         return schema.child(self.name.name).with_suffix(self.suffix)
 
     @property
     def retired(self) -> ObjectName:
+        """The name under which the old table waits to be dropped."""
         return self.name.with_suffix(f"{self.suffix}_retired")
 
     def helper(self, name: ObjectName) -> TableDefinition | None:
+        """The staging or retired table of that name, if there is one."""
         return find_helper(self.spark, name, self.name)
 
     def is_interrupted(self) -> bool:
@@ -148,11 +175,12 @@ class Swap:
         staging = replace(copy.target, name=self.staging, properties=properties)
         copy.declare(staging)
         if leftover and leftover.location == staging.location:
-            partitions.overwrite(staging, copy.arranged(), whole_table=True)
+            copy.refill(staging)
         else:
             copy.fill(staging)
 
     def verify(self, copy: Copy) -> None:
+        """Check the staged copy, and note on it that it has passed."""
         rows = copy.verify(self.staging)
         ddl.set_properties(self.spark, self.staging, {VERIFIED_ROWS: str(rows)})
 
@@ -216,6 +244,7 @@ class Swap:
         return verified
 
     def clear_marks(self) -> None:
+        """Make the table under the final name an ordinary one again."""
         ddl.unset_properties(self.spark, self.name, SERVES, VERIFIED_ROWS)
 
     def finish(self) -> int:
@@ -264,6 +293,11 @@ def publish(copy: Copy) -> int:
 def _check_replaceable(existing: TableDefinition, copy: Copy) -> None:
     if existing.is_view:
         raise MigrationError(f"{existing.name} is a view")
+    in_same_folder = existing.location and existing.location == copy.target.location
+    if in_same_folder and not storage.is_vacant(copy.rows.sparkSession, existing.location):
+        raise MigrationError(
+            f"{existing.name} cannot be replaced in its own folder; give it a new location"
+        )
     if existing.object_type == MANAGED and existing.location:
         for table in (copy.source, copy.target):
             if table.location and storage.overlap(existing.location, table.location):

@@ -13,12 +13,12 @@ from tableferry.errors import MigrationError
 from tableferry.functions.mounts import is_internal, resolve_mounts
 from tableferry.names import NameList, ObjectName, Route, required
 from tableferry.operators import ddl, partitions
-from tableferry.operators.publish import declare_over_files, fresh_rows
+from tableferry.operators.publish import Swap, declare_over_files, fresh_rows
 from tableferry.provenance import stamp
 from tableferry.reconcile.verify import assert_copy
-from tableferry.report import DRY_RUN_SUCCESS, FAILED, SUCCESS, Outcome, RunLog, Step, run_steps
+from tableferry.runs import DRY_RUN_SUCCESS, FAILED, SUCCESS, Outcome, RunLog, Step, run_steps
 from tableferry.runtime import local_frame
-from tableferry.sources.catalog import TableDefinition, discover, find
+from tableferry.sources.catalog import TableDefinition, discover, find, find_helper, helper_mark
 from tableferry.sources.exports import EXTERNAL
 
 REFUSALS = {
@@ -146,8 +146,10 @@ class Registration:
         if existing and existing.is_stored_like(wanted):
             partitions.sync_with_storage(self.spark, existing)
             action, count = "none", self._complete(existing, rows)
+        elif existing:
+            action, count = "recreate", self._recreate(wanted, rows)
         else:
-            action, count = "recreate" if existing else "create", self._create(wanted, rows)
+            action, count = "create", self._create(wanted, rows)
         stamp(self.spark, self.source.name, "synced", self.name, "registered over the same files")
         text = f"registered over {self.folder}{ddl.withheld_note(self.source)}"
         return Outcome.verified(count, text, command_code=SUCCESS, action=action, reason="ready")
@@ -162,13 +164,22 @@ class Registration:
             partitions.sync_with_storage(self.spark, existing)
         return Outcome("format and columns are equal", action="none", reason=reason)
 
-    def _create(self, table: TableDefinition, rows: DataFrame) -> int:
+    def _recreate(self, table: TableDefinition, rows: DataFrame) -> int:
+        """Try the registration under a staging name first, so that a failure keeps the old one."""
+        trial = Swap(self.spark, self.name).staging
+        if find_helper(self.spark, trial, self.name):
+            ddl.drop_table(self.spark, trial)
+        self._create(replace(table, name=trial, properties=helper_mark(self.name)), rows)
+        ddl.drop_table(self.spark, trial)
         ddl.drop_table(self.spark, self.name)
+        return self._create(table, rows)
+
+    def _create(self, table: TableDefinition, rows: DataFrame) -> int:
         try:
             declare_over_files(table, rows)
             return self._complete(table, rows)
         except Exception:
-            ddl.drop_table(self.spark, self.name)
+            ddl.drop_table(self.spark, table.name)
             raise
 
     def _complete(self, table: TableDefinition, rows: DataFrame) -> int:
@@ -179,7 +190,7 @@ class Registration:
                 raise MigrationError(f"{min(unreachable)}: {REFUSALS['needs_copy']}")
             moved = {partition: folders[location] for partition, location in strays.items()}
             partitions.add_partitions(self.spark, table, moved)
-        return assert_copy(rows, fresh_rows(self.spark, self.name))
+        return assert_copy(rows, fresh_rows(self.spark, table.name))
 
 
 def _drift(source: TableDefinition, target: TableDefinition | None) -> str:

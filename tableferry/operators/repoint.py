@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from tableferry.functions.sqltext import STRING_OR_COMMENT
-from tableferry.names import Route, SchemaName, quote
-from tableferry.report import Step
+from tableferry.names import Route, SchemaName, quote, unquote
+from tableferry.runs import Step
 from tableferry.runtime import current_schema, settings
 from tableferry.sources.catalog import SqlContext, object_names
 from tableferry.sources.routines import function_names
@@ -38,6 +38,7 @@ class Repointer:
 
     @classmethod
     def along(cls, spark: SparkSession, route: Route) -> Repointer:
+        """A repointer that knows the objects of the live source schema."""
         names = object_names(spark, route.source) + function_names(spark, route.source)
         return cls(route, set(names))
 
@@ -69,7 +70,7 @@ class Repointer:
     def _name(self, written: str) -> str:
         source, target = self.route.source, self.route.target
         parts = re.findall(_PART, written)
-        words = [_unquoted(part) for part in parts]
+        words = [unquote(part).lower() for part in parts]
         if len(words) > 2 and words[0] == source.catalog.lower():
             moved = [target.catalog, target.name] if words[1] == source.name else [target.catalog]
         elif len(words) > 1 and words[0] == source.name and words[1] in self.objects:
@@ -108,13 +109,9 @@ def _mentions(sql: str, own_name: str) -> tuple[set[str], set[str]]:
     mentioned, used, previous = set(), set(), ""
     for token in _TOKEN.finditer(sql):
         if token["name"]:
-            name = _unquoted(re.findall(_PART, token["name"])[-1])
+            name = unquote(re.findall(_PART, token["name"])[-1]).lower()
             mentioned.add(name)
             if previous in ("from", "join") or _CALL.match(sql, token.end()):
                 used.add(name)
             previous = token[0].lower()
     return mentioned - {own_name}, used - {own_name}
-
-
-def _unquoted(part: str) -> str:
-    return (part[1:-1].replace("``", "`") if part[0] == "`" else part).lower()

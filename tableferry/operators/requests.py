@@ -14,7 +14,7 @@ from tableferry.operators.register import sync_tables
 from tableferry.operators.rewrite import Overrides, rewrite_tables
 from tableferry.operators.views import migrate_views
 from tableferry.plans.requests import with_problems
-from tableferry.report import RunLog, read_log, utc_now
+from tableferry.runs import RunLog, read_log, utc_now
 from tableferry.sources.inventory import schema_inventory
 
 

@@ -14,7 +14,7 @@ from tableferry.names import NameList, ObjectName, Route, quote
 from tableferry.operators import ddl
 from tableferry.operators.publish import Copy, Swap, check_folder, folder_for, fresh_rows, publish
 from tableferry.provenance import stamp
-from tableferry.report import Outcome, RunLog, Step, run_steps
+from tableferry.runs import Outcome, RunLog, Step, run_steps
 from tableferry.runtime import current_schema
 from tableferry.sources import storage
 from tableferry.sources.catalog import TableDefinition, discover
@@ -47,8 +47,8 @@ def rewrite_table(
 ) -> DataFrame:
     """Rewrite one table and report its status. With a ``location`` the target is external there.
 
-    Comment and properties are always the source's, and the location never is. The target is
-    verified against the query's result: by value too, if format or options have changed.
+    Comment and properties are always the source's, and the location never is. The query runs once,
+    and the target is verified against its result: by value too, if format or options have changed.
     """
     name = ObjectName.parse(source_table, "source table")
     route = Route.between(str(name.schema), target_catalog, target_schema)
@@ -154,7 +154,8 @@ def _rewrite(
         wanted = replace(wanted, provider=provider, options=options)
 
     stored = _as_stored(rows, wanted.partition_columns)
-    count = publish(Copy(source, wanted, stored, recoded, is_plain_scan=not overrides.query))
+    copy = Copy(source, wanted, stored, recoded, is_plain_scan=not overrides.query)
+    count = publish(copy.witnessed())
     stamp(spark, source.name, "upgraded", wanted.name, f"rewrite as {wanted.provider}")
     return Outcome.verified(count, f"rewritten as {wanted.provider}{ddl.withheld_note(source)}")
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tableferry.errors import VerificationError
 from tableferry.names import NameList, ObjectName, Route, assignments, literal, quote, required
 from tableferry.operators.repoint import Repointer, in_dependency_order
-from tableferry.report import Outcome, RunLog, Step, run_steps
+from tableferry.runs import Outcome, RunLog, Step, run_steps
 from tableferry.runtime import current_schema
 from tableferry.sources.catalog import helper_mark
 from tableferry.sources.routines import (

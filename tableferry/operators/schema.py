@@ -10,7 +10,7 @@ from tableferry.operators.register import Registration, register_steps
 from tableferry.operators.repoint import Repointer, in_dependency_order
 from tableferry.operators.routines import function_steps
 from tableferry.operators.views import view_steps
-from tableferry.report import RunLog, run_steps
+from tableferry.runs import RunLog, run_steps
 from tableferry.sources.catalog import TableDefinition, discover
 from tableferry.sources.exports import EXTERNAL, MANAGED, VIEW
 from tableferry.sources.routines import discover_functions

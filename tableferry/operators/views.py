@@ -7,13 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.errors import MigrationError, VerificationError
+from tableferry.errors import MigrationError
 from tableferry.names import NameList, ObjectName, Route, assignments, literal, quote
 from tableferry.operators import ddl
 from tableferry.operators.repoint import Repointer, in_dependency_order
-from tableferry.reconcile.verify import assert_copy, schema_difference
-from tableferry.report import Outcome, RunLog, Step, run_steps
-from tableferry.sources.catalog import ColumnDefinition, TableDefinition, discover, find
+from tableferry.reconcile.verify import assert_copy, assert_same_columns
+from tableferry.runs import Outcome, RunLog, Step, run_steps
+from tableferry.sources.catalog import TableDefinition, discover, find
 from tableferry.sources.exports import VIEW
 
 # The ways, besides its default, in which Spark lets a view follow changes of the columns it reads.
@@ -60,39 +60,42 @@ def _migrate(
     name: ObjectName,
     count_rows: bool,
 ) -> Outcome:
-    text = repointer.text(view.view_text)
     existing = find(spark, name)
-    if existing is None:
-        action, reason = "create", "missing"
-    elif not existing.is_view:
+    if existing and not existing.is_view:
         raise MigrationError(f"{name} exists and is not a view")
-    elif existing.view_text != text:
-        action, reason = "replace", "text_changed"
-    elif existing.view_context.home == repointer.route.source:
-        action, reason = "replace", "reads_source"
-    else:
-        action, reason = "none", "in_sync"
-    if action != "none":
-        with repointer.like(spark, view.view_context):
-            columns = _in_output_order(view, spark.sql(text).columns)
-            spark.sql(_create_statement(replace(view, name=name, view_text=text, columns=columns)))
+    with repointer.like(spark, view.view_context):
+        wanted = _fitted(spark, replace(view, name=name, view_text=repointer.text(view.view_text)))
+        if existing is None:
+            action, reason = "create", "missing"
+        elif existing.view_text != wanted.view_text:
+            action, reason = "replace", "text_changed"
+        elif existing.view_context.home == repointer.route.source:
+            action, reason = "replace", "reads_source"
+        else:
+            action, reason = "none", "in_sync"
+        if action != "none":
+            spark.sql(_create_statement(wanted))
 
     source_rows, target_rows = spark.table(view.name.sql), spark.table(name.sql)
-    if difference := schema_difference(source_rows.schema, target_rows.schema, strict=False):
-        raise VerificationError(difference)
+    assert_same_columns(source_rows.schema, target_rows.schema)
     rows = assert_copy(source_rows, target_rows) if count_rows else None
     return Outcome.verified(rows, "reads the target", action=action, reason=reason)
 
 
-def _in_output_order(view: TableDefinition, outputs: list[str]) -> tuple[ColumnDefinition, ...]:
-    """The view's columns in the order in which its query yields them in the target.
+def _fitted(spark: SparkSession, view: TableDefinition) -> TableDefinition:
+    """The view with its aliases, which go by position, matched to what its query yields now.
 
-    Aliases go by position, and ``SELECT *`` yields another order once a table is repartitioned.
+    ``SELECT *`` yields another order once a table is repartitioned, and more columns once it has
+    gained some. The view was fixed before that, so it keeps to the columns that it has.
     """
+    outputs = spark.sql(view.view_text).columns
     by_output = dict(zip(view.view_outputs, view.columns))
-    if sorted(by_output) != sorted(outputs):
-        return view.columns
-    return tuple(by_output[output] for output in outputs)
+    if sorted(by_output) == sorted(outputs):
+        return replace(view, columns=tuple(by_output[output] for output in outputs))
+    if by_output and set(by_output) < set(outputs):
+        kept = ", ".join(map(quote, view.view_outputs))
+        return replace(view, view_text=f"SELECT {kept} FROM (\n{view.view_text}\n)")
+    return view
 
 
 def _create_statement(view: TableDefinition) -> str:
@@ -103,6 +106,8 @@ def _create_statement(view: TableDefinition) -> str:
     # With a list of aliases, Spark would not let an evolving view gain columns.
     clauses = "" if view.view_schema_mode == "EVOLUTION" else f"({aliases})"
     clauses += comment(view.comment)
+    if view.collation:
+        clauses += f" DEFAULT COLLATION {quote(view.collation)}"
     if view.view_schema_mode in _SCHEMA_MODES:
         clauses += f" WITH SCHEMA {view.view_schema_mode}"
     if properties := ddl.user_properties(view):

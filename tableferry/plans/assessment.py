@@ -13,7 +13,7 @@ from tableferry.names import TARGET_CATALOG
 from tableferry.plans.locations import with_folder
 from tableferry.plans.storage import folder_totals
 from tableferry.provenance import VERBS
-from tableferry.report import FAILED, SUCCESS
+from tableferry.runs import FAILED, SUCCESS
 from tableferry.sources.exports import (
     EXTERNAL,
     MANAGED,

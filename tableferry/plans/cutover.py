@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions import graph
 from tableferry.functions.joins import lookup
-from tableferry.functions.running import in_ordered_blocks, with_running_total
+from tableferry.functions.packing import pack
 from tableferry.names import SOURCE_CATALOG
 from tableferry.plans.jobs import table_users
 from tableferry.plans.storage import table_sizes
@@ -47,8 +47,11 @@ def cutover_windows(
     uses = store(table_users(job_exports, pending_tables, catalog).select("full_name", "job_id"))
     sizes = table_sizes(pending_tables, files, mounts).select("full_name", "total_bytes")
     tables = store(_in_bundles(sizes, uses.rows, budget_bytes)).rows
+    bundles = tables.groupBy("circle", "bundle").agg(F.sum("total_bytes").alias("bytes"))
+    windows = pack(bundles, "bytes", budget_bytes, order=["circle", "bundle"])
     placed = store(
-        lookup(tables, _pack(tables, budget_bytes), "bundle"), last_window=F.max("window_no")
+        lookup(tables, windows.selectExpr("bundle", "bin AS window_no"), "bundle"),
+        last_window=F.max("window_no"),
     )
     last_window = placed.figures["last_window"] or 1
 
@@ -104,32 +107,6 @@ def _in_bundles(sizes: DataFrame, uses: DataFrame, budget: int) -> DataFrame:
     )
 
 
-def _pack(tables: DataFrame, budget: int) -> DataFrame:
-    """Give each bundle a window, without a sequential pass.
-
-    Bundles of more than half the budget get a window each. The others are laid end to end, circle
-    by circle, and cut at each multiple of the budget. Those that lie across a cut are taken out and
-    put together two by two.
-    """
-    size = F.col("bundle_bytes")
-    is_small = size * 2 <= budget
-    order = ["circle", "bundle"]
-    bundles = tables.groupBy(*order).agg(F.sum("total_bytes").alias("bundle_bytes"))
-    length = F.when(is_small, size).otherwise(0)
-    laid = with_running_total(in_ordered_blocks(bundles, order), "end", length, order=order)
-    stretch = F.call_function("div", F.col("end") - length, F.lit(budget))
-    on_cut = F.col("end") > (stretch + 1) * budget
-    slot = F.struct(
-        F.when(on_cut, stretch.bitwiseOR(1)).otherwise(stretch).alias("stretch"),
-        on_cut.alias("on_cut"),
-        F.when(is_small, "").otherwise(F.col("bundle")).alias("alone"),
-    )
-    slotted = store(laid.select("bundle", slot.alias("slot"))).rows
-    slots = in_ordered_blocks(slotted.select("slot").distinct(), ["slot"])
-    numbered = with_running_total(slots, "window_no", F.lit(1), order=["slot"])
-    return lookup(slotted, numbered, "slot").select("bundle", "window_no")
-
-
 def _view_levels(source: DataFrame, placed: DataFrame, catalog: str) -> DataFrame:
     """The earliest window and step of every view, also through views that are migrated already."""
     windows = placed.select(F.col("full_name").alias("referenced_name"), "window_no")

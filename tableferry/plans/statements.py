@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tableferry.functions.mounts import is_internal, resolve_mounts
 from tableferry.functions.sqltext import escaped, first_match, repoint_catalog
 from tableferry.names import SOURCE_CATALOG, TARGET_CATALOG
-from tableferry.report import FAILED, SUCCESS
+from tableferry.runs import FAILED, SUCCESS
 from tableferry.sources.create_statements import STRING_CONTENT, outline, through_clause_words
 from tableferry.sources.exports import in_catalog
 from tableferry.sources.function_output import described_functions, signature_entries

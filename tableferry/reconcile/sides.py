@@ -27,4 +27,5 @@ def per_side(name: str, aggregate: Callable[[Column], Column]) -> list[Column]:
 
 
 def side_name(is_source: Column) -> Column:
+    """The column ``side``: source or target."""
     return F.when(is_source, "source").otherwise("target").alias("side")

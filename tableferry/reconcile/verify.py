@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry.errors import VerificationError
+from tableferry.functions.rows import digest, row_hash
 from tableferry.names import required
 from tableferry.reconcile.content import fingerprints
 from tableferry.reconcile.sides import per_side, stacked
-from tableferry.report import FAILED, SUCCESS, describe_error
+from tableferry.runs import FAILED, SUCCESS, describe_error
 from tableferry.runtime import concurrently, local_frame
 
 VERDICTS = """
@@ -20,6 +21,8 @@ VERDICTS = """
     source_rows bigint, target_rows bigint, row_difference bigint, description string
 """
 
+_WITNESSED = "_witnessed_hash"
+
 
 def schema_difference(source: StructType, target: StructType, strict: bool) -> str | None:
     """What tells two schemas apart, or None.
@@ -46,16 +49,52 @@ def row_counts(source: DataFrame, target: DataFrame) -> tuple[int, int]:
 
 def assert_copy(source: DataFrame, target: DataFrame, compare_values: bool = False) -> int:
     """Return the row count, or raise if columns, counts or, on request, values differ."""
-    if difference := schema_difference(source.schema, target.schema, strict=False):
-        raise VerificationError(difference)
+    assert_same_columns(source.schema, target.schema)
     if compare_values:
         found = fingerprints(source, target).collect()[0]
-        source_rows, target_rows, same = found.source_rows, found.target_rows, found.content_match
-    else:
-        (source_rows, target_rows), same = row_counts(source, target), True
+        return _agreed_count(found.source_rows, found.target_rows, found.content_match)
+    return _agreed_count(*row_counts(source, target), same_values=True)
+
+
+def assert_same_columns(source: StructType, target: StructType) -> None:
+    """Raise unless both have the same columns with the same types, in whatever order."""
+    if difference := schema_difference(source, target, strict=False):
+        raise VerificationError(difference)
+
+
+class Witness:
+    """Counts rows, and on request digests them, while they are being written.
+
+    The query behind them then need not run a second time to verify its copy. That would double its
+    cost, and give other values if it reads the clock or draws random numbers.
+    """
+
+    def __init__(self, schema: StructType, compare_values: bool):
+        self._schema = schema
+        self._hash = row_hash(schema) if compare_values else F.lit(0)
+        self._seen = Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows, to be written with no shuffle in between, so each task counts once."""
+        hashed = rows.withColumn(_WITNESSED, self._hash)
+        return hashed.observe(self._seen, *self._figures()).drop(_WITNESSED)
+
+    def assert_copy(self, target: DataFrame) -> int:
+        """Once the rows are written, return their count, or raise if the target differs."""
+        assert_same_columns(self._schema, target.schema)
+        (held,) = target.select(self._hash.alias(_WITNESSED)).agg(*self._figures()).collect()
+        seen = self._seen.get
+        return _agreed_count(seen["rows"], held.rows, seen["digest"] == held.digest)
+
+    @staticmethod
+    def _figures() -> list[Column]:
+        return [F.count("*").alias("rows"), digest(_WITNESSED).alias("digest")]
+
+
+def _agreed_count(source_rows: int, target_rows: int, same_values: bool) -> int:
     if source_rows != target_rows:
         raise VerificationError(f"the source has {source_rows} rows, the target {target_rows}")
-    if not same:
+    if not same_values:
         raise VerificationError("the row counts are equal, but values differ")
     return target_rows
 

@@ -45,9 +45,11 @@ class Scratch:
 
     @property
     def path(self) -> str:
+        """Where the folder lies. It comes into being when something is written there."""
         return self._path
 
     def discard(self) -> None:
+        """Delete the folder with all that it holds."""
         path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
         settings = self._spark._jsparkSession.sessionState().newHadoopConf()
         path.getFileSystem(settings).delete(path, True)

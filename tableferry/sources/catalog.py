@@ -34,6 +34,8 @@ _HIVE_STORAGE = {
 
 @dataclass(frozen=True)
 class ColumnDefinition:
+    """A top-level column, with its type as Spark prints it."""
+
     col_name: str
     data_type: str
     is_nullable: bool = True
@@ -42,6 +44,8 @@ class ColumnDefinition:
 
 @dataclass(frozen=True)
 class Buckets:
+    """How a bucketed table spreads its rows over files."""
+
     count: int
     columns: tuple[str, ...]
     sorted_by: tuple[str, ...] = ()
@@ -71,6 +75,8 @@ class TableDefinition:
     options: Mapping[str, str] = field(default_factory=dict)
     properties: Mapping[str, str] = field(default_factory=dict)
     comment: str | None = None
+    collation: str | None = None
+    """The default collation of new text columns, or of the texts in a view's query."""
     view_text: str | None = None
     view_context: SqlContext = SqlContext()
     view_outputs: tuple[str, ...] = ()
@@ -84,6 +90,7 @@ class TableDefinition:
 
     @property
     def is_view(self) -> bool:
+        """Whether the object is a view rather than a table."""
         return self.object_type == VIEW
 
     @property
@@ -129,6 +136,7 @@ def choose(available: Iterable[str], listed: NameList, owner: SchemaName | str)
 def describe_all(
     spark: SparkSession, schema: SchemaName, names: Iterable[str]
 ) -> list[TableDefinition]:
+    """The definitions of the named objects, fetched several at a time."""
     return concurrently(spark, lambda name: describe(spark, schema.child(name)), names)
 
 
@@ -208,7 +216,8 @@ def printed_facts(spark: SparkSession, name: ObjectName) -> dict[str, Any]:
 
 
 def _definition(name: ObjectName, facts: Mapping[str, Any]) -> TableDefinition:
-    provider = facts.get("provider", "").lower() or None
+    named = facts.get("provider", "")
+    provider = named if "." in named else named.lower() or None  # A class name keeps its case.
     options = dict(facts.get("storage_properties", {}))
     if provider == "hive":
         options |= {option: facts[key] for key, option in _HIVE_STORAGE.items() if key in facts}
@@ -221,7 +230,7 @@ def _definition(name: ObjectName, facts: Mapping[str, Any]) -> TableDefinition:
         return tuple(facts.get(key, ()))
 
     buckets, created = facts.get("num_buckets"), facts.get("created_time")
-    home = facts.get("view_catalog_and_namespace", "").replace("`", "")
+    home = facts.get("view_catalog_and_namespace", "")
     return TableDefinition(
         name=name,
         object_type=facts["type"],
@@ -237,9 +246,10 @@ def _definition(name: ObjectName, facts: Mapping[str, Any]) -> TableDefinition:
         options=shown(options),
         properties=shown(properties),
         comment=facts.get("comment"),
+        collation=facts.get("collation"),
         view_text=facts.get("view_text"),
         view_context=SqlContext(
-            SchemaName.parse(home) if "." in home else None,
+            SchemaName.parse(home) if home.count(".") == 1 else None,
             shown(facts.get("view_creation_spark_configuration", {})),
         ),
         view_outputs=listed("view_query_output_columns"),

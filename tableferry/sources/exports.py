@@ -57,22 +57,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of the folder, in the given order."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
 def is_table(type_column: str = "object_type") -> Column:
+    """Whether an object is a table, managed or external."""
     return F.col(type_column).isin(MANAGED, EXTERNAL)
 
 
 def of_type(objects: DataFrame, *types: str) -> DataFrame:
+    """The objects of the given types."""
     return objects.where(F.col("object_type").isin(*types))
 
 
 def tables_of(objects: DataFrame) -> DataFrame:
+    """The managed and external tables among the objects."""
     return objects.where(is_table())
 
 
 def tables_and_views_of(objects: DataFrame) -> DataFrame:
+    """The objects that a migration moves, as opposed to schemas and locations."""
     return of_type(objects, MANAGED, EXTERNAL, VIEW)
 
 

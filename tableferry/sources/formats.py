@@ -12,10 +12,14 @@ SELF_DESCRIBING = ("delta",)
 # Formats in which a table is nothing but the files in its folders.
 PLAIN_FILES = ("parquet", "orc", "avro", "json", "csv", "xml", "text")
 
+# Formats that may give a value back changed, depending on their options.
+TEXT_FORMATS = ("json", "csv", "xml", "text")
+
 _MICROSECONDS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXXXX]",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # With Spark's defaults, text formats cut timestamps to milliseconds, trim text, split rows at line
 # breaks and take empty text for null. These options prevent that.
@@ -27,20 +31,30 @@ LOSSLESS_OPTIONS = {
         "lineSep": "\n",
         "escape": '"',
         "nullValue": "\N{SYMBOL FOR NULL}",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
+        **_UNTRIMMED,
     },
     "xml": {**_MICROSECONDS, "rowTag": "row", "ignoreSurroundingSpaces": "false"},
 }
 
+# Those of them that only a writer needs: the files can still be read with the defaults.
+_WRITER_OPTIONS = {"json": _MICROSECONDS, "csv": _MICROSECONDS | _UNTRIMMED, "xml": _MICROSECONDS}
+
 _UNSUPPORTED_TYPES = {"csv": (T.ArrayType, T.MapType, T.StructType, T.VariantType)}
 
 
 def with_lossless_defaults(provider: str, options: Mapping[str, str]) -> dict[str, str]:
     """The options, completed by those that keep every value intact. Given options win."""
+    return _not_given(LOSSLESS_OPTIONS.get(provider, {}), options) | dict(options)
+
+
+def writer_options(provider: str | None, options: Mapping[str, str]) -> dict[str, str]:
+    """What a writer needs besides a table's options, so that it keeps all that the table reads."""
+    return _not_given(_WRITER_OPTIONS.get(provider, {}), options)
+
+
+def _not_given(defaults: Mapping[str, str], options: Mapping[str, str]) -> dict[str, str]:
     given = {key.lower() for key in options}
-    defaults = LOSSLESS_OPTIONS.get(provider, {})
-    return {**{key: defaults[key] for key in defaults if key.lower() not in given}, **options}
+    return {key: value for key, value in defaults.items() if key.lower() not in given}
 
 
 def check_columns_fit(provider: str, schema: T.StructType) -> None:

@@ -46,6 +46,7 @@ def function_names(spark: SparkSession, schema: SchemaName) -> list[str]:
 
 
 def python_function_names(spark: SparkSession, schema: SchemaName) -> list[str]:
+    """The names of the Python functions whose definitions the schema stores."""
     stored = [name for name in catalog.object_names(spark, schema) if name.endswith(PYTHON_SUFFIX)]
     return [view.serves for view in catalog.describe_all(spark, schema, stored) if view.serves]
 

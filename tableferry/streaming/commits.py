@@ -23,7 +23,7 @@ from tableferry.runtime import Scratch, concurrently, scratch_scope, store
 from tableferry.sources import storage
 from tableferry.sources.catalog import TableDefinition, describe
 from tableferry.sources.exports import MANAGED
-from tableferry.sources.formats import PLAIN_FILES
+from tableferry.sources.formats import PLAIN_FILES, writer_options
 
 # What is still to be done with a staging folder: add its rows, or replace partitions by them.
 _ADD, _REPLACE = "add", "replace"
@@ -93,7 +93,8 @@ class Appender:
             raise MigrationError(f"{table.name} is not a plain, unbucketed file table")
         staged = Scratch(self.spark, f"{table.location}/_staging")
         declared = self.spark.table(table.name.sql).schema
-        files = rows.select(*columns(declared.names)).to(declared).write.options(**table.options)
+        options = writer_options(table.provider, table.options) | dict(table.options)
+        files = rows.select(*columns(declared.names)).to(declared).write.options(**options)
         files.save(staged.path, table.provider, partitionBy=list(table.partition_columns))
         return staged
 

@@ -72,5 +72,5 @@ def _ensure_history(spark: SparkSession, table: ObjectName) -> ObjectName:
     if not find_helper(spark, name, table):
         wanted = TableDefinition(name, provider="parquet", properties=helper_mark(table))
         schema = StructType.fromDDL(f"{SCHEMAS['storage_files']}, load_no bigint")
-        spark.sql(ddl.create_statement(wanted, schema))
+        ddl.create_table(spark, wanted, schema)
     return name

@@ -19,7 +19,7 @@ from tableferry.functions.rows import columns
 from tableferry.names import ObjectName, quote
 from tableferry.operators import ddl
 from tableferry.operators.clone import clone_tables
-from tableferry.report import SUCCESS
+from tableferry.runs import SUCCESS
 from tableferry.runtime import settings
 from tableferry.sources.catalog import TableDefinition
 from tableferry.streaming.commits import Appender, Upserter
@@ -106,7 +106,7 @@ def ensure_table(
     """Create a managed Parquet table unless a table of that name exists."""
     if not spark.catalog.tableExists(name.sql):
         wanted = TableDefinition(name, provider="parquet", partition_columns=tuple(partition_by))
-        spark.sql(ddl.create_statement(wanted, schema.toNullable()))
+        ddl.create_table(spark, wanted, schema.toNullable())
 
 
 def appending(stream: DataFrame, checkpoint: str, partition_by: Sequence[str] = ()) -> StreamWriter:

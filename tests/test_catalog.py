@@ -22,6 +22,17 @@ def test_names_are_trimmed_folded_and_checked():
         ObjectName.parse("orders")
 
 
+def test_names_may_be_quoted_and_spell_the_session_catalog_in_any_case():
+    name = ObjectName.parse("`my.lake`.`a``b`.Orders")
+    assert (name.schema.catalog, name.schema.name, name.name) == ("my.lake", "a`b", "orders")
+    assert ObjectName.parse(name.sql) == name
+    with pytest.raises(ValueError, match="onto itself"):
+        Route.between("sales", "SPARK_CATALOG", None).targets([ObjectName.parse("sales.orders")])
+    for text in ("a..b", "a.b.", "a.b.c.d", "`a.b"):
+        with pytest.raises(ValueError, match="must be written as"):
+            ObjectName.parse(text)
+
+
 def test_discovery_selects_by_kind_and_name_and_skips_temporary_views(spark, house):
     house.create_loads()
     house.sql("CREATE VIEW $s.big AS SELECT 1 AS one", "CREATE TEMPORARY VIEW passing AS SELECT 1")

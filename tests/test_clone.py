@@ -1,4 +1,5 @@
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -41,6 +42,45 @@ def test_the_definition_goes_along_but_comment_and_stamps_stay(house):
     assert {"cloned_by", "cloned_at", "cloned_type"} < source.properties.keys()
 
 
+@pytest.mark.parametrize(
+    ("using", "line"),
+    [
+        ("csv", " a ,2024-03-01T10:00:00.123456"),
+        ("json", '{"note": " a ", "seen": "2024-03-01T10:00:00.123456"}'),
+    ],
+)
+def test_text_tables_keep_spaces_and_microseconds_without_new_options(house, tmp_path, using, line):
+    (tmp_path / "rows").write_text(f"{line}\n")
+    columns = "(note STRING, seen TIMESTAMP_NTZ)"
+    house.sql(f"CREATE TABLE $s.loads {columns} USING {using} LOCATION '{tmp_path}'")
+    succeeded(clone_tables(*house.route))
+
+    assert bag(house.table("$t.loads")) == {(" a ", datetime(2024, 3, 1, 10, 0, 0, 123456)): 1}
+    assert house.describe("$t.loads").options == {}
+
+
+def test_a_text_table_that_cannot_write_what_it_reads_is_not_cloned(house, tmp_path):
+    (tmp_path / "rows").write_text('" a "\n')
+    options = f"OPTIONS (ignoreLeadingWhiteSpace 'true') LOCATION '{tmp_path}'"
+    house.sql(f"CREATE TABLE $s.loads (note STRING) USING csv {options}")
+    (status,) = clone_tables(*house.route).collect()
+
+    assert "values differ" in status.status_text
+    assert house.target_names() == []
+
+
+def test_a_table_whose_options_name_its_storage_is_not_copied_into_itself(house, monkeypatch):
+    house.create_loads(using="org.apache.spark.sql.execution.datasources.orc.OrcFileFormat")
+    succeeded(clone_tables(*house.route, target_table="apart"))
+    # As with a table of another system, the same definition now leads to the same rows.
+    shared = f"CREATE TABLE $t.loads USING orc LOCATION '{house.describe('$s.loads').location}'"
+    monkeypatch.setattr(Copy, "declare", lambda *_: house.sql(shared))
+    (status,) = clone_tables(*house.route).collect()
+
+    assert "no storage of its own" in status.status_text
+    assert (house.target_names(), house.table("$s.loads").count()) == (["apart"], 6)
+
+
 def test_hidden_values_are_reported_instead_of_copied(house):
     # The password is made up for the test.
     house.create_loads(clauses="TBLPROPERTIES (password = 'made-up')")

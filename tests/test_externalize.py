@@ -3,6 +3,7 @@ import pytest
 from tableferry import externalize_by_copy, externalize_in_place
 from tableferry.operators import ddl, partitions
 from tableferry.operators.publish import Copy, Swap
+from tableferry.runtime import settings
 from tests.support import Crash, bag, crash, data_files, statuses, succeeded
 
 DEFINITION = "PARTITIONED BY (area) COMMENT 'raw' TBLPROPERTIES (team = 'a', cloned_to = 'b')"
@@ -133,3 +134,24 @@ def test_a_swap_never_drops_what_its_copy_would_lack(spark, house, tmp_path):
     for name, message in {"host": "files of .*guest", "linked": "hidden wiki_url"}.items():
         with pytest.raises(ValueError, match=message):
             externalize_by_copy(spark, house.source.name, str(tmp_path), tables=name)
+
+
+def test_a_swap_is_refused_while_scans_skip_unreadable_files(spark, house, tmp_path):
+    trial = Trial(house, tmp_path)
+    lenient = {"spark.sql.files.ignoreCorruptFiles": "true"}
+
+    with settings(spark, lenient), pytest.raises(ValueError, match="ignoreCorruptFiles"):
+        trial.run()
+
+
+def test_a_swap_notices_a_writer_that_was_not_paused(house, tmp_path, monkeypatch):
+    trial, prepare = Trial(house, tmp_path), Swap.prepare
+
+    def prepare_beside_a_writer(swap, copy):
+        prepare(swap, copy)
+        house.sql("INSERT INTO $s.loads VALUES (9, 9, 'north')")
+
+    monkeypatch.setattr(Swap, "prepare", prepare_beside_a_writer)
+
+    assert statuses(trial.run()) == [("loads", "FAILED")]
+    assert house.table("$s.loads").count() == 7

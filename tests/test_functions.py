@@ -1,13 +1,15 @@
 """The shared building blocks, each against a plain Python version or hand-worked cases."""
 
 import random
-from itertools import accumulate
+from collections import defaultdict
+from itertools import accumulate, chain
 
 import pytest
 from pyspark.sql import functions as F
 
 from tableferry.functions import mounts as mount_functions
 from tableferry.functions import sqltext
+from tableferry.functions.packing import pack
 from tableferry.functions.rows import row_hash
 from tableferry.functions.running import in_ordered_blocks, with_running_total
 from tableferry.functions.similarity import _signatures, similar_sets
@@ -147,6 +149,23 @@ def test_similar_sets_match_all_pairs(spark, threshold):
     assert bag(similar_sets(*sides, threshold)) == bag(expected)
 
 
+@pytest.mark.parametrize("capacity", [5, 1000, 2**62])
+def test_bins_hold_every_item_never_overflow_and_are_nearly_full(spark, capacity):
+    rng = random.Random(capacity)
+    sizes = [0, 1000, 1001, 10**9, *(int(2 ** rng.uniform(-2, 10)) for _ in range(3000))]
+    items = local_frame(
+        spark, ({"id": at, "size": size} for at, size in enumerate(sizes)), "id int, size long"
+    )
+    bins = defaultdict(list)
+    for item in pack(items, "size", capacity, order=["id"]).collect():
+        bins[item.bin].append(item.size)
+
+    assert sorted(chain(*bins.values())) == sorted(sizes)
+    assert sorted(bins) == list(range(1, len(bins) + 1))
+    assert all(sum(held) <= capacity or len(held) == 1 for held in bins.values())
+    assert len(bins) <= 1.05 * sum(min(size, capacity) for size in sizes) / capacity + 1
+
+
 def test_sets_that_only_share_a_template_never_meet(spark):
     rare_first = spark.range(2000).selectExpr(
         "id AS set_id", "id < 1000 AS is_left", "array(-id - 1, id + 9, 1, 2, 3, 4, 5, 6) AS tokens"

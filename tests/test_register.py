@@ -5,8 +5,8 @@ import pytest
 from tableferry import align_tables, repair_partitions, sync_tables
 from tableferry.names import Route
 from tableferry.operators.register import Registration, register_steps
-from tableferry.report import run_steps
-from tests.support import bag, by_name, data_files, exported, same_rows, statuses, succeeded
+from tableferry.runs import run_steps
+from tests.support import bag, by_name, crash, data_files, exported, same_rows, statuses, succeeded
 
 
 @pytest.fixture
@@ -143,3 +143,26 @@ def test_a_repair_follows_what_another_writer_left(spark, house, external):
     assert same_rows(rows, house.table("$s.loads"))
     assert house.files("$s.loads") == before
     assert bag(repair_partitions(spark, house.name("$s.loads")).select("action")) == {("kept",): 2}
+
+
+def test_a_registration_that_fails_keeps_the_one_it_was_to_replace(house, tmp_path, monkeypatch):
+    house.create_loads("$s.loads", f"LOCATION '{tmp_path}/new'")
+    house.create_loads("$t.loads", f"LOCATION '{tmp_path}/old'", using="orc")
+    monkeypatch.setattr("tableferry.operators.register.assert_copy", crash)
+
+    assert statuses(align_tables(*house.route)) == [("loads", "FAILED")]
+    assert (house.target_names(), house.describe("$t.loads").provider) == (["loads"], "orc")
+
+
+def test_older_files_read_the_same_under_a_column_whose_default_changed(house, tmp_path):
+    house.create_loads(clauses=f"LOCATION '{tmp_path}/loads'")
+    house.sql(
+        "ALTER TABLE $s.loads ADD COLUMNS (a INT, b INT DEFAULT 1, c INT DEFAULT 2)",
+        "ALTER TABLE $s.loads ALTER COLUMN a SET DEFAULT 8",
+        "ALTER TABLE $s.loads ALTER COLUMN b SET DEFAULT 9",
+        "ALTER TABLE $s.loads ALTER COLUMN c DROP DEFAULT",
+    )
+    succeeded(sync_tables(*house.route, dry_run=False))
+    house.sql("INSERT INTO $t.loads (id) VALUES (7)")
+
+    assert bag(house.table("$t.loads").select(*"abc")) == {(None, 1, 2): 6, (8, 9, None): 1}

@@ -1,5 +1,7 @@
 """Every report that SQL can state must agree with DuckDB, and none may pair all rows."""
 
+from pathlib import Path
+
 import pytest
 
 from tableferry.cli import reports
@@ -32,3 +34,8 @@ def test_report_agrees_with_its_sql(spark, export_folder, name, capsys):
 @pytest.mark.parametrize("name", sorted(reports().keys() - STATED))
 def test_other_report_joins_on_keys_only(spark, data_root, name, capsys):
     assert_joins_on_keys_only(reports()[name](spark, f"{data_root}/sf0.001"), capsys)
+
+
+def test_every_report_is_documented():
+    manual = (Path(__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8")
+    assert [name for name in reports() if f"| `{name}` |" not in manual] == []

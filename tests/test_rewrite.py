@@ -96,6 +96,16 @@ def test_a_query_is_verified_against_its_own_result(spark, house):
     assert spark.catalog.currentDatabase() == "default"
 
 
+@pytest.mark.parametrize("file_format", ["orc", "json"])
+@pytest.mark.parametrize(("condition", "rows"), [("true", 6), ("id < 0", 0), ("false", 0)])
+def test_a_query_runs_once_so_it_may_draw_random_values(house, file_format, condition, rows):
+    house.create_loads()
+    query = f"SELECT *, uuid() AS ticket, now() AS moved_at FROM loads WHERE {condition}"
+    overrides = Overrides(query, file_format, partition_by=["area"])
+
+    assert succeeded(rewrite(house, overrides=overrides))["loads"].target_rows == rows
+
+
 def test_empty_text_becomes_null_in_a_partition_column(house):
     house.sql("CREATE TABLE $s.loads USING parquet AS SELECT 1 AS id, '' AS area")
     succeeded(rewrite(house, overrides=Overrides(file_format="orc", partition_by=["area"])))

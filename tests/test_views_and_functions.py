@@ -111,6 +111,24 @@ def test_a_view_keeps_the_way_it_follows_new_columns(spark, house, both_have_loa
     assert house.describe("$t.strict").view_schema_mode == "BINDING"
 
 
+def test_a_view_keeps_to_its_columns_after_its_table_has_gained_one(house, both_have_loads):
+    house.sql(
+        "CREATE VIEW $s.every (a, b, c) AS SELECT * FROM $s.loads -- all of them",
+        *(f"ALTER TABLE {schema}.loads ADD COLUMN extra INT" for schema in ("$s", "$t")),
+    )
+
+    for action in ("create", "none"):
+        assert succeeded(migrate_views(*house.route))["every"].action == action
+    assert bag(house.table("$t.every")) == bag(house.table("$s.every"))
+
+
+def test_a_view_keeps_its_collation(house):
+    house.sql("CREATE VIEW $s.alike DEFAULT COLLATION UTF8_LCASE AS SELECT 'a' = 'A' AS same")
+    succeeded(migrate_views(*house.route))
+
+    assert bag(house.table("$t.alike")) == {(True,): 1}
+
+
 def test_a_view_never_replaces_a_table_and_its_failure_stops_the_run(spark, house):
     house.sql(*(f"CREATE VIEW $s.{name} AS SELECT 1 AS one" for name in "abc"))
     house.create_loads("$t.b")
