@@ -8,6 +8,7 @@ be told from the catalog, so a run that died is finished by the next one. Writer
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import suppress
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,7 +108,10 @@ class Copy:
         """Return the row count of the table, or raise if it does not hold the rows."""
         held = fresh_rows(self.rows.sparkSession, name)
         if self.witness:
-            return self.witness.assert_copy(held)
+            # If a format shuffles on its own, tasks that ran again are seen twice. So a mismatch
+            # is confirmed by reading the rows once more.
+            with suppress(VerificationError):
+                return self.witness.assert_copy(held)
         return assert_copy(self.rows, held, self._checks_values)
 
     def witnessed(self) -> Copy:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tableferry import Overrides, RunLog, rewrite_table, rewrite_tables
 from tableferry.operators.rewrite import with_storage_paths
+from tableferry.reconcile.verify import Witness
 from tableferry.runtime import local_frame, settings
 from tableferry.sources.exports import read_table
 from tests.support import bag, exported, same_rows, succeeded
@@ -170,3 +171,15 @@ def test_mounted_paths_in_rows_are_rewritten_on_the_way(spark, house):
             (None, "no_path"),
         ]
     )
+
+
+def test_rows_that_were_seen_twice_do_not_fail_a_good_copy(house, monkeypatch):
+    house.create_loads()
+    watch = Witness.watch
+
+    def seen_twice(witness, rows):
+        watch(witness, rows.union(rows)).collect()
+        return rows
+
+    monkeypatch.setattr(Witness, "watch", seen_twice)
+    assert succeeded(rewrite(house))["loads"].target_rows == 6

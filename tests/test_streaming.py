@@ -122,7 +122,8 @@ def test_a_batch_is_added_up_once_wherever_its_upsert_dies(
         f"CREATE TABLE $s.loads (id INT, total LONG) USING orc PARTITIONED BY (odd INT) {place}",
         "INSERT INTO $s.loads VALUES (1, 10, 1), (3, 30, 1), (2, 20, 0)",
     )
-    batch = house.sql("VALUES (1, 1L, 1), (1, 1L, 1), (5, 5L, 1) AS v(id, total, odd)")
+    rows = "(1, 1L, 1), (1, 1L, 1), (5, 5L, 1), (NULL, 4L, NULL)"
+    batch = house.sql(f"VALUES {rows} AS v(id, total, odd)")
 
     def upserter(schema):
         def add_up(rows):
@@ -137,7 +138,8 @@ def test_a_batch_is_added_up_once_wherever_its_upsert_dies(
     even_files = {file: time for file, time in house.files("$t.loads").items() if "odd=0" in file}
     upserter(house.target).write(0, batch)
 
-    assert bag(house.table("$t.loads").drop("odd")) == bag([(1, 12), (2, 20), (3, 30), (5, 5)])
+    totals = [(1, 12), (2, 20), (3, 30), (5, 5), (None, 4)]
+    assert bag(house.table("$t.loads").drop("odd")) == bag(totals)
     assert even_files.items() < house.files("$t.loads").items()
 
 
