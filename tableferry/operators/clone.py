@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tableferry.names import LOAD_HISTORY_SUFFIX, NameList, ObjectName, Route
 from tableferry.operators import ddl
 from tableferry.operators.incremental import refresh_clone
 from tableferry.operators.publish import Copy, Swap, check_folder, folder_for, fresh_rows, publish
-from tableferry.provenance import stamp, stamped_at
+from tableferry.provenance import stamp, stamped_period
 from tableferry.runs import Outcome, RunLog, Step, run_steps
 from tableferry.sources import storage
 from tableferry.sources.catalog import (
@@ -94,7 +95,7 @@ def _clone(
     method: CloneMethod,
 ) -> Outcome:
     """Clone one table with the progress of its streams and loads, but without its comment."""
-    source = describe(spark, source_name)
+    began, source = datetime.now(UTC), describe(spark, source_name)
     wanted = replace(
         ddl.modelled_on(source, name, folder), comment=None, properties=ddl.clone_properties(source)
     )
@@ -108,14 +109,14 @@ def _clone(
         action = "replace" if existing else "create"
         outcome = Outcome.verified(publish(copy), "copied whole", action=action, source_bytes=size)
     _clone_load_history(spark, source.name, name)
-    stamp(spark, source.name, "cloned", name, f"{wanted.object_type.lower()} clone")
+    stamp(spark, source.name, "cloned", name, f"{wanted.object_type.lower()} clone", began)
     return replace(outcome, status_text=outcome.status_text + ddl.withheld_note(source))
 
 
 def _refresh(copy: Copy, existing: TableDefinition, trust_file_times: bool) -> Outcome:
     spark, name = copy.rows.sparkSession, existing.name
-    equal_at = stamped_at(copy.source.properties, "cloned", name) if trust_file_times else None
-    update = refresh_clone(spark, copy.source.name, name, equal_at)
+    last_copy = stamped_period(copy.source.properties, "cloned", name) if trust_file_times else None
+    update = refresh_clone(spark, copy.source.name, name, last_copy)
     rows = copy.verify(name) if copy.compare_values else update.rows
     outdated = ddl.clone_properties(existing).keys() - copy.target.properties
     ddl.unset_properties(spark, name, *outdated)

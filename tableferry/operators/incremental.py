@@ -15,6 +15,7 @@ from tableferry.names import ObjectName
 from tableferry.operators import partitions
 from tableferry.operators.partitions import Partition
 from tableferry.operators.publish import Copy, fresh_rows
+from tableferry.provenance import Period
 from tableferry.reconcile.content import fingerprints
 from tableferry.reconcile.sides import per_side, stacked
 from tableferry.reconcile.verify import assert_copy, schema_difference
@@ -36,12 +37,12 @@ def refresh_clone(
     spark: SparkSession,
     source_table: str | ObjectName,
     target_table: str | ObjectName,
-    equal_at: datetime | None = None,
+    last_copy: Period | None = None,
 ) -> Update:
     """Rewrite the partitions of a clone whose contents differ from the source's.
 
-    Both tables are read once, and nothing but digests is shuffled. Given a time at which the two
-    were equal, a partition is not even read if it has no newer file and still the same row count.
+    Both tables are read once, and nothing but digests is shuffled. Given the period of the last
+    copy, a partition is not even read if it has no newer file and still the same row count.
     ``changes`` has the partition columns, ``action`` (added, dropped, kept or rewritten),
     ``rows_before`` and ``rows_after``. The files of kept partitions are not touched.
     """
@@ -50,8 +51,8 @@ def refresh_clone(
     if source.partition_columns != by:
         raise MigrationError(f"{source.name} and {target.name} are partitioned differently")
     wanted, held = _comparable_rows(spark, source, target)
-    if equal_at:
-        compared = _compare_touched(wanted, held, target, equal_at)
+    if last_copy:
+        compared = _compare_touched(wanted, held, target, last_copy)
     else:
         compared = fingerprints(wanted, held, by)
     if_changed = _action("added", "dropped", "rewritten")
@@ -69,17 +70,20 @@ def refresh_clone(
 
 
 def _compare_touched(
-    wanted: DataFrame, held: DataFrame, table: TableDefinition, since: datetime
+    wanted: DataFrame, held: DataFrame, table: TableDefinition, last_copy: Period
 ) -> DataFrame:
-    """Compare by file times and row counts, and by content only where those leave doubt."""
+    """Compare by file times and row counts, and by content only where those leave doubt.
+
+    A source file that was written while the last copy ran may not be in it, and counts as new.
+    """
     by = columns(table.partition_columns)
 
-    def dated(rows: DataFrame) -> DataFrame:
+    def dated(rows: DataFrame, since: datetime) -> DataFrame:
         written_at = rows.metadataColumn("_metadata")["file_modification_time"]
         return rows.select(*by, (written_at >= since).alias("_is_new"))
 
     overview = store(
-        stacked(dated(wanted), dated(held))
+        stacked(dated(wanted, last_copy.began), dated(held, last_copy.ended))
         .groupBy(*by)
         .agg(*per_side("rows", F.count_if), F.count_if("_is_new").alias("_new_rows"))
         .withColumn("content_match", F.expr("_new_rows = 0 AND source_rows = target_rows"))

@@ -14,7 +14,7 @@ from tableferry.operators.register import sync_tables
 from tableferry.operators.rewrite import Overrides, rewrite_tables
 from tableferry.operators.views import migrate_views
 from tableferry.plans.requests import with_problems
-from tableferry.runs import RunLog, read_log, utc_now
+from tableferry.runs import RunLog, describe_error, read_log, utc_now
 from tableferry.sources.inventory import schema_inventory
 
 
@@ -30,7 +30,7 @@ def run_requests(
     """Carry out queued requests in the order of their submission, and return the new statuses.
 
     ``requests`` is shaped like the exported table ``migration_requests``. A request stops at its
-    first failure, and one with bad parameters gets a single FAILED status without an object; the
+    first failure, and one that cannot start gets a single FAILED status without an object; the
     queue goes on in both cases. A later run with the same log does only what is still to be done.
     """
     began = F.lit(utc_now().isoformat()).cast("timestamp_ntz")
@@ -42,8 +42,8 @@ def run_requests(
             continue
         try:
             _start(spark, request, source_catalog, mounts, parallel, log)
-        except ValueError as error:
-            log.reject(spark, str(error))
+        except Exception as error:
+            log.reject(spark, describe_error(error))
     statuses = read_log(spark, log_table).where(F.col("started_at") >= began)
     return statuses.join(requests, "request_id", "left_semi")
 

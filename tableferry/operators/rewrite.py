@@ -51,7 +51,7 @@ def rewrite_table(
     and the target is verified against its result: by value too, if format or options have changed.
     """
     name = ObjectName.parse(source_table, "source table")
-    route = Route.between(str(name.schema), target_catalog, target_schema)
+    route = Route.between(name.schema.sql, target_catalog, target_schema)
     sources = discover(spark, name.schema, [name.name], views=False)
     if not sources:
         raise ValueError(f"{name} is not a table")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,21 @@ VERBS = ("cloned", "upgraded", "synced")
 STAMP_KEYS = frozenset(f"{verb}_{part}" for verb in VERBS for part in ("to", "by", "at", "type"))
 
 
-def stamp(spark: SparkSession, source: ObjectName, verb: str, target: ObjectName, how: str) -> None:
+class Period(NamedTuple):
+    """When a copy began to read its source, and when it had been verified."""
+
+    began: datetime
+    ended: datetime
+
+
+def stamp(
+    spark: SparkSession,
+    source: ObjectName,
+    verb: str,
+    target: ObjectName,
+    how: str,
+    began: datetime | None = None,
+) -> None:
     """Set ``<verb>_to``, ``_by``, ``_at`` and ``_type`` on the source. Its comment stays."""
     facts = {
         f"{verb}_to": str(target),
@@ -22,13 +37,21 @@ def stamp(spark: SparkSession, source: ObjectName, verb: str, target: ObjectName
         f"{verb}_at": datetime.now(UTC).isoformat(sep=" "),
         f"{verb}_type": how,
     }
+    if began:
+        facts[_began_key(verb)] = began.isoformat(sep=" ")
     spark.sql(f"ALTER TABLE {source.sql} SET TBLPROPERTIES {assignments(facts)}")
 
 
-def stamped_at(properties: Mapping[str, str], verb: str, target: ObjectName) -> datetime | None:
-    """When a table last went to ``target``; None if its stamp does not say so, with a time zone."""
+def stamped_period(properties: Mapping[str, str], verb: str, target: ObjectName) -> Period | None:
+    """When a table last went to ``target``; None if its stamp does not say so, with time zones."""
+    keys = (_began_key(verb), f"{verb}_at")
     try:
-        moment = datetime.fromisoformat(properties.get(f"{verb}_at", ""))
+        period = Period(*(datetime.fromisoformat(properties.get(key, "")) for key in keys))
     except ValueError:
         return None
-    return moment if moment.tzinfo and properties.get(f"{verb}_to") == str(target) else None
+    has_zones = all(moment.tzinfo for moment in period)
+    return period if has_zones and properties.get(f"{verb}_to") == str(target) else None
+
+
+def _began_key(verb: str) -> str:
+    return f"tableferry.{verb}_began"

@@ -114,7 +114,7 @@ class RunLog:
 
     def reject(self, spark: SparkSession, why: str) -> None:
         """Record a run that could not start, as a failure without an object."""
-        outcome = Outcome(why, FAILED, action="refuse", reason="invalid_request")
+        outcome = Outcome(why, FAILED, action="refuse", reason="not_started")
         status = asdict(outcome) | dict.fromkeys(("started_at", "finished_at"), utc_now())
         runs, _ = self.progress(spark)
         self.append(local_frame(spark, [status], REPORT), runs + 1)

@@ -91,7 +91,7 @@ class StreamWriter:
         source = ObjectName.parse(table)
         spark = self.stream.sparkSession
         report = clone_tables(
-            spark, str(source.schema), target_catalog, target_schema, tables=[source.name]
+            spark, source.schema.sql, target_catalog, target_schema, tables=[source.name]
         )
         (status,) = report.collect()
         if status.status_code != SUCCESS:

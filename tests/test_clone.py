@@ -251,6 +251,34 @@ def test_trusting_file_times_skips_only_partitions_that_look_untouched(house):
     assert same_rows(house.table("$s.loads"), house.table("$t.loads"))
 
 
+def test_a_partition_that_was_rewritten_during_a_clone_is_not_trusted(house, monkeypatch):
+    house.create_loads(clauses=BY_AREA)
+    verify = Copy.verify
+
+    def verify_beside_a_writer(copy, name):
+        rows = verify(copy, name)
+        house.sql("INSERT OVERWRITE $s.loads PARTITION (area = '007') VALUES (4, 0)")
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Copy, "verify", verify_beside_a_writer)
+        succeeded(clone_tables(*house.route))
+    succeeded(clone_tables(*house.route, trust_file_times=True))
+
+    assert same_rows(house.table("$s.loads"), house.table("$t.loads"))
+
+
+def test_a_text_clone_is_refreshed_by_partition_too(house):
+    house.create_loads(clauses=BY_AREA, using="csv")
+    succeeded(clone_tables(*house.route))
+    kept = {file: time for file, time in house.files("$t.loads").items() if "north" not in file}
+    house.sql("INSERT INTO $s.loads VALUES (9, 9, 'north')")
+    succeeded(clone_tables(*house.route))
+
+    assert same_rows(house.table("$s.loads"), house.table("$t.loads"))
+    assert kept.items() < house.files("$t.loads").items()
+
+
 def test_tables_cloned_and_refreshed_side_by_side_all_arrive(spark, house):
     names = [f"t{number}" for number in range(5)]
     for name in names:

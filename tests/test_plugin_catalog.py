@@ -7,7 +7,7 @@ from pathlib import Path
 import pyspark
 import pytest
 
-from tableferry import align_tables, clone_tables, inventory, sync_tables
+from tableferry import Overrides, align_tables, clone_tables, inventory, rewrite_table, sync_tables
 from tests.support import bag, same_rows, succeeded
 
 pytestmark = pytest.mark.skipif(not shutil.which("javac"), reason="needs a Java compiler")
@@ -41,6 +41,16 @@ def test_tables_are_cloned_there_replaced_and_cloned_back(spark, house, lake):
     assert same_rows(house.table("$s.loads"), house.table("$t.loads"))
 
 
+def test_a_query_is_written_there_and_replaced_by_copied_files(spark, house, lake):
+    house.create_loads()
+    overrides, there = Overrides("SELECT DISTINCT id FROM loads"), f"{lake}.$s.loads"
+
+    succeeded(rewrite_table(spark, house.name("$s.loads"), lake, overrides=overrides))
+    assert house.table(there).count() == 5
+    succeeded(clone_tables(spark, house.source.name, lake, copy_files=True))
+    assert house.files(there).keys() == house.files("$s.loads").keys()
+
+
 def test_external_tables_are_registered_there_and_kept_aligned(spark, house, lake, tmp_path):
     house.create_loads(clauses=f"LOCATION '{tmp_path}'")
     route = (spark, house.source.name, lake, house.source.name)

@@ -65,11 +65,12 @@ def test_bad_requests_are_logged_and_the_queue_goes_on(house, tmp_path):
         {"job_kind": "teleport", "source_schema": "nowhere"},
         {"job_kind": "clone", "source_names": "unknown"},
         {"job_kind": "ctas", "options_clause": "'header'"},
+        {"job_kind": "clone", "target_location": "unknown://storage"},
         {"job_kind": "sync"},
     )
 
-    refused = [(place, None, "FAILED") for place in (1, 2, 3)]
-    assert outcomes(statuses) == bag([*refused, (4, "loads", "SUCCESS")])
+    refused = [(place, None, "FAILED") for place in (1, 2, 3, 4)]
+    assert outcomes(statuses) == bag([*refused, (5, "loads", "SUCCESS")])
     assert ("unknown_kind, unknown_source_schema",) in bag(statuses.select("status_text"))
     assert house.target_names() == ["log"]
 
