@@ -112,14 +112,14 @@ class Copy:
             # is confirmed by reading the rows once more.
             with suppress(VerificationError):
                 return self.witness.assert_copy(held)
-        return assert_copy(self.rows, held, self._checks_values)
+        return assert_copy(self.rows, held, self._by_value)
 
     def witnessed(self) -> Copy:
         """The same copy, computing its rows only once."""
-        return replace(self, witness=Witness(self.rows.schema, self._checks_values))
+        return replace(self, witness=Witness(self.rows.schema, self._by_value))
 
     @property
-    def _checks_values(self) -> bool:
+    def _by_value(self) -> bool:
         """A text format may alter values, and is read whole for a count anyway."""
         return self.compare_values or self.target.provider in TEXT_FORMATS
 
