@@ -72,8 +72,16 @@ def probably_among(
     filter of at most ``words`` rows, which bounds the broadcast however many there are. With ten
     times as many hashes as words, about one unwanted row in sixteen passes.
     """
+    return sift(rows, wanted, hashed, words)[0]
+
+
+def sift(
+    rows: DataFrame, wanted: DataFrame, hashed: str, words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``probably_among`` returns, and the rest, of which surely none is wanted."""
     word = F.pmod(F.shiftright(hashed, 18), F.lit(words))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {by}) & 63))" for by in (0, 6, 12)))
     bloom_filter = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom_filter), passes, "left_semi")
+    shared = F.broadcast(bloom_filter)
+    return rows.join(shared, passes, "left_semi"), rows.join(shared, passes, "left_anti")

@@ -50,9 +50,18 @@ class Scratch:
 
     def discard(self) -> None:
         """Delete the folder with all that it holds."""
+        system, path = self._open()
+        system.cancelDeleteOnExit(path)
+        system.delete(path, True)
+
+    def discard_at_exit(self) -> None:
+        """Have the folder, which must exist by now, deleted when the application ends."""
+        system, path = self._open()
+        system.deleteOnExit(path)
+
+    def _open(self) -> tuple[Any, Any]:
         path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
-        settings = self._spark._jsparkSession.sessionState().newHadoopConf()
-        path.getFileSystem(settings).delete(path, True)
+        return path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 _SCOPE: ContextVar[list[Scratch]] = ContextVar("scratch folders of the innermost scope")
@@ -74,6 +83,13 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
+def scoped_folder(spark: SparkSession) -> Scratch:
+    """A new scratch folder that the enclosing ``scratch_scope``, if there is one, will discard."""
+    folder = Scratch(spark)
+    _SCOPE.get([]).append(folder)
+    return folder
+
+
 @dataclass(frozen=True)
 class Stored:
     """Rows kept in the shared folder, with figures gathered while they were written."""
@@ -88,16 +104,25 @@ def store(rows: DataFrame, **figures: Column) -> Stored:
 
     This cuts their lineage, lets them outlive any executor, and gives the optimizer their true
     size. ``figures`` are aggregates over the rows that cost no further pass. The files stay until
-    the enclosing ``scratch_scope`` ends.
+    the enclosing ``scratch_scope`` ends, or else until the application does.
     """
-    spark = rows.sparkSession
-    folder = Scratch(spark)
-    _SCOPE.get([]).append(folder)
+    return _store_in(scoped_folder(rows.sparkSession), rows, figures)
+
+
+def store_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that a job returns, and discard all that it stored on the way to them."""
+    folder = scoped_folder(spark)
+    with scratch_scope():
+        return _store_in(folder, job(), {}).rows
+
+
+def _store_in(folder: Scratch, rows: DataFrame, figures: Mapping[str, Column]) -> Stored:
     observation = Observation()
     if figures:
         rows = rows.observe(observation, *(value.alias(name) for name, value in figures.items()))
     rows.write.parquet(folder.path)
-    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    folder.discard_at_exit()
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     return Stored(stored, observation.get if figures else {}, folder)
 
 
