@@ -22,6 +22,8 @@ from tableferry.names import SESSION_CATALOG, SchemaName, literal
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
@@ -110,9 +112,12 @@ def store(rows: DataFrame, **figures: Column) -> Stored:
 
 
 def store_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
-    """Store the rows that a job returns, and discard all that it stored on the way to them."""
+    """Store the rows that a job returns, and discard all that it stored on the way to them.
+
+    Its shuffle files go after each step too, instead of waiting for a garbage collection.
+    """
     folder = scoped_folder(spark)
-    with scratch_scope():
+    with scratch_scope(), settings(spark, {_SHUFFLE_CLEANUP: "true"}):
         return _store_in(folder, job(), {}).rows
 
 
