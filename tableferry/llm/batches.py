@@ -37,11 +37,10 @@ def derive(
     result = StructType(work.schema.fields[:-1] + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in _portions(batch):
-                *kept, values = portion.columns
-                made = map(_as_array, compute(values), types)
-                yield pa.record_batch([*kept, *made], names=result.names)
+        for portion in portions(batches, len(keep)):
+            *kept, values = portion.columns
+            made = map(_as_array, compute(values), types)
+            yield pa.record_batch([*kept, *made], names=result.names)
 
     shape = work.select(work.columns[:-1]).toDF(*keep)
     return restore(work.mapInArrow(run, result), shape, **{n: F.col(n) for n in added.names})
@@ -52,12 +51,13 @@ def other_columns(rows: DataFrame, name: str) -> list[str]:
     return [column for column in rows.columns if column.lower() != name]
 
 
-def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch by the length of its last column. No row is ever cut."""
-    starts = offsets_of(batch.columns[-1])[:-1]
-    _, cuts = np.unique(starts // PORTION_BYTES, return_index=True)
-    for start, end in pairwise([*cuts, len(batch)]):
-        yield batch.slice(start, end - start)
+def portions(batches: Iterator[pa.RecordBatch], column: int | str) -> Iterator[pa.RecordBatch]:
+    """Cut batches by the total length of one column. No row is ever cut."""
+    for batch in batches:
+        starts = offsets_of(batch.column(column))[:-1]
+        _, cuts = np.unique(starts // PORTION_BYTES, return_index=True)
+        for start, end in pairwise([*cuts, len(batch)]):
+            yield batch.slice(start, end - start)
 
 
 def _as_array(values: Sequence, kind: pa.DataType) -> pa.Array:
