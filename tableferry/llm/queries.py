@@ -5,11 +5,24 @@ Each query reports on every row and states large outputs as digests, so that run
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.llm import bpe, exact_dedup, html_text, packing, warc
+from tableferry.llm import (
+    bpe,
+    embedding_dedup,
+    exact_dedup,
+    html_text,
+    line_dedup,
+    minhash,
+    packing,
+    pii,
+    toxicity,
+    warc,
+)
 from tableferry.llm.frames import texts
+from tableferry.llm.pii_candidates import CHECKED
+from tableferry.llm.pii_examples import invented_examples
 from tableferry.runtime import scoped_folder, store_result
 
 
@@ -25,6 +38,55 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", digest.alias("text_sha256"))
 
 
+def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that repeat earlier ones, and the numbers of those lines."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).withColumn("n_removed", F.size("removed_lines"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, counts and a digest of its checked spans, and a list of all its spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spelled, ",")
+
+    docs = texts(read_table(spark, folder, "documents"))
+    return pii.find_pii(docs, pii.fit_pii(invented_examples(spark))).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in CHECKED),
+        F.sha2(listed(of_kinds(*CHECKED)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.sha2("redacted", 256).alias("redacted_sha256"),
+    )
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept back to measure the model."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The model learned from the folder's documents and those of its labels that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return toxicity.fit_toxicity(read_table(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, the verdict, and the passages behind it."""
+    docs = texts(read_table(spark, folder, "documents"))
+    return toxicity.score_toxicity(docs, toxicity_model(spark, folder)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "passages",
+    )
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each piece of each document in sequences of 4096 tokens."""
     pieces = packing.cut_pieces(read_table(spark, folder, "documents"), bpe.tokenizer_file())
@@ -52,7 +114,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of each page."""
-    return html_text.extract_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    pages = read_table(spark, folder, "pages")
+    return html_text.extract_text(pages.select("page_id", "url", "html"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding, its links at a cosine of 0.95 or more and the component they form."""
+    return embedding_dedup.near_vectors(read_table(spark, folder, "embeddings"))
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +132,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its component of texts whose word pairs are at least 80% the same."""
+    return minhash.near_copies(read_table(spark, folder, "documents"), width=2)
