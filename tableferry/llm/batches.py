@@ -32,17 +32,18 @@ def derive(
     """
     added = StructType.fromDDL(schema)
     types = to_arrow_schema(added).types
-    inputs = rows.select(*(f"`{name.replace('`', '``')}`" for name in keep), source)
-    work = carry(inputs)
+    shape = rows.drop(*(name for name in rows.columns if name not in keep))
+    every = carry(rows, source=source)
+    wanted = [own for own, name in zip(every.columns, rows.columns) if name in keep]
+    work = carry(every.select(*wanted, "source"))
     result = StructType(work.schema.fields[:-1] + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, len(keep)):
+        for portion in portions(batches, len(wanted)):
             *kept, values = portion.columns
             made = map(_as_array, compute(values), types)
             yield pa.record_batch([*kept, *made], names=result.names)
 
-    shape = work.select(work.columns[:-1]).toDF(*keep)
     return restore(work.mapInArrow(run, result), shape, **{n: F.col(n) for n in added.names})
 
 

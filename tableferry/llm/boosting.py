@@ -1,4 +1,4 @@
-"""Gradient-boosted trees over yes-or-no features, fitted to a table of counts and applied as SQL."""
+"""Gradient-boosted trees over yes-or-no features, fitted to counts and applied as SQL."""
 
 from __future__ import annotations
 
@@ -69,6 +69,7 @@ def margin_sql(trees: list[Tree], features: str) -> str:
     def value(tree: Tree) -> str:
         if not isinstance(tree, Split):
             return f"{tree:.6f}D"
-        return f"IF(getbit({features}, {tree.bit}) = 1Y, {value(tree.present)}, {value(tree.absent)})"
+        is_set = f"getbit({features}, {tree.bit}) = 1Y"
+        return f"IF({is_set}, {value(tree.present)}, {value(tree.absent)})"
 
     return f"aggregate(array({', '.join(map(value, trees))}), 0D, (total, leaf) -> total + leaf)"

@@ -36,7 +36,7 @@ class ProductCode:
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every filter that each vector passes, as row numbers and filter numbers."""
         step = max(_SCORES_AT_ONCE // self.words, 1)
-        parts = [self._decode(units[start : start + step], start) for start in range(0, len(units), step)]
+        parts = [self._decode(units[at : at + step], at) for at in range(0, len(units), step)]
         return tuple(map(np.concatenate, zip(*parts)))
 
     def _decode(self, units: np.ndarray, first_row: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +53,7 @@ class ProductCode:
 
 
 class CapFilters:
-    """As many codes as it takes for a pair at the threshold to share no filter with chance ``miss``.
+    """Enough codes that a pair at the threshold shares no filter with a chance of only ``miss``.
 
     A code is rotated at random, so its chance of catching a pair depends only on their angle. That
     chance is measured on random pairs, and lowered by two standard errors.

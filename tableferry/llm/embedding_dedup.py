@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from tableferry.functions.joins import lookup
 from tableferry.llm.batches import cut_lists, derive, offsets_of
 from tableferry.llm.cap_filters import PASSES_PER_CODE, CapFilters
-from tableferry.llm.linking import LOOSE, connect_within_groups, map_tiles, merge, pair_blocks, sweep
+from tableferry.llm.linking import (
+    LOOSE,
+    connect_within_groups,
+    map_tiles,
+    merge,
+    pair_blocks,
+    sweep,
+)
 from tableferry.runtime import store, store_result
 
 BLOCK_VECTORS = 1024
@@ -95,7 +102,9 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda part: part != 0)
 
 
-def _postings(vectors: DataFrame, words: int, threshold: float, miss: float, seed: int) -> DataFrame:
+def _postings(
+    vectors: DataFrame, words: int, threshold: float, miss: float, seed: int
+) -> DataFrame:
     """One row for each vector and each filter, as ``group``, that it passes."""
     by_dimension: dict[int, CapFilters] = {}
 
@@ -148,7 +157,8 @@ def _count_links(linked: DataFrame, vectors: DataFrame, threshold: float) -> Dat
     sides = members.selectExpr(
         "component AS group", "node", "1 AS weight", f"IF(in_core, component, {LOOSE}) AS side"
     )
-    seats = pair_blocks(sides, BLOCK_VECTORS).join(members.select("node", "vector", "copies"), "node")
+    payload = members.select("node", "vector", "copies")
+    seats = pair_blocks(sides, BLOCK_VECTORS).join(payload, "node")
     met = map_tiles(seats, partial(_links_in_tiles, threshold), "node long, links long")
     components = members.groupBy("component").agg(
         F.min("first_id").alias("component_id"),

@@ -2,8 +2,8 @@
 
 A variant is what is left of a line after at most ``k`` deletions, with ``k`` gaps marked: one for
 each deleted character, and the rest where another line might have lost one. Two lines share a
-variant exactly if their edit distance is at most ``k``. So all lines under one key are neighbours of
-each other, and each needs to be compared only with the earliest.
+variant exactly if their edit distance is at most ``k``. So all lines under one key are neighbours
+of each other, and each needs to be compared only with the earliest.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def code_points(line: str) -> np.ndarray:
 
 
 def end_keys(line: np.ndarray) -> np.ndarray:
-    """An even key for each head and an odd one for each tail that is a multiple of ``STEP`` long."""
+    """An even key for each head, and an odd one for each tail, of a multiple of ``STEP``."""
     heads, tails = (_running_hashes(end, 0)[STEP::STEP] << 1 for end in (line, line[::-1]))
     return np.concatenate([heads, tails | 1]).view(np.int64)
 

@@ -23,8 +23,8 @@ from tableferry.functions.graph import connected_components
 from tableferry.functions.joins import lookup
 from tableferry.runtime import store, store_result
 
-# Takes the rows of whole tiles, the bounds of those tiles, and for each row the first row that it is
-# known to be connected with. Returns the same once all links inside the tiles are known.
+# Takes the rows of whole tiles, the bounds of those tiles, and for each row the first row that it
+# is known to be connected with. Returns the same once all links inside the tiles are known.
 Connect = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 
 # The side of a member that is not known to be connected with any other.
@@ -52,7 +52,8 @@ def connect_within_groups(
             sides = forest.groupBy("group", "node").agg(F.min("root").alias("side"))
             large = placed.rows.where("blocks > 1").join(sides, ["group", "node"], "left")
             seats = pair_blocks(large.fillna(LOOSE, ["side"]), capacity)
-            forest = forest.union(_forest(seats.withColumn("pivot", F.lit(False)), payload, connect))
+            across = _forest(seats.withColumn("pivot", F.lit(False)), payload, connect)
+            forest = forest.union(across)
         links = forest.select("node", "root")
         stars = links if disjoint and not placed.figures["large"] else connected_components(links)
         stars = stars.toDF("node", "component")
@@ -64,8 +65,8 @@ def connect_within_groups(
 def pair_blocks(members: DataFrame, capacity: int) -> DataFrame:
     """Seat members in tiles of two blocks, so that any two of a group meet in exactly one.
 
-    Members with the same ``side`` do not meet, unless that is ``LOOSE``. Two members meet where they
-    have the same ``tile`` and either another ``block`` or a tile that is ``diagonal``.
+    Members with the same ``side`` do not meet, unless that is ``LOOSE``. Two members meet where
+    they have the same ``tile`` and either another ``block`` or a tile that is ``diagonal``.
     """
     members = store(members.select("group", "node", "weight", "side")).rows
     parts = F.ceil(F.sum("weight") / capacity).alias("parts")
@@ -110,7 +111,7 @@ def sweep(
     is_link: Callable[[np.ndarray, np.ndarray], np.ndarray],
     chosen: np.ndarray | bool = True,
 ) -> np.ndarray:
-    """Connect the rows of many ``chosen`` tiles at once: each with the next, the one after, and so on.
+    """Connect the rows of all ``chosen`` tiles at once: each with the next, the one after, ...
 
     Rows that are connected already are not tested, and a tile drops out once all its rows are.
     """
@@ -152,7 +153,7 @@ def _own_blocks(members: DataFrame) -> DataFrame:
 
 
 def _forest(seats: DataFrame, payload: DataFrame, connect: Connect) -> DataFrame:
-    """``node`` and the ``root`` it reaches in a tile; ``group`` is given if that root is a pivot."""
+    """``node`` and the ``root`` it reaches in a tile, with the ``group`` if that is a pivot."""
 
     def work(rows: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
         own, sides = np.arange(len(rows)), rows["side"].to_numpy()
@@ -161,7 +162,8 @@ def _forest(seats: DataFrame, payload: DataFrame, connect: Connect) -> DataFrame
         firsts = connect(rows, bounds, np.maximum.accumulate(own * starts_side))
         roots = rows.select(["pivot_of", "node"]).take(firsts)
         found = {"group": roots["pivot_of"], "node": rows["node"], "root": roots["node"]}
-        return pa.record_batch(found).filter((firsts != own) | np.asarray(rows["pivot_of"].is_valid()))
+        is_pivot = np.asarray(rows["pivot_of"].is_valid())
+        return pa.record_batch(found).filter((firsts != own) | is_pivot)
 
     rows = seats.select(
         "tile",

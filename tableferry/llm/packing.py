@@ -1,7 +1,8 @@
 """Pack documents into sequences of a fixed length, cutting only those that are longer.
 
 The whole corpus is one packing problem. Spark counts the pieces of each length, ``bin_plan`` turns
-that histogram into patterns, and every piece finds its slot from its rank among those of its length.
+that histogram into patterns, and every piece finds its slot from its rank among those of its
+length.
 """
 
 from __future__ import annotations
@@ -105,14 +106,14 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         placed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -25,7 +25,7 @@ _THRESHOLDS = (0.5, 0.4, 0.6, 0.3, 0.7, 0.2, 0.8, 0.1, 0.9)
 
 @dataclass(frozen=True)
 class PiiModel:
-    """Trees, the map from their margin to a probability, and the least probability for each kind."""
+    """Trees, the map from their margin to a probability, and each kind's least probability."""
 
     trees: list[Tree]
     sigmoid: Sigmoid
@@ -49,12 +49,14 @@ def fit_pii(
 
     ``pii_examples.invented_examples`` makes such rows. The fit uses a sample of at most
     ``max_examples`` proposals, of which only the counts by feature are collected. Texts are split
-    by hash: two thirds grow the trees, and the rest calibrate them and choose each kind's threshold,
-    with a miss costing ``miss_cost`` false alarms. Null texts and null spans count as empty. A kind
-    without a positive example is never chosen, so a model of no examples finds the checked kinds only.
+    by hash: two thirds grow the trees, and the rest calibrate them and choose each kind's
+    threshold, with a miss costing ``miss_cost`` false alarms. Null texts and null spans count as
+    empty. A kind without a positive example is never chosen, so a model of no examples finds the
+    checked kinds only.
     """
     work = examples.select(whole_text().alias("text"), "spans")
-    proposals = work.select("spans", F.xxhash64("text").alias("draw"), F.inline(candidates(work.text)))
+    draw = F.xxhash64("text").alias("draw")
+    proposals = work.select("spans", draw, F.inline(candidates(F.col("text"))))
     rows = (
         proposals.where(F.col("rank") >= len(CHECKED))
         .select("draw", "start", "rank", "features", F.exists("spans", _is_proposed).alias("hit"))
@@ -72,7 +74,8 @@ def fit_pii(
 
     def best_threshold(of_kind: np.ndarray) -> float:
         def cost(threshold: float) -> float:
-            errors = np.where(sigmoid(margin) >= threshold, totals - positives, miss_cost * positives)
+            chosen = sigmoid(margin) >= threshold
+            errors = np.where(chosen, totals - positives, miss_cost * positives)
             return errors[of_kind & held].sum()
 
         return min(_THRESHOLDS, key=cost) if positives[of_kind].any() else float("inf")
@@ -86,8 +89,8 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 
     A span has a ``kind``, ``start`` and ``end`` in code points, and a ``probability``. Spans are in
     order of start and then of ``KINDS``. Those of the checked kinds are all there, with probability
-    1; the model adds others, unless they lie inside another span. In the redacted text, each stretch
-    that spans cover is replaced by the first one's kind, such as ``<EMAIL>``.
+    1; the model adds others, unless they lie inside another span. In the redacted text, each
+    stretch that spans cover is replaced by the first one's kind, such as ``<EMAIL>``.
 
     Each row is treated on its own and texts of any length whole, so repeated rows and null ids stay
     as they are, and an empty table gives an empty result. A null or empty text has no spans and is
@@ -116,12 +119,13 @@ def _with_spans(docs: DataFrame, model: PiiModel) -> DataFrame:
     )
     least = F.lit([float(model.thresholds.get(kind, 0)) for kind in KINDS])
     chosen = F.filter(scored, lambda span: span["probability"] >= least[span["rank"]])
-    text, spans, original = F.col("text"), F.col("spans"), F.col(carried(docs, "text"))
+    text, spans = F.col("text"), F.col("spans")
+    redacted = F.when(F.size(spans) > 0, _redacted(text, spans))
     return (
         carry(docs, text=F.make_valid_utf8(whole_text()))
         .withColumn("candidates", candidates(text))
         .withColumn("spans", F.transform(F.sort_array(_without_nested(chosen)), _named))
-        .withColumn("redacted", F.when(F.size(spans) > 0, _redacted(text, spans)).otherwise(original))
+        .withColumn("redacted", redacted.otherwise(F.col(carried(docs, "text"))))
     )
 
 
@@ -139,7 +143,7 @@ def _without_nested(spans: Column) -> Column:
     """Leave out the judged spans that lie inside another span."""
 
     def longest_first(span: Column) -> Column:
-        return F.struct(span["start"].alias("start"), (-span["end"]).alias("key"), span.alias("span"))
+        return F.struct(span["start"], -span["end"], span.alias("span"))
 
     def outermost(ordered: Column) -> Column:
         return let(
@@ -158,7 +162,7 @@ def _redacted(text: Column, spans: Column) -> Column:
     def rebuilt(wide: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             part = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), part), "UTF-32")
+            return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), part), "UTF-32")
 
         def up_to(span: Column, at: Column) -> Column:
             mark = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))

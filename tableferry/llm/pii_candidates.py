@@ -25,7 +25,8 @@ CHECKED = {
 JUDGED = {
     "spelled_email": r"(?<![\w.%+-])[\w.%+-]++(?: ?[\[(]at[\])] ?| at )[\w-]++"
     r"(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]++)++",
-    "local_phone": r"(?<![\w+.-])(?:\(\d{2,5}\) ?|\d{2,5}[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)",
+    "local_phone": r"(?<![\w+.-])(?:\(\d{2,5}\) ?|\d{2,5}[ .-]?)\d{2,4}"
+    r"(?:[ .-]?\d{2,4}){1,3}(?!\w)",
     "national_id": r"(?<![\w-])\d{3}[- ]?\d{2}[- ]?\d{4}(?![\w-])",
     "account": r"(?<!\w)(?:[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?|\d{8,19})(?!\w)",
     "device": r"(?<![\w:])\p{XDigit}{1,4}:(?:\p{XDigit}{0,4}:){1,6}\p{XDigit}{1,4}(?![\w:])",
@@ -83,7 +84,8 @@ def candidates(text: Column) -> Column:
     Each has ``start`` and ``end`` in code points, the ``rank`` of its kind in ``KINDS``, and
     ``features`` as the bits of one number. Matches of a checked kind that fail are left out.
     """
-    return F.flatten(F.transform(let(text.rlike(r"\d"), lambda digit: _scans(text, digit)), _located))
+    scans = let(text.rlike(r"\d"), lambda has_digit: _scans(text, has_digit))
+    return F.flatten(F.transform(scans, _located))
 
 
 def _scans(text: Column, has_digit: Column) -> Column:
@@ -98,7 +100,8 @@ def _scans(text: Column, has_digit: Column) -> Column:
 
     def with_gaps(values: Column, rank: Column) -> Column:
         gaps = F.split(text, patterns[rank]).alias("gaps")
-        return F.when(F.size(values) > 0, F.struct(rank.alias("rank"), values.alias("values"), gaps))
+        scan = F.struct(rank.alias("rank"), values.alias("values"), gaps)
+        return F.when(F.size(values) > 0, scan)
 
     return F.array_compact(F.transform(F.array(*searches), with_gaps))
 

@@ -90,7 +90,8 @@ def invented_examples(spark: SparkSession, count: int = 12_000) -> DataFrame:
     cases = F.array(*(F.array(*(F.lit(part).cast("string") for part in case)) for case in _CASES))
     kind, cues, formats = (F.col("case")[part] for part in range(3))
     start = F.length("before")
-    span = F.struct(kind.alias("kind"), start.alias("start"), (start + F.length("value")).alias("end"))
+    end = start + F.length("value")
+    span = F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"))
     parts = {
         "before": F.concat(one_of(F.lit(_OPENINGS), 1), one_of(cues, 2)),
         "value": F.array_join(F.transform(F.split(one_of(formats, 3), ""), filled), ""),

@@ -70,7 +70,7 @@ def is_held_out() -> Column:
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
-    """The model learned from the folder's documents and those of its labels that are not held out."""
+    """The model learned from the folder's documents and the labels that are not held out."""
     labels = read_table(spark, folder, "labels").where(~is_held_out())
     return toxicity.fit_toxicity(read_table(spark, folder, "documents"), labels)
 

@@ -77,7 +77,7 @@ class Scheme:
         return sweep(bounds, firsts, collide)
 
     def confirm(self, rows: pa.RecordBatch, bounds: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """Connect the texts of each tile that collide often enough and whose full sets are similar."""
+        """Connect the texts of each tile that collide often enough and are similar in full."""
         for start, end in pairwise(bounds):
             sets, own = shingle_sets(rows["text"][start:end], self.width), firsts[start:end]
             for doc, partners in self._colliding(sets, own):

@@ -111,7 +111,8 @@ def fit_toxicity(
     scores from lexicons that have not seen the scored document.
 
     Labels with a null id or value are ignored, and of conflicting ones toxic wins. Without examples
-    of both classes the lexicon is empty and all texts score alike: low, unless all examples are toxic.
+    of both classes the lexicon is empty and all texts score alike: low, unless all examples are
+    toxic.
     """
     with scratch_scope():
         examples = _examples(docs, labels, max_examples)
@@ -184,7 +185,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _telling_tokens(examples: DataFrame, limit: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The most telling tokens, their document counts by fold and class, and the sums of all such."""
+    """The most telling tokens, their document counts by fold and class, and those of all."""
     cells = range(2 * _FOLDS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,7 +246,8 @@ def _held_out(examples: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in portions(batches, "text"):
-            found, tokens = zip(*(lexicons[r["fold"]].segments(r["text"]) for r in rows.to_pylist()))
+            scans = (lexicons[row["fold"]].segments(row["text"]) for row in rows.to_pylist())
+            found, tokens = zip(*scans)
             scores = pa.array([[s.score for s in own] for own in found], pa.list_(pa.float64()))
             yield pa.record_batch({"toxic": rows["toxic"], "tokens": tokens, "scores": scores})
 
@@ -253,7 +255,7 @@ def _held_out(examples: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
 
 
 def _extreme_value_law(clean: DataFrame) -> tuple[float, float]:
-    """The likeliest rate of segments per token and decay of their scores, with one made-up segment."""
+    """The likeliest rate of segments per token and decay of their scores, smoothed by one."""
     total = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + score)
     sums = clean.agg(F.sum(F.size("scores")), F.sum("tokens"), F.sum(total)).first()
     segments, tokens, score = ((value or 0) + 1 for value in sums)

@@ -144,7 +144,9 @@ def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:
     )
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = lookup(
-        records.where(is_revisit), responses.dropDuplicates(["refers_to_record"]), "refers_to_record"
+        records.where(is_revisit),
+        responses.dropDuplicates(["refers_to_record"]),
+        "refers_to_record",
     )
     taken = {name: F.col("original")[name] for name in ("refers_to", *inherited)}
     resolved = revisits.withColumns(taken).drop("original")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tableferry.runtime import local_frame
 
 # Names that the operators use for their own working columns, and one that needs quoting.
-CLASHING = "carried_0 content hash text_hash place row first count block rank node removed a.b".split()
+CLASHING = (
+    "carried_0 content hash text_hash place row first count block rank node removed a.b".split()
+)
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -6,12 +6,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tableferry.llm import queries
+from tableferry.llm.__main__ import main
 from tableferry.llm.html_text import extract_text, render
 from tests.llm.support import clashes_survive, frame, with_clashes
 from tests.support import bag, duck_over
 
 LAYOUTS = {
-    "<h1>Title</h1><p>One <b>bo</b>ld\n  line<p>Two<br>lines": "Title\n\nOne bold line\n\nTwo\nlines",
+    "<h1>Top</h1><p>One <b>bo</b>ld\n  line<p>Two<br>lines": "Top\n\nOne bold line\n\nTwo\nlines",
     "<div>a</div> <div><div>b</div></div>c": "a\nb\nc",
     "a<br><br>b</br>c</p>d": "a\n\nb\nc\n\nd",
     "<ul><li>a<ul><li>b<br>c</ul><li>d</ul>after": "* a\n  * b\n    c\n* d\n\nafter",
@@ -45,7 +46,9 @@ HIDING = [
     "<table><tr hidden><td>no<tr><td>yes</table>",
     "<html><body></body></html>yes",
 ]
-SHOWING_TAGS = "p div b li ul ol table tr td th tbody caption br pre h1 dd blockquote select".split()
+SHOWING_TAGS = (
+    "p div b li ul ol table tr td th tbody caption br pre h1 dd blockquote select".split()
+)
 
 
 @pytest.mark.parametrize("html", LAYOUTS)
@@ -65,7 +68,9 @@ def test_tag_soup_loses_and_repeats_no_text(tags):
     assert sorted(map(int, re.findall(r"w(\d+)w", render(html)))) == list(range(len(tags)))
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "</i>&#" + "9" * 20])
+@pytest.mark.parametrize(
+    "opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "</i>&#" + "9" * 20]
+)
 def test_any_depth_is_rendered_whole(opening):
     text = render(f"{opening}x" * 3000 + "<p hidden>x</p>&#" + "1" * 5000)
     assert text.count("x") == 3000
@@ -79,9 +84,10 @@ def test_a_long_cell_is_whole_but_does_not_pad_its_column():
 
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "<p>a"), (3, "b"), (3, "b"), (4, "<div>long" * 50_000)]
-    pages = with_clashes(frame(spark, rows, "page_id long, html string"), "text")
+    pages = with_clashes(frame(spark, rows, "page_id long, html string"), "text", "row")
     result = extract_text(pages).collect()
-    expected = [(1, ""), (2, ""), (None, "a"), (3, "b"), (3, "b"), (4, "\n".join(["long"] * 50_000))]
+    long = "\n".join(["long"] * 50_000)
+    expected = [(1, ""), (2, ""), (None, "a"), (3, "b"), (3, "b"), (4, long)]
     assert bag((row.page_id, row.text) for row in result) == bag(expected)
     assert clashes_survive(result)
     assert extract_text(pages.limit(0)).collect() == []
@@ -93,3 +99,8 @@ def test_query_keeps_every_visible_character_in_order(spark, data_root):
     for page_id, html in duck_over(folder).sql("SELECT page_id, html FROM pages").fetchall():
         body = unescape(re.sub("<[^>]*>", "", (html or "").partition("<body>")[2]))
         assert re.sub(r"[\s*]", "", texts[page_id]) == re.sub(r"[\s*]", "", body)
+
+
+def test_the_command_line_writes_a_result(spark, data_root, tmp_path):
+    main(["html", f"{data_root}/sf0.001", str(tmp_path / "texts")])
+    assert spark.read.parquet(str(tmp_path / "texts")).columns == ["page_id", "url", "text"]

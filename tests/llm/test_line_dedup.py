@@ -36,7 +36,7 @@ def brute_force(rows, edits, min_chars):
 
 def edited(chance, line):
     for _ in range(chance.randrange(4)):
-        at = chance.choice([0, len(line), chance.randint(0, len(line)), chance.randint(0, len(line))])
+        at = chance.choice([0, len(line), *(chance.randint(0, len(line)) for _ in range(2))])
         line = line[:at] + chance.choice(["", "a", "😀"]) + line[at + chance.randrange(2) :]
     return line
 
@@ -73,7 +73,11 @@ def test_odd_rows(spark):
         ((5, "twice\ntwice"), "twice", [1]),
         ((5, "twice\ntwice"), "twice", [1]),
         ((5, "same id"), "same id", []),
-        ((6, f"{long}a{long}\n{long}{long}\n{long}bc{long}"), f"{long}a{long}\n{long}bc{long}", [1]),
+        (
+            (6, f"{long}a{long}\n{long}{long}\n{long}bc{long}"),
+            f"{long}a{long}\n{long}bc{long}",
+            [1],
+        ),
         ((7, many), "again", list(range(1, 20_000))),
     ]
     docs = with_clashes(documents(spark, [case[0] for case in cases]), "removed_lines", "line")

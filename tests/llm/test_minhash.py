@@ -35,7 +35,8 @@ def brute_force(rows, width):
 def families(seed):
     """Clouds and chains of texts, many of whose pairs lie near the threshold."""
     chance, texts = random.Random(seed), []
-    for length, members, drifts in [(40, 90, False), (60, 40, True), (12, 30, False), (200, 9, True)]:
+    shapes = [(40, 90, False), (60, 40, True), (12, 30, False), (200, 9, True)]
+    for length, members, drifts in shapes:
         stem = words(chance, length)
         for _ in range(members):
             text = list(stem)

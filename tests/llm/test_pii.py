@@ -53,7 +53,8 @@ def test_checked_kinds_agree_with_plain_patterns_on_random_text(spark, model):
     chance = random.Random(1)
     rows = [(n, "".join(chance.choices(parts, k=chance.randrange(30)))) for n in range(2000)]
     for row in find_pii(documents(spark, rows), model).collect():
-        assert [span[:3] for span in row.spans if span.kind in PLAIN_RULES] == checked_spans(row.text)
+        checked = [span[:3] for span in row.spans if span.kind in PLAIN_RULES]
+        assert checked == checked_spans(row.text)
         covered = {at for span in row.spans for at in range(span.start, span.end)}
         rest = "".join(letter for at, letter in enumerate(row.text) if at not in covered)
         assert re.sub("<[A-Z_]+>", "", row.redacted) == rest
@@ -99,7 +100,7 @@ def test_odd_rows(spark, model):
     cases = [
         ((1, None), None),
         ((2, ""), ""),
-        ((None, "﻿😀 a@b.cd﻿ é"), "﻿😀 <EMAIL>﻿ é"),
+        ((None, "\ufeff😀 a@b.cd\ufeff é"), "\ufeff😀 <EMAIL>\ufeff é"),
         ((3, "1.2.3.4@5.6.7.8"), "<EMAIL>"),
         ((3, "1.2.3.4@5.6.7.8"), "<EMAIL>"),
         ((4, "é a@b.cd " * 20_000), "é <EMAIL> " * 20_000),

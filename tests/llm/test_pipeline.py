@@ -12,7 +12,7 @@ from tests.llm.support import clashes_survive, documents, frame, with_clashes, w
 
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
-    """A folder of tables with work for every stage, and the texts that should be left at the end."""
+    """A folder of tables with work for every stage, and the texts that should be left."""
     chance, folder = random.Random(5), tmp_path_factory.mktemp("corpus")
     clean = {n: " ".join(words(chance, 120, 500)) for n in range(100)}
     # The insults and the address are made up for the test.

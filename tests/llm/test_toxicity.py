@@ -23,7 +23,8 @@ def best_segments(scores, start, end):
     a, b = max(spans, key=lambda s: (sum(scores[s[0] : s[1]]), s[0] - s[1]), default=(0, 0))
     if sum(scores[a:b]) <= 0:
         return []
-    return [*best_segments(scores, start, a), (a, b, sum(scores[a:b])), *best_segments(scores, b, end)]
+    best = (a, b, sum(scores[a:b]))
+    return [*best_segments(scores, start, a), best, *best_segments(scores, b, end)]
 
 
 @given(st.lists(st.integers(-5, 5), max_size=25))

@@ -56,7 +56,7 @@ DAMAGED = {
     "no WARC record": gzip.compress(b"something else"),
     "corrupt": resource(b"middle")[:-8] + bytes(8),
     "larger than": resource(bytes(2**21)),
-    "warc-payload-digest": compressed_record({"WARC-Payload-Digest": labelled_digest(b"")}, b"x", 6),
+    "payload-digest": compressed_record({"WARC-Payload-Digest": labelled_digest(b"")}, b"x", 6),
 }
 
 
