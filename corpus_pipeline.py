@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns they were given, with ``n_chars`` brought up to date where a text
-changed. What a stage does with null, empty, repeated or very long input is what its operator says.
+All but the last return the columns they were given, whatever their names, with ``n_chars`` brought
+up to date where texts change. Every stage works on whole texts of any length, takes null in any
+column, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -25,29 +26,47 @@ from tableferry.runtime import store_result
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents rejects."""
+    """Drop the documents that a model of the folder's labelled documents rejects.
+
+    Only the text decides, so repeated rows share their fate. Null and empty texts stay.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat earlier ones, and the documents that consisted of nothing else."""
+    """Remove lines that repeat earlier ones, and the documents that consisted of nothing else.
+
+    Null and empty texts stay. A null id comes last, and a hash of the text settles a tie in the id.
+    Rows equal in id and text count as one document.
+    """
     work = carry(docs, doc_id=F.col("doc_id"), text=F.col("text")).drop(carried(docs, "text"))
     emptied = (F.size("removed_lines") > 0) & ~whole_text().rlike(r"\S")
     return _measured(restore(drop_repeated_lines(work).where(~emptied), docs, text=F.col("text")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents whose five-word shingles are at least 80% the same."""
+    """Keep one of each group of documents whose five-word shingles are at least 80% the same.
+
+    The smallest id stays, null last, and a hash of the text settles a tie. Null and empty texts
+    form no group, but of any rows equal in id and text just one stays.
+    """
     return drop_near_copies(docs)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``<EMAIL>``."""
+    """Replace personal data by marks such as ``<EMAIL>``.
+
+    Every row is kept and treated on its own. Null and empty texts stay as they are.
+    """
     return _measured(redact_pii(docs, fit_pii(invented_examples(spark))))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece, with its ids, a place in a sequence."""
+    """Tokenize the documents and give each piece, with its ids, a place in a sequence.
+
+    Every row is a document, and a null or empty one is just its end token. Of the other columns,
+    only ``doc_id`` is returned.
+    """
     return pack_documents(docs, tokenizer_file())
 
 
