@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass
+from contextvars import ContextVar
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from itertools import groupby
-from threading import Event, Lock
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,9 @@ REPORT = """
 
 _TABLE = "TABLE"
 
+# Statuses wait so long for others to share their file. A run that is killed redoes that much work.
+LOG_EVERY_SECONDS = 60
+
 logger = logging.getLogger("tableferry")
 
 
@@ -62,6 +67,8 @@ class Step:
     method: str
     run: Callable[[], Outcome]
     provider: str | None = None
+    wave: int = 0
+    """Neighbouring steps of one wave do not need each other, and may be under way at once."""
 
     @property
     def identity(self) -> tuple[str, str, str]:
@@ -110,7 +117,7 @@ class RunLog:
             run.alias("run_no"),
             "*",
         )
-        keyed.write.saveAsTable(self.table, mode="append", partitionBy="request_id")
+        keyed.coalesce(1).write.saveAsTable(self.table, mode="append", partitionBy="request_id")
 
     def reject(self, spark: SparkSession, why: str) -> None:
         """Record a run that could not start, as a failure without an object."""
@@ -132,6 +139,54 @@ def describe_error(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 
 
+class Withdrawn(Exception):
+    """Tells a step that is under way that an earlier one has failed."""
+
+
+@dataclass
+class _Turn:
+    """A step's place in the line. It is over once the step and all before it have ended."""
+
+    over: Event = field(default_factory=Event)
+    stops_run: bool = True
+
+
+_TURN_BEFORE: ContextVar[_Turn | None] = ContextVar("turn of the step before", default=None)
+
+
+def await_turn() -> None:
+    """Wait for all earlier steps of the run, and raise ``Withdrawn`` if one has stopped it.
+
+    A step calls this before its first lasting change, and may do anything before that which it can
+    take back.
+    """
+    if _is_stopped(_TURN_BEFORE.get()):
+        raise Withdrawn
+
+
+def _is_stopped(turn: _Turn | None) -> bool:
+    return turn is not None and turn.over.wait() and turn.stops_run
+
+
+class _Statuses:
+    """The statuses of one run, which reach its log in few, large appends."""
+
+    def __init__(self, spark: SparkSession, log: RunLog | None, run_no: int):
+        self.all: list[dict[str, object]] = []
+        self._spark, self._log, self._run_no = spark, log, run_no
+        self._logged, self._logged_at = 0, time.monotonic()
+
+    def add(self, status: dict[str, object]) -> None:
+        self.all.append(status)
+        if time.monotonic() - self._logged_at >= LOG_EVERY_SECONDS:
+            self.flush()
+
+    def flush(self) -> None:
+        if self._log and (new := self.all[self._logged :]):
+            self._log.append(local_frame(self._spark, new, REPORT), self._run_no)
+        self._logged, self._logged_at = len(self.all), time.monotonic()
+
+
 def run_steps(
     spark: SparkSession,
     steps: Iterable[Step],
@@ -142,29 +197,38 @@ def run_steps(
 ) -> DataFrame:
     """Run the steps in order and return one status each. An error becomes a FAILED status.
 
-    No step starts after a failure, unless told to keep going. Up to ``parallel`` tables are under
-    way at once, so that small ones do not leave the cluster idle. With a log, each status is stored
-    as soon as it is known, and objects that the request has migrated before are skipped.
+    The run stops at the first failure, unless told to keep going. Up to ``parallel`` steps copy and
+    verify at once, so that small tables do not leave the cluster idle, but they take effect in
+    order: one that follows a failure is withdrawn and has no status. With a log, objects that the
+    request has migrated before are skipped.
     """
     runs, finished = log.progress(spark) if log else (0, set())
-    stopped, writing_log = Event(), Lock()
-
-    def run(step: Step) -> dict[str, object] | None:
-        if stopped.is_set():
-            return None
-        status = _attempt(step)
-        if status["status_code"] == FAILED and not keep_going:
-            stopped.set()
-        if log:
-            with writing_log:
-                log.append(local_frame(spark, [status], REPORT), runs + 1)
-        return status
-
-    pending = (step for step in steps if step.identity not in finished)
-    statuses = []
-    for are_tables, alike in groupby(pending, lambda step: _kind(step.object_type) == _TABLE):
-        statuses += concurrently(spark, run, alike, parallel if are_tables else 1)
-    return local_frame(spark, filter(None, statuses), REPORT)
+    pending = [step for step in steps if step.identity not in finished]
+    turns, statuses = [_Turn() for _ in pending], _Statuses(spark, log, runs + 1)
+    failed_at: list[int] = []
+
+    def run(place: int) -> None:
+        turn, before = turns[place], turns[place - 1] if place else None
+        token = _TURN_BEFORE.set(None if keep_going else before)
+        try:
+            if min(failed_at, default=place) < place:
+                return
+            status = _attempt(pending[place])
+            if stops := status["status_code"] == FAILED and not keep_going:
+                failed_at.append(place)
+            if not _is_stopped(before):
+                statuses.add(status)
+                turn.stops_run = stops
+        finally:
+            turn.over.set()
+            _TURN_BEFORE.reset(token)
+
+    try:
+        for _, places in groupby(range(len(pending)), lambda place: pending[place].wave):
+            concurrently(spark, run, places, parallel)
+    finally:
+        statuses.flush()
+    return local_frame(spark, statuses.all, REPORT)
 
 
 def _attempt(step: Step) -> dict[str, object]:

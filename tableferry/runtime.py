@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -22,6 +23,9 @@ from tableferry.names import SESSION_CATALOG, SchemaName, literal
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# How many partitions or files one statement, filter or round of calls names at most.
+GROUP_SIZE = 1000
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -176,6 +180,13 @@ def local_frame(
     return spark.createDataFrame(table, struct)
 
 
+def in_groups(items: Iterable[Item]) -> Iterator[list[Item]]:
+    """All items, in lists of bounded size."""
+    remaining = iter(items)
+    while group := list(islice(remaining, GROUP_SIZE)):
+        yield group
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:
