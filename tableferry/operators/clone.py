@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.names import LOAD_HISTORY_SUFFIX, NameList, ObjectName, Route
 from tableferry.operators import ddl
+from tableferry.operators.file_copy import table_files
 from tableferry.operators.incremental import refresh_clone
 from tableferry.operators.publish import Copy, Swap, check_folder, folder_for, fresh_rows, publish
-from tableferry.provenance import stamp, stamped_period
+from tableferry.provenance import stamp, stamped_period, went_to
 from tableferry.runs import Outcome, RunLog, Step, run_steps
-from tableferry.sources import storage
 from tableferry.sources.catalog import (
     TableDefinition,
     describe,
@@ -25,6 +25,7 @@ from tableferry.sources.catalog import (
 )
 from tableferry.sources.exports import MANAGED
 from tableferry.sources.formats import PLAIN_FILES
+from tableferry.sources.occupancy import Occupancy
 
 
 @dataclass(frozen=True)
@@ -56,10 +57,12 @@ def clone_tables(
     Clones are managed, or with a ``location`` external, each in a folder of its own name. Every
     copy is verified before its source is stamped, with ``compare_values`` down to every value, and
     the run stops at the first failure. With ``copy_files``, a table's files are copied as they are
-    where that is possible, which costs a fraction of writing its rows anew.
+    where that is possible, which costs a fraction of writing its rows anew. The status names the
+    method.
 
-    An existing target is replaced. If it is an earlier clone, only changed partitions are written,
-    and with ``trust_file_times`` those without a file newer than the last clone are not even read.
+    An existing target is replaced, but only once its successor has been verified. If the source's
+    stamp shows it to be an earlier clone, only changed partitions are written, and with
+    ``trust_file_times`` those without a file newer than the last clone are not even read.
     """
     route = Route.between(source_schema, target_catalog, target_schema)
     sources = discover(spark, route.source, tables, views=False)
@@ -77,12 +80,12 @@ def clone_steps(
     location: str | None = None,
 ) -> list[Step]:
     """One step per source. Names and folders are all checked here, before anything is written."""
-    steps = []
+    steps, occupancy = [], Occupancy(spark, route.source, route.target)
     for source, name in zip(sources, route.targets([table.name for table in sources], new_name)):
         folder = folder_for(spark, location, name) if location else None
         if folder:
             check_folder(spark, folder, sources, owners=[name, Swap(spark, name).staging])
-        run = partial(_clone, spark, source.name, name, folder, method)
+        run = partial(_clone, spark, source.name, name, folder, method, occupancy)
         steps.append(Step(source.object_type, source.name, name, "clone", run, source.provider))
     return steps
 
@@ -93,6 +96,7 @@ def _clone(
     name: ObjectName,
     folder: str | None,
     method: CloneMethod,
+    occupancy: Occupancy,
 ) -> Outcome:
     """Clone one table with the progress of its streams and loads, but without its comment."""
     began, source = datetime.now(UTC), describe(spark, source_name)
@@ -100,15 +104,16 @@ def _clone(
         ddl.modelled_on(source, name, folder), comment=None, properties=ddl.clone_properties(source)
     )
     rows = fresh_rows(spark, source.name)
-    copy = Copy(source, wanted, rows, method.compare_values, copy_files=method.copy_files)
+    copy = Copy(source, wanted, rows, method.compare_values)
     existing = find(spark, name)
-    if existing and _is_earlier_clone(existing, wanted) and not Swap(spark, name).is_interrupted():
+    if existing and _is_earlier_clone(existing, copy) and not Swap(spark, name).is_interrupted():
         outcome = _refresh(copy, existing, method.trust_file_times)
     else:
-        size = storage.size_in_bytes(spark, source.location)
-        action = "replace" if existing else "create"
-        outcome = Outcome.verified(publish(copy), "copied whole", action=action, source_bytes=size)
-    _clone_load_history(spark, source.name, name)
+        files = table_files(spark, source)
+        size, action = files.size_in_bytes(), "replace" if existing else "create"
+        published = publish(replace(copy, files=files) if method.copy_files else copy, occupancy)
+        outcome = Outcome.verified(*published, action=action, source_bytes=size)
+    _clone_load_history(spark, source.name, name, occupancy)
     stamp(spark, source.name, "cloned", name, f"{wanted.object_type.lower()} clone", began)
     return replace(outcome, status_text=outcome.status_text + ddl.withheld_note(source))
 
@@ -125,7 +130,9 @@ def _refresh(copy: Copy, existing: TableDefinition, trust_file_times: bool) -> O
     return Outcome.verified(rows, text, action="refresh")
 
 
-def _clone_load_history(spark: SparkSession, source: ObjectName, target: ObjectName) -> None:
+def _clone_load_history(
+    spark: SparkSession, source: ObjectName, target: ObjectName, occupancy: Occupancy
+) -> None:
     """Give the target the source's record of loaded files, or none if the source has none."""
     name = target.with_suffix(LOAD_HISTORY_SUFFIX)
     history = find(spark, source.with_suffix(LOAD_HISTORY_SUFFIX))
@@ -133,15 +140,20 @@ def _clone_load_history(spark: SparkSession, source: ObjectName, target: ObjectN
         properties = ddl.clone_properties(history) | helper_mark(target)
         wanted = replace(ddl.modelled_on(history, name, None), properties=properties)
         find_helper(spark, name, target)
-        publish(Copy(history, wanted, fresh_rows(spark, history.name)))
+        publish(Copy(history, wanted, fresh_rows(spark, history.name)), occupancy)
     elif (outdated := find(spark, name)) and outdated.serves:
         ddl.drop_table(spark, name)
 
 
-def _is_earlier_clone(existing: TableDefinition, wanted: TableDefinition) -> bool:
-    """Whether the target can be refreshed where it lies.
+def _is_earlier_clone(existing: TableDefinition, copy: Copy) -> bool:
+    """Whether the target came from this source and can be refreshed where it lies.
 
     A managed table without partitions would be written whole anyway, which a swap does more safely.
     """
-    is_worthwhile = bool(wanted.partition_columns) or wanted.object_type != MANAGED
-    return is_worthwhile and wanted.provider in PLAIN_FILES and existing.is_stored_like(wanted)
+    wanted = copy.target
+    return (
+        went_to(copy.source.properties, "cloned", existing.name)
+        and (bool(wanted.partition_columns) or wanted.object_type != MANAGED)
+        and wanted.provider in PLAIN_FILES
+        and existing.is_stored_like(wanted)
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tableferry.names import ObjectName, assignments, literal, name_tuple, quote
-from tableferry.provenance import STAMP_KEYS
+from tableferry.provenance import STAMP_KEYS, unstamped
 from tableferry.sources.catalog import TableDefinition
 from tableferry.sources.exports import EXTERNAL, MANAGED
 
@@ -62,6 +62,7 @@ def modelled_on(source: TableDefinition, name: ObjectName, location: str | None)
         location=location,
         options={key: value for key, value in source.options.items() if key.lower() != "path"},
         properties=user_properties(source),
+        comment=unstamped(source.comment),
     )
 
 
@@ -103,8 +104,8 @@ def _create_statement(table: TableDefinition, columns: StructType | None) -> str
         return "\n".join(clauses)
     if table.options:
         clauses.append(f"OPTIONS {assignments(table.options)}")
-    if table.partition_columns:
-        clauses.append(f"PARTITIONED BY {name_tuple(table.partition_columns)}")
+    if partitioning := [*map(quote, table.partition_columns), *table.transforms]:
+        clauses.append(f"PARTITIONED BY ({', '.join(partitioning)})")
     elif table.clustering_columns:
         clauses.append(f"CLUSTER BY {name_tuple(table.clustering_columns)}")
     if table.buckets:

@@ -18,14 +18,16 @@ from tableferry.names import (
     required,
 )
 from tableferry.operators import ddl
+from tableferry.operators.file_copy import table_files
 from tableferry.operators.publish import Copy, Swap, check_folder, folder_for, fresh_rows
 from tableferry.operators.register import Registration, register_steps
 from tableferry.provenance import STAMP_KEYS
 from tableferry.reconcile.verify import assert_copy
-from tableferry.runs import Outcome, RunLog, Step, run_steps
+from tableferry.runs import Outcome, RunLog, Step, await_turn, run_steps
 from tableferry.sources import catalog, session_catalog
 from tableferry.sources.catalog import TableDefinition
 from tableferry.sources.exports import EXTERNAL, MANAGED
+from tableferry.sources.occupancy import Occupancy
 
 # With one of these options or session settings, a scan passes over files that it cannot read.
 _LENIENT_READS = ("ignoreCorruptFiles", "ignoreMissingFiles")
@@ -59,6 +61,7 @@ def _convert(planned: Registration) -> Outcome:
     converted = replace(planned, source=replace(planned.source, object_type=EXTERNAL))
     if refusal := converted.refusal():
         return refusal
+    await_turn()
     if planned.source.object_type == MANAGED:
         session_catalog.mark_external(planned.spark, planned.source.name)
     return converted.apply()
@@ -80,8 +83,9 @@ def externalize_by_copy(
 
     Every value of a copy is verified before the original is touched, and the original is dropped
     last, so a complete table exists at every moment. Started again with the same parameters, an
-    interrupted run goes on where it stopped. Pause the tables' writers first. ``copy_files`` is as
-    for ``clone_tables``.
+    interrupted run goes on where it stopped. A table is refused if one of any schema has its
+    location in that table's folder. Pause the tables' writers first. ``copy_files`` is as for
+    ``clone_tables``.
     """
     schema = SchemaName.parse(source_schema, "source schema")
     root, suffix = required(location, "location"), required(staging_suffix, "staging suffix")
@@ -90,7 +94,7 @@ def externalize_by_copy(
     # A table that has lost its name in an interrupted swap is found through its helpers.
     present = catalog.describe_all(spark, schema, catalog.object_names(spark, schema))
     by_name = {table.name.name: table for table in present}
-    steps = []
+    steps, occupancy = [], Occupancy(spark, schema)
     for chosen in catalog.choose({t.serves or t.name.name for t in present}, tables, schema):
         swap = Swap(spark, schema.child(chosen), suffix, stage_in)
         table = by_name.get(chosen) or by_name.get(swap.retired.name)
@@ -98,24 +102,24 @@ def externalize_by_copy(
             continue
         folder = folder_for(spark, root, swap.name)
         if (table.object_type, table.location) != (EXTERNAL, folder):
-            others = [other for other in present if other.name != swap.staging]
-            _check_droppable(table, others)
+            _check_droppable(table, occupancy)
             _check_read_whole(spark, table)
-            check_folder(spark, folder, others, owners=[swap.staging])
+            if other := occupancy.overlapping(folder, besides=[swap.staging]):
+                raise ValueError(f"{folder} overlaps the files of {other}")
+            check_folder(spark, folder, [table], owners=[swap.staging])
         run = partial(_swap, swap, folder, copy_files)
         steps.append(Step(MANAGED, swap.name, swap.name, "swap", run, table.provider))
     return run_steps(spark, steps, log, parallel=parallel)
 
 
-def _check_droppable(table: TableDefinition, neighbours: list[TableDefinition]) -> None:
+def _check_droppable(table: TableDefinition, occupancy: Occupancy) -> None:
     """Refuse an original that is not managed, or with which more would go than its copy has."""
     if table.object_type != MANAGED:
         raise ValueError(f"{table.name} is not a managed table")
     if hidden := ddl.withheld_keys(table):
         raise ValueError(f"{table.name} would lose the hidden {', '.join(hidden)}")
-    for other in neighbours:
-        if other is not table and f"{other.location}/".startswith(f"{table.location}/"):
-            raise ValueError(f"dropping {table.name} would delete the files of {other.name}")
+    if other := occupancy.inside(table.location, besides=[table.name]):
+        raise ValueError(f"dropping {table.name} would delete the files of {other}")
 
 
 def _check_read_whole(spark: SparkSession, table: TableDefinition) -> None:
@@ -131,25 +135,30 @@ def external_copy(spark: SparkSession, name: ObjectName, folder: str) -> Copy:
     original = catalog.describe(spark, name)
     stamps = {key: value for key, value in original.properties.items() if key in STAMP_KEYS}
     wanted = replace(
-        ddl.modelled_on(original, name, folder), properties=ddl.clone_properties(original) | stamps
+        ddl.modelled_on(original, name, folder),
+        properties=ddl.clone_properties(original) | stamps,
+        comment=original.comment,
     )
     return Copy(original, wanted, fresh_rows(spark, name), compare_values=True)
 
 
 def _swap(swap: Swap, folder: str, copy_files: bool) -> Outcome:
     if swap.is_interrupted():
+        await_turn()
         return Outcome.verified(swap.finish(), "finished an interrupted swap", action="resume")
     copy = external_copy(swap.spark, swap.name, folder)
     if copy.source.object_type == EXTERNAL:
         swap.clear_marks()
         return Outcome("already external at this location", action="none")
-    reused = _verify_leftover(swap, copy)
+    reused, method = _verify_leftover(swap, copy), "copied by an earlier run"
     if not reused:
-        swap.prepare(replace(copy, copy_files=copy_files))
+        files = table_files(swap.spark, copy.source) if copy_files else None
+        method = swap.prepare(replace(copy, files=files))
+    await_turn()
     # The copy saw the files of its start. A writer that was not paused may have added some since.
     assert_copy(fresh_rows(swap.spark, swap.name), swap.spark.table(swap.staging.sql))
     swap.release_name()
-    text = f"moved to {folder}{ddl.withheld_note(copy.source)}"
+    text = f"moved to {folder}, {method}{ddl.withheld_note(copy.source)}"
     return Outcome.verified(swap.finish(), text, action="resume" if reused else "replace")
 
 

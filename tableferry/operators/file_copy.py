@@ -1,145 +1,167 @@
-"""Fill a clone by copying the source's files byte for byte, which decodes and encodes no row.
+"""Copy or move the files of a table as they are, which decodes and encodes no row.
 
-Spark finds the files and spreads them over its tasks. The tasks reach storage through Arrow, so
-they use the credentials of the executors' environment instead of Spark's Hadoop settings.
+Spark lists the files and spreads them over its tasks by size. The tasks reach storage through
+Arrow, so they use the credentials of the executors' environment instead of Spark's Hadoop settings.
 """
 
 from __future__ import annotations
 
-import logging
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from urllib import parse
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions import paths
 from tableferry.functions.aggregates import total
 from tableferry.names import SESSION_CATALOG, ObjectName
 from tableferry.operators import partitions
-from tableferry.runtime import scratch_scope, store
-from tableferry.sources import storage
+from tableferry.runtime import concurrently, in_groups, store
+from tableferry.sources import session_catalog, storage
 from tableferry.sources.catalog import TableDefinition, describe
 from tableferry.sources.formats import PLAIN_FILES
 
-# A file is copied by one task. Beyond this size, splitting it into rows is the faster way.
-LARGEST_FILE_BYTES = 2**30
-
-# The work that a task is given, and what opening a file counts for in it.
-_TASK_BYTES = 128 * 2**20
-_OPEN_COST_BYTES = 4 * 2**20
-
 _BUFFER_BYTES = 8 * 2**20
 
 # The schemes that Arrow knows by another name than Hadoop does.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-logger = logging.getLogger("tableferry")
 
+@dataclass(frozen=True)
+class TableFiles:
+    """One listing of the files that a table reads, or the ``obstacle`` to having one.
 
-def copy_table_files(source: TableDefinition, rows: DataFrame, target_name: ObjectName) -> bool:
-    """Copy the files behind ``rows``, a scan of the source, into an empty table stored like it.
+    Spark's scan of the listing packs files into tasks by their size, and gives a large one a task
+    of its own. ``path`` is relative to ``root``.
+    """
 
-    Returns False, with nothing written, if the table has to be copied row by row instead.
+    root: str = ""
+    listing: DataFrame | None = None
+    obstacle: str | None = None
+
+    def size_in_bytes(self) -> int | None:
+        """The size of all files; None if they are not known."""
+        if self.obstacle:
+            return None
+        return 0 if self.listing is None else self.listing.agg(total("size_bytes")).first()[0]
+
+
+def table_files(spark: SparkSession, table: TableDefinition) -> TableFiles:
+    """List the files of the table's registered partitions. No file is opened."""
+    if table.name.schema.catalog != SESSION_CATALOG or table.provider not in PLAIN_FILES:
+        return TableFiles(obstacle="it is not a plain file table")
+    folders = [table.location]
+    if table.partition_columns:
+        located = dict(session_catalog.partition_locations(spark, table))
+        if not all(_is_at_home(table, *partition) for partition in located.items()):
+            return TableFiles(obstacle="it has partitions outside their usual folders")
+        folders = list(located.values())
+    options = {key.lower(): value.lower() for key, value in table.options.items()}
+    listing = storage.list_folders(spark, folders, options.get("recursivefilelookup") == "true")
+    is_one_file = storage.is_file(spark, table.location)
+    root = table.location.rpartition("/")[0] if is_one_file else table.location
+    return TableFiles(root, None if listing is None else _relative(listing, root))
+
+
+def copy_table_files(
+    spark: SparkSession, files: TableFiles, provider: str | None, target_name: ObjectName
+) -> str | None:
+    """Copy the files into an empty table that is stored like theirs, whatever their sizes.
+
+    If that cannot be done, nothing is written and the reason is returned.
     """
-    spark = rows.sparkSession
+    if files.obstacle:
+        return files.obstacle
     target = describe(spark, target_name)
-    if not _holds_plain_files(source, target):
-        return _declined(source, "it or its target is not a plain file table")
+    finds_partitions = target.name.schema.catalog == SESSION_CATALOG or not target.partition_columns
+    if target.provider != provider or not target.location or not finds_partitions:
+        return "its target is not a plain file table"
     storage.make_folder(spark, target.location)
-    if not (_arrow_sees(source.location) and _arrow_sees(target.location)):
-        return _declined(source, "its storage can only be reached through Hadoop")
-
-    with scratch_scope():
-        files = store(
-            _files_read(source, rows),
-            work=total(F.col("size_bytes") + _OPEN_COST_BYTES),
-            oversized=F.count_if(F.col("size_bytes") > LARGEST_FILE_BYTES),
-            misplaced=F.count_if(F.col("relative_path").isNull()),
-        )
-        if files.figures["oversized"]:
-            return _declined(source, "it has a file too large for one task")
-        if files.figures["misplaced"]:
-            return _declined(source, "it has files outside the usual partition folders")
-        tasks = files.figures["work"] // _TASK_BYTES + 1
-        _transfer(files.rows.repartition(tasks, "relative_path"), source.location, target.location)
+    if files.listing is not None:
+        if not (_arrow_sees(files.root) and _arrow_sees(target.location)):
+            return "its storage can only be reached through Hadoop"
+        _transfer(files.listing, files.root, target.location)
     partitions.sync_with_storage(spark, target)
-    return True
-
+    return None
 
-def _declined(source: TableDefinition, reason: str) -> bool:
-    logger.info("%s is copied row by row, because %s", source.name, reason)
-    return False
 
+def files_under(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``path`` and the ``subfolder`` of each visible file under an existing folder.
 
-def _holds_plain_files(source: TableDefinition, target: TableDefinition) -> bool:
-    """Whether Spark can name the source's files, and the target finds those put in its folder."""
-    finds_partitions = target.name.schema.catalog == SESSION_CATALOG or not target.partition_columns
-    return (
-        source.name.schema.catalog == SESSION_CATALOG
-        and source.provider in PLAIN_FILES
-        and target.provider == source.provider
-        and target.location is not None
-        and finds_partitions
-    )
+    The listing is stored, so it can still be read once files have left the folder.
+    """
+    files = _relative(storage.list_folders(spark, [folder], recursive=True), folder)
+    return store(files.withColumn("subfolder", paths.parent(F.col("path")))).rows
 
 
-def _files_read(table: TableDefinition, rows: DataFrame) -> DataFrame:
-    """The files that a scan reads, which may be fewer or more than lie in the table's folder.
+def move_files(files: DataFrame, source_folder: str, target_folder: str) -> None:
+    """Rename each file, by its relative ``path``, within one file system. A task may run twice.
 
-    ``suffix`` is what follows the table's location in a file's path: nothing if the location is
-    the file itself. ``relative_path`` is null unless the file lies where its partition belongs.
+    Storage that only Hadoop can reach is beyond tasks, so there the application does it itself.
     """
-    file, path = rows.metadataColumn("_metadata"), F.col("path")
-    found = rows.select(file["file_path"], file["file_size"], partitions.partition_of_row(table))
-    segments = (
-        F.concat(F.lit(f"{name}="), F.ifnull(F.col("partition")[at], F.lit(partitions.NULL_FOLDER)))
-        for at, name in enumerate(table.partition_columns)
-    )
-    below = F.substr("suffix", F.lit(2))
-    is_at_home = path.startswith(f"{table.location}/") & (
-        _unescaped(paths.parent(below)) == F.concat_ws("/", *segments)
-    )
-    relative = F.when(path == table.location, paths.last_segment(path)).when(is_at_home, below)
-    return (
-        found.toDF("uri", "size_bytes", "partition")
-        .distinct()
-        .withColumn("path", _unescaped(F.col("uri")))
-        .withColumn("suffix", F.substr(path, F.lit(len(table.location) + 1)))
-        .select("suffix", relative.alias("relative_path"), "size_bytes")
-    )
-
-
-def _unescaped(text: Column) -> Column:
-    """The text without percent escapes. A plus sign stays, as it does in a path."""
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def _transfer(files: DataFrame, source_location: str, target_location: str) -> None:
+    spark = files.sparkSession
+    if not _arrow_sees(source_folder):
+        for group in in_groups(row.path for row in files.toLocalIterator()):
+            places = [(f"{source_folder}/{path}", f"{target_folder}/{path}") for path in group]
+            concurrently(spark, lambda pair: storage.move(spark, *pair), places, threads=32)
+        return
+    (system, source_root), (_, target_root) = map(_arrow_path, (source_folder, target_folder))
+
+    def move(path: str) -> None:
+        final = f"{target_root}/{path}"
+        system.create_dir(final.rpartition("/")[0])
+        try:
+            system.move(f"{source_root}/{path}", final)
+        except OSError:
+            if system.get_file_info(final).type != FileType.File:
+                raise
+
+    _for_each_path(files, move)
+
+
+def _relative(listing: DataFrame, root: str) -> DataFrame:
+    return listing.select(F.substr("file_uri", F.lit(len(root) + 2)).alias("path"), "size_bytes")
+
+
+def _is_at_home(table: TableDefinition, values: partitions.Partition, location: str) -> bool:
+    """Whether a partition lies where one with its values would be looked for."""
+    pairs = zip(table.partition_columns, values)
+    usual = [f"{name}={value or partitions.NULL_FOLDER}" for name, value in pairs]
+    return list(map(parse.unquote, location.removeprefix(f"{table.location}/").split("/"))) == usual
+
+
+def _transfer(files: DataFrame, source_folder: str, target_folder: str) -> None:
     """Copy each file under a hidden name and then rename it, so a task may die or run twice."""
-    source, source_root = _arrow_path(source_location)
-    target, target_root = _arrow_path(target_location)
+    (source, source_root), (target, target_root) = map(_arrow_path, (source_folder, target_folder))
+
+    def copy(path: str) -> None:
+        final = f"{target_root}/{path}"
+        folder = final.rpartition("/")[0]
+        unfinished = f"{folder}/.{uuid.uuid4().hex}"
+        target.create_dir(folder)
+        with (
+            source.open_input_stream(f"{source_root}/{path}", compression=None) as old,
+            target.open_output_stream(unfinished, compression=None) as new,
+        ):
+            shutil.copyfileobj(old, new, _BUFFER_BYTES)
+        target.move(unfinished, final)
+
+    _for_each_path(files, copy)
+
 
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _for_each_path(files: DataFrame, action: Callable[[str], None]) -> None:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file in batch.to_pylist():
-                final = f"{target_root}/{file['relative_path']}"
-                folder = final.rpartition("/")[0]
-                unfinished = f"{folder}/.{uuid.uuid4().hex}"
-                target.create_dir(folder)
-                with (
-                    source.open_input_stream(source_root + file["suffix"], compression=None) as old,
-                    target.open_output_stream(unfinished, compression=None) as new,
-                ):
-                    shutil.copyfileobj(old, new, _BUFFER_BYTES)
-                target.move(unfinished, final)
+            for path in batch["path"].to_pylist():
+                action(path)
             yield batch
 
-    files.mapInArrow(copy, files.schema).write.format("noop").mode("append").save()
+    files.select("path").mapInArrow(run, "path string").write.format("noop").mode("append").save()
 
 
 def _arrow_path(location: str) -> tuple[FileSystem, str]:

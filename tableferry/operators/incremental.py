@@ -1,10 +1,14 @@
-"""Bring an existing copy up to date by writing only what differs: by partition or by key."""
+"""Bring an existing copy up to date by writing only what differs: by partition or by key.
+
+The new rows of all changed partitions are staged and verified before the first old one is touched.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +17,14 @@ from tableferry.errors import MigrationError
 from tableferry.functions.rows import columns, same_key
 from tableferry.names import ObjectName
 from tableferry.operators import partitions
-from tableferry.operators.partitions import Partition
+from tableferry.operators.partitions import StagedRows, in_partitions, partition_groups
 from tableferry.operators.publish import Copy, fresh_rows
 from tableferry.provenance import Period
 from tableferry.reconcile.content import fingerprints
 from tableferry.reconcile.sides import per_side, stacked
 from tableferry.reconcile.verify import assert_copy, schema_difference
-from tableferry.runtime import scratch_scope, store
+from tableferry.runs import await_turn
+from tableferry.runtime import scoped_folder, scratch_scope, store
 from tableferry.sources import storage
 from tableferry.sources.catalog import TableDefinition, describe
 
@@ -58,15 +63,12 @@ def refresh_clone(
     if_changed = _action("added", "dropped", "rewritten")
     action = F.when(F.col("content_match"), "kept").otherwise(if_changed)
     changes = _stored_changes(compared, by, action)
+    touched = changes.where("_action != 'kept'").select(partitions.partition_of_row(target))
+
+    def renewed(chosen: Column) -> DataFrame:
+        return Copy(source, target, wanted.where(chosen)).arranged()
 
-    partition = partitions.partition_of_row(target)
-    changed = changes.where("_action != 'kept'").select(partition, "_action")
-    actions = {tuple(values): action for values, action in changed.collect()}
-    vanished = {values for values in actions if actions[values] == "dropped"}
-    if actions:
-        renewed = wanted.where(partitions.in_partitions(target, actions))
-        _replace(Copy(source, target, renewed), vanished)
-    return _update(changes, len(actions) - len(vanished), _verify(wanted, target, actions))
+    return _update(changes, wanted, target, _exchange(wanted, target, touched, renewed))
 
 
 def _compare_touched(
@@ -90,10 +92,12 @@ def _compare_touched(
         .drop("_new_rows")
     ).rows
     doubtful = overview.where("NOT content_match").select(partitions.partition_of_row(table))
-    chosen = partitions.in_partitions(table, {tuple(row[0]) for row in doubtful.collect()})
-    exact = fingerprints(wanted.where(chosen), held.where(chosen), table.partition_columns)
-    untouched = overview.where("content_match")
-    return untouched.unionByName(exact.where(chosen), allowMissingColumns=True)
+    compared = [overview.where("content_match")]
+    for group in partition_groups(doubtful):
+        chosen = in_partitions(table, group)
+        exact = fingerprints(wanted.where(chosen), held.where(chosen), table.partition_columns)
+        compared.append(store(exact.where(chosen).select(*columns(overview.columns))).rows)
+    return reduce(DataFrame.union, compared)
 
 
 def merge_changes(
@@ -110,30 +114,36 @@ def merge_changes(
     """
     source, target = describe(spark, source_table), describe(spark, target_table)
     wanted, held = _comparable_rows(spark, source, target)
-    differing = fingerprints(wanted, held, key).where("NOT content_match")
+    # One pass over both tables finds the keys that differ and the partitions in which they do.
+    in_detail = fingerprints(wanted, held, list(dict.fromkeys([*key, *target.partition_columns])))
+    where_unequal = F.when(~F.col("content_match"), partitions.partition_of_row(target))
+    differing = (
+        in_detail.groupBy(*columns(key))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("source_rows", "target_rows")),
+            F.collect_list(where_unequal).alias("_partitions"),
+        )
+        .where(F.size("_partitions") > 0)
+    )
     # Once stored, the keys have a known size, and Spark broadcasts them only if that is small.
-    changes = _stored_changes(differing, key, _action("insert", "delete", "replace"))
+    action = _action("insert", "delete", "replace")
+    found = _stored_changes(differing, [*key, "_partitions"], action)
+    changes, touched = found.drop("_partitions"), found.select(F.explode("_partitions")).distinct()
 
     def matching(rows: DataFrame, how: str) -> DataFrame:
         return rows.join(changes, same_key(rows, changes, key), how)
 
-    incoming, staying = matching(wanted, "left_semi"), matching(held, "left_anti")
-    gaining, losing, keeping = partitions.partitions_holding(
-        target, incoming, matching(held, "left_semi"), staying
-    )
-    touched, vanished = gaining | losing, losing - gaining - keeping
-    if touched:
-        kept = staying.where(partitions.in_partitions(target, touched))
-        # The filter changes no row, but lets the scan of the source skip all other partitions.
-        arriving = incoming.where(partitions.in_partitions(target, gaining))
-        merged = kept.unionByName(Copy(source, target, arriving).arranged())
-        _replace(Copy(target, target, merged), vanished)
-    return _update(changes, len(touched - vanished), _verify(wanted, target, touched))
+    def merged(chosen: Column) -> DataFrame:
+        arriving = Copy(source, target, matching(wanted.where(chosen), "left_semi")).arranged()
+        return matching(held.where(chosen), "left_anti").unionByName(arriving)
+
+    return _update(changes, wanted, target, _exchange(wanted, target, touched, merged))
 
 
-def _update(changes: DataFrame, partitions_written: int, rows: int) -> Update:
+def _update(changes: DataFrame, wanted: DataFrame, table: TableDefinition, written: int) -> Update:
     """The action gets its name last, since a table may have a column that is called so too."""
-    return Update(changes.withColumnRenamed("_action", "action"), partitions_written, rows)
+    rows = assert_copy(wanted, fresh_rows(wanted.sparkSession, table.name))
+    return Update(changes.withColumnRenamed("_action", "action"), written, rows)
 
 
 def _action(only_in_source: str, only_in_target: str, in_both: str) -> Column:
@@ -161,22 +171,36 @@ def _comparable_rows(
     return wanted, held
 
 
-def _replace(copy: Copy, vanished: set[Partition]) -> None:
-    """Write over the partitions to which the rows belong, and drop those left without rows."""
-    table = copy.target
-    if table.partition_columns:
-        partitions.overwrite(table, copy.arranged(), whole_table=False)
-        partitions.drop_partitions(copy.rows.sparkSession, table, vanished)
-        return
-    # Spark empties an unpartitioned table before it writes, so the rows are secured first.
-    with scratch_scope():
-        secured = store(copy.rows).rows
-        partitions.overwrite(table, Copy(table, table, secured).arranged(), whole_table=True)
-
+def _exchange(
+    wanted: DataFrame,
+    table: TableDefinition,
+    touched: DataFrame,
+    new_rows: Callable[[Column], DataFrame],
+) -> int:
+    """Give the touched partitions new rows and drop those that get none; count the written ones.
 
-def _verify(wanted: DataFrame, table: TableDefinition, touched: Collection[Partition]) -> int:
-    """Compare the touched partitions by value, since all others just were, and count the table."""
-    held = fresh_rows(wanted.sparkSession, table.name)
-    is_touched = partitions.in_partitions(table, touched)
-    assert_copy(wanted.where(is_touched), held.where(is_touched), compare_values=True)
-    return assert_copy(wanted, held)
+    ``new_rows`` takes a filter for some of the partitions. What it returns must equal their rows in
+    ``wanted`` in every value, once it has been through the table's format.
+    """
+    spark, written = wanted.sparkSession, 0
+    with scratch_scope():
+        stages = []
+        for group in partition_groups(touched):
+            chosen = in_partitions(table, group)
+            staged = StagedRows(spark, table, scoped_folder(spark).path)
+            staged.add(new_rows(chosen))
+            assert_copy(wanted.where(chosen), staged.read(), compare_values=True)
+            stages.append((group, staged))
+        await_turn()
+        for group, staged in stages:
+            rows = staged.read()
+            filled = set(group)
+            if table.partition_columns:
+                listed = rows.select(partitions.partition_of_row(table)).distinct()
+                filled = {tuple(values) for (values,) in listed.collect()}
+            whole_table = not table.partition_columns
+            arranged = Copy(table, table, rows).arranged()
+            partitions.overwrite(table, arranged, whole_table=whole_table)
+            partitions.drop_partitions(spark, table, set(group) - filled)
+            written += len(filled)
+    return written

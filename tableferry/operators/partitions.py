@@ -1,13 +1,14 @@
 """Select, replace and repair the partitions of a table.
 
-Only the values that name partitions are handled outside Spark's tasks, as the catalog does too.
+Only the values that name partitions are handled outside Spark's tasks, as the catalog does too, and
+no statement or filter names more than a bounded group of them.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
-from functools import reduce
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from threading import Lock
 from urllib.parse import unquote
 
@@ -15,19 +16,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions.rows import columns
-from tableferry.names import ObjectName, assignments, literal, quote
-from tableferry.runtime import concurrently, local_frame, settings
+from tableferry.names import SESSION_CATALOG, ObjectName, assignments, literal, quote
+from tableferry.runtime import concurrently, in_groups, local_frame, settings
 from tableferry.sources.catalog import TableDefinition, describe
-from tableferry.sources.formats import writer_options
+from tableferry.sources.exports import EXTERNAL
+from tableferry.sources.formats import PLAIN_FILES, writer_options
 from tableferry.sources.inventory import registered_partitions
+from tableferry.sources.storage import literal_path
 
 # What stands for null in the name of a partition folder.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# insertInto ignores the writer option for this mode, so the session has to carry it. The lock keeps
-# one thread from changing it under another, which would wipe partitions that were meant to stay.
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-_OVERWRITE_LOCK = Lock()
+# A file table takes its overwrite mode from the statement, unless a legacy setting has it ignore
+# such options. Other tables take it from the session. There the lock keeps one thread from changing
+# it under another, which would wipe partitions that were meant to stay.
+_IGNORES_OPTIONS = "spark.sql.legacy.readFileSourceTableCacheIgnoreOptions"
+_SESSION_MODE = "spark.sql.sources.partitionOverwriteMode"
+_SESSION_MODE_LOCK = Lock()
 
 Partition = tuple[str | None, ...]
 """The values of a table's partition columns, as text."""
@@ -49,13 +54,9 @@ def partition_of_folder(folder: str) -> Partition:
     return tuple(None if value == NULL_FOLDER else unquote(value) for value in values)
 
 
-def partitions_holding(table: TableDefinition, *frames: DataFrame) -> list[set[Partition]]:
-    """For each frame, the partitions of the table to which its rows belong, found in one job."""
-    tagged = [rows.select(F.lit(at), partition_of_row(table)) for at, rows in enumerate(frames)]
-    found = [set() for _ in frames]
-    for at, values in reduce(DataFrame.union, tagged).distinct().collect():
-        found[at].add(tuple(values))
-    return found
+def partition_groups(listed: DataFrame) -> Iterator[list[Partition]]:
+    """The partitions in a frame's only column, fetched and returned in groups of bounded size."""
+    return in_groups(tuple(values) for (values,) in listed.toLocalIterator())
 
 
 def in_partitions(table: TableDefinition, partitions: Collection[Partition]) -> Column:
@@ -80,44 +81,115 @@ def rebalanced(rows: DataFrame, table: TableDefinition) -> DataFrame:
     return rows.hint("rebalance", *columns(table.partition_columns))
 
 
+@dataclass(frozen=True)
+class StagedRows:
+    """Rows on their way into a table, held in a folder in its format and partitioning."""
+
+    spark: SparkSession
+    table: TableDefinition
+    folder: str
+
+    def add(self, rows: DataFrame) -> None:
+        """Write more rows, matching columns by name."""
+        declared = self.spark.table(self.table.name.sql).schema
+        provider, options = self._format
+        files = rows.select(*columns(declared.names)).to(declared).write
+        files = files.options(**writer_options(provider, options), **options)
+        files.save(self.folder, provider, "append", list(self.table.partition_columns))
+
+    def read(self) -> DataFrame:
+        """The rows as the table would give them back."""
+        provider, options = self._format
+        declared = self.spark.table(self.table.name.sql).schema
+        reader = self.spark.read.options(**options)
+        return reader.load(literal_path(self.folder), provider, declared)
+
+    @property
+    def _format(self) -> tuple[str, dict[str, str]]:
+        if self.table.provider not in PLAIN_FILES:
+            return "parquet", {}
+        options = {key: value for key, value in self.table.options.items() if key.lower() != "path"}
+        return self.table.provider, options
+
+
 def append(table: TableDefinition, rows: DataFrame) -> None:
     """Add the rows to the table, matching columns by name."""
-    _insert(table, rows, overwrite=False)
+    _insert("INTO", table, rows, {})
 
 
 def overwrite(table: TableDefinition, rows: DataFrame, *, whole_table: bool) -> None:
     """Replace all rows of the table, or only the partitions to which the new rows belong."""
-    mode = "static" if whole_table else "dynamic"
-    with _OVERWRITE_LOCK, settings(rows.sparkSession, {_OVERWRITE_MODE: mode}):
-        _insert(table, rows, overwrite=True)
+    _overwrite(table, rows, "static" if whole_table else "dynamic")
 
 
-def _insert(table: TableDefinition, rows: DataFrame, overwrite: bool) -> None:
+def _overwrite(
+    table: TableDefinition, rows: DataFrame, mode: str, only: Partition | None = None
+) -> None:
+    spark = rows.sparkSession
+    is_file_table = table.name.schema.catalog == SESSION_CATALOG and table.provider in PLAIN_FILES
+    if is_file_table and spark.conf.get(_IGNORES_OPTIONS).lower() == "false":
+        _insert("OVERWRITE", table, rows, {"partitionOverwriteMode": mode}, only)
+        return
+    with _SESSION_MODE_LOCK, settings(spark, {_SESSION_MODE: mode}):
+        _insert("OVERWRITE", table, rows, {}, only)
+
+
+def _insert(
+    verb: str,
+    table: TableDefinition,
+    rows: DataFrame,
+    options: dict[str, str],
+    only: Partition | None = None,
+) -> None:
     """Insert the rows in the table's column order. Only the statement passes options on."""
     spark = rows.sparkSession
-    ordered = rows.select(*columns(spark.table(table.name.sql).columns))
-    if options := writer_options(table.provider, table.options):
-        into = f"{'OVERWRITE' if overwrite else 'INTO'} {table.name.sql}"
-        spark.sql(f"INSERT {into} WITH {assignments(options)} TABLE {{rows}}", rows=ordered)
-    else:
-        ordered.write.insertInto(table.name.sql, overwrite)
+    fixed = table.partition_columns if only else ()
+    names = [name for name in spark.table(table.name.sql).columns if name not in fixed]
+    clauses = [f"INSERT {verb} {table.name.sql}"]
+    if options := writer_options(table.provider, table.options) | options:
+        clauses.append(f"WITH {assignments(options)}")
+    if only:
+        clauses.append(_spec(table, only))
+    statement = " ".join(clauses).replace("{", "{{").replace("}", "}}")
+    spark.sql(statement + " TABLE {rows}", rows=rows.select(*columns(names)))
 
 
 def add_partitions(
     spark: SparkSession, table: TableDefinition, folders: Mapping[Partition, str]
 ) -> None:
     """Register partitions at their folders, unless the table has them already."""
-    if folders and table.has_catalog_partitions:
-        listed = (f"{_spec(table, key)} LOCATION {literal(path)}" for key, path in folders.items())
+    for group in in_groups(folders.items() if table.has_catalog_partitions else ()):
+        listed = (f"{_spec(table, key)} LOCATION {literal(path)}" for key, path in group)
         spark.sql(f"ALTER TABLE {table.name.sql} ADD IF NOT EXISTS {' '.join(listed)}")
 
 
+def point_partitions(
+    spark: SparkSession, table: TableDefinition, folders: Mapping[Partition, str]
+) -> None:
+    """Have readers find each partition in its folder, from one moment to the next."""
+
+    def point(partition: Partition) -> None:
+        place = f"{_spec(table, partition)} SET LOCATION {literal(folders[partition])}"
+        spark.sql(f"ALTER TABLE {table.name.sql} {place}")
+
+    add_partitions(spark, table, folders)
+    concurrently(spark, point, folders)
+
+
 def drop_partitions(
-    spark: SparkSession, table: TableDefinition, partitions: Collection[Partition]
+    spark: SparkSession, table: TableDefinition, partitions: Iterable[Partition]
 ) -> None:
-    """Take partitions out of a table. As with DROP TABLE, only a managed table loses the files."""
-    if partitions:
-        listed = ", ".join(_spec(table, partition) for partition in partitions)
+    """Take partitions out of a table, with their rows.
+
+    An external table keeps the files of a dropped partition, and a repair would bring it back. So
+    there each partition is first overwritten with no rows.
+    """
+    for group in in_groups(partitions):
+        if table.object_type == EXTERNAL:
+            nothing = spark.createDataFrame([], spark.table(table.name.sql).schema).limit(0)
+            for partition in group:
+                _overwrite(table, nothing, "static", partition)
+        listed = ", ".join(_spec(table, partition) for partition in group)
         spark.sql(f"ALTER TABLE {table.name.sql} DROP IF EXISTS {listed}")
 
 

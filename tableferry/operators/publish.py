@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import MigrationError, VerificationError
 from tableferry.functions.rows import columns, row_hash
-from tableferry.names import STAGING_SUFFIX, ObjectName, SchemaName
+from tableferry.names import SESSION_CATALOG, STAGING_SUFFIX, ObjectName, SchemaName
 from tableferry.operators import ddl, partitions
-from tableferry.operators.file_copy import copy_table_files
+from tableferry.operators.file_copy import TableFiles, copy_table_files, table_files
 from tableferry.reconcile.verify import Witness, assert_copy
+from tableferry.runs import await_turn
 from tableferry.sources import storage
 from tableferry.sources.catalog import (
     SERVES,
@@ -30,10 +31,13 @@ from tableferry.sources.catalog import (
 )
 from tableferry.sources.exports import EXTERNAL, MANAGED
 from tableferry.sources.formats import PLAIN_FILES, SELF_DESCRIBING, TEXT_FORMATS, check_columns_fit
+from tableferry.sources.occupancy import Occupancy
 
 # Set on a staging table once it has passed verification, until the swap is complete.
 VERIFIED_ROWS = "tableferry.verified_rows"
 
+BY_FILES, BY_ROWS = "copied file by file", "copied row by row"
+
 
 def fresh_rows(spark: SparkSession, name: ObjectName) -> DataFrame:
     """The rows of a table as they are on storage now, not as a cached listing has them."""
@@ -79,30 +83,46 @@ class Copy:
     compare_values: bool = False
     is_plain_scan: bool = True
     """Whether the rows still arrive file by file, as the source stores them."""
-    copy_files: bool = False
-    """Whether the source's files are to be copied as they are, where that is possible."""
+    files: TableFiles | None = None
+    """If given, these files of the source are copied as they are, where that is possible."""
     witness: Witness | None = None
     """If given, the target is verified against what was written, not against a second read."""
 
     def declare(self, table: TableDefinition) -> None:
-        """Create the empty table. What a query happens never to leave null is no constraint."""
-        schema = self.rows.schema if self.is_plain_scan else self.rows.schema.toNullable()
-        check_columns_fit(table.provider, schema)
-        ddl.create_table(self.rows.sparkSession, table, schema)
+        """Create the empty table, or none if its catalog cannot hold the whole partitioning.
 
-    def fill(self, table: TableDefinition) -> None:
-        """Put the rows into the table that was just declared."""
+        What a query happens never to leave null is no constraint.
+        """
         spark = self.rows.sparkSession
+        schema = self.rows.schema if self.is_plain_scan else self.rows.schema.toNullable()
+        check_columns_fit(table.provider, schema)
+        ddl.create_table(spark, table, schema)
+        wanted = _partitioning(table)
+        if any(wanted) and _partitioning(describe(spark, table.name)) != wanted:
+            ddl.drop_table(spark, table.name)
+            raise MigrationError(f"{table.name.schema.catalog} cannot hold this partitioning")
+
+    def fill(self, table: TableDefinition) -> str:
+        """Put the rows into the table that was just declared, and say how that was done."""
+        spark, method = self.rows.sparkSession, BY_ROWS
         if table.provider not in PLAIN_FILES and not spark.table(table.name.sql).isEmpty():
             # Its options name a table of another system, which the source then has in common.
             raise MigrationError(f"a new {table.provider} table has no storage of its own")
-        if self.copy_files and copy_table_files(self.source, self.rows, table.name):
-            return
+        if self.files:
+            obstacle = copy_table_files(spark, self.files, self.source.provider, table.name)
+            if obstacle is None:
+                return BY_FILES
+            method = f"{BY_ROWS}, because {obstacle}"
         partitions.append(table, self._outgoing())
+        return method
 
-    def refill(self, table: TableDefinition) -> None:
-        """Put the rows into the table in place of those that a failed copy left in its folder."""
+    def refill(self, table: TableDefinition) -> str:
+        """Like ``fill``, but in place of the rows that an earlier table left in the folder."""
+        if self.files and not self.files.obstacle:
+            partitions.overwrite(table, self.rows.limit(0), whole_table=True)
+            return self.fill(table)
         partitions.overwrite(table, self._outgoing(), whole_table=True)
+        return BY_ROWS
 
     def verify(self, name: ObjectName) -> int:
         """Return the row count of the table, or raise if it does not hold the rows."""
@@ -140,6 +160,12 @@ class Copy:
         return self.witness.watch(self.arranged()) if self.witness else self.arranged()
 
 
+def _partitioning(table: TableDefinition) -> tuple[int, int, int]:
+    """What a catalog must not drop of a partitioning, however it spells the parts."""
+    buckets = table.buckets.count if table.buckets else 0
+    return len(table.partition_columns), buckets, len(table.transforms)
+
+
 @dataclass(frozen=True)
 class Swap:
     """The stages that put a new table under ``name``. Each is safe to repeat after a crash."""
@@ -168,7 +194,7 @@ class Swap:
         """Whether an earlier run had verified its copy and set the old table aside when it died."""
         return self.helper(self.retired) is not None
 
-    def stage(self, copy: Copy) -> None:
+    def stage(self, copy: Copy) -> str:
         """Write the copy under the staging name, in place of one that an earlier run left."""
         leftover = self.helper(self.staging)
         if copy.target.object_type == EXTERNAL:
@@ -179,24 +205,25 @@ class Swap:
         staging = replace(copy.target, name=self.staging, properties=properties)
         copy.declare(staging)
         if leftover and leftover.location == staging.location:
-            copy.refill(staging)
-        else:
-            copy.fill(staging)
+            return copy.refill(staging)
+        return copy.fill(staging)
 
     def verify(self, copy: Copy) -> None:
         """Check the staged copy, and note on it that it has passed."""
         rows = copy.verify(self.staging)
         ddl.set_properties(self.spark, self.staging, {VERIFIED_ROWS: str(rows)})
 
-    def prepare(self, copy: Copy) -> None:
-        """Stage and verify. A failed managed copy is dropped with its files.
+    def prepare(self, copy: Copy) -> str:
+        """Stage, verify and await the turn to publish. Returns how the copy was made.
 
-        A failed external copy keeps its staging entry, which entitles the next run to write over
-        the files. The library deletes nothing at a location that it was given.
+        A managed copy that fails or is withdrawn is dropped with its files. An external one keeps
+        its staging entry, which entitles the next run to write over the files.
         """
         try:
-            self.stage(copy)
+            method = self.stage(copy)
             self.verify(copy)
+            await_turn()
+            return method
         except Exception:
             failed = self.helper(self.staging)
             if failed and failed.object_type == MANAGED:
@@ -268,41 +295,103 @@ class Swap:
             partitions.sync_with_storage(self.spark, table)
 
 
-def publish(copy: Copy) -> int:
-    """Create or replace the copy's target, verify it, and return its row count.
+@dataclass(frozen=True)
+class _Detour(Swap):
+    """Frees the folder of an external table, by giving its name to a managed copy for a while.
+
+    The old table becomes the staging table of an ordinary swap, which may write over its rows.
+    """
+
+    suffix: str = "interim"
+
+    @property
+    def retired(self) -> ObjectName:
+        return Swap(self.spark, self.name).staging
+
+    def is_interrupted(self) -> bool:
+        return not self._is_name_taken() and self.helper(self.staging) is not None
+
+    def finish(self) -> int:
+        self.take_name()
+        table = describe(self.spark, self.name)
+        self._follow_files(table)
+        rows = fresh_rows(self.spark, self.name).count()
+        if rows != int(table.properties[VERIFIED_ROWS]):
+            raise VerificationError(f"{self.name} has {rows} rows, not those that were verified")
+        self.clear_marks()
+        return rows
+
+
+def publish(copy: Copy, occupancy: Occupancy) -> tuple[int, str]:
+    """Create or replace the copy's target and verify it. Returns its row count and the method.
 
     A failure leaves no half-written table under the name, and an existing table readable.
     """
     spark, name = copy.rows.sparkSession, copy.target.name
-    swap = Swap(spark, name)
-    if swap.is_interrupted():
-        swap.finish()
+    swap, detour = Swap(spark, name), _Detour(spark, name)
+    for unfinished in (swap, detour):
+        if unfinished.is_interrupted():
+            await_turn()
+            unfinished.finish()
     existing = find(spark, name)
     if existing is None and copy.target.object_type == MANAGED:
-        # Nothing to protect, and renaming a managed table would move every file once more.
-        copy.declare(copy.target)
-        try:
-            copy.fill(copy.target)
-            return copy.verify(name)
-        except Exception:
-            ddl.drop_table(spark, name)
-            raise
+        return _create_managed(copy)
     if existing:
-        _check_replaceable(existing, copy)
-    swap.prepare(copy)
+        _check_replaceable(existing, copy, occupancy)
+        if _holds_folder(existing, copy):
+            copy = _via_interim(detour, copy)
+    method = swap.prepare(copy)
     swap.release_name()
-    return swap.finish()
-
-
-def _check_replaceable(existing: TableDefinition, copy: Copy) -> None:
+    return swap.finish(), method
+
+
+def _create_managed(copy: Copy) -> tuple[int, str]:
+    """There is nothing to protect, and renaming a managed table would move every file once more."""
+    copy.declare(copy.target)
+    try:
+        method = copy.fill(copy.target)
+        rows = copy.verify(copy.target.name)
+        await_turn()
+        return rows, method
+    except Exception:
+        ddl.drop_table(copy.rows.sparkSession, copy.target.name)
+        raise
+
+
+def _via_interim(detour: _Detour, copy: Copy) -> Copy:
+    """Put a verified managed copy under the name, and return the copy from there to the folder."""
+    spark = detour.spark
+    managed = replace(copy.target, object_type=MANAGED, location=None)
+    method = detour.prepare(replace(copy, target=managed))
+    if detour.helper(detour.retired):
+        ddl.drop_table(spark, detour.retired)
+    detour.release_name()
+    detour.finish()
+    interim = describe(spark, detour.name)
+    files = table_files(spark, interim) if method == BY_FILES else None
+    rows = spark.table(interim.name.sql)
+    return Copy(interim, copy.target, rows, copy.compare_values, files=files)
+
+
+def _holds_folder(existing: TableDefinition, copy: Copy) -> bool:
+    is_same = existing.location is not None and existing.location == copy.target.location
+    return is_same and not storage.is_vacant(copy.rows.sparkSession, existing.location)
+
+
+def _check_replaceable(existing: TableDefinition, copy: Copy, occupancy: Occupancy) -> None:
+    """Refuse a replacement that would cost any other table, of whatever schema, its files."""
+    name, folder = existing.name, existing.location
     if existing.is_view:
-        raise MigrationError(f"{existing.name} is a view")
-    in_same_folder = existing.location and existing.location == copy.target.location
-    if in_same_folder and not storage.is_vacant(copy.rows.sparkSession, existing.location):
-        raise MigrationError(
-            f"{existing.name} cannot be replaced in its own folder; give it a new location"
-        )
-    if existing.object_type == MANAGED and existing.location:
+        raise MigrationError(f"{name} is a view")
+    if existing.object_type == MANAGED and folder:
         for table in (copy.source, copy.target):
-            if table.location and storage.overlap(existing.location, table.location):
-                raise MigrationError(f"dropping {existing.name} would delete {table.location}")
+            if table.location and storage.overlap(folder, table.location):
+                raise MigrationError(f"dropping {name} would delete {table.location}")
+        if other := occupancy.inside(folder, besides=[name]):
+            raise MigrationError(f"dropping {name} would delete the files of {other}")
+    elif _holds_folder(existing, copy):
+        if other := occupancy.overlapping(folder, besides=[name]):
+            raise MigrationError(f"{folder} overlaps the files of {other}")
+        are_files = existing.provider in PLAIN_FILES and copy.target.provider in PLAIN_FILES
+        if name.schema.catalog != SESSION_CATALOG or not are_files:
+            raise MigrationError(f"{name} cannot be replaced in its own folder; give it a new one")

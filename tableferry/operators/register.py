@@ -16,7 +16,16 @@ from tableferry.operators import ddl, partitions
 from tableferry.operators.publish import Swap, declare_over_files, fresh_rows
 from tableferry.provenance import stamp
 from tableferry.reconcile.verify import assert_copy
-from tableferry.runs import DRY_RUN_SUCCESS, FAILED, SUCCESS, Outcome, RunLog, Step, run_steps
+from tableferry.runs import (
+    DRY_RUN_SUCCESS,
+    FAILED,
+    SUCCESS,
+    Outcome,
+    RunLog,
+    Step,
+    await_turn,
+    run_steps,
+)
 from tableferry.runtime import local_frame
 from tableferry.sources.catalog import TableDefinition, discover, find, find_helper, helper_mark
 from tableferry.sources.exports import EXTERNAL
@@ -39,6 +48,7 @@ def sync_tables(
     tables: NameList = None,
     dry_run: bool = True,
     mounts: DataFrame | None = None,
+    stamp_comment: bool = False,
     parallel: int = 1,
     log: RunLog | None = None,
 ) -> DataFrame:
@@ -46,11 +56,12 @@ def sync_tables(
 
     A dry run, which is the default, changes nothing. It assesses every table, gives the ``reason``
     and counts the rows at stake. A real run verifies each table and stops at the first failure.
+    With ``stamp_comment``, a source's stamp also goes into the first line of its comment.
     """
     route = Route.between(source_schema, target_catalog, required(target_schema, "target schema"))
     sources = discover(spark, route.source, tables, views=False)
     work = Registration.assess if dry_run else Registration.apply
-    steps = register_steps(spark, route, sources, work, mounts)
+    steps = register_steps(spark, route, sources, work, mounts, stamp_comment=stamp_comment)
     return run_steps(spark, steps, log, keep_going=dry_run, parallel=parallel)
 
 
@@ -63,6 +74,7 @@ def align_tables(
     tables: NameList = None,
     target_table: str | None = None,
     mounts: DataFrame | None = None,
+    stamp_comment: bool = False,
     parallel: int = 1,
     log: RunLog | None = None,
 ) -> DataFrame:
@@ -70,10 +82,12 @@ def align_tables(
 
     A missing target is created. One whose format or columns have drifted is re-created if it is
     external, and refused otherwise. One in sync only has its partitions brought up to date.
+    ``stamp_comment`` is as for ``sync_tables``.
     """
     route = Route.between(source_schema, target_catalog, target_schema)
     sources = discover(spark, route.source, tables, views=False)
-    steps = register_steps(spark, route, sources, Registration.align, mounts, target_table)
+    work = Registration.align
+    steps = register_steps(spark, route, sources, work, mounts, target_table, stamp_comment)
     return run_steps(spark, steps, log, keep_going=True, parallel=parallel)
 
 
@@ -84,12 +98,14 @@ def register_steps(
     work: Callable[[Registration], Outcome],
     mounts: DataFrame | None = None,
     new_name: str | None = None,
+    stamp_comment: bool = False,
 ) -> list[Step]:
     """One step per source, which does ``work`` with its registration."""
     folders = reachable_paths(spark, (source.location for source in sources), mounts)
     steps = []
     for source, name in zip(sources, route.targets([table.name for table in sources], new_name)):
-        run = partial(work, Registration(spark, source, name, folders.get(source.location), mounts))
+        folder = folders.get(source.location)
+        run = partial(work, Registration(spark, source, name, folder, mounts, stamp_comment))
         steps.append(Step(source.object_type, source.name, name, "register", run, source.provider))
     return steps
 
@@ -112,6 +128,7 @@ class Registration:
     name: ObjectName
     folder: str | None
     mounts: DataFrame | None = None
+    stamp_comment: bool = False
 
     def refusal(self) -> Outcome | None:
         """The outcome for the first thing that stands in the way, if anything does."""
@@ -144,13 +161,13 @@ class Registration:
         wanted = ddl.modelled_on(self.source, self.name, self.folder)
         existing = find(self.spark, self.name)
         if existing and existing.is_stored_like(wanted):
-            partitions.sync_with_storage(self.spark, existing)
-            action, count = "none", self._complete(existing, rows)
+            action, count = "none", self._catch_up(existing, rows)
         elif existing:
             action, count = "recreate", self._recreate(wanted, rows)
         else:
             action, count = "create", self._create(wanted, rows)
-        stamp(self.spark, self.source.name, "synced", self.name, "registered over the same files")
+        how = "registration over the same files"
+        stamp(self.spark, self.source.name, "synced", self.name, how, in_comment=self.stamp_comment)
         text = f"registered over {self.folder}{ddl.withheld_note(self.source)}"
         return Outcome.verified(count, text, command_code=SUCCESS, action=action, reason="ready")
 
@@ -160,9 +177,18 @@ class Registration:
         reason = _drift(self.source, existing)
         if reason != "in_sync":
             return replace(self.apply(), reason=reason)
-        if existing.object_type == EXTERNAL:
+        count = None
+        if existing.object_type == EXTERNAL and existing.location == self.folder:
+            count = self._catch_up(existing, fresh_rows(self.spark, self.source.name))
+        elif existing.object_type == EXTERNAL:
             partitions.sync_with_storage(self.spark, existing)
-        return Outcome("format and columns are equal", action="none", reason=reason)
+        return Outcome.verified(count, "format and columns are equal", action="none", reason=reason)
+
+    def _catch_up(self, table: TableDefinition, rows: DataFrame) -> int:
+        """Give an earlier registration its source's present partitions, wherever they lie."""
+        await_turn()
+        partitions.sync_with_storage(self.spark, table)
+        return self._complete(table, rows)
 
     def _recreate(self, table: TableDefinition, rows: DataFrame) -> int:
         """Try the registration under a staging name first, so that a failure keeps the old one."""
@@ -177,7 +203,9 @@ class Registration:
     def _create(self, table: TableDefinition, rows: DataFrame) -> int:
         try:
             declare_over_files(table, rows)
-            return self._complete(table, rows)
+            count = self._complete(table, rows)
+            await_turn()
+            return count
         except Exception:
             ddl.drop_table(self.spark, table.name)
             raise

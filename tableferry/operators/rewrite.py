@@ -18,7 +18,8 @@ from tableferry.runs import Outcome, RunLog, Step, run_steps
 from tableferry.runtime import current_schema
 from tableferry.sources import storage
 from tableferry.sources.catalog import TableDefinition, discover
-from tableferry.sources.formats import with_lossless_defaults
+from tableferry.sources.formats import check_codec_fits, with_lossless_defaults
+from tableferry.sources.occupancy import Occupancy
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Overrides:
     options: Mapping[str, str] = field(default_factory=dict)
     """Replaces the source's options whole."""
     partition_by: Sequence[str] = ()
-    """Replaces the source's partitioning or clustering."""
+    """Replaces the source's whole partitioning or clustering."""
 
 
 def rewrite_table(
@@ -43,12 +44,15 @@ def rewrite_table(
     target_table: str | None = None,
     overrides: Overrides = Overrides(),
     location: str | None = None,
+    stamp_comment: bool = False,
     log: RunLog | None = None,
 ) -> DataFrame:
     """Rewrite one table and report its status. With a ``location`` the target is external there.
 
     Comment and properties are always the source's, and the location never is. The query runs once,
     and the target is verified against its result: by value too, if format or options have changed.
+    An existing target is replaced, also at its own location. With ``stamp_comment``, the source's
+    stamp also goes into the first line of its comment.
     """
     name = ObjectName.parse(source_table, "source table")
     route = Route.between(name.schema.sql, target_catalog, target_schema)
@@ -58,8 +62,10 @@ def rewrite_table(
     (target,) = route.targets([name], target_table)
     folder = storage.qualified(spark, location) if location else None
     if folder:
-        _check_folder(spark, folder, sources, target, log)
-    return run_steps(spark, [_step(spark, sources[0], target, folder, overrides)], log)
+        check_folder(spark, folder, sources, owners=[target, Swap(spark, target).staging])
+    occupancy = Occupancy(spark, route.source, route.target)
+    rewrite = _Rewrite(spark, overrides, stamp_comment, occupancy)
+    return run_steps(spark, [rewrite.step(sources[0], target, folder)], log)
 
 
 def rewrite_tables(
@@ -72,6 +78,7 @@ def rewrite_tables(
     target_table: str | None = None,
     overrides: Overrides = Overrides(),
     location: str | None = None,
+    stamp_comment: bool = False,
     parallel: int = 1,
     log: RunLog | None = None,
 ) -> DataFrame:
@@ -81,12 +88,14 @@ def rewrite_tables(
     route = Route.between(source_schema, target_catalog, target_schema)
     sources = discover(spark, route.source, tables, views=False)
     targets = route.targets([table.name for table in sources], target_table)
+    occupancy = Occupancy(spark, route.source, route.target)
+    rewrite = _Rewrite(spark, overrides, stamp_comment, occupancy)
     steps = []
     for source, target in zip(sources, targets):
         folder = folder_for(spark, location, target) if location else None
         if folder:
-            _check_folder(spark, folder, sources, target, log)
-        steps.append(_step(spark, source, target, folder, overrides))
+            check_folder(spark, folder, sources, owners=[target, Swap(spark, target).staging])
+        steps.append(rewrite.step(source, target, folder))
     return run_steps(spark, steps, log, parallel=parallel)
 
 
@@ -111,53 +120,48 @@ def with_storage_paths(
     )
 
 
-def _check_folder(
-    spark: SparkSession,
-    folder: str,
-    sources: list[TableDefinition],
-    target: ObjectName,
-    log: RunLog | None,
-) -> None:
-    """A rewrite needs a fresh folder, but a restart finds there the target that it has finished."""
-    finished = [target] if log else []
-    check_folder(spark, folder, sources, owners=[Swap(spark, target).staging, *finished])
-
-
-def _step(
-    spark: SparkSession,
-    source: TableDefinition,
-    target: ObjectName,
-    folder: str | None,
-    overrides: Overrides,
-) -> Step:
-    run = partial(_rewrite, spark, source, ddl.modelled_on(source, target, folder), overrides)
-    return Step(source.object_type, source.name, target, "rewrite", run, source.provider)
-
-
-def _rewrite(
-    spark: SparkSession, source: TableDefinition, inherited: TableDefinition, overrides: Overrides
-) -> Outcome:
-    rows = fresh_rows(spark, source.name)
-    if isinstance(overrides.query, str):
-        with current_schema(spark, source.name.schema):
-            rows = spark.sql(overrides.query)
-    elif overrides.query:
-        rows = overrides.query(rows)
-
-    wanted = _with_layout(inherited, rows.columns, overrides.partition_by)
-    recoded = bool(overrides.file_format or overrides.options)
-    if recoded:
-        provider = (overrides.file_format or source.provider).strip().lower()
-        # A Hive table's options name the classes that read it, and mean nothing to other formats.
-        kept = {} if source.provider == "hive" and provider != "hive" else wanted.options
-        options = with_lossless_defaults(provider, overrides.options or kept)
-        wanted = replace(wanted, provider=provider, options=options)
-
-    stored = _as_stored(rows, wanted.partition_columns)
-    copy = Copy(source, wanted, stored, recoded, is_plain_scan=not overrides.query)
-    count = publish(copy.witnessed())
-    stamp(spark, source.name, "upgraded", wanted.name, f"rewrite as {wanted.provider}")
-    return Outcome.verified(count, f"rewritten as {wanted.provider}{ddl.withheld_note(source)}")
+@dataclass(frozen=True)
+class _Rewrite:
+    """What the tables of one run have in common."""
+
+    spark: SparkSession
+    overrides: Overrides
+    stamp_comment: bool
+    occupancy: Occupancy
+
+    @property
+    def _recodes(self) -> bool:
+        return bool(self.overrides.file_format or self.overrides.options)
+
+    def step(self, source: TableDefinition, target: ObjectName, folder: str | None) -> Step:
+        """The step for one table. Its format and options are checked here, before any step runs."""
+        wanted = ddl.modelled_on(source, target, folder)
+        if self._recodes:
+            provider = (self.overrides.file_format or source.provider).strip().lower()
+            # A Hive table's options name the classes that read it, and mean nothing to others.
+            kept = {} if source.provider == "hive" and provider != "hive" else wanted.options
+            options = with_lossless_defaults(provider, self.overrides.options or kept)
+            check_codec_fits(provider, options)
+            wanted = replace(wanted, provider=provider, options=options)
+        run = partial(self._run, source, wanted)
+        return Step(source.object_type, source.name, target, "rewrite", run, source.provider)
+
+    def _run(self, source: TableDefinition, inherited: TableDefinition) -> Outcome:
+        spark, query = self.spark, self.overrides.query
+        rows = fresh_rows(spark, source.name)
+        if isinstance(query, str):
+            with current_schema(spark, source.name.schema):
+                rows = spark.sql(query)
+        elif query:
+            rows = query(rows)
+
+        wanted = _with_layout(inherited, rows.columns, self.overrides.partition_by)
+        stored = _as_stored(rows, wanted.partition_columns)
+        copy = Copy(source, wanted, stored, self._recodes, is_plain_scan=not query)
+        count, _ = publish(copy.witnessed(), self.occupancy)
+        how = f"rewrite as {wanted.provider}"
+        stamp(spark, source.name, "upgraded", wanted.name, how, in_comment=self.stamp_comment)
+        return Outcome.verified(count, f"rewritten as {wanted.provider}{ddl.withheld_note(source)}")
 
 
 def _with_layout(
@@ -172,9 +176,8 @@ def _with_layout(
     if unknown := [name for name in partition_by if name.lower() not in spelling]:
         raise ValueError(f"cannot partition by {', '.join(unknown)}: no such column")
     if partition_by:
-        return replace(
-            table, partition_columns=present(partition_by), clustering_columns=(), buckets=None
-        )
+        plain = replace(table, clustering_columns=(), buckets=None, transforms=())
+        return replace(plain, partition_columns=present(partition_by))
     bucketed = (*table.buckets.columns, *table.buckets.sorted_by) if table.buckets else ()
     return replace(
         table,

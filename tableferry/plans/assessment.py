@@ -12,7 +12,7 @@ from tableferry.functions.sqltext import first_match
 from tableferry.names import TARGET_CATALOG
 from tableferry.plans.locations import with_folder
 from tableferry.plans.storage import folder_totals
-from tableferry.provenance import VERBS
+from tableferry.provenance import COMMENT_STAMPS, VERBS
 from tableferry.runs import FAILED, SUCCESS
 from tableferry.sources.exports import (
     EXTERNAL,
@@ -26,9 +26,6 @@ from tableferry.sources.exports import (
     tables_of,
 )
 
-# How older tools began the table comment that stood in for a stamp.
-COMMENT_STAMPS = {"upgraded": "Upgraded to", "synced": "Synced to"}
-
 
 def schema_assessment(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per source schema, its objects by kind and how many of them the target already has."""

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from tableferry.names import ObjectName, assignments
+from tableferry.names import ObjectName, assignments, literal
+from tableferry.sources.catalog import describe
 
 # The verbs of the stamps that a clone, a rewrite and a registration leave.
 VERBS = ("cloned", "upgraded", "synced")
 STAMP_KEYS = frozenset(f"{verb}_{part}" for verb in VERBS for part in ("to", "by", "at", "type"))
 
+# How a stamp starts in a comment. A clone leaves none there.
+COMMENT_STAMPS = {"upgraded": "Upgraded to", "synced": "Synced to"}
+_COMMENT_STAMP = re.compile(rf"(?:{'|'.join(COMMENT_STAMPS.values())}) \S+ by \S+ at .*? via .*\n?")
+
 
 class Period(NamedTuple):
     """When a copy began to read its source, and when it had been verified."""
@@ -29,8 +35,14 @@ def stamp(
     target: ObjectName,
     how: str,
     began: datetime | None = None,
+    *,
+    in_comment: bool = False,
 ) -> None:
-    """Set ``<verb>_to``, ``_by``, ``_at`` and ``_type`` on the source. Its comment stays."""
+    """Set ``<verb>_to``, ``_by``, ``_at`` and ``_type`` on the source.
+
+    With ``in_comment`` the same facts also become the first line of its comment, in place of an
+    earlier such line. The rest of the comment stays.
+    """
     facts = {
         f"{verb}_to": str(target),
         f"{verb}_by": spark.sql("VALUES (current_user())").collect()[0][0],
@@ -39,7 +51,26 @@ def stamp(
     }
     if began:
         facts[_began_key(verb)] = began.isoformat(sep=" ")
+        facts[_target_key(verb)] = str(target).encode().hex()
     spark.sql(f"ALTER TABLE {source.sql} SET TBLPROPERTIES {assignments(facts)}")
+    if in_comment:
+        user, time = facts[f"{verb}_by"], facts[f"{verb}_at"]
+        line = f"{COMMENT_STAMPS[verb]} {target} by {user} at {time} via {how}"
+        comment = "\n".join(filter(None, [line, unstamped(describe(spark, source).comment)]))
+        spark.sql(f"COMMENT ON TABLE {source.sql} IS {literal(comment)}")
+
+
+def unstamped(comment: str | None) -> str | None:
+    """A table's comment as it was before a stamp was put in front of it."""
+    found = _COMMENT_STAMP.match(comment or "")
+    return (comment[found.end() :] or None) if found else comment
+
+
+def went_to(properties: Mapping[str, str], verb: str, target: ObjectName) -> bool:
+    """Whether a table's stamp names ``target``, even if the catalog hides that name as a secret."""
+    if f"{verb}_to" in properties:
+        return properties[f"{verb}_to"] == str(target)
+    return properties.get(_target_key(verb)) == str(target).encode().hex()
 
 
 def stamped_period(properties: Mapping[str, str], verb: str, target: ObjectName) -> Period | None:
@@ -50,8 +81,12 @@ def stamped_period(properties: Mapping[str, str], verb: str, target: ObjectName)
     except ValueError:
         return None
     has_zones = all(moment.tzinfo for moment in period)
-    return period if has_zones and properties.get(f"{verb}_to") == str(target) else None
+    return period if has_zones and went_to(properties, verb, target) else None
 
 
 def _began_key(verb: str) -> str:
     return f"tableferry.{verb}_began"
+
+
+def _target_key(verb: str) -> str:
+    return f"tableferry.{verb}_target"

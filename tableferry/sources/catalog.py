@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -12,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tableferry.errors import MigrationError
-from tableferry.names import NameList, ObjectName, SchemaName, name_list
+from tableferry.names import NameList, ObjectName, SchemaName, name_list, quote, unquote
 from tableferry.runtime import concurrently
 from tableferry.sources.exports import MANAGED, VIEW
 from tableferry.sources.formats import SELF_DESCRIBING
@@ -72,6 +73,8 @@ class TableDefinition:
     partition_columns: tuple[str, ...] = ()
     clustering_columns: tuple[str, ...] = ()
     buckets: Buckets | None = None
+    transforms: tuple[str, ...] = ()
+    """Partitioning other than by plain columns or buckets, such as ``days(seen)``."""
     options: Mapping[str, str] = field(default_factory=dict)
     properties: Mapping[str, str] = field(default_factory=dict)
     comment: str | None = None
@@ -101,7 +104,7 @@ class TableDefinition:
     def is_stored_like(self, other: TableDefinition) -> bool:
         """Whether columns, format, options, layout and, if it is external, the folder are equal."""
         parts = ["object_type", "columns", "provider", "options"]
-        parts += ["partition_columns", "clustering_columns", "buckets"]
+        parts += ["partition_columns", "clustering_columns", "buckets", "transforms"]
         parts += [] if self.object_type == MANAGED else ["location"]
         return all(getattr(self, part) == getattr(other, part) for part in parts)
 
@@ -117,6 +120,11 @@ def helper_mark(served: ObjectName) -> dict[str, str]:
     return {SERVES: served.name.encode().hex()}
 
 
+def schema_names(spark: SparkSession, catalog: str) -> list[str]:
+    """The names of a catalog's schemas."""
+    return [unquote(row[0]) for row in spark.sql(f"SHOW SCHEMAS IN {quote(catalog)}").collect()]
+
+
 def object_names(spark: SparkSession, schema: SchemaName) -> list[str]:
     """The names of the schema's persistent tables and views, in order."""
     if not spark.catalog.databaseExists(schema.sql):
@@ -126,8 +134,13 @@ def object_names(spark: SparkSession, schema: SchemaName) -> list[str]:
 
 
 def choose(available: Iterable[str], listed: NameList, owner: SchemaName | str) -> list[str]:
-    """The listed names, or all available ones if none is listed. Unknown names are an error."""
+    """The listed names, or all available ones for None or blank text.
+
+    Unknown names are an error, and so is a list that holds no name: it must never mean "all".
+    """
     names = name_list(listed)
+    if not names and listed is not None and (not isinstance(listed, str) or listed.strip()):
+        raise ValueError(f"the list {listed!r} holds no name")
     if unknown := sorted(set(names) - set(available)):
         raise ValueError(f"{owner} has no {', '.join(unknown)}")
     return names or sorted(available)
@@ -193,6 +206,7 @@ def printed_facts(spark: SparkSession, name: ObjectName) -> dict[str, Any]:
         for key, value in properties.items()
         if key.startswith("option.")
     }
+    transformed = sections.get("# Partitioning", {}).values()
     labels = ("Type", "Provider", "Location", "Comment", "Owner")
     return {label.lower(): details[label] for label in labels if details.get(label)} | {
         "columns": [
@@ -204,7 +218,7 @@ def printed_facts(spark: SparkSession, name: ObjectName) -> dict[str, Any]:
             }
             for column in spark.table(name.sql).schema
         ],
-        "partition_columns": list(sections.get("# Partition Information", ())),
+        **_partitioning(sections.get("# Partition Information") or transformed),
         "clustering_columns": list(sections.get("# Clustering Information", ())),
         "storage_properties": options,
         "table_properties": {
@@ -215,6 +229,26 @@ def printed_facts(spark: SparkSession, name: ObjectName) -> dict[str, Any]:
     }
 
 
+def _partitioning(parts: Iterable[str]) -> dict[str, Any]:
+    """Sort the parts of a printed partitioning into plain columns, buckets and other transforms."""
+
+    def names(listed: str | None) -> list[str]:
+        return [unquote(name) for name in re.findall(r"`(?:[^`]|``)+`|[^, ]+", listed or "")]
+
+    facts: dict[str, Any] = {"partition_columns": [], "transforms": []}
+    for part in parts:
+        bucket = re.fullmatch(r"bucket\((\d+), (.+)\)|sorted_bucket\((.+), (\d+), (.+)\)", part)
+        if bucket and "num_buckets" not in facts:
+            facts["num_buckets"] = int(bucket[1] or bucket[4])
+            facts["bucket_columns"] = names(bucket[2] or bucket[3])
+            facts["sort_columns"] = names(bucket[5])
+        elif re.fullmatch(r"\w+\(.*\)", part):
+            facts["transforms"].append(part)
+        else:
+            facts["partition_columns"].append(unquote(part))
+    return facts
+
+
 def _definition(name: ObjectName, facts: Mapping[str, Any]) -> TableDefinition:
     named = facts.get("provider", "")
     provider = named if "." in named else named.lower() or None  # A class name keeps its case.
@@ -243,6 +277,7 @@ def _definition(name: ObjectName, facts: Mapping[str, Any]) -> TableDefinition:
         partition_columns=listed("partition_columns"),
         clustering_columns=listed("clustering_columns"),
         buckets=buckets and Buckets(buckets, listed("bucket_columns"), listed("sort_columns")),
+        transforms=listed("transforms"),
         options=shown(options),
         properties=shown(properties),
         comment=facts.get("comment"),

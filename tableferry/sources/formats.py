@@ -39,6 +39,13 @@ LOSSLESS_OPTIONS = {
 # Those of them that only a writer needs: the files can still be read with the defaults.
 _WRITER_OPTIONS = {"json": _MICROSECONDS, "csv": _MICROSECONDS | _UNTRIMMED, "xml": _MICROSECONDS}
 
+# The compression codecs that Spark can write in each format, besides none.
+_CODECS = {
+    "parquet": ("brotli", "gzip", "lz4", "lz4_raw", "lzo", "snappy", "zstd"),
+    "orc": ("brotli", "lz4", "lzo", "snappy", "zlib", "zstd"),
+    **dict.fromkeys(TEXT_FORMATS, ("bzip2", "deflate", "gzip", "lz4", "snappy", "zstd")),
+}
+
 _UNSUPPORTED_TYPES = {"csv": (T.ArrayType, T.MapType, T.StructType, T.VariantType)}
 
 
@@ -62,3 +69,11 @@ def check_columns_fit(provider: str, schema: T.StructType) -> None:
     unsupported = _UNSUPPORTED_TYPES.get(provider, ())
     if unfit := [field.name for field in schema if isinstance(field.dataType, unsupported)]:
         raise ValueError(f"{provider} cannot hold the columns {', '.join(unfit)}")
+
+
+def check_codec_fits(provider: str, options: Mapping[str, str]) -> None:
+    """Refuse a codec of another format, such as one that a rewrite would inherit."""
+    codec = {key.lower(): value.lower() for key, value in options.items()}.get("compression")
+    is_known = any(codec in codecs for codecs in _CODECS.values())
+    if is_known and codec not in _CODECS.get(provider, [codec]):
+        raise ValueError(f"{provider} has no codec {codec}; give the option compression")

@@ -10,10 +10,10 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.names import NameList, SchemaName, quote
+from tableferry.names import NameList, SchemaName
 from tableferry.runtime import concurrently, local_frame
 from tableferry.sources import storage
-from tableferry.sources.catalog import TableDefinition, choose, discover
+from tableferry.sources.catalog import TableDefinition, choose, discover, schema_names
 from tableferry.sources.exports import OBJECTS, SCHEMA
 from tableferry.sources.routines import discover_functions
 
@@ -30,15 +30,19 @@ def inventory(
     *,
     views: bool | None = None,
     count_rows: bool = False,
+    list_partitions: bool = False,
 ) -> DataFrame:
     """One row per object of a schema, all or by name: only views, only tables, or both.
 
     With ``count_rows`` there is also a column ``row_count``, which takes a Spark job per object.
+    ``known_partitions`` is null unless ``list_partitions`` asks for these possibly long lists.
     """
 
     def record(table: TableDefinition) -> dict[str, object]:
-        size = {"row_count": spark.table(table.name.sql).count()} if count_rows else {}
-        return _record(spark, table) | size
+        return _record(table) | {
+            "row_count": spark.table(table.name.sql).count() if count_rows else None,
+            "known_partitions": registered_partitions(spark, table) if list_partitions else None,
+        }
 
     records = concurrently(spark, record, discover(spark, schema, names, views))
     return local_frame(spark, records, OBJECTS + (", row_count bigint" if count_rows else ""))
@@ -70,8 +74,7 @@ def _schema_records(spark: SparkSession, catalog: str, names: NameList) -> list[
             "storage_location": location,
         }
 
-    listed = [row[0].strip("`") for row in spark.sql(f"SHOW SCHEMAS IN {quote(catalog)}").collect()]
-    return concurrently(spark, record, choose(listed, names, catalog))
+    return concurrently(spark, record, choose(schema_names(spark, catalog), names, catalog))
 
 
 def export_catalog(
@@ -86,7 +89,8 @@ def export_catalog(
         raise ValueError(f"{path} is not empty")
     for itself in _schema_records(spark, catalog, schemas):
         schema = SchemaName(catalog, itself["schema_name"])
-        objects = inventory(spark, schema).unionByName(local_frame(spark, [itself], OBJECTS))
+        objects = inventory(spark, schema, list_partitions=True)
+        objects = objects.unionByName(local_frame(spark, [itself], OBJECTS))
         objects.hint("rebalance").write.parquet(path, mode="append")
     return spark.read.schema(OBJECTS).parquet(path)
 
@@ -120,7 +124,7 @@ def registered_partitions(spark: SparkSession, table: TableDefinition) -> list[s
     return [row[0] for row in spark.sql(f"SHOW PARTITIONS {table.name.sql}").collect()]
 
 
-def _record(spark: SparkSession, table: TableDefinition) -> dict[str, object]:
+def _record(table: TableDefinition) -> dict[str, object]:
     return {
         "full_name": f"{table.name.schema.name}.{table.name.name}",
         "schema_name": table.name.schema.name,
@@ -131,7 +135,6 @@ def _record(spark: SparkSession, table: TableDefinition) -> dict[str, object]:
         "column_defs": [asdict(column) for column in table.columns],
         "partition_columns": table.partition_columns,
         "clustering_columns": table.clustering_columns,
-        "known_partitions": registered_partitions(spark, table),
         "table_options": table.options,
         "table_properties": table.properties,
         "table_comment": table.comment,

@@ -1,16 +1,19 @@
-"""The two things for which Spark has no statement, done through its session catalog's JVM object.
+"""The few things for which Spark has no statement, done through its session catalog's JVM object.
 
 These calls are not public API and do not work over Spark Connect, so they are kept in one place.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from tableferry.errors import MigrationError
 from tableferry.names import SESSION_CATALOG, ObjectName
+from tableferry.sources.catalog import TableDefinition
 
 
 def mark_external(spark: SparkSession, table: ObjectName) -> None:
@@ -33,6 +36,26 @@ def function_resources(spark: SparkSession, function: ObjectName) -> tuple[tuple
     return tuple((item.resourceType().resourceType().upper(), item.uri()) for item in resources)
 
 
+def partition_locations(
+    spark: SparkSession, table: TableDefinition
+) -> Iterator[tuple[tuple[str | None, ...], str]]:
+    """The values and the folder of every registered partition, from one call to the metastore."""
+    name = table.name
+    listed = _metastore(spark, name).listPartitions(
+        name.schema.name, name.name, spark._jvm.scala.Option.empty()
+    )
+    for entry in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed):
+        values = tuple(map(entry.spec().apply, table.partition_columns))
+        location = unquote(entry.location().toString()).replace(":///", ":/", 1)
+        yield values, location.rstrip("/")
+
+
+def parameter_count(spark: SparkSession, parameters: str) -> int:
+    """The number of parameters that a SQL function's parameter list declares."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    return parser.parseRoutineParam(parameters).length() if parameters.strip() else 0
+
+
 def _metastore(spark: SparkSession, name: ObjectName) -> Any:
     if name.schema.catalog != SESSION_CATALOG:
         raise MigrationError(f"{name} is not in the session catalog")

@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_GLOB_CHARACTERS = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
 
-def list_files(spark: SparkSession, *folders: str) -> DataFrame:
+
+def list_files(spark: SparkSession, *folders: str, recursive: bool = True) -> DataFrame:
     """The visible files under the folders, shaped like an exported storage listing.
 
     No file is opened, and Spark spreads the listing of many folders over the cluster.
     """
     return (
         spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
+        .option("recursiveFileLookup", recursive)
         .load(list(folders))
         .select(
             F.col("path").alias("file_uri"),
@@ -26,6 +29,24 @@ def list_files(spark: SparkSession, *folders: str) -> DataFrame:
     )
 
 
+def list_folders(spark: SparkSession, folders: list[str], recursive: bool) -> DataFrame | None:
+    """``list_files`` for names that are no patterns and need not exist; None if none does."""
+    if not folders:
+        return None
+    try:
+        return list_files(spark, *map(literal_path, folders), recursive=recursive)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    filled = [literal_path(folder) for folder in folders if not is_vacant(spark, folder)]
+    return list_files(spark, *filled, recursive=recursive) if filled else None
+
+
+def literal_path(path: str) -> str:
+    """The path as a reader must be given it, so that no character counts as a pattern."""
+    return path.translate(_GLOB_CHARACTERS)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and without redundant slashes, as a catalog reports it."""
     system, location = _open(spark, path)
@@ -43,12 +64,10 @@ def is_vacant(spark: SparkSession, path: str) -> bool:
     return not system.exists(location) or not system.listStatusIterator(location).hasNext()
 
 
-def size_in_bytes(spark: SparkSession, path: str | None) -> int | None:
-    """The size of everything under a path; None if there is no such path."""
-    if path is None:
-        return None
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and is no folder."""
     system, location = _open(spark, path)
-    return system.getContentSummary(location).getLength() if system.exists(location) else None
+    return system.isFile(location)
 
 
 def relative_files(spark: SparkSession, folder: str) -> list[str]:

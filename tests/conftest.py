@@ -1,4 +1,5 @@
 import os
+from contextlib import closing
 
 import pytest
 from pyspark.sql import SparkSession
@@ -30,13 +31,23 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture
 def house(spark):
     """An empty source schema and an empty target schema."""
-    return Warehouse(spark)
+    with closing(Warehouse(spark)) as warehouse:
+        yield warehouse
+
+
+@pytest.fixture
+def next_door(spark):
+    """A second such pair of schemas."""
+    with closing(Warehouse(spark)) as warehouse:
+        yield warehouse
 
 
 @pytest.fixture(scope="session")

@@ -83,6 +83,19 @@ def crash(*_, **__):
     raise Crash("injected by the test")
 
 
+def die_at_call(patch, module, name, number):
+    """Let a function work until its call of the given number, counted from 1."""
+    function, calls = getattr(module, name), []
+
+    def counted(*arguments, **named):
+        calls.append(name)
+        if len(calls) == number:
+            raise Crash
+        return function(*arguments, **named)
+
+    patch.setattr(module, name, counted)
+
+
 class Warehouse:
     """Two fresh schemas. In names and SQL, ``$s`` stands for the source and ``$t`` the target."""
 
@@ -91,6 +104,9 @@ class Warehouse:
         self.source, self.target = scratch_schema(spark, "old"), scratch_schema(spark, "new")
         self.route = (spark, self.source.name, self.target.catalog, self.target.name)
 
+    def close(self) -> None:
+        self.sql("DROP SCHEMA IF EXISTS $s CASCADE", "DROP SCHEMA IF EXISTS $t CASCADE")
+
     def name(self, text: str) -> str:
         return text.replace("$s", self.source.name).replace("$t", self.target.name)
 

@@ -78,7 +78,7 @@ def test_the_plain_description_agrees_with_the_json_one(spark, house):
 def test_planning_reports_run_on_live_inventories(spark, house):
     house.create_loads(clauses="PARTITIONED BY (area)")
     house.create_loads("$t.loads", using="orc")
-    source = inventory(spark, house.source, count_rows=True)
+    source = inventory(spark, house.source, count_rows=True, list_partitions=True)
     target = inventory(spark, house.target).withColumn("full_name", F.lit(house.name("$s.loads")))
     files = list_files(spark, house.describe("$s.loads").location)
 

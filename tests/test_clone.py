@@ -4,10 +4,19 @@ from pathlib import Path
 
 import pytest
 
-from tableferry import MigrationError, RunLog, clone_tables, merge_changes, refresh_clone
+from tableferry import (
+    MigrationError,
+    RunLog,
+    clone_tables,
+    merge_changes,
+    refresh_clone,
+    repair_partitions,
+    runtime,
+)
+from tableferry.operators import ddl, partitions
 from tableferry.operators.publish import Copy, Swap
 from tableferry.sources.exports import read_table
-from tests.support import bag, crash, data_files, same_rows, statuses, succeeded
+from tests.support import bag, crash, data_files, die_at_call, same_rows, statuses, succeeded
 
 BY_AREA = "PARTITIONED BY (area)"
 
@@ -347,3 +356,79 @@ def test_updates_take_partition_columns_of_any_name_and_type(spark, house, kind,
     house.sql("INSERT INTO $t.loads SELECT 3, max(action) FROM $s.loads")
     assert merge_changes(spark, *names, key=["action"]).partitions_written == 1
     assert same_rows(house.table("$s.loads"), house.table("$t.loads"))
+
+
+@pytest.mark.parametrize("is_earlier_clone", [False, True])
+@pytest.mark.parametrize("is_external", [False, True])
+def test_a_copy_that_does_not_verify_leaves_a_target_of_the_same_layout_as_it_was(
+    house, monkeypatch, tmp_path, is_external, is_earlier_clone
+):
+    place = {"location": str(tmp_path)} if is_external else {}
+    house.create_loads(clauses=BY_AREA)
+    if is_earlier_clone:
+        succeeded(clone_tables(*house.route, **place))
+    else:
+        house.create_loads("$t.loads", BY_AREA + f" LOCATION '{tmp_path}/loads'" * is_external)
+    rows, files = bag(house.table("$t.loads")), house.files("$t.loads")
+    house.sql("INSERT INTO $s.loads VALUES (9, 9, 'north')")
+    monkeypatch.setattr(Copy, "arranged", lambda copy: copy.rows.where("id != 1"))
+
+    assert statuses(clone_tables(*house.route, **place)) == [("loads", "FAILED")]
+    assert (bag(house.table("$t.loads")), house.files("$t.loads")) == (rows, files)
+
+
+def test_a_repair_revives_no_partition_that_a_refresh_dropped(spark, house, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "GROUP_SIZE", 2)
+    house.create_loads(clauses=BY_AREA)
+    succeeded(clone_tables(*house.route, location=str(tmp_path)))
+    for value in ("NULL", "'sea/air=50%'", "'007'"):
+        house.sql(f"ALTER TABLE $s.loads DROP PARTITION (area = {value})")
+    house.sql("INSERT INTO $s.loads VALUES (8, 8, '{new}'), (9, 9, 'north')")
+
+    report = succeeded(clone_tables(*house.route, location=str(tmp_path)))
+    assert report["loads"].action == "refresh"
+    assert bag(repair_partitions(spark, house.name("$t.loads")).select("action")) == {("kept",): 3}
+    assert same_rows(house.table("$s.loads"), spark.read.parquet(f"{tmp_path}/loads"))
+
+
+@pytest.mark.parametrize(
+    ("module", "step", "number"),
+    [
+        (None, None, 0),
+        (ddl, "rename_table", 2),
+        (partitions, "overwrite", 1),
+        (ddl, "rename_table", 4),
+    ],
+    ids=["undisturbed", "without a name", "before the folder is emptied", "in the last swap"],
+)
+def test_an_external_clone_gets_a_new_definition_in_its_own_folder(
+    spark, house, tmp_path, monkeypatch, module, step, number
+):
+    parameters = {"location": str(tmp_path), "copy_files": True}
+    house.create_loads(clauses=BY_AREA)
+    succeeded(clone_tables(*house.route, **parameters))
+    house.sql("DROP TABLE $s.loads")
+    house.sql("CREATE TABLE $s.loads PARTITIONED BY (day) AS SELECT 'new' AS note, 1 AS day")
+    if module:
+        with monkeypatch.context() as patch:
+            die_at_call(patch, module, step, number)
+            assert statuses(clone_tables(*house.route, **parameters)) == [("loads", "FAILED")]
+        assert house.table("$t.loads").count() in (6, 1)
+    succeeded(clone_tables(*house.route, **parameters))
+
+    target = house.describe("$t.loads")
+    assert (house.target_names(), target.location) == (["loads"], f"file:{tmp_path}/loads")
+    assert data_files(tmp_path / "loads").keys() == house.files("$s.loads").keys()
+    assert bag(house.table("$t.loads")) == {("new", 1): 1}
+
+
+@pytest.mark.parametrize("is_external", [False, True])
+def test_a_replacement_spares_the_tables_of_other_schemas(house, next_door, tmp_path, is_external):
+    house.create_loads()
+    house.create_loads("$t.loads", f"LOCATION '{tmp_path}/loads'" * is_external)
+    folder = house.describe("$t.loads").location
+    next_door.sql(f"CREATE TABLE $s.guest USING parquet LOCATION '{folder}'")
+    status = clone_tables(*house.route, location=str(tmp_path) * is_external).first()
+
+    assert status.status_text.endswith(next_door.name("$s.guest"))
+    assert next_door.table("$s.guest").count() == 6

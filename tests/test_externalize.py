@@ -155,3 +155,13 @@ def test_a_swap_notices_a_writer_that_was_not_paused(house, tmp_path, monkeypatc
 
     assert statuses(trial.run()) == [("loads", "FAILED")]
     assert house.table("$s.loads").count() == 7
+
+
+def test_a_swap_spares_the_tables_of_other_schemas(spark, house, next_door, tmp_path):
+    house.create_loads()
+    folder = house.describe("$s.loads").location
+    next_door.sql(f"CREATE TABLE $s.guest USING parquet LOCATION '{folder}'")
+
+    with pytest.raises(ValueError, match="would delete the files of .*guest"):
+        externalize_by_copy(spark, house.source.name, str(tmp_path))
+    assert next_door.table("$s.guest").count() == 6

@@ -3,9 +3,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tableferry import clone_tables, externalize_by_copy
 from tableferry.operators import file_copy
+from tableferry.runtime import settings
 from tests.support import bag, same_rows, succeeded
 
 BY_AREA = "PARTITIONED BY (area)"
@@ -18,9 +20,14 @@ def contents(house, table):
 
 def clone(house, **parameters):
     """Clone ``loads``, check its rows, and say whether it got the very files of its source."""
-    succeeded(clone_tables(*house.route, tables="loads", copy_files=True, **parameters))
+    report = succeeded(clone_tables(*house.route, tables="loads", copy_files=True, **parameters))
+    status, copies, originals = report["loads"], *(contents(house, f"${s}.loads") for s in "ts")
     assert same_rows(house.table("$s.loads"), house.table("$t.loads"))
-    return contents(house, "$t.loads") == contents(house, "$s.loads")
+    if status.status_text == "copied file by file":
+        assert status.source_bytes == sum(map(len, copies.values()))
+    else:
+        assert status.status_text.startswith("copied row by row, because")
+    return copies == originals
 
 
 @pytest.mark.parametrize(
@@ -41,7 +48,7 @@ def test_the_clone_has_the_same_bytes_under_the_same_names(house, using, clauses
 
 
 def test_folders_may_have_any_name_and_a_table_no_file(house, tmp_path):
-    house.create_loads(clauses=f"{BY_AREA} LOCATION '{tmp_path}/old %41+é'")
+    house.create_loads(clauses=f"{BY_AREA} LOCATION '{tmp_path}/old %41+é[1]'")
     assert clone(house, location=f"{tmp_path}/new %42#")
 
     house.sql("DROP TABLE $s.loads", f"CREATE TABLE $s.loads (id INT, area INT) {BY_AREA}")
@@ -76,11 +83,19 @@ def test_a_partition_in_the_folder_of_another_is_copied_by_rows(house, tmp_path)
     assert not clone(house)
 
 
-def test_huge_files_are_copied_by_rows(house, monkeypatch):
+def test_very_uneven_files_are_copied_as_they_are_and_a_large_one_by_its_own_task(spark, house):
     house.create_loads()
-    monkeypatch.setattr(file_copy, "LARGEST_FILE_BYTES", 10)
-
-    assert not clone(house)
+    folder = house.describe("$s.loads").location
+    wider = spark.range(0, 200_000, 1, 1).selectExpr("id", "uuid() AS undeclared")
+    wider.write.parquet(folder, mode="append", compression="zstd")
+    spark.range(0, 6, 1, 6).write.parquet(folder, mode="append")
+    sizes = {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.files.openCostInBytes": "1k"}
+
+    with settings(spark, sizes):
+        listing = file_copy.table_files(spark, house.describe("$s.loads")).listing
+        per_task = listing.groupBy(F.spark_partition_id()).count().select("count")
+        assert bag(per_task) == {(1,): 1, (7,): 1}
+        assert clone(house)
 
 
 def test_storage_that_arrow_cannot_open_is_copied_by_rows(house, monkeypatch):

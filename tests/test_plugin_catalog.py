@@ -8,7 +8,8 @@ import pyspark
 import pytest
 
 from tableferry import Overrides, align_tables, clone_tables, inventory, rewrite_table, sync_tables
-from tests.support import bag, same_rows, succeeded
+from tableferry.sources.catalog import Buckets
+from tests.support import bag, same_rows, statuses, succeeded
 
 pytestmark = pytest.mark.skipif(not shutil.which("javac"), reason="needs a Java compiler")
 
@@ -60,3 +61,22 @@ def test_external_tables_are_registered_there_and_kept_aligned(spark, house, lak
     house.sql("ALTER TABLE $s.loads ADD COLUMN added INT")
     assert succeeded(align_tables(*route))["loads"].action == "recreate"
     assert same_rows(house.table("$s.loads"), house.table(f"{lake}.$s.loads"))
+
+
+def test_partition_transforms_are_kept_or_the_copy_is_refused(spark, house, lake):
+    source = house.name(f"{lake}.$s")
+    for name, layout in {"daily": "days(seen)", "bucketed": "area, bucket(4, id)"}.items():
+        columns = "(id INT, seen TIMESTAMP, area STRING)"
+        house.sql(f"CREATE TABLE {source}.{name} {columns} USING parquet PARTITIONED BY ({layout})")
+
+    succeeded(clone_tables(spark, source, lake, house.target.name))
+    assert house.describe(f"{lake}.$t.daily").transforms == ("days(seen)",)
+
+    report = clone_tables(spark, source, *house.route[2:])
+    kept = house.describe("$t.bucketed")
+    assert statuses(report) == [("bucketed", "SUCCESS"), ("daily", "FAILED")]
+    assert (kept.partition_columns, kept.buckets) == (("area",), Buckets(4, ("id",)))
+    assert house.target_names() == ["bucketed"]
+
+    assert "cannot hold" in clone_tables(spark, source, lake, "forgetful").first().status_text
+    assert inventory(spark, f"{lake}.forgetful").isEmpty()

@@ -166,3 +166,14 @@ def test_older_files_read_the_same_under_a_column_whose_default_changed(house, t
     house.sql("INSERT INTO $t.loads (id) VALUES (7)")
 
     assert bag(house.table("$t.loads").select(*"abc")) == {(None, 1, 2): 6, (8, 9, None): 1}
+
+
+def test_a_target_in_sync_gains_a_partition_that_lies_elsewhere(spark, house, external, tmp_path):
+    external("$s.loads", "PARTITIONED BY (area)")
+    succeeded(align_tables(*house.route))
+    spark.range(2).write.parquet(f"{tmp_path}/elsewhere")
+    house.sql(f"ALTER TABLE $s.loads ADD PARTITION (area = 'far') LOCATION '{tmp_path}/elsewhere'")
+    status = succeeded(align_tables(*house.route))["loads"]
+
+    assert (status.action, status.target_rows) == ("none", 8)
+    assert same_rows(house.table("$s.loads"), house.table("$t.loads"))

@@ -77,3 +77,11 @@ def test_bad_requests_are_logged_and_the_queue_goes_on(house, tmp_path):
 
 def test_an_empty_queue_has_no_statuses(house):
     assert run(house).isEmpty()
+
+
+def test_a_list_without_names_changes_no_table(house, tmp_path):
+    house.create_loads()
+    request = {"job_kind": "swap", "source_names": " , ", "target_location": str(tmp_path)}
+
+    assert outcomes(run(house, request)) == {(1, None, "FAILED"): 1}
+    assert house.describe("$s.loads").object_type == "MANAGED"

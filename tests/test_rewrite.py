@@ -183,3 +183,29 @@ def test_rows_that_were_seen_twice_do_not_fail_a_good_copy(house, monkeypatch):
 
     monkeypatch.setattr(Witness, "watch", seen_twice)
     assert succeeded(rewrite(house))["loads"].target_rows == 6
+
+
+def test_the_same_external_rewrite_can_run_again(spark, house, tmp_path):
+    house.create_loads()
+    for layout in ("area", "id"):
+        overrides = Overrides(partition_by=[layout])
+        succeeded(rewrite(house, overrides=overrides, location=str(tmp_path)))
+
+    assert (house.target_names(), spark.read.parquet(str(tmp_path)).count()) == (["loads"], 6)
+    assert same_rows(house.table("$s.loads"), house.table("$t.loads"))
+
+
+def test_an_inherited_codec_that_the_new_format_lacks_is_refused_up_front(house):
+    house.create_loads(using="orc", clauses="OPTIONS (compression 'zlib')")
+    with pytest.raises(ValueError, match="parquet has no codec zlib"):
+        rewrite(house, overrides=Overrides(file_format="parquet"))
+
+
+def test_a_stamp_heads_the_comment_once_and_never_reaches_the_target(house):
+    house.create_loads(clauses='COMMENT "carrier\'s\\nloads"')
+    for target in ("first", "second"):
+        succeeded(rewrite(house, target_table=target, stamp_comment=True))
+    stamp, _, rest = house.describe("$s.loads").comment.partition("\n")
+
+    assert stamp.startswith(house.name("Upgraded to spark_catalog.$t.second by "))
+    assert rest == house.describe("$t.second").comment == "carrier's\nloads"
