@@ -14,7 +14,7 @@ from tableferry.operators.routines import (
     load_python_function,
     migrate_functions,
 )
-from tableferry.operators.schema import migrate_schema
+from tableferry.operators.schema import migrate_schema, migrate_schemas
 from tableferry.operators.views import migrate_views
 from tableferry.reconcile.routines import compare_aggregate_functions, compare_scalar_functions
 from tableferry.reconcile.verify import verify_tables
@@ -42,6 +42,7 @@ __all__ = [
     "merge_changes",
     "migrate_functions",
     "migrate_schema",
+    "migrate_schemas",
     "migrate_views",
     "refresh_clone",
     "repair_partitions",

@@ -88,7 +88,19 @@ def _on_tables(comparison: Job) -> Job:
     return job
 
 
+class _Pairs(argparse.Action):
+    """Gathers arguments of the form SOURCE=TARGET into a map."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        setattr(namespace, self.dest, dict(value.partition("=")[::2] for value in values))
+
+
+_SCHEMA_MAP = {"nargs": "+", "action": _Pairs, "metavar": "SOURCE=TARGET"}
+
 _ARGUMENTS = {
+    "schemas": {**_SCHEMA_MAP, "help": "each schema with its target"},
+    "--moved-schemas": {**_SCHEMA_MAP, "help": "where other schemas that are read have gone"},
+    "--stamp-comment": {"action": "store_true", "help": "also stamp the source's comment"},
     "source_schema": {"help": "schema or catalog.schema"},
     "source_table": {"help": "schema.table or catalog.schema.table"},
     "name": {"choices": sorted(reports()), "metavar": "name", "help": "one of %(choices)s"},
@@ -110,7 +122,7 @@ _ARGUMENTS = {
     "--copy-files": {"action": "store_true", "help": "copy files as they are, where possible"},
     "--compare-values": {"action": "store_true", "help": "verify every value, not only counts"},
     "--trust-file-times": {"action": "store_true", "help": "skip partitions without newer files"},
-    "--parallel": {"type": int, "default": 1, "help": "how many tables to handle at once"},
+    "--parallel": {"type": int, "default": 1, "help": "how many objects to handle at once"},
     "--count-rows": {"action": "store_true", "help": "also compare the views' row counts"},
     "--apply": {"action": "store_false", "dest": "dry_run", "help": "default: a dry run"},
     "--query": {"help": "SQL whose result becomes the target"},
@@ -133,10 +145,13 @@ _ARGUMENTS = {
 
 _ROUTE = "source_schema target_catalog --target-schema --log"
 _FULL_ROUTE = "source_schema target_catalog target_schema --log"
+_WHOLE = "--mounts --copy-files --parallel"
+_REGISTER = "--tables --mounts --stamp-comment --parallel"
 
 # The commands that return statuses, each with its job and arguments. A failure sets the exit code.
 _MIGRATIONS = {
-    "schema": (tableferry.migrate_schema, f"{_ROUTE} --mounts --copy-files --parallel"),
+    "schema": (tableferry.migrate_schema, f"{_ROUTE} --moved-schemas {_WHOLE}"),
+    "schemas": (tableferry.migrate_schemas, f"schemas --log {_WHOLE}"),
     "run": (_run, "requests_table log_table --source-catalog --mounts --parallel"),
     "clone": (
         tableferry.clone_tables,
@@ -146,18 +161,24 @@ _MIGRATIONS = {
     "rewrite": (
         _rewrite,
         "source_table target_catalog --target-schema --log --target-table --location "
-        "--query --file-format --option --partition-by",
+        "--query --file-format --option --partition-by --stamp-comment",
     ),
-    "sync": (tableferry.sync_tables, f"{_FULL_ROUTE} --tables --apply --mounts --parallel"),
-    "align": (tableferry.align_tables, f"{_ROUTE} --tables --target-table --mounts --parallel"),
+    "sync": (tableferry.sync_tables, f"{_FULL_ROUTE} --apply {_REGISTER}"),
+    "align": (tableferry.align_tables, f"{_ROUTE} --target-table {_REGISTER}"),
     "convert": (tableferry.externalize_in_place, f"{_FULL_ROUTE} tables --mounts --parallel"),
     "swap": (
         tableferry.externalize_by_copy,
         "source_schema location --log --tables --staging-suffix --staging-schema "
         "--copy-files --parallel",
     ),
-    "views": (tableferry.migrate_views, f"{_ROUTE} --views --count-rows"),
-    "functions": (tableferry.migrate_functions, f"{_FULL_ROUTE} --functions --target-function"),
+    "views": (
+        tableferry.migrate_views,
+        f"{_ROUTE} --views --moved-schemas --count-rows --parallel",
+    ),
+    "functions": (
+        tableferry.migrate_functions,
+        f"{_FULL_ROUTE} --functions --target-function --moved-schemas",
+    ),
     "verify": (_verify, "source target"),
 }
 _TOOLS = {

@@ -3,29 +3,36 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from tableferry.functions.sqltext import STRING_OR_COMMENT
-from tableferry.names import Route, SchemaName, quote, unquote
+from tableferry.errors import MigrationError
+from tableferry.names import ObjectName, Route, SchemaName, quote
+from tableferry.operators.sql_names import CALL, OTHER, RELATION, Name, names_in
+from tableferry.provenance import VERBS
 from tableferry.runs import Step
 from tableferry.runtime import current_schema, settings
-from tableferry.sources.catalog import SqlContext, object_names
-from tableferry.sources.routines import function_names
+from tableferry.sources.catalog import SqlContext, find
+from tableferry.sources.exports import VIEW
 
-_RAW_STRING = r"""[rR](?:'[^']*+'|"[^"]*+")"""
-_PART = r"\w++|`(?:[^`]++|``)*+`"
-_NAME = rf"(?:{_PART})(?:\s*+\.\s*+(?:{_PART}))*+"
-# The string in IDENTIFIER('sales.orders') is the one kind that holds a name.
-_NAME_IN_STRING = rf"""(?P<before>identifier\s*+\(\s*+['"](?={_NAME}['"]))"""
-_TOKEN = re.compile(
-    rf"(?si){_RAW_STRING}|{STRING_OR_COMMENT}|"
-    rf"{_NAME_IN_STRING}?(?P<name>{_NAME})(?(before)(?P<after>.))"
-)
-_CALL = re.compile(r"\s*+\(")
+# The nodes by which an analysed plan names the tables, views and table functions that it reads.
+_READ_IN_PLAN = re.compile(r"(?m)^[ :+-]*(?:SubqueryAlias|SQLFunctionNode) (\S+\.\S+\.\S+)$")
+
+# The current schema and the settings belong to the whole session.
+_SESSION_LOCK = Lock()
+
+
+class Body(NamedTuple):
+    """The SQL of a view or function, and the schema to which its bare names belong."""
+
+    sql: str
+    home: SchemaName
 
 
 @dataclass(frozen=True)
@@ -33,24 +40,38 @@ class Repointer:
     """Rewrites the qualifiers of names. Strings, comments and all other text stay as they are."""
 
     route: Route
-    objects: Collection[str]
-    """The names in the source schema. They tell ``schema.table`` from ``alias.column``."""
+    others: Mapping[SchemaName, SchemaName] = field(default_factory=dict)
+    """Where other schemas go. One that is mapped to itself stays on purpose."""
+    moves_catalog: bool = True
+    """Whether the remaining schemas of the source catalog have namesakes in the target catalog."""
 
     @classmethod
-    def along(cls, spark: SparkSession, route: Route) -> Repointer:
-        """A repointer that knows the objects of the live source schema."""
-        names = object_names(spark, route.source) + function_names(spark, route.source)
-        return cls(route, set(names))
+    def along(cls, route: Route, moved_schemas: Mapping[str, str] | None) -> Repointer:
+        """A repointer for a route and a caller's map of other schemas."""
+        pairs = (map(SchemaName.parse, pair) for pair in (moved_schemas or {}).items())
+        return cls(route, dict(pairs))
+
+    def destination(self, schema: SchemaName) -> SchemaName:
+        """The schema that takes the place of the given one."""
+        source, target = self.route.source, self.route.target
+        follows = self.moves_catalog and schema.catalog == source.catalog
+        usual = SchemaName(target.catalog, schema.name) if follows else schema
+        return target if schema == source else self.others.get(schema, usual)
 
     def text(self, sql: str) -> str:
         """The SQL as it must read in the target."""
-
-        def repointed(token: re.Match[str]) -> str:
-            if not token["name"]:
-                return token[0]
-            return (token["before"] or "") + self._name(token["name"]) + (token["after"] or "")
-
-        return _TOKEN.sub(repointed, sql)
+        names = names_in(sql)
+        relations = {name.words[-2:] for name in names if name.role == RELATION}
+        # A word that ends a name is a table, an alias or a column, and hides a schema of that name.
+        hiding = {name.words[-1] for name in names}
+        pieces, position = [], 0
+        for name in names:
+            words = name.words
+            if name.role != OTHER or words[0] not in hiding or {words[:2], words[1:3]} & relations:
+                if moved := self._moved(name):
+                    pieces += [sql[position : name.start], moved]
+                    position = name.end
+        return "".join(pieces) + sql[position:]
 
     @contextmanager
     def like(self, spark: SparkSession, context: SqlContext) -> Iterator[None]:
@@ -58,60 +79,90 @@ class Repointer:
 
         A body records its schema even if it has no bare name, so the counterpart need not exist.
         """
-        home = context.home or self.route.source
-        if home.catalog == self.route.source.catalog and home != self.route.source:
-            home = SchemaName(self.route.target.catalog, home.name)
-        if home == self.route.source or not spark.catalog.databaseExists(home.sql):
+        home = self.destination(context.home or self.route.source)
+        if not spark.catalog.databaseExists(home.sql):
             home = self.route.target
         settable = {k: v for k, v in context.settings.items() if spark.conf.isModifiable(k)}
-        with current_schema(spark, home), settings(spark, settable):
+        with _SESSION_LOCK, current_schema(spark, home), settings(spark, settable):
             yield
 
-    def _name(self, written: str) -> str:
-        source, target = self.route.source, self.route.target
-        parts = re.findall(_PART, written)
-        words = [unquote(part).lower() for part in parts]
-        if len(words) > 2 and words[0] == source.catalog.lower():
-            moved = [target.catalog, target.name] if words[1] == source.name else [target.catalog]
-        elif len(words) > 1 and words[0] == source.name and words[1] in self.objects:
-            moved = [target.name]
-        else:
-            return written
-        if moved == words[: len(moved)]:
-            return written
-        respelled = [
-            new if old[0] != "`" and re.fullmatch(r"\w+", new, re.ASCII) else quote(new)
-            for old, new in zip(parts, moved)
-        ]
-        return ".".join(respelled + parts[len(moved) :])
-
+    def check_reads(self, spark: SparkSession, query: str) -> None:
+        """Raise if Spark's analysis of the query finds, at any depth, something that has moved.
 
-def in_dependency_order(bodies: Mapping[Step, str]) -> list[Step]:
-    """Order steps, given with their SQL, so that each follows the objects that it uses.
-
-    A name after FROM or JOIN, or before a parenthesis, is surely a use. Any other mention may be a
-    column of the same name, and is honoured only as long as it closes no loop.
+        That is anything in a schema that moves, and any table elsewhere that bears a stamp.
+        """
+        plans = spark.sql(f"EXPLAIN EXTENDED {query}").collect()[0][0]
+        if "== Analyzed Logical Plan ==" not in plans:
+            raise MigrationError(f"it cannot be analysed: {plans}")
+        for name in sorted(map(ObjectName.parse, set(_READ_IN_PLAN.findall(plans)))):
+            if self.destination(name.schema) != name.schema:
+                raise MigrationError(f"it would still read {name}")
+            if name.schema in (self.route.target, *self.others, *self.others.values()):
+                continue
+            stamps = table.properties if (table := find(spark, name)) else {}
+            if gone := [stamps[f"{verb}_to"] for verb in VERBS if f"{verb}_to" in stamps]:
+                raise MigrationError(
+                    f"it would still read {name}, which has gone to {gone[0]}; "
+                    f"map {name.schema} to its target, or to itself to keep reading it"
+                )
+
+    def _moved(self, name: Name) -> str | None:
+        """The name with new qualifiers, if they change."""
+        words, source = name.words, self.route.source
+        catalogs = {schema.catalog.lower(): schema.catalog for schema in (source, *self.others)}
+        if len(words) > 2 and words[0] in catalogs:
+            old, qualifiers = SchemaName(catalogs[words[0]], words[1]), 2
+        elif len(words) > 2 if name.role == OTHER else len(words) == 2:
+            old, qualifiers = SchemaName(source.catalog, words[0]), 1
+        else:
+            return None
+        new = self.destination(old)
+        implied = (old.catalog, self.route.target.catalog)
+        needs_catalog = qualifiers == 2 or new.catalog not in implied
+        moved = (new.catalog, new.name) if needs_catalog else (new.name,)
+        if moved == words[:qualifiers]:
+            return None
+        is_plain = name.parts[0][0] != "`"
+        spelled = (w if is_plain and re.fullmatch(r"\w+", w, re.ASCII) else quote(w) for w in moved)
+        return ".".join([*spelled, *name.parts[qualifiers:]])
+
+
+def in_dependency_order(bodies: Mapping[Step, Body]) -> list[Step]:
+    """Put steps into numbered waves, each after those that it reads or calls, in linear time.
+
+    A name that the text also uses otherwise may be its own, as one given by WITH is. Where needs
+    form a loop, a step that waits for nothing but such names goes first.
     """
-    waiting = {step: _mentions(body, step.source.name) for step, body in bodies.items()}
-    ordered = []
+    providers = {_known_as(step): step for step in bodies}
+    waiting: dict[Step, dict[Step, bool]] = {}
+    users = defaultdict(list)
+    for step, (sql, home) in bodies.items():
+        names = names_in(sql)
+        own_words = {name.words for name in names if name.role == OTHER}
+        waiting[step] = {
+            needed: name.words not in own_words
+            for name in names
+            if (needed := providers.get((name.role, *(home.name, *name.words)[-2:]), step)) != step
+        }
+        for needed in waiting[step]:
+            users[needed].append(step)
+
+    ordered: list[Step] = []
+    wave = [step for step, needs in waiting.items() if not needs]
     while waiting:
-        names = {step.source.name for step in waiting}
-        clear = [step for step, (mentioned, _) in waiting.items() if not mentioned & names]
-        doubtful = [step for step, (_, used) in waiting.items() if not used & names]
-        for step in clear or doubtful[:1] or list(waiting):
-            ordered.append(step)
+        wave = wave or [min(waiting, key=lambda step: any(waiting[step].values()))]
+        number, following = len(ordered) + 1, []
+        for step in wave:
             del waiting[step]
+            ordered.append(replace(step, wave=number))
+            for user in filter(waiting.__contains__, users[step]):
+                del waiting[user][step]
+                if not waiting[user]:
+                    following.append(user)
+        wave = following
     return ordered
 
 
-def _mentions(sql: str, own_name: str) -> tuple[set[str], set[str]]:
-    """The last parts of all names in the text, and of those that are surely read or called."""
-    mentioned, used, previous = set(), set(), ""
-    for token in _TOKEN.finditer(sql):
-        if token["name"]:
-            name = unquote(re.findall(_PART, token["name"])[-1]).lower()
-            mentioned.add(name)
-            if previous in ("from", "join") or _CALL.match(sql, token.end()):
-                used.add(name)
-            previous = token[0].lower()
-    return mentioned - {own_name}, used - {own_name}
+def _known_as(step: Step) -> tuple[str, str, str]:
+    role = RELATION if step.object_type == VIEW else CALL
+    return role, step.source.schema.name, step.source.name

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import ast
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -13,9 +14,10 @@ from pyspark.sql.types import StructType
 
 from tableferry.errors import VerificationError
 from tableferry.names import NameList, ObjectName, Route, assignments, literal, quote, required
-from tableferry.operators.repoint import Repointer, in_dependency_order
-from tableferry.runs import Outcome, RunLog, Step, run_steps
+from tableferry.operators.repoint import Body, Repointer, in_dependency_order
+from tableferry.runs import Outcome, RunLog, Step, await_turn, run_steps
 from tableferry.runtime import current_schema
+from tableferry.sources import session_catalog
 from tableferry.sources.catalog import helper_mark
 from tableferry.sources.routines import (
     CLASS,
@@ -39,16 +41,18 @@ def migrate_functions(
     *,
     functions: NameList = None,
     target_function: str | None = None,
+    moved_schemas: Mapping[str, str] | None = None,
     log: RunLog | None = None,
 ) -> DataFrame:
     """Create or replace all user functions of a schema, or the listed ones, in the target.
 
     Parameters, defaults, return types, comments, determinism and resources are kept, and SQL bodies
-    are pointed at the target. No stored Python code is run. The run stops at the first failure.
+    are pointed at the target and must read nothing that has moved; ``moved_schemas`` is as for
+    ``migrate_views``. No stored Python code is run. The run stops at the first failure.
     """
     route = Route.between(source_schema, target_catalog, required(target_schema, "target schema"))
     sources = discover_functions(spark, route.source, functions)
-    steps = function_steps(spark, Repointer.along(spark, route), sources, target_function)
+    steps = function_steps(spark, Repointer.along(route, moved_schemas), sources, target_function)
     return run_steps(spark, in_dependency_order(steps), log)
 
 
@@ -57,7 +61,7 @@ def function_steps(
     repointer: Repointer,
     sources: list[FunctionDefinition],
     new_name: str | None = None,
-) -> dict[Step, str]:
+) -> dict[Step, Body]:
     """One step per function, with the SQL that decides its place in the order."""
     steps = {}
     for source, name in zip(sources, repointer.route.targets([f.name for f in sources], new_name)):
@@ -65,12 +69,16 @@ def function_steps(
         body = repointer.text(source.body) if is_sql else source.body
         wanted = replace(source, name=name, body=body)
         run = partial(_migrate, spark, repointer, wanted)
-        steps[Step(UDF, source.name, name, "recreate", run)] = source.body if is_sql else ""
+        needs = Body(source.body if is_sql else "", source.context.home or source.name.schema)
+        steps[Step(UDF, source.name, name, "recreate", run)] = needs
     return steps
 
 
 def _migrate(spark: SparkSession, repointer: Repointer, wanted: FunctionDefinition) -> Outcome:
+    await_turn()
     with repointer.like(spark, wanted.context):
+        if wanted.kind not in (PYTHON, CLASS):
+            _check_reads(spark, repointer, wanted)
         spark.sql(create_statement(wanted))
     read = describe_python_function if wanted.kind == PYTHON else describe_function
     if replace(read(spark, wanted.name), context=wanted.context) != wanted:
@@ -78,6 +86,18 @@ def _migrate(spark: SparkSession, repointer: Repointer, wanted: FunctionDefiniti
     return Outcome(f"re-created as a {wanted.kind} function", action="replace")
 
 
+def _check_reads(spark: SparkSession, repointer: Repointer, function: FunctionDefinition) -> None:
+    """Have Spark analyse a call of a temporary twin of the function."""
+    twin = f"tableferry_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TEMPORARY FUNCTION {twin}{_sql_definition(function)}")
+    try:
+        nulls = ", ".join(["NULL"] * session_catalog.parameter_count(spark, function.parameters))
+        query = f"SELECT {'* FROM' if function.kind == SQL_TABLE else ''} {twin}({nulls})"
+        repointer.check_reads(spark, query)
+    finally:
+        spark.sql(f"DROP TEMPORARY FUNCTION {twin}")
+
+
 def create_statement(function: FunctionDefinition) -> str:
     """The statement that creates or replaces the function, or stores a Python definition."""
     if function.kind == PYTHON:
@@ -86,8 +106,13 @@ def create_statement(function: FunctionDefinition) -> str:
     if function.kind == CLASS:
         resources = ", ".join(f"{kind} {literal(uri)}" for kind, uri in function.resources)
         return f"{head} AS {literal(function.class_name)}" + (resources and f" USING {resources}")
+    return head + _sql_definition(function)
+
+
+def _sql_definition(function: FunctionDefinition) -> str:
+    """All that follows the name in the statement that creates a SQL function."""
     returns = f"TABLE ({function.returns})" if function.kind == SQL_TABLE else function.returns
-    clauses = [f"{head}({function.parameters})", f"RETURNS {returns}"]
+    clauses = [f"({function.parameters})", f"RETURNS {returns}"]
     if function.deterministic is not None:
         clauses.append("DETERMINISTIC" if function.deterministic else "NOT DETERMINISTIC")
     if function.comment is not None:

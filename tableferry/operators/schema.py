@@ -1,17 +1,20 @@
-"""Move a whole schema in one run."""
+"""Move whole schemas in one run."""
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.names import Route
+from tableferry.names import Route, SchemaName
 from tableferry.operators.clone import CloneMethod, clone_steps
 from tableferry.operators.register import Registration, register_steps
 from tableferry.operators.repoint import Repointer, in_dependency_order
 from tableferry.operators.routines import function_steps
 from tableferry.operators.views import view_steps
-from tableferry.runs import RunLog, run_steps
-from tableferry.sources.catalog import TableDefinition, discover
+from tableferry.runs import RunLog, Step, run_steps
+from tableferry.sources.catalog import discover
 from tableferry.sources.exports import EXTERNAL, MANAGED, VIEW
 from tableferry.sources.routines import discover_functions
 
@@ -22,6 +25,7 @@ def migrate_schema(
     target_catalog: str,
     target_schema: str | None = None,
     *,
+    moved_schemas: Mapping[str, str] | None = None,
     mounts: DataFrame | None = None,
     copy_files: bool = False,
     parallel: int = 1,
@@ -31,22 +35,52 @@ def migrate_schema(
 
     Each object follows those it needs, and tables and views are verified by columns and row count.
     The run stops at the first failure; with a ``log``, the next run takes it up from there.
-    ``copy_files`` is as for ``clone_tables``.
+    ``copy_files`` is as for ``clone_tables``, and ``moved_schemas`` as for ``migrate_views``.
     """
     route = Route.between(source_schema, target_catalog, target_schema)
-    objects = discover(spark, route.source)
-    repointer = Repointer.along(spark, route)
-
-    def of_type(object_type: str) -> list[TableDefinition]:
-        return [item for item in objects if item.object_type == object_type]
-
-    defined_by_sql = {
-        **function_steps(spark, repointer, discover_functions(spark, route.source)),
-        **view_steps(spark, repointer, of_type(VIEW), count_rows=True),
-    }
-    steps = [
-        *clone_steps(spark, route, of_type(MANAGED), CloneMethod(copy_files)),
-        *register_steps(spark, route, of_type(EXTERNAL), Registration.apply, mounts),
-        *in_dependency_order(defined_by_sql),
-    ]
+    steps = _steps(spark, [Repointer.along(route, moved_schemas)], mounts, copy_files)
     return run_steps(spark, steps, log, parallel=parallel)
+
+
+def migrate_schemas(
+    spark: SparkSession,
+    schemas: Mapping[str, str],
+    *,
+    mounts: DataFrame | None = None,
+    copy_files: bool = False,
+    parallel: int = 1,
+    log: RunLog | None = None,
+) -> DataFrame:
+    """Move several schemas as ``migrate_schema`` moves one, each to a target of its own.
+
+    Views and functions may read across the schemas, in any direction. They are re-pointed at every
+    mapped schema, while what they read elsewhere stays. A schema that is mapped to itself is not
+    moved. The order of the map does not matter.
+    """
+    moves = {SchemaName.parse(old): SchemaName.parse(new) for old, new in schemas.items()}
+    routes = [Route(source, target) for source, target in sorted(moves.items()) if source != target]
+    if not routes:
+        raise ValueError("there is no schema to move")
+    ((schema, uses),) = Counter([*moves, *(route.target for route in routes)]).most_common(1)
+    if uses > 1:
+        raise ValueError(f"{schema} is a target twice, or both a source and a target")
+    repointers = [Repointer(route, moves, moves_catalog=False) for route in routes]
+    return run_steps(spark, _steps(spark, repointers, mounts, copy_files), log, parallel=parallel)
+
+
+def _steps(
+    spark: SparkSession, repointers: list[Repointer], mounts: DataFrame | None, copy_files: bool
+) -> list[Step]:
+    tables, defined_by_sql = [], {}
+    for repointer in repointers:
+        route = repointer.route
+        objects = discover(spark, route.source)
+        managed, external, views = (
+            [item for item in objects if item.object_type == wanted]
+            for wanted in (MANAGED, EXTERNAL, VIEW)
+        )
+        tables += clone_steps(spark, route, managed, CloneMethod(copy_files))
+        tables += register_steps(spark, route, external, Registration.apply, mounts)
+        defined_by_sql |= function_steps(spark, repointer, discover_functions(spark, route.source))
+        defined_by_sql |= view_steps(spark, repointer, views, count_rows=True)
+    return tables + in_dependency_order(defined_by_sql)

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import MigrationError
-from tableferry.names import NameList, ObjectName, Route, assignments, literal, quote
+from tableferry.names import (
+    STAGING_SUFFIX,
+    NameList,
+    ObjectName,
+    Route,
+    assignments,
+    literal,
+    quote,
+)
 from tableferry.operators import ddl
-from tableferry.operators.repoint import Repointer, in_dependency_order
+from tableferry.operators.repoint import Body, Repointer, in_dependency_order
 from tableferry.reconcile.verify import assert_copy, assert_same_columns
-from tableferry.runs import Outcome, RunLog, Step, run_steps
-from tableferry.sources.catalog import TableDefinition, discover, find
+from tableferry.runs import Outcome, RunLog, Step, await_turn, run_steps
+from tableferry.sources.catalog import TableDefinition, discover, find, find_helper, helper_mark
 from tableferry.sources.exports import VIEW
 
 # The ways, besides its default, in which Spark lets a view follow changes of the columns it reads.
@@ -27,29 +36,35 @@ def migrate_views(
     target_schema: str | None = None,
     *,
     views: NameList = None,
+    moved_schemas: Mapping[str, str] | None = None,
     count_rows: bool = False,
+    parallel: int = 1,
     log: RunLog | None = None,
 ) -> DataFrame:
-    """Create the missing views of a schema, replace those whose text differs, leave the rest.
+    """Create the missing views of a schema, replace those that differ, leave the rest.
 
-    Each view follows the views it reads and keeps its aliases and comments. Its columns are checked
-    against the source's, and with ``count_rows`` its row count too, which runs both views. The run
-    stops at the first failure.
+    Each view follows the views it reads and keeps its aliases and comments. It is first tried under
+    a staging name: it must read nothing that has moved, have the source's columns and, with
+    ``count_rows``, its row count, which runs both views. The run stops at the first failure.
+
+    ``moved_schemas`` maps other schemas that the views read to their targets. Map one to itself to
+    keep reading it although its tables have been copied.
     """
     route = Route.between(source_schema, target_catalog, target_schema)
     sources = discover(spark, route.source, views, views=True)
-    steps = view_steps(spark, Repointer.along(spark, route), sources, count_rows)
-    return run_steps(spark, in_dependency_order(steps), log)
+    steps = view_steps(spark, Repointer.along(route, moved_schemas), sources, count_rows)
+    return run_steps(spark, in_dependency_order(steps), log, parallel=parallel)
 
 
 def view_steps(
     spark: SparkSession, repointer: Repointer, sources: list[TableDefinition], count_rows: bool
-) -> dict[Step, str]:
+) -> dict[Step, Body]:
     """One step per view, with the SQL that decides its place in the order."""
     steps = {}
     for view, name in zip(sources, repointer.route.targets([view.name for view in sources])):
         run = partial(_migrate, spark, repointer, view, name, count_rows)
-        steps[Step(VIEW, view.name, name, "recreate", run)] = view.view_text
+        body = Body(view.view_text, view.view_context.home or view.name.schema)
+        steps[Step(VIEW, view.name, name, "recreate", run)] = body
     return steps
 
 
@@ -63,23 +78,41 @@ def _migrate(
     existing = find(spark, name)
     if existing and not existing.is_view:
         raise MigrationError(f"{name} exists and is not a view")
-    with repointer.like(spark, view.view_context):
-        wanted = _fitted(spark, replace(view, name=name, view_text=repointer.text(view.view_text)))
-        if existing is None:
-            action, reason = "create", "missing"
-        elif existing.view_text != wanted.view_text:
-            action, reason = "replace", "text_changed"
-        elif existing.view_context.home == repointer.route.source:
-            action, reason = "replace", "reads_source"
-        else:
-            action, reason = "none", "in_sync"
-        if action != "none":
-            spark.sql(_create_statement(wanted))
-
-    source_rows, target_rows = spark.table(view.name.sql), spark.table(name.sql)
-    assert_same_columns(source_rows.schema, target_rows.schema)
-    rows = assert_copy(source_rows, target_rows) if count_rows else None
-    return Outcome.verified(rows, "reads the target", action=action, reason=reason)
+    text, trial = repointer.text(view.view_text), name.with_suffix(STAGING_SUFFIX)
+    find_helper(spark, trial, name)
+    try:
+        with repointer.like(spark, view.view_context):
+            wanted = _fitted(spark, replace(view, view_text=text))
+            spark.sql(_create_statement(replace(wanted, name=trial, properties=helper_mark(name))))
+            source_rows, trial_rows = spark.table(view.name.sql), spark.table(trial.sql)
+        repointer.check_reads(spark, f"TABLE {trial.sql}")
+        assert_same_columns(source_rows.schema, trial_rows.schema)
+        rows = assert_copy(source_rows, trial_rows) if count_rows else None
+    finally:
+        spark.sql(f"DROP VIEW IF EXISTS {trial.sql}")
+
+    reason = _drift(existing, wanted, repointer)
+    if reason != "in_sync":
+        await_turn()
+        final = replace(wanted, name=name, properties=ddl.user_properties(view))
+        with repointer.like(spark, view.view_context):
+            spark.sql(_create_statement(final))
+    action = {"missing": "create", "in_sync": "none"}.get(reason, "replace")
+    return Outcome.verified(rows, "reads nothing that has moved", action=action, reason=reason)
+
+
+def _drift(existing: TableDefinition | None, wanted: TableDefinition, repointer: Repointer) -> str:
+    def labels(view: TableDefinition) -> list[object]:
+        return [view.comment, *((column.col_name, column.col_comment) for column in view.columns)]
+
+    if existing is None:
+        return "missing"
+    if existing.view_text != wanted.view_text:
+        return "text_changed"
+    home = existing.view_context.home
+    if home and repointer.destination(home) != home:
+        return "reads_source"
+    return "in_sync" if labels(existing) == labels(wanted) else "labels_changed"
 
 
 def _fitted(spark: SparkSession, view: TableDefinition) -> TableDefinition:
@@ -110,6 +143,6 @@ def _create_statement(view: TableDefinition) -> str:
         clauses += f" DEFAULT COLLATION {quote(view.collation)}"
     if view.view_schema_mode in _SCHEMA_MODES:
         clauses += f" WITH SCHEMA {view.view_schema_mode}"
-    if properties := ddl.user_properties(view):
-        clauses += f" TBLPROPERTIES {assignments(properties)}"
+    if view.properties:
+        clauses += f" TBLPROPERTIES {assignments(view.properties)}"
     return f"CREATE OR REPLACE VIEW {view.name.sql} {clauses} AS {view.view_text}"

@@ -87,6 +87,7 @@ def test_every_command_runs_and_tells_failure_by_its_exit_code(spark, house, tmp
         "functions $s spark_catalog $t": 0,
         "views $s spark_catalog --target-schema $t --count-rows": 0,
         "schema $s spark_catalog --target-schema $t": 0,
+        "schemas $s=$t default=default --parallel 2": 0,
         "inventory $t": 0,
         f"files {tmp_path}/new": 0,
         f"report sync_readiness {data_root}/sf0.001 --output {tmp_path}/out": 0,

@@ -8,13 +8,16 @@ from hypothesis import strategies as st
 
 from tableferry import (
     call_table_function,
+    clone_tables,
     define_python_function,
     load_python_function,
     migrate_functions,
+    migrate_schemas,
     migrate_views,
 )
-from tableferry.names import Route
-from tableferry.operators.repoint import Repointer
+from tableferry.names import Route, SchemaName
+from tableferry.operators.repoint import Body, Repointer, in_dependency_order
+from tableferry.runs import Step
 from tableferry.runtime import current_schema, settings
 from tableferry.sources.routines import discover_functions
 from tests.support import bag, statuses, succeeded
@@ -37,16 +40,23 @@ def both_have_loads(house):
         ("r'\\' FROM sales.orders", "r'\\' FROM shop.orders"),
         ("FROM Identifier( 'sales.orders' ) o", "FROM Identifier( 'shop.orders' ) o"),
         ("identifier('sales.orders x'), my_identifier('sales.orders')", None),
+        ("SELECT sales.region FROM sales.sales", "SELECT sales.region FROM shop.sales"),
+        ("SELECT sales.home.city, sales.* FROM orders AS sales", None),
+        ("SELECT extract(day FROM sales.day), 1 IS DISTINCT FROM sales.id FROM x sales", None),
+        (
+            "SELECT sales.f(a, sales.b) FROM (sales.a JOIN b ON c), sales.d ORDER BY e, sales.f",
+            "SELECT shop.f(a, sales.b) FROM (shop.a JOIN b ON c), shop.d ORDER BY e, sales.f",
+        ),
     ],
 )
 def test_only_qualifiers_are_repointed(written, repointed):
-    repointer = Repointer(Route.between("old.sales", "lake", "shop"), {"orders"})
+    repointer = Repointer(Route.between("old.sales", "lake", "shop"))
     assert repointer.text(written) == (repointed or written)
 
 
 @given(st.lists(st.sampled_from([*"'\"`\\. \n", "--", "/*", "*/", "old", "sales", "orders"])))
 def test_repointing_twice_changes_nothing_more(pieces):
-    repointer = Repointer(Route.between("old.sales", "lake", "shop"), {"orders"})
+    repointer = Repointer(Route.between("old.sales", "lake", "shop"))
     once = repointer.text("".join(pieces))
     assert repointer.text(once) == once
 
@@ -203,3 +213,83 @@ def test_function_parameters_are_checked(house):
         migrate_functions(*house.route[:3], " ")
     with pytest.raises(ValueError, match="has no nowhere"):
         migrate_functions(*house.route, functions="nowhere")
+
+
+def test_a_view_over_another_migrated_schema_needs_to_know_where_that_went(house, next_door):
+    next_door.create_loads()
+    succeeded(clone_tables(*next_door.route))
+    house.sql(f"CREATE VIEW $s.v AS SELECT id FROM {next_door.source.name}.loads")
+    old, new = next_door.source.name, next_door.target.name
+
+    assert "would still read" in migrate_views(*house.route).first().status_text
+    assert house.target_names() == []
+    succeeded(migrate_views(*house.route, moved_schemas={old: old}))
+    succeeded(migrate_views(*house.route, moved_schemas={old: new}))
+    next_door.sql("DROP SCHEMA $s CASCADE")
+    assert house.table("$t.v").count() == 6
+
+
+@pytest.mark.parametrize(
+    "definition",
+    [
+        "VIEW $s.v AS SELECT (SELECT max(id) FROM {}) AS top",
+        "FUNCTION $s.f(n INT DEFAULT 1) RETURN n + (SELECT max(id) FROM {})",
+        "FUNCTION $s.f() RETURNS TABLE RETURN SELECT id FROM {}",
+    ],
+)
+def test_nothing_is_published_that_reads_the_source_by_a_detour(
+    house, next_door, both_have_loads, definition
+):
+    detour = f"{next_door.source.name}.detour"
+    house.sql(f"CREATE VIEW {detour} AS SELECT * FROM $s.loads")
+    house.sql(f"CREATE {definition.format(detour)}")
+    job = migrate_views if definition.startswith("VIEW") else migrate_functions
+
+    assert job(*house.route).first().status_text.endswith(house.name("read spark_catalog.$s.loads"))
+    assert (house.target_names(), discover_functions(house.spark, house.target)) == (["loads"], [])
+
+
+def test_a_view_with_other_aliases_is_replaced(house):
+    house.sql(*(f"CREATE VIEW {view} AS SELECT 1 AS one" for view in ("$s.v (new)", "$t.v (old)")))
+
+    assert succeeded(migrate_views(*house.route))["v"].reason == "labels_changed"
+    assert house.table("$t.v").columns == ["new"]
+
+
+def test_a_view_that_does_not_verify_leaves_the_old_one(house, both_have_loads):
+    house.sql(
+        "INSERT INTO $t.loads VALUES (9, 1, 'west')",
+        "CREATE VIEW $s.v AS SELECT id FROM $s.loads",
+        "CREATE VIEW $t.v AS SELECT 'old' AS state",
+    )
+
+    assert statuses(migrate_views(*house.route, count_rows=True)) == [("v", "FAILED")]
+    assert (house.target_names(), bag(house.table("$t.v"))) == (["loads", "v"], {("old",): 1})
+
+
+def test_schemas_that_read_each_other_move_together(spark, house, next_door):
+    first, second = house.source.name, next_door.source.name
+    house.create_loads()
+    house.sql(
+        f"CREATE FUNCTION {second}.top() RETURN (SELECT max(id) FROM {first}.loads)",
+        f"CREATE VIEW {first}.same AS SELECT id FROM {first}.loads WHERE id < {second}.top()",
+        f"CREATE VIEW {second}.same AS SELECT {first}.id FROM {first}.same AS {first}",
+        *(f"CREATE VIEW {first}.last_{n} AS SELECT * FROM {second}.same" for n in range(3)),
+    )
+    moves = {second: next_door.target.name, first: house.target.name}
+    succeeded(migrate_schemas(spark, moves, parallel=3))
+    house.sql(*(f"DROP SCHEMA {schema} CASCADE" for schema in moves))
+
+    assert [house.table(f"$t.last_{n}").count() for n in range(3)] == [5, 5, 5]
+    with pytest.raises(ValueError, match="both a source and a target"):
+        migrate_schemas(spark, {"a": "b", "b": "c"})
+
+
+def test_a_long_chain_of_views_is_ordered():
+    home = SchemaName.parse("sales")
+    names = [home.child(f"v{number}") for number in range(20_000)]
+    bodies = {
+        Step("VIEW", name, name, "recreate", print): Body(f"SELECT * FROM v{number + 1}", home)
+        for number, name in enumerate(names)
+    }
+    assert [step.source for step in in_dependency_order(bodies)] == names[::-1]
