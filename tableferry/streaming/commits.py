@@ -2,34 +2,32 @@
 
 Spark may hand a batch over again after a restart. So each writer notes its last batch in a property
 of the table, where a clone finds it too. A batch is first written to a staging folder, then noted,
-then moved in; a writer that finds a noted but unfinished batch completes it from that folder.
+then moved in by tasks; a writer that finds a noted but unfinished batch completes it from there.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tableferry.errors import MigrationError
-from tableferry.functions.rows import columns, same_key
+from tableferry.functions.rows import same_key
 from tableferry.names import ObjectName
-from tableferry.operators import ddl, partitions
+from tableferry.operators import ddl, file_copy, partitions
+from tableferry.operators.partitions import Partition, StagedRows
 from tableferry.operators.publish import fresh_rows
-from tableferry.runtime import Scratch, concurrently, scratch_scope, store
-from tableferry.sources import storage
-from tableferry.sources.catalog import TableDefinition, describe
-from tableferry.sources.exports import MANAGED
-from tableferry.sources.formats import PLAIN_FILES, writer_options
+from tableferry.runtime import Scratch, in_groups, scratch_scope, store
+from tableferry.sources.catalog import TableDefinition, describe, find_helper, helper_mark
+from tableferry.sources.formats import PLAIN_FILES
 
 # What is still to be done with a staging folder: add its rows, or replace partitions by them.
 _ADD, _REPLACE = "add", "replace"
 
-# On an object store a move is a copy by the store itself, and the writer only waits for it.
-_MOVES_AT_ONCE = 32
+# What the name of the helper table ends in through which a table's own folders are rewritten.
+_HOME_SUFFIX = "home"
 
 
 @dataclass(frozen=True)
@@ -48,8 +46,8 @@ class Appender:
         batch_id, *unfinished = table.properties.get(self._key, "-1").split()
         if unfinished:
             task, folder = unfinished
-            staged_rows = self._staged_rows(table, bytes.fromhex(folder).decode())
-            self._commit(table, int(batch_id), staged_rows, task)
+            staged = StagedRows(self.spark, table, bytes.fromhex(folder).decode())
+            self._commit(table, int(batch_id), [staged.read()], task)
         return int(batch_id)
 
     def write(self, batch_id: int, rows: DataFrame) -> bool:
@@ -68,49 +66,59 @@ class Appender:
         return True
 
     def _apply(self, table: TableDefinition, batch_id: int, rows: DataFrame) -> None:
-        self._commit(table, batch_id, partitions.rebalanced(rows, table), _ADD)
+        self._commit(table, batch_id, [partitions.rebalanced(rows, table)], _ADD)
 
-    def _commit(self, table: TableDefinition, batch_id: int, rows: DataFrame, task: str) -> None:
-        staged = self._stage(table, rows)
-        files = storage.relative_files(self.spark, staged.path)
-        self._note(batch_id, task, staged.path)
+    def _commit(
+        self, table: TableDefinition, batch_id: int, parts: list[DataFrame], task: str
+    ) -> None:
+        if table.provider not in PLAIN_FILES or table.buckets:
+            raise MigrationError(f"{table.name} is not a plain, unbucketed file table")
+        # Beside the table's data, readers skip the folder and moving out of it is cheap.
+        folder = Scratch(self.spark, f"{table.location}/_staging")
+        staged = StagedRows(self.spark, table, folder.path)
+        for rows in parts:
+            staged.add(rows)
+        self._note(batch_id, task, folder.path)
         if task == _ADD:
-            self._move_in(table, staged.path, files)
-        elif table.object_type == MANAGED and table.partition_columns:
-            partitions.drop_partitions(self.spark, table, _partitions_of(files))
-            self._note(batch_id, _ADD, staged.path)
-            self._move_in(table, staged.path, files)
+            self._move_in(staged)
+        elif table.partition_columns:
+            self._exchange(staged)
         else:
-            # Only an overwrite removes this table's old files. It can be repeated, too.
-            partitions.overwrite(table, self._staged_rows(table, staged.path), whole_table=False)
+            partitions.overwrite(table, staged.read(), whole_table=True)
         self._note(batch_id)
-        staged.discard()
+        folder.discard()
         self.spark.catalog.refreshTable(table.name.sql)
 
-    def _stage(self, table: TableDefinition, rows: DataFrame) -> Scratch:
-        """Write the rows beside the table's data, where readers skip them and moving is cheap."""
-        if table.provider not in PLAIN_FILES or table.buckets:
-            raise MigrationError(f"{table.name} is not a plain, unbucketed file table")
-        staged = Scratch(self.spark, f"{table.location}/_staging")
-        declared = self.spark.table(table.name.sql).schema
-        options = writer_options(table.provider, table.options) | dict(table.options)
-        files = rows.select(*columns(declared.names)).to(declared).write.options(**options)
-        files.save(staged.path, table.provider, partitionBy=list(table.partition_columns))
-        return staged
-
-    def _staged_rows(self, table: TableDefinition, folder: str) -> DataFrame:
-        declared = self.spark.table(table.name.sql).schema
-        return self.spark.read.options(**table.options).load(folder, table.provider, declared)
-
-    def _move_in(self, table: TableDefinition, folder: str, files: list[str]) -> None:
+    def _move_in(self, staged: StagedRows) -> None:
         """Move the staged files in. What stays behind after a crash is exactly what is missing."""
-
-        def move(file: str) -> None:
-            storage.move(self.spark, f"{folder}/{file}", f"{table.location}/{file}")
-
-        homes = {key: f"{table.location}/{below}" for key, below in _partitions_of(files).items()}
-        partitions.add_partitions(self.spark, table, homes)
-        concurrently(self.spark, move, files, _MOVES_AT_ONCE)
+        table, files = staged.table, file_copy.files_under(self.spark, staged.folder)
+        for group in _subfolders(files) if table.partition_columns else ():
+            partitions.add_partitions(self.spark, table, _below(table.location, group))
+        file_copy.move_files(files, staged.folder, table.location)
+
+    def _exchange(self, staged: StagedRows) -> None:
+        """Replace partitions by the staged ones. A reader finds each whole, either old or new.
+
+        Readers are sent to the staged folders while the table's own are overwritten. That is done
+        through a helper table over the same location, since the table no longer points there.
+        """
+        table = staged.table
+        groups = list(_subfolders(file_copy.files_under(self.spark, staged.folder)))
+        for group in groups:
+            partitions.point_partitions(self.spark, table, _below(staged.folder, group))
+
+        name = table.name.with_suffix(_HOME_SUFFIX)
+        alike = ddl.modelled_on(table, name, table.location)
+        home = replace(alike, properties=helper_mark(table.name))
+        if find_helper(self.spark, name, table.name):
+            ddl.drop_table(self.spark, name)
+        rows = staged.read()
+        ddl.create_table(self.spark, home, rows.schema)
+        partitions.overwrite(home, rows, whole_table=False)
+        ddl.drop_table(self.spark, name)
+
+        for group in groups:
+            partitions.point_partitions(self.spark, table, _below(table.location, group))
 
     def _note(self, batch_id: int, task: str = "", folder: str = "") -> None:
         """Record progress. The folder is in hexadecimal, as Spark redacts values like "url"."""
@@ -136,20 +144,27 @@ class Upserter(Appender):
     """Reduces rows shaped like the table to one per key, whatever their order and grouping."""
 
     def _apply(self, table: TableDefinition, batch_id: int, rows: DataFrame) -> None:
-        news = store(self.combine(rows), touched=F.collect_set(partitions.partition_of_row(table)))
-        if touched := set(map(tuple, news.figures["touched"])):
-            is_touched = partitions.in_partitions(table, touched)
-            held = fresh_rows(self.spark, table.name).where(is_touched)
-            same = same_key(held, news.rows, self.key)
-            changed = self.combine(held.join(news.rows, same, "left_semi").unionByName(news.rows))
-            unchanged = held.join(news.rows, same, "left_anti")
-            merged = partitions.rebalanced(unchanged.unionByName(changed), table)
-            self._commit(table, batch_id, merged, _REPLACE)
+        news, held = store(self.combine(rows)).rows, fresh_rows(self.spark, table.name)
+
+        def merged(group: list[Partition]) -> DataFrame:
+            old, new = (side.where(partitions.in_partitions(table, group)) for side in (held, news))
+            same = same_key(old, new, self.key)
+            changed = self.combine(old.join(new, same, "left_semi").unionByName(new))
+            unchanged = old.join(new, same, "left_anti")
+            return partitions.rebalanced(unchanged.unionByName(changed), table)
+
+        touched = news.select(partitions.partition_of_row(table)).distinct()
+        if parts := [merged(group) for group in partitions.partition_groups(touched)]:
+            self._commit(table, batch_id, parts, _REPLACE)
         else:
             self._note(batch_id)
 
 
-def _partitions_of(files: list[str]) -> dict[partitions.Partition, str]:
-    """The partitions to which staged files belong, each with its subfolder."""
-    below = {file.rpartition("/")[0] for file in files}
-    return {partitions.partition_of_folder(subfolder): subfolder for subfolder in below}
+def _subfolders(files: DataFrame) -> Iterator[list[str]]:
+    """The partition folders that hold the files, in groups of bounded size."""
+    listed = files.select("subfolder").distinct()
+    return in_groups(row.subfolder for row in listed.toLocalIterator())
+
+
+def _below(root: str, subfolders: list[str]) -> dict[Partition, str]:
+    return {partitions.partition_of_folder(folder): f"{root}/{folder}" for folder in subfolders}

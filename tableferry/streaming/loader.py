@@ -1,30 +1,47 @@
-"""Load each file of a landing folder into a table once.
+"""Load each file of a landing folder into a table once, and set aside those that cannot be read.
 
-The loaded files are recorded in the helper table ``<table>_load_history``, which is cloned with the
-table. A load is entered there before its rows are appended, so one that died is redone exactly.
+Files are recorded in the helper table ``<table>_load_history``, which is cloned with the table. A
+load is entered there before its rows are appended, so one that died is redone exactly. A file that
+is set aside gets a second entry, with its ``error``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tableferry.functions.running import in_ordered_blocks, with_running_total
 from tableferry.names import LOAD_HISTORY_SUFFIX, ObjectName
 from tableferry.operators import ddl
-from tableferry.runtime import scratch_scope, store
+from tableferry.runtime import concurrently, local_frame, scratch_scope, store
 from tableferry.sources.catalog import TableDefinition, find_helper, helper_mark
 from tableferry.sources.exports import SCHEMAS
-from tableferry.sources.storage import list_files
+from tableferry.sources.storage import list_files, literal_path
 from tableferry.streaming.commits import Appender
 
-_WRITER = "file loader"
-_GLOB_CHARACTERS = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
+_LOADS, _REJECTS = "file loader", "file rejects"
+
+# The errors of Spark that blame a file, rather than the job or the cluster.
+_FILE_ERRORS = ("[FAILED_READ_FILE", "[PATH_NOT_FOUND")
 
 
 def load_history(spark: SparkSession, table: str | ObjectName) -> DataFrame:
     """The files loaded into a table so far, with their size, time and ``load_no``."""
-    return spark.table(ObjectName.parse(table).with_suffix(LOAD_HISTORY_SUFFIX).sql)
+    entries = _entries(spark, table)
+    rejected = entries.where("error IS NOT NULL")
+    return entries.join(rejected, ["file_uri", "load_no"], "left_anti").drop("error")
+
+
+def rejected_files(spark: SparkSession, table: str | ObjectName) -> DataFrame:
+    """The files that were set aside and have not been loaded since, with each ``error``."""
+    rejected = _entries(spark, table).where("error IS NOT NULL")
+    return rejected.join(load_history(spark, table), "file_uri", "left_anti")
 
 
 def load_new_files(
@@ -33,44 +50,106 @@ def load_new_files(
     table: str | ObjectName,
     file_format: str,
     files_per_load: int = 50_000,
+    retry_rejected: bool = False,
     **options: str,
 ) -> int:
     """Append the folder's files that the table does not have yet, and return how many there were.
 
-    Files are read with the table's schema, in as many loads as it takes. A malformed record fails
-    the load unless the ``mode`` option says otherwise.
+    Files are read with the table's schema, in as many loads as it takes. A file that cannot be read
+    adds no row and goes to ``rejected_files``; so does one with a malformed record, unless the
+    ``mode`` option says otherwise. It is tried again once it has changed, or on ``retry_rejected``.
     """
     name = ObjectName.parse(table)
-    history = Appender(spark, _ensure_history(spark, name), _WRITER)
-    data = Appender(spark, name, _WRITER)
-    declared = spark.table(name.sql).schema
-
-    def append_rows(load_no: int) -> None:
-        files = load_history(spark, name).where(F.col("load_no") == load_no).select("file_uri")
-        paths = [row.file_uri.translate(_GLOB_CHARACTERS) for row in files.collect()]
-        reader = spark.read.options(**{"mode": "FAILFAST", **options})
-        data.write(load_no, reader.load(paths, file_format, declared))
-
-    last = history.last_batch()
-    if data.last_batch() < last:
-        append_rows(last)
-
-    def unloaded(files: DataFrame) -> DataFrame:
-        return files.join(load_history(spark, name), "file_uri", "left_anti")
-
+    loader = _Loader(spark, name, _ensure_history(spark, name), file_format, options)
+    history = Appender(spark, loader.history, _LOADS)
+    last, loaded = history.last_batch(), 0
+    if Appender(spark, name, _LOADS).last_batch() < last:
+        loader.append(last, load_history(spark, name).where(F.col("load_no") == last))
+
+    files = list_files(spark, folder)
+    unseen = files.join(load_history(spark, name), "file_uri", "left_anti")
+    if not retry_rejected:
+        unseen = unseen.join(rejected_files(spark, name), files.columns, "left_anti")
     with scratch_scope():
-        new = store(unloaded(list_files(spark, folder)), count=F.count("*"))
-        for load_no, _ in enumerate(range(0, new.figures["count"], files_per_load), last + 1):
-            chosen = unloaded(new.rows).limit(files_per_load)
-            history.write(load_no, chosen.withColumn("load_no", F.lit(load_no)))
-            append_rows(load_no)
-    return new.figures["count"]
+        ordered = in_ordered_blocks(unseen, ["file_uri"])
+        counted = with_running_total(ordered, "count", F.lit(1), order=["file_uri"])
+        number = last + F.ceil(F.col("count") / files_per_load)
+        numbered = counted.select(*files.columns, number.alias("load_no"))
+        new = store(numbered, last=F.coalesce(F.max("load_no"), F.lit(last)))
+        for load_no in range(last + 1, new.figures["last"] + 1):
+            chosen = new.rows.where(F.col("load_no") == load_no)
+            history.write(load_no, chosen.withColumn("error", F.lit(None).cast("string")))
+            loaded += loader.append(load_no, chosen)
+    return loaded
+
+
+@dataclass(frozen=True)
+class _Loader:
+    spark: SparkSession
+    table: ObjectName
+    history: ObjectName
+    file_format: str
+    options: Mapping[str, str]
+
+    def append(self, load_no: int, files: DataFrame) -> int:
+        """Append the rows of one load's readable files, and return the number of those files."""
+        data = Appender(self.spark, self.table, _LOADS)
+        paths = [row.file_uri for row in files.select("file_uri").collect()]
+        try:
+            data.write(load_no, self._rows(paths))
+            return len(paths)
+        except (PySparkException, Py4JJavaError) as error:
+            if not _complaint(error) or not (unreadable := self._unreadable(paths)):
+                raise
+        errors = local_frame(self.spark, unreadable, "file_uri string, error string")
+        rejects = Appender(self.spark, self.history, _REJECTS)
+        rejects.write(rejects.last_batch() + 1, files.join(errors, "file_uri"))
+        readable = sorted(set(paths) - {file["file_uri"] for file in unreadable})
+        data.write(load_no, self._rows(readable))
+        return len(readable)
+
+    def _rows(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.options(**{"mode": "FAILFAST", **self.options})
+        declared = self.spark.table(self.table.sql).schema
+        return reader.load(list(map(literal_path, paths)), self.file_format, declared)
+
+    def _unreadable(self, paths: list[str]) -> list[dict[str, str]]:
+        """Find the files to blame by reading ever smaller halves of them."""
+
+        def complaint(part: list[str]) -> str | None:
+            try:
+                self._rows(part).write.format("noop").mode("append").save()
+            except (PySparkException, Py4JJavaError) as error:
+                if not _complaint(error):
+                    raise
+                return _complaint(error)
+            return None
+
+        found, parts = [], [paths]
+        while parts:
+            tried, parts = zip(parts, concurrently(self.spark, complaint, parts)), []
+            for part, error in tried:
+                if error and len(part) == 1:
+                    found.append({"file_uri": part[0], "error": error})
+                elif error:
+                    parts += [part[::2], part[1::2]]
+        return found
+
+
+def _complaint(error: Exception) -> str | None:
+    """The line of an error that blames a file, if it has one."""
+    lines = str(error).splitlines()
+    return next((line[line.index(e) :] for line in lines for e in _FILE_ERRORS if e in line), None)
+
+
+def _entries(spark: SparkSession, table: str | ObjectName) -> DataFrame:
+    return spark.table(ObjectName.parse(table).with_suffix(LOAD_HISTORY_SUFFIX).sql)
 
 
 def _ensure_history(spark: SparkSession, table: ObjectName) -> ObjectName:
     name = table.with_suffix(LOAD_HISTORY_SUFFIX)
     if not find_helper(spark, name, table):
         wanted = TableDefinition(name, provider="parquet", properties=helper_mark(table))
-        schema = StructType.fromDDL(f"{SCHEMAS['storage_files']}, load_no bigint")
+        schema = StructType.fromDDL(f"{SCHEMAS['storage_files']}, load_no bigint, error string")
         ddl.create_table(spark, wanted, schema)
     return name

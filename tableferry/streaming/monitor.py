@@ -2,7 +2,8 @@
 
 A report may come again in any later batch, and none may be dropped as late. So all reports
 seen stay in Spark's state store, without a watermark; there is one per object and attempt. The
-store is RocksDB, which keeps them on disk, and ``shards`` says over how many tasks they are spread.
+store is RocksDB, which keeps them on disk, spread over ``shards`` tasks: by default as many as the
+session has shuffle partitions. The first run fixes that number.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from tableferry.history.reports import failed, is_trial, succeeded
 from tableferry.names import ObjectName
 from tableferry.runtime import scratch_scope, store
 from tableferry.streaming.commits import Appender
-from tableferry.streaming.writers import StreamWriter, ensure_table, hash_shards, newest, upserting
+from tableferry.streaming.writers import StreamWriter, ensure_table, newest, upserting
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,11 +28,17 @@ _STATE_ON_DISK = {
 
 
 def object_statuses(
-    reports: DataFrame, checkpoint: str, rejects_table: str | ObjectName, shards: int = 8
+    reports: DataFrame,
+    checkpoint: str,
+    rejects_table: str | ObjectName,
+    partitions: int = 1024,
+    shards: int | None = None,
 ) -> StreamWriter:
     """A writer that keeps each object's latest status and its numbers of attempts and failures.
 
     Dry runs are left out, and reports that name no object are set aside in ``rejects_table``.
+    Runs work through one schema at a time, so the table has ``partitions`` by the hash of the
+    schema, and a batch rewrites only those of the schemas under way.
     """
     latest = ["report_id", "status_code", "target_name", "finished_at"]
     attempts = (
@@ -44,8 +51,9 @@ def object_statuses(
         *newest(latest, order=["finished_at", "report_id"]),
         *(F.sum(name).alias(name) for name in ("attempts", "failures")),
     ]
-    key = ["source_name"]
-    statuses = upserting(attempts, checkpoint, key, hash_shards(key, shards), aggregates)
+    schema = F.xxhash64(F.substring_index("source_name", ".", 2))
+    partition = F.pmod(schema, F.lit(partitions)).alias(f"schemas_of_{partitions}")
+    statuses = upserting(attempts, checkpoint, ["source_name"], partition, aggregates)
     rejects = ObjectName.parse(rejects_table)
     ensure_table(reports.sparkSession, rejects, attempts.select(*latest).schema)
 
@@ -60,7 +68,7 @@ def object_statuses(
     return _with_state(replace(statuses, sink=sink), shards)
 
 
-def hourly_outcomes(reports: DataFrame, checkpoint: str, shards: int = 8) -> StreamWriter:
+def hourly_outcomes(reports: DataFrame, checkpoint: str, shards: int | None = None) -> StreamWriter:
     """A writer that keeps reports, failures and rows copied per clock hour and object type."""
     increments = (
         reports.select(
@@ -103,6 +111,6 @@ def _first_arrivals(reports: DataFrame) -> DataFrame:
     )
 
 
-def _with_state(writer: StreamWriter, shards: int) -> StreamWriter:
-    state_settings = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(shards)}
-    return replace(writer, output_mode="update", state_settings=state_settings)
+def _with_state(writer: StreamWriter, shards: int | None) -> StreamWriter:
+    spread = {"spark.sql.shuffle.partitions": str(shards)} if shards else {}
+    return replace(writer, output_mode="update", state_settings=_STATE_ON_DISK | spread)

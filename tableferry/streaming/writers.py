@@ -118,8 +118,21 @@ def appending(stream: DataFrame, checkpoint: str, partition_by: Sequence[str] =
     return StreamWriter(stream, checkpoint, sink, stream.schema, partition_by)
 
 
+def key_ranges(key: str, width: int) -> Column:
+    """A partition column for an integer key, such as an id that is handed out in order.
+
+    A table gains partitions as it grows, and a batch of recent keys rewrites only the last few. The
+    column's name keeps the width from being changed.
+    """
+    return F.expr(f"{quote(key)} DIV {int(width)}").alias(f"range_of_{width}")
+
+
 def hash_shards(key: Sequence[str], count: int) -> Column:
-    """A partition column for keys without order. Its name keeps the count from being changed."""
+    """A partition column for keys without order. Its name keeps the count from being changed.
+
+    A batch rewrites a shard for nearly every value that it has. So hash a part of the key that has
+    few values in any one batch, or use ``key_ranges``.
+    """
     return F.pmod(F.xxhash64(*columns(key)), F.lit(count)).alias(f"shard_of_{count}")
 
 

@@ -7,14 +7,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tableferry import MigrationError, clone_tables
-from tableferry.operators import ddl, partitions
+from tableferry.operators import ddl, file_copy, partitions
 from tableferry.runtime import local_frame
 from tableferry.sources import storage
 from tableferry.sources.exports import SCHEMAS
 from tableferry.streaming import monitor, writers
 from tableferry.streaming.commits import Appender, Upserter
-from tableferry.streaming.loader import load_history, load_new_files
-from tests.support import Crash, bag, succeeded
+from tableferry.streaming.loader import load_history, load_new_files, rejected_files
+from tests.support import Crash, bag, die_at_call, succeeded
 
 LOADS = "id bigint, amount decimal(9,2), seen int"
 
@@ -46,19 +46,6 @@ def dying_after_each_batch(writer):
     return replace(writer, sink=sink)
 
 
-def die_at_call(patch, module, name, number):
-    """Let a function work until its call of the given number, counted from 1."""
-    function, calls = getattr(module, name), []
-
-    def counted(*arguments, **named):
-        calls.append(name)
-        if len(calls) == number:
-            raise Crash
-        return function(*arguments, **named)
-
-    patch.setattr(module, name, counted)
-
-
 def test_an_appender_goes_on_with_the_clone_and_leaves_the_source(spark, house, tmp_path):
     feed = Feed(spark, tmp_path)
     writer = writers.appending(feed.stream, feed.checkpoint, partition_by=["seen"])
@@ -80,7 +67,7 @@ def test_an_appender_goes_on_with_the_clone_and_leaves_the_source(spark, house,
     ("module", "step", "number"),
     [
         (ddl, "set_properties", 1),
-        (storage, "move", 1),
+        (file_copy, "move_files", 1),
         (storage, "move", 3),
         (ddl, "set_properties", 2),
     ],
@@ -94,6 +81,8 @@ def test_a_batch_lands_once_wherever_its_append_dies(
     batch = house.table("$s.batch")
     with monkeypatch.context() as patch, pytest.raises(Crash):
         die_at_call(patch, module, step, number)
+        if module is storage:
+            patch.setitem(file_copy._ARROW_SCHEMES, "file", "only for Hadoop")
         Appender(spark, house.source.child("loads"), "writer").write(0, batch)
     succeeded(clone_tables(*house.route, tables="loads"))
     for _ in range(2):
@@ -106,10 +95,10 @@ def test_a_batch_lands_once_wherever_its_append_dies(
     ("is_external", "module", "step", "number"),
     [
         (False, ddl, "set_properties", 1),
-        (False, partitions, "drop_partitions", 1),
+        (False, partitions, "point_partitions", 1),
+        (False, partitions, "overwrite", 1),
+        (False, partitions, "point_partitions", 2),
         (False, ddl, "set_properties", 2),
-        (False, storage, "move", 2),
-        (False, ddl, "set_properties", 3),
         (True, partitions, "overwrite", 1),
         (True, ddl, "set_properties", 2),
     ],
@@ -141,6 +130,48 @@ def test_a_batch_is_added_up_once_wherever_its_upsert_dies(
     totals = [(1, 12), (2, 20), (3, 30), (5, 5), (None, 4)]
     assert bag(house.table("$t.loads").drop("odd")) == bag(totals)
     assert even_files.items() < house.files("$t.loads").items()
+    upserter(house.source).write(0, batch)
+    assert bag(house.table("$s.loads").drop("odd")) == bag(totals)
+    assert house.source_names() == ["loads"]
+
+
+def test_a_small_batch_rewrites_its_own_range_and_never_hides_a_row(spark, house, monkeypatch):
+    rows = spark.range(1000).select("id", F.lit(0).alias("version"), writers.key_ranges("id", 100))
+    rows.write.saveAsTable(house.name("$s.loads"), partitionBy="range_of_100")
+    before, visible = house.files("$s.loads"), []
+
+    def watched(step):
+        def run(*arguments, **named):
+            step(*arguments, **named)
+            visible.append(spark.newSession().table(house.name("$s.loads")).count())
+
+        return run
+
+    def latest(rows):
+        return rows.groupBy("id", "range_of_100").agg(F.max("version").alias("version"))
+
+    for name in ("add_partitions", "point_partitions", "overwrite"):
+        monkeypatch.setattr(partitions, name, watched(getattr(partitions, name)))
+    batch = rows.where("id >= 996").withColumn("version", F.lit(1))
+    Upserter(spark, house.source.child("loads"), "writer", ["id"], latest).write(0, batch)
+
+    after = house.files("$s.loads")
+    changed = {file.partition("/")[0] for file, _ in before.items() ^ after.items()}
+    assert (set(visible), changed) == ({1000}, {"range_of_100=9"})
+    assert house.table("$s.loads").where("version = 1").count() == 4
+
+
+def test_files_are_moved_in_by_tasks_which_may_run_twice(spark, house, monkeypatch):
+    house.create_loads(clauses="PARTITIONED BY (area)")
+    house.create_loads("$s.batch")
+    move_files = file_copy.move_files
+    monkeypatch.delattr(storage, "move")
+    monkeypatch.setattr(
+        file_copy, "move_files", lambda files, *places: move_files(files.union(files), *places)
+    )
+    Appender(spark, house.source.child("loads"), "writer").write(0, house.table("$s.batch"))
+
+    assert house.table("$s.loads").count() == 12
 
 
 def test_a_clone_that_missed_batches_is_refused(spark, house):
@@ -263,14 +294,29 @@ def test_a_clone_knows_which_files_were_loaded(spark, house, landing, tmp_path):
     assert bag(history.select("load_no")) == {(0,): 2, (1,): 2, (2,): 1}
 
 
-def test_a_load_that_failed_is_redone_on_the_clone(spark, house, landing, tmp_path):
-    landing("a.json")
-    # A deliberately cut-off record, made up for the test.
-    (tmp_path / "b.json").write_text('{"id": ')
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+def test_a_load_that_died_is_redone_on_the_clone(spark, house, landing, tmp_path, monkeypatch):
+    landing("a.json", "b.json")
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        die_at_call(patch, Appender, "write", 2)
         load_new_files(spark, str(tmp_path), house.name("$s.loads"), "json")
-    landing("b.json")
     succeeded(clone_tables(*house.route))
     load_new_files(spark, str(tmp_path), house.name("$t.loads"), "json")
 
     assert (house.table("$s.loads").count(), house.table("$t.loads").count()) == (0, 2)
+
+
+def test_an_unreadable_file_is_set_aside_until_it_changes(spark, house, landing, tmp_path):
+    def load(**parameters):
+        table = house.name("$s.loads")
+        loaded = load_new_files(spark, str(tmp_path), table, "json", **parameters)
+        rejected = {row.file_uri[-6:] for row in rejected_files(spark, table).collect()}
+        return loaded, rejected, load_history(spark, table).count(), spark.table(table).count()
+
+    landing("a.json", "c.json")
+    # A deliberately cut-off record, made up for the test.
+    (tmp_path / "b.json").write_text('{"id": 1}\n{"id": ')
+
+    assert load() == (2, {"b.json"}, 2, 2)
+    assert load() == load(retry_rejected=True) == (0, {"b.json"}, 2, 2)
+    landing("b.json")
+    assert load() == (1, set(), 3, 3)
