@@ -1,19 +1,20 @@
 """Iterative jobs over dependency graphs.
 
-Every pass is made of joins and aggregates, and is stored in the shared folder before the next one
-starts. Passes jump over chains instead of walking them, so a chain costs a number of passes that
-grows with the logarithm of its length. The readers of a popular node are never gathered in one row.
+Every pass is made of joins and aggregates, and what it has found or left open is stored in the
+shared folder before the next one starts. Passes jump over chains instead of walking them, so a
+chain costs a number of passes that grows with the logarithm of its length. The readers of a popular
+node are never gathered in one row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tableferry.functions.joins import lookup
-from tableferry.runtime import store
+from tableferry.functions.joins import fan_out, lookup
+from tableferry.runtime import Stored, store
 
 # A node jumps over a neighbour only if that leaves it at most this many links, or none more than it
 # had. Otherwise it keeps the link and waits: that costs passes, but never changes a result.
@@ -22,6 +23,9 @@ _MOST_LINKS = 256
 # Distances double in every pass over a loop. They mean nothing there, but must not overflow.
 _FARTHEST = 2**31
 
+# Totals run along a chain in blocks of so many nodes.
+_BLOCK_NODES = 4096
+
 
 def longest_chains(nodes: DataFrame) -> DataFrame:
     """Give each node the least level that is at least its own and above that of all its inputs.
@@ -33,25 +37,23 @@ def longest_chains(nodes: DataFrame) -> DataFrame:
         "inputs", lambda name: F.struct(name.alias("input"), F.lit(1).cast("long").alias("gap"))
     )
     start = nodes.withColumns({"level": F.col("level").cast("long"), "waits": waits}).drop("inputs")
-    settled = _until_stable(start, _fold_inputs, F.count_if(F.size("waits") > 0))
-    return settled.withColumn("level", F.when(F.size("waits") == 0, F.col("level"))).drop("waits")
+    is_open = F.size("waits") > 0
+    levels = _until_settled(start, _fold_inputs, is_open)
+    return levels.withColumn("level", F.when(~is_open, F.col("level"))).drop("waits")
 
 
 def _may_jump(own_links: Column, onward_links: Column) -> Column:
     return (onward_links <= 1) | (own_links.cast("long") * onward_links <= _MOST_LINKS)
 
 
-def _fold_inputs(state: DataFrame) -> DataFrame:
-    """Take over the level that each input has so far, and wait for its inputs instead.
-
-    Nodes that wait for nothing, which soon are nearly all, pass by the aggregates.
-    """
+def _fold_inputs(waiting: DataFrame, state: DataFrame) -> DataFrame:
+    """Take over the level that each input has so far, and wait for its inputs instead."""
     own = state.drop("level", "waits").columns
     inputs = state.selectExpr("node AS input", "level AS input_level", "waits AS onward")
     unchanged = F.array(F.struct("input", F.lit(0).cast("long").alias("gap")))
     jumps = _may_jump(F.col("links"), F.array_size("onward"))
     return (
-        state.select(*own, "level", F.size("waits").alias("links"), F.inline("waits"))
+        waiting.select(*own, "level", F.size("waits").alias("links"), F.inline("waits"))
         .join(inputs, "input")
         .withColumn("next", F.explode_outer(F.when(jumps, F.col("onward")).otherwise(unchanged)))
         .select(
@@ -68,7 +70,6 @@ def _fold_inputs(state: DataFrame) -> DataFrame:
             F.max("level").alias("level"),
             F.collect_list(F.when(F.isnotnull("input"), F.struct("input", "gap"))).alias("waits"),
         )
-        .unionByName(state.where(F.size("waits") == 0))
     )
 
 
@@ -77,27 +78,121 @@ def reachable_leaves(links: DataFrame, leaves: DataFrame) -> DataFrame:
 
     Both inputs have two columns: a node and the node or leaf it points to. Loops are allowed.
     """
-    edges = links.select("*", F.lit(False)).union(leaves.select("*", F.lit(True)))
-    start = edges.toDF("node", "target", "is_leaf").distinct()
-    closed = _until_stable(start, _inherit_leaves, F.count_if("is_leaf"))
-    return closed.where("is_leaf").select("node", F.col("target").alias("leaf"))
-
-
-def _inherit_leaves(edges: DataFrame) -> DataFrame:
-    """Take over the leaves that each linked node has so far, and link to its links instead."""
-    leaves = edges.where("is_leaf")
-    links = edges.where("NOT is_leaf").select("node", F.col("target").alias("via"))
-    inherited = links.join(leaves.withColumnRenamed("node", "via"), "via").drop("via")
-    linked = links.groupBy("node").agg(F.collect_list("via").alias("onward"))
-    jumps = _may_jump(F.col("links"), F.size("onward"))
-    targets = F.when(jumps, F.col("onward")).otherwise(F.array("via"))
-    shortcuts = (
-        linked.select("node", F.size("onward").alias("links"), F.explode("onward").alias("via"))
-        .transform(lookup, linked.withColumnRenamed("node", "via"), "via", "inner")
-        .select("node", F.explode(targets).alias("target"), F.lit(False).alias("is_leaf"))
-        .where("node != target")
+    found = [store(leaves.toDF("node", "leaf").distinct(), count=F.count("*"))]
+    onward = store(links.toDF("node", "via").where("node != via").distinct(), count=F.count("*"))
+    while found[-1].figures["count"] and onward.figures["count"]:
+        known = _all_rows(found)
+        inherited = fan_out(onward.rows, known.toDF("via", "leaf"), ["via"], ("node", "leaf"))
+        found.append(store(inherited.select("node", "leaf").subtract(known), count=F.count("*")))
+        spent, onward = onward, store(_shortcuts(onward.rows), count=F.count("*"))
+        spent.folder.discard()
+    onward.folder.discard()
+    return _all_rows(found)
+
+
+def _shortcuts(links: DataFrame) -> DataFrame:
+    """Link each node to the links of its neighbours instead, where that does not make too many."""
+    counts = links.groupBy("node").agg(F.count("*").alias("links"))
+    counted = lookup(lookup(links, counts, "node"), counts.toDF("via", "onward"), "via", "inner")
+    jumps = _may_jump(F.col("links"), F.col("onward"))
+    jumped = counted.where(jumps).join(links.toDF("via", "next"), "via").select("node", "next")
+    return counted.where(~jumps).select("node", "via").union(jumped).where("node != via").distinct()
+
+
+def reached_from(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """The nodes in the one column of ``starts``, and all that they reach along the links."""
+    backward = links.select(*reversed(links.columns))
+    return reachable_leaves(backward, starts.select("*", F.lit(0))).select("node")
+
+
+def leaf_totals(
+    links: DataFrame,
+    leaves: DataFrame,
+    values: DataFrame,
+    aggregates: Mapping[str, Callable[[str], Column]],
+) -> DataFrame:
+    """Aggregate, for each ``node``, the ``values`` of each distinct ``leaf`` that it reaches.
+
+    ``aggregates`` maps columns of ``values`` to functions that also combine their own results, such
+    as sum or min. A chain that can only be entered at its top counts as one node, which lists each
+    leaf once, at the greatest depth from which it is reached. Totals then run up the chain, so its
+    cost is its length and not the square of that.
+    """
+    links, leaves = links.toDF("node", "via").where("node != via"), leaves.toDF("node", "leaf")
+    nodes = links.select("node").union(links.select("via")).union(leaves.select("node")).distinct()
+    places = store(_chain_places(nodes, links.distinct())).rows
+    tops = places.where("depth = 0").select(F.col("node").alias("via"))
+    exits = store(links.join(tops, "via", "left_semi").join(places, "node")).rows
+    own = leaves.join(places, "node").select("top", "leaf", "depth")
+
+    # Only a chain that something links to has to pass its leaves on.
+    entered = exits.select(F.col("via").alias("top"))
+    passed_on = reachable_leaves(
+        exits.join(entered, "top", "left_semi").select("top", "via"),
+        own.join(entered, "top", "left_semi").select("top", "leaf"),
+    )
+    deepest_exits = exits.groupBy("top", "via").agg(F.max("depth").alias("depth"))
+    inherited = fan_out(deepest_exits, passed_on.toDF("via", "leaf"), ["via"], ("top", "leaf"))
+    listed = own.union(inherited.select(own.columns)).groupBy("top", "leaf")
+    gains = lookup(listed.agg(F.max("depth").alias("depth")), values, "leaf")
+    return _up_the_chains(gains.unionByName(places, allowMissingColumns=True), aggregates)
+
+
+def _chain_places(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's chain, named by its ``top``, and its ``depth`` there.
+
+    A chain goes on with one of the nodes that nothing else links to. A closed ring has no top, so
+    each of its nodes is a chain of its own.
+    """
+
+    def climb(climbing: DataFrame, state: DataFrame) -> DataFrame:
+        above = state.toDF("top", "next", "steps", "next_is_open")
+        return climbing.join(above, "top").selectExpr(
+            "node",
+            "next AS top",
+            f"least(depth + steps, {_FARTHEST}) AS depth",
+            "next_is_open AS is_open",
+        )
+
+    parents = (
+        links.groupBy("via")
+        .agg(F.min("node").alias("parent"), F.count("*").alias("count"))
+        .where("count = 1")
+        .groupBy("parent")
+        .agg(F.min("via").alias("node"))
+    )
+    start = nodes.join(parents, "node", "left").selectExpr(
+        "node",
+        "coalesce(parent, node) AS top",
+        "IF(parent IS NULL, 0L, 1L) AS depth",
+        "parent IS NOT NULL AS is_open",
+    )
+    return _until_settled(start, climb, F.col("is_open")).selectExpr(
+        "node", "IF(is_open, node, top) AS top", "IF(is_open, 0L, depth) AS depth"
+    )
+
+
+def _up_the_chains(rows: DataFrame, aggregates: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """For each node, aggregates over the rows of its chain at its own or a greater depth."""
+
+    def totals(window: WindowSpec | None = None) -> list[Column]:
+        made = {name: aggregate(name) for name, aggregate in aggregates.items()}
+        return [(made[name].over(window) if window else made[name]).alias(name) for name in made]
+
+    steps = rows.groupBy("top", "depth").agg(F.max("node").alias("node"), *totals())
+    steps = store(steps.withColumn("block", F.expr(f"depth DIV {_BLOCK_NODES}"))).rows
+    deeper = Window.partitionBy("top").orderBy(F.desc("block"))
+    carried = (
+        steps.groupBy("top", "block")
+        .agg(*totals())
+        .select("top", "block", *totals(deeper.rowsBetween(Window.unboundedPreceding, -1)))
+    )
+    inside = Window.partitionBy("top", "block").orderBy(F.desc_nulls_first("depth"))
+    return (
+        steps.unionByName(carried, allowMissingColumns=True)
+        .select("node", *totals(inside))
+        .where("node IS NOT NULL")
     )
-    return leaves.unionByName(inherited).unionByName(shortcuts).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -139,3 +234,23 @@ def _until_stable(
         if current.figures == previous.figures:
             break
     return current.rows
+
+
+def _until_settled(
+    start: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame], is_open: Column
+) -> DataFrame:
+    """Renew the open rows until a pass settles none. Settled rows are written only once."""
+    passes = [store(start, open=F.count_if(is_open))]
+    open_before = None
+    while True:
+        waiting, open_now = passes[-1].rows.where(is_open), passes[-1].figures["open"]
+        state = _all_rows(passes).where(~is_open).unionByName(waiting)
+        if open_now in (0, open_before):
+            return state
+        passes.append(store(step(waiting, state), open=F.count_if(is_open)))
+        open_before = open_now
+
+
+def _all_rows(passes: list[Stored]) -> DataFrame:
+    first = passes[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(p.folder.path for p in passes))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.joins import lookup
+from tableferry.functions.joins import fan_out, lookup
 from tableferry.runtime import store
 
 
@@ -36,27 +36,30 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
         chosen = rows.where(F.col("is_left") == (prefix == "left")).drop("is_left")
         return chosen.withColumnsRenamed({name: f"{prefix}_{name}" for name in ("set_id", *names)})
 
-    signatures = _signatures(ranked, threshold)
+    signatures = store(_signatures(ranked, threshold)).rows
     sizes = ("left_size", "right_size")
+    ids = ("left_set_id", "right_set_id")
+    signed = side(signatures, "left", "size"), side(signatures, "right", "size")
     candidates = (
-        side(signatures, "left", "size")
-        .join(side(signatures, "right", "size"), "signature")
+        fan_out(*signed, ["signature"], ids)
         .where(F.least(*sizes) >= _at_least(F.greatest(*sizes) * threshold))
-        .select("left_set_id", "right_set_id")
+        .select(*ids)
         .distinct()
     )
     in_either = F.size("left_tokens") + F.size("right_tokens") - F.col("shared")
-    names = members.drop("tokens")
-    return (
+    pairs = (
         candidates.join(side(ranked, "left", "tokens"), "left_set_id")
         .join(side(ranked, "right", "tokens"), "right_set_id")
         .withColumn("shared", F.size(F.array_intersect("left_tokens", "right_tokens")))
         .withColumn("similarity", F.col("shared") / in_either)
         .where(F.col("similarity") >= threshold)
-        .join(side(names, "left", "name"), "left_set_id")
-        .join(side(names, "right", "name"), "right_set_id")
-        .select("left_name", "right_name", "shared", "similarity")
+        .select(*ids, "shared", "similarity")
     )
+    # Any number of names may share a set, and all their pairs would come from one key.
+    for prefix, pair_id in (("left", "right_set_id"), ("right", "left_name")):
+        names = side(members.drop("tokens"), prefix, "name")
+        pairs = fan_out(store(pairs).rows, names, [f"{prefix}_set_id"], (pair_id, f"{prefix}_name"))
+    return pairs.select("left_name", "right_name", "shared", "similarity")
 
 
 def _rare_first(sets: DataFrame) -> DataFrame:

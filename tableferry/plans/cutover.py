@@ -11,8 +11,8 @@ from tableferry.functions.packing import pack
 from tableferry.names import SOURCE_CATALOG
 from tableferry.plans.jobs import table_users
 from tableferry.plans.storage import table_sizes
-from tableferry.plans.views import view_nodes, view_references
-from tableferry.runtime import store
+from tableferry.plans.views import MISSING, view_nodes, view_references
+from tableferry.runtime import store, store_result
 from tableferry.sources.exports import VIEW, of_type, tables_of
 
 DEFAULT_BUDGET_BYTES = 50 * 2**30
@@ -37,10 +37,26 @@ def cutover_windows(
     - Tables that the same jobs use share a window if they fit in one, so that those jobs pause
       once. ``job_count`` is the number of jobs to pause for a table.
     - A view comes after everything it reads: in a later window, or at a later step of the same.
-      Views that are ``blocked_by_loop`` have no such place and share a last window of their own.
+      Views that are ``blocked_by_loop``, or else ``blocked_by_missing`` because they reach a name
+      that the source lacks, cannot be created as they are. They share a last window of their own.
     """
     if budget_bytes <= 0:
         raise ValueError("the byte budget must be positive")
+    return store_result(
+        source.sparkSession,
+        lambda: _windows(source, target, files, mounts, job_exports, budget_bytes, catalog),
+    )
+
+
+def _windows(
+    source: DataFrame,
+    target: DataFrame,
+    files: DataFrame,
+    mounts: DataFrame | None,
+    job_exports: DataFrame,
+    budget_bytes: int,
+    catalog: str,
+) -> DataFrame:
     pending_tables = tables_of(source).join(tables_of(target), "full_name", "left_anti")
     pending_views = of_type(source, VIEW).join(of_type(target, VIEW), "full_name", "left_anti")
 
@@ -64,13 +80,16 @@ def cutover_windows(
         "job_count",
         (F.col("total_bytes") > budget_bytes).alias("over_budget"),
     )
-    level = F.coalesce("level", F.lit(((last_window + 1) << _STEP_BITS) + 1))
-    view_rows = pending_views.join(_view_levels(source, placed.rows, catalog), "full_name").select(
+    blocked = F.lit((last_window + 1) << _STEP_BITS)
+    level = F.coalesce("level", blocked + 1)
+    levels = _view_levels(source, placed.rows, last_window + 1, catalog)
+    view_rows = pending_views.join(levels, "full_name").select(
         "full_name",
         "object_type",
         F.shiftright(level, _STEP_BITS).alias("window_no"),
         (level % (1 << _STEP_BITS)).alias("step"),
         F.col("level").isNull().alias("blocked_by_loop"),
+        (F.col("level") > blocked).alias("blocked_by_missing"),
     )
     return table_rows.unionByName(view_rows, allowMissingColumns=True).fillna(0).fillna(False)
 
@@ -107,10 +126,14 @@ def _in_bundles(sizes: DataFrame, uses: DataFrame, budget: int) -> DataFrame:
     )
 
 
-def _view_levels(source: DataFrame, placed: DataFrame, catalog: str) -> DataFrame:
+def _view_levels(
+    source: DataFrame, placed: DataFrame, blocked_window: int, catalog: str
+) -> DataFrame:
     """The earliest window and step of every view, also through views that are migrated already."""
     windows = placed.select(F.col("full_name").alias("referenced_name"), "window_no")
     reads = lookup(view_references(source, catalog), windows, "referenced_name")
-    earliest = F.coalesce(F.max("window_no"), F.lit(1))
+    is_missing = F.col("referenced_type") == MISSING
+    window = F.when(is_missing, blocked_window).otherwise(F.col("window_no"))
+    earliest = F.coalesce(F.max(window), F.lit(1))
     nodes = view_nodes(source, reads, level=F.shiftleft(earliest, _STEP_BITS) + 1)
     return graph.longest_chains(nodes).withColumnRenamed("node", "full_name")

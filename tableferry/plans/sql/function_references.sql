@@ -6,4 +6,3 @@ WITH texts AS (
 SELECT reader AS function_id, referenced_name, referenced_type,
        coalesce(object_type IN ('MANAGED', 'EXTERNAL', 'VIEW'), false) AS in_target
 FROM {{text_references}} LEFT JOIN target_objects ON full_name = referenced_name
-WHERE referenced_name IS NOT NULL

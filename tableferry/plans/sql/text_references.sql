@@ -15,11 +15,13 @@ WITH scanned AS (
     SELECT reader, string_split(spelled, '.') AS words,
            len(words) > 3 OR (len(words) = 3 AND words[1] <> 'hive_metastore') AS is_foreign,
            CASE WHEN is_foreign THEN spelled
-                WHEN len(words) = 1 THEN home || '.' || spelled
+                WHEN len(words) = 1 THEN coalesce(home || '.', '') || spelled
                 ELSE words[-2] || '.' || words[-1] END AS referenced_name
     FROM written
     WHERE len(words) > 1 OR NOT regexp_matches(code, '\b' || spelled || '\s+as\s*\(')
 )
 SELECT DISTINCT reader, referenced_name,
-       if(is_foreign, 'FOREIGN', coalesce(object_type, 'MISSING')) AS referenced_type
+       CASE WHEN is_foreign THEN 'FOREIGN'
+            WHEN NOT contains(referenced_name, '.') THEN 'UNRESOLVED'
+            ELSE coalesce(object_type, 'MISSING') END AS referenced_type
 FROM completed LEFT JOIN source_objects ON full_name = referenced_name

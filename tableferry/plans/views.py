@@ -11,7 +11,7 @@ from tableferry.functions import graph, sqltext
 from tableferry.functions.joins import lookup
 from tableferry.functions.rows import digest
 from tableferry.names import SOURCE_CATALOG, TARGET_CATALOG
-from tableferry.runtime import store
+from tableferry.runtime import store, store_result
 from tableferry.sources.exports import (
     VIEW,
     flag_known,
@@ -22,7 +22,7 @@ from tableferry.sources.exports import (
 )
 from tableferry.sources.function_output import described_functions
 
-FOREIGN, MISSING = "FOREIGN", "MISSING"
+FOREIGN, MISSING, UNRESOLVED = "FOREIGN", "MISSING", "UNRESOLVED"
 
 
 def repointed_views(
@@ -82,7 +82,8 @@ def function_references(
 ) -> DataFrame:
     """The names that each described SQL function reads, and whether the target has them yet.
 
-    A function can be re-created only once everything it reads is there.
+    A function can be re-created only once everything it reads is there. If its own name is lost, so
+    is the schema of its bare names, which are then returned as they are written, as UNRESOLVED.
     """
     schema = F.try_element_at(F.split("function_name", r"\."), F.lit(-2))
     functions = (
@@ -90,7 +91,7 @@ def function_references(
         .where(F.col("kind").isin("sql_scalar", "sql_table"))
         .select("function_id", F.col("body").alias("text"), F.lower(schema).alias("home"))
     )
-    read = _references(functions, "function_id", source, catalog).dropna()
+    read = _references(functions, "function_id", source, catalog)
     known = flag_known(read, "referenced_name", tables_and_views_of(target), "in_target")
     return known.select(*read.columns, "in_target")
 
@@ -101,13 +102,17 @@ def _references(texts: DataFrame, owner: str, objects: DataFrame, catalog: str)
 
     def completed(name: Column) -> Column:
         shortened = F.regexp_replace(name, own_catalog, "")
-        full = F.when(name.contains("."), shortened).otherwise(F.concat("home", F.lit("."), name))
+        full = F.when(name.contains("."), shortened).otherwise(F.concat_ws(".", "home", name))
         return F.struct(full.alias("referenced_name"), shortened.like("%.%.%").alias("is_foreign"))
 
     names = F.array_distinct(F.transform(sqltext.names_read(F.col("code")), completed))
     read = texts.withColumn("code", sqltext.bare_code(F.col("text"))).select(owner, F.inline(names))
     known = objects.select(F.col("full_name").alias("referenced_name"), "object_type")
-    kind = F.when(F.col("is_foreign"), FOREIGN).otherwise(F.coalesce("object_type", F.lit(MISSING)))
+    kind = (
+        F.when(F.col("is_foreign"), FOREIGN)
+        .when(~F.col("referenced_name").contains("."), UNRESOLVED)
+        .otherwise(F.coalesce("object_type", F.lit(MISSING)))
+    )
     return lookup(read, known, "referenced_name").select(
         owner, "referenced_name", kind.alias("referenced_type")
     )
@@ -144,6 +149,17 @@ def view_blockers(source: DataFrame, target: DataFrame, catalog: str = SOURCE_CA
     Tables that exactly the same views read are always reached together, so they are counted first
     and travel as one leaf. The many readers of a view over many tables then cost one row each.
     """
+    needs = store_result(source.sparkSession, lambda: _needs(source, target, catalog))
+    return (
+        of_type(source, VIEW)
+        .select("full_name")
+        .join(needs, "full_name", "left")
+        .fillna(0)
+        .withColumn("tables_ready", F.col("first_blocker").isNull())
+    )
+
+
+def _needs(source: DataFrame, target: DataFrame, catalog: str) -> DataFrame:
     kind = F.col("referenced_type")
     references = store(view_references(source, catalog)).rows
     needed = references.where(is_table("referenced_type") | (kind == MISSING))
@@ -160,25 +176,12 @@ def view_blockers(source: DataFrame, target: DataFrame, catalog: str = SOURCE_CA
         *(F.count_if(condition).alias(name) for name, condition in counts.items()),
         F.min(F.when(unknown | unmigrated, F.col("referenced_name"))).alias("first_blocker"),
     )
-    reached = graph.reachable_leaves(
+    return graph.leaf_totals(
         links=references.where(kind == VIEW).select("view_name", "referenced_name"),
         leaves=lookup(needed, names, "referenced_name").select("view_name", "leaf"),
-    )
-    needs = (
-        lookup(reached, leaves, "leaf")
-        .groupBy(F.col("node").alias("full_name"))
-        .agg(
-            *(F.sum(name).alias(name) for name in counts),
-            F.min("first_blocker").alias("first_blocker"),
-        )
-    )
-    return (
-        of_type(source, VIEW)
-        .select("full_name")
-        .join(needs, "full_name", "left")
-        .fillna(0)
-        .withColumn("tables_ready", F.col("first_blocker").isNull())
-    )
+        values=leaves,
+        aggregates=dict.fromkeys(counts, F.sum) | {"first_blocker": F.min},
+    ).withColumnRenamed("node", "full_name")
 
 
 def migration_groups(objects: DataFrame, catalog: str = SOURCE_CATALOG) -> DataFrame:

@@ -61,15 +61,18 @@ def test_only_a_single_oversized_table_exceeds_the_budget(schedule):
 
 
 def test_views_follow_all_that_they_reach(schedule):
-    reads = defaultdict(set)
-    for view, name, _ in schedule.stated(queries.view_references):
+    reads, references = defaultdict(set), schedule.stated(queries.view_references)
+    for view, name, _ in references:
         reads[view].add(name)
+    missing = {name for _, name, kind in references if kind == "MISSING"}
     looping = {row[0] for row in schedule.stated(queries.view_creation_order) if row[3]}
 
     def reached(view):
         return reads[view].union(*map(reached, reads[view]))
 
     assert {r.full_name for r in schedule.rows if r.blocked_by_loop} == looping & schedule.pending
+    broken = {view for view in schedule.pending - looping if reached(view) & missing}
+    assert {r.full_name for r in schedule.rows if r.blocked_by_missing} == broken != set()
     for view in schedule.pending - looping:
         for name in reached(view) & schedule.pending:
             assert schedule.place[name] < schedule.place[view]

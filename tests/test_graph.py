@@ -2,6 +2,7 @@ import random
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from tableferry.functions import graph
 from tableferry.runtime import local_frame
@@ -92,3 +93,42 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
 
     assert graph.longest_chains(chain).where("level = node + 1").count() == 2000
     assert len(passes) <= 13
+
+
+def test_leaf_totals_match_a_search(spark):
+    inputs = {
+        1000 * number + node: [1000 * number + other for other in others]
+        for number, shape in enumerate(GRAPHS.values())
+        for node, others in shape.items()
+    }
+    inputs |= {-1: [-2], -2: [-3], -3: [-1]}
+    leaves = {node: [node // 4] if node % 2 else [] for node in inputs}
+    own = edges(spark, leaves)
+    values = own.selectExpr("b AS leaf", "b AS total", "b AS least").distinct()
+    totals = graph.leaf_totals(edges(spark, inputs), own, values, {"total": F.sum, "least": F.min})
+
+    reached = {n: {leaf for via in {n} | reach(inputs, n) for leaf in leaves[via]} for n in inputs}
+    expected = [(node, sum(found), min(found)) for node, found in reached.items() if found]
+    assert bag(totals.dropna()) == bag(expected)
+
+
+def test_a_chain_with_a_leaf_for_each_node_is_never_listed_in_pairs(spark, monkeypatch):
+    sizes, store = [], graph.store
+
+    def measured(rows, **figures):
+        stored = store(rows, **figures)
+        sizes.append(stored.rows.count())
+        return stored
+
+    monkeypatch.setattr(graph, "store", measured)
+    monkeypatch.setattr(graph, "_BLOCK_NODES", 64)
+    nodes = spark.range(1000)
+    totals = graph.leaf_totals(
+        nodes.where("id > 0").selectExpr("id", "id - 1"),
+        nodes.selectExpr("id", "-id"),
+        nodes.selectExpr("-id AS leaf", "1 AS tables"),
+        {"tables": F.sum},
+    )
+
+    assert totals.where("tables = node + 1").count() == 1000
+    assert max(sizes) == 1000
