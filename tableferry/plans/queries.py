@@ -166,7 +166,8 @@ def job_parameter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_retirement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which source tables can be dropped, and what still depends on the others."""
-    return retirement.retirable_tables(*read_tables(spark, data_dir, SOURCE, TARGET, MOUNTS, JOBS))
+    tables = read_tables(spark, data_dir, SOURCE, TARGET, MOUNTS, JOBS, "function_lines")
+    return retirement.retirable_tables(*tables)
 
 
 def validate_requests(spark: SparkSession, data_dir: str, into: str = "") -> DataFrame:

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions import paths
+from tableferry.functions import graph, paths
 from tableferry.functions.joins import lookup
-from tableferry.names import SOURCE_CATALOG
+from tableferry.names import SOURCE_CATALOG, TARGET_CATALOG
+from tableferry.plans.drift import table_drift
 from tableferry.plans.jobs import table_users
 from tableferry.plans.locations import with_folder
-from tableferry.plans.views import view_references
-from tableferry.sources.exports import MANAGED, VIEW, flag_known, of_type, tables_of
+from tableferry.plans.views import UNRESOLVED, function_references, view_drift, view_references
+from tableferry.runtime import store, store_result
+from tableferry.sources.exports import MANAGED, VIEW, tables_and_views_of, tables_of
+
+_USERS = ("waiting_views", "reading_functions", "running_jobs")
 
 
 def retirable_tables(
@@ -19,26 +23,28 @@ def retirable_tables(
     target: DataFrame,
     mounts: DataFrame | None,
     job_exports: DataFrame,
+    function_lines: DataFrame,
     catalog: str = SOURCE_CATALOG,
+    target_catalog: str = TARGET_CATALOG,
 ) -> DataFrame:
-    """Per source table, whether it is ``migrated``, what still depends on it, and ``can_drop``.
+    """Per source table its ``target_state``, what still depends on it, and whether it ``can_drop``.
+
+    That takes a target whose format and columns are ``in_sync``, and none of these:
 
-    ``waiting_views`` read it and are not in the target yet. ``running_jobs`` name it and are not
-    paused. ``endangered_tables``, of either catalog, keep files in its folder, which dropping a
-    managed table deletes.
+    - ``waiting_views`` read it and are still in use. A target view is if it names the source
+      catalog. A source view is if it has no equal in the target, or if a function, a running job or
+      a view in use reads it, at any depth.
+    - ``reading_functions`` are SQL functions that read it. A bare name whose schema is unknown
+      counts for every table of that name.
+    - ``running_jobs`` name it and are not paused.
+    - ``endangered_tables``, of either catalog, keep files in its folder, which dropping a managed
+      table deletes.
     """
-    tables = with_folder(tables_of(source), mounts).select("full_name", "object_type", "folder")
-    readers = (
-        view_references(source, catalog)
-        .join(of_type(target, VIEW), F.col("view_name") == F.col("full_name"), "left_anti")
-        .groupBy(F.col("referenced_name").alias("full_name"))
-        .agg(F.count("*").alias("waiting_views"))
-    )
-    users = (
-        table_users(job_exports, tables, catalog)
-        .groupBy("full_name")
-        .agg(F.count("*").alias("running_jobs"))
+    users = store_result(
+        source.sparkSession,
+        lambda: _users(source, target, job_exports, function_lines, catalog, target_catalog),
     )
+    tables = with_folder(tables_of(source), mounts).select("full_name", "object_type", "folder")
     residents = (
         tables.select("folder")
         .union(with_folder(tables_of(target), mounts).select("folder"))
@@ -47,14 +53,60 @@ def retirable_tables(
         .agg(F.count("*").alias("residents"))
     )
     others = F.when(F.col("object_type") == MANAGED, F.col("residents") - 1)
-    dependants = ("waiting_views", "running_jobs", "endangered_tables")
+    dependants = (*_USERS, "endangered_tables")
+    is_free = F.greatest(*dependants) == 0
     return (
         lookup(tables, residents, "folder")
         .withColumn("endangered_tables", others)
-        .transform(flag_known, "full_name", tables_of(target), "migrated")
-        .join(readers, "full_name", "left")
+        .join(table_drift(source, target), "full_name")
         .join(users, "full_name", "left")
-        .select("full_name", "migrated", *dependants)
+        .select("full_name", F.col("reason").alias("target_state"), *dependants)
         .fillna(0)
-        .withColumn("can_drop", F.col("migrated") & (F.greatest(*dependants) == 0))
+        .withColumn("can_drop", (F.col("target_state") == "in_sync") & is_free)
+    )
+
+
+def _users(
+    source: DataFrame,
+    target: DataFrame,
+    job_exports: DataFrame,
+    function_lines: DataFrame,
+    catalog: str,
+    target_catalog: str,
+) -> DataFrame:
+    """For each table or view that is still used, the number of its users of each kind."""
+    views, functions, jobs = map(F.lit, _USERS)
+    objects, name = tables_and_views_of(source), F.col("referenced_name")
+    namesakes = objects.select(
+        F.lit(UNRESOLVED).alias("referenced_type"),
+        F.lower("object_name").alias("referenced_name"),
+        "full_name",
+    )
+    by_functions = (
+        function_references(function_lines, source, target, catalog)
+        .join(namesakes, ["referenced_type", "referenced_name"], "left")
+        .select(F.coalesce("full_name", name), functions, "function_id")
+        .distinct()
+        .drop("function_id")
+    )
+    by_target_views = (
+        view_references(target, target_catalog)
+        .where(name.startswith(f"{catalog}."))
+        .select(F.substr(name, F.lit(len(catalog) + 2)), views)
+    )
+    by_jobs = table_users(job_exports, objects, catalog).select("full_name", jobs)
+    uses = by_functions.union(by_target_views).union(by_jobs)
+    direct = store(uses.toDF("full_name", "user")).rows
+
+    references = store(view_references(source, catalog)).rows
+    unmigrated = view_drift(source, target, catalog, target_catalog).where("reason != 'in_sync'")
+    in_use = graph.reached_from(
+        starts=direct.select("full_name").union(unmigrated.select("full_name")),
+        links=references.where(F.col("referenced_type") == VIEW).select("view_name", name),
+    )
+    by_source_views = lookup(references, in_use.toDF("view_name"), "view_name", "left_semi")
+    return (
+        direct.union(by_source_views.select(name, views))
+        .groupBy("full_name")
+        .agg(*(F.count_if(F.col("user") == kind).alias(kind) for kind in _USERS))
     )
