@@ -1,50 +1,83 @@
-"""Take the text of a nested type, such as ``array<struct<a:int>>``, apart into its leaves."""
+"""Take the text of a nested type, such as ``array<struct<a:int>>``, apart into its leaves.
 
-import re
+The text is cut after every bracket and comma, and these tokens are folded over a stack with one
+entry per open bracket. An entry holds its opening token, its finished members and the one being
+read. A member knows its text, and the text and leaves of the last well-formed type inside it.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tableferry.functions.arrays import let
+
+_MEMBER = "struct<text: string, nested: string, leaves: array<struct<path: string, leaf: string>>>"
+_STACK = f"array<struct<opening: string, members: array<{_MEMBER}>, current: {_MEMBER}>>"
+
 
 def type_leaves(type_text: Column) -> Column:
     """A map from the path of each leaf, such as ``.element.a``, to the text of its type.
 
-    Ill-formed text is a leaf itself, and of a repeated path the first leaf counts. The helpers are
-    nested so that they travel with the task and executors need not have this package.
+    Ill-formed text is a leaf itself, and of a repeated path the first leaf counts.
     """
 
-    def members(inner: str) -> list[str]:
-        """The text between the commas outside brackets; nothing if the brackets do not balance."""
-        parts, depth, start = [], 0, 0
-        for mark in re.finditer(r"[<>(),]", inner):
-            depth += (mark[0] in "<(") - (mark[0] in ">)")
-            if depth < 0:
-                break
-            if mark[0] == "," and depth == 0:
-                parts.append(inner[start : mark.start()])
-                start = mark.end()
-        return [*parts, inner[start:]] if depth == 0 else []
-
-    def children(text: str) -> list[tuple[str, str]]:
-        nested = re.fullmatch(r"(struct|array|map)<(.*)>", text, re.DOTALL)
-        if not nested:
-            return []
-        parts = members(nested[2])
-        if nested[1] == "struct":
-            found = [part.partition(":")[::2] for part in parts]
-        else:
-            names = ["element"] if nested[1] == "array" else ["key", "value"]
-            found = list(zip(names, parts)) if len(parts) == len(names) else []
-        return found if all(name and inner for name, inner in found) else []
-
-    def leaves(text: str | None) -> dict[str, str]:
-        found, pending = {}, [] if text is None else [("", text)]
-        while pending:
-            path, current = pending.pop()
-            below = children(current)
-            if not below:
-                found.setdefault(path, current)
-            pending.extend((f"{path}.{name}", inner) for name, inner in reversed(below))
-        return found
-
-    return F.udf(leaves, "map<string,string>", useArrow=True)(type_text)
+    def first_of_each_path(leaves: Column) -> Column:
+        return F.filter(leaves, lambda leaf, at: F.array_position(leaves.path, leaf.path) == at + 1)
+
+    tokens = F.regexp_extract_all(type_text, F.lit(r"\G[^<>(),]*+[<>(),]"), 0)
+    stack = F.aggregate(tokens, _opened(F.lit("")), _take)
+    leaves = let(stack[0].current, lambda whole: _leaves(type_text, whole))
+    return F.map_from_entries(let(leaves, first_of_each_path))
+
+
+def _take(stack: Column, token: Column) -> Column:
+    top, mark = stack[0], F.right(token, F.lit(1))
+    text = F.concat(top.current.text, F.left(token, F.length(token) - 1))
+    members = F.array_append(top.members, top.current.withField("text", text))
+    outer = stack[1].withField("current", let(members, lambda own: _closed(stack, own, mark)))
+    popped = F.slice(stack, 2, F.size(stack))
+    return (
+        F.when(mark.isin("<", "("), F.concat(_opened(token), stack))
+        .when(mark == ",", F.concat(_opened(top.opening, members), popped))
+        .when(F.size(stack) > 1, F.array_prepend(F.slice(stack, 3, F.size(stack)), outer))
+        .otherwise(stack)
+    )
+
+
+def _opened(opening: Column, members: Column | None = None) -> Column:
+    """A stack of one entry, which is about to read a member."""
+    blank = F.struct(F.lit(""), F.lit(None), F.lit(None))
+    return F.array(F.struct(opening, F.array() if members is None else members, blank)).cast(_STACK)
+
+
+def _closed(stack: Column, members: Column, closing: Column) -> Column:
+    """The member around the innermost bracket, once that bracket and its members have ended."""
+    opening = stack[0].opening
+    kind = F.regexp_extract(opening, r"(?:struct|array|map)<\z", 0)
+    rest = F.concat(F.array_join(members.text, ","), closing)
+
+    def named(member: Column, at: Column) -> Column:
+        fixed = F.when(kind == "array<", "element").when(at == 0, "key").otherwise("value")
+        declared = F.split(member.text, ":", 2)
+        return F.when(kind == "struct<", declared).otherwise(F.array(fixed, member.text))
+
+    def below(member: Column, pair: Column) -> Column:
+        return F.transform(
+            _leaves(pair[1], member),
+            lambda leaf: leaf.withField("path", F.concat(F.lit("."), pair[0], leaf.path)),
+        )
+
+    pairs = F.transform(members, named)
+    arity = F.when(kind == "array<", 1).when(kind == "map<", 2).when(kind != "", F.size(members))
+    is_complete = F.forall(pairs, lambda pair: (F.size(pair) == 2) & ~F.array_contains(pair, ""))
+    is_well_formed = (closing == ">") & (F.size(members) == arity) & is_complete
+    return F.struct(
+        F.concat(stack[1].current.text, opening, rest),
+        F.when(is_well_formed, F.concat(kind, rest)),
+        F.when(is_well_formed, F.flatten(F.zip_with(members, pairs, below))),
+    ).cast(_MEMBER)
+
+
+def _leaves(type_text: Column, member: Column) -> Column:
+    """Those of the member's last nested type if that is the whole type, or else the type itself."""
+    itself = F.array(F.struct(F.lit("").alias("path"), type_text.alias("leaf")))
+    return F.when(type_text == member.nested, member.leaves).otherwise(itself)

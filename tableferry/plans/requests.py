@@ -129,7 +129,18 @@ def screen_requests(
 
 
 def work_items(requests: DataFrame, objects: DataFrame, catalog: str = SOURCE_CATALOG) -> DataFrame:
-    """One row per request and selected or listed name, with its source and target if selected."""
+    """One row per request and selected or listed name, with its source and target if selected.
+
+    Objects without a name cannot be told apart, so the one with the least ``full_name`` stands for
+    all such that a request selects.
+    """
+    nameless = objects.where(F.col("object_name").isNull())
+    firsts = nameless.groupBy("schema_name", is_table(), F.col("object_type") == VIEW).agg(
+        F.min("full_name").alias("full_name")
+    )
+    objects = objects.where(F.col("object_name").isNotNull()).unionByName(
+        nameless.join(firsts, "full_name", "left_semi")
+    )
     selected = F.col("is_selected")
     outcome = (
         F.when(selected, "selected")

@@ -9,6 +9,7 @@ SELECT request_id, object_name, 'selected' AS outcome, 'hive_metastore.' || full
        || if(job_kind = 'swap', object_name || '_temporary',
              coalesce(nullif(target_table, ''), nullif(object_name, ''))) AS target_name
 FROM chosen
+QUALIFY row_number() OVER (PARTITION BY request_id, object_name ORDER BY full_name) = 1
 UNION ALL
 SELECT request_id, object_name, if(full_name IS NULL, 'not_found', 'wrong_type'), NULL, NULL
 FROM named

@@ -21,17 +21,20 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def latest_exports(exports: DataFrame) -> DataFrame:
     """The newest export of each job with parsed ``settings``, which are null if unreadable."""
     newest = F.max_by(F.struct(*exports.drop("job_id").columns), "exported_at")
-    # As the only element of a list, text that is cut off or goes on after its end fails as a whole.
-    parsed = F.from_json(
-        F.concat(F.lit("["), "settings_json", F.lit("]")), f"array<{SETTINGS}>", _STRICT_JSON
-    )
+    # The text is read as the first element of a list. Unless it is one whole value, the list will
+    # not end with the sentinel as its second. No text can forge that, as it would hold its own
+    # hash.
+    sentinel = F.md5("settings_json")
+    listed = F.concat(F.lit("["), "settings_json", F.lit(',{"name":"'), sentinel, F.lit('"}]'))
+    parsed = F.from_json(listed, f"array<{SETTINGS}>", _STRICT_JSON)
+    is_whole = (F.size("parsed") == 2) & (F.get("parsed", 1)["name"] == sentinel)
     # A generator keeps the filters of callers from being pushed into further parses of the text.
     return (
         exports.groupBy("job_id")
         .agg(newest.alias("export"))
         .select("job_id", "export.*")
         .withColumn("parsed", F.explode(F.array(parsed)))
-        .withColumn("settings", F.when(F.size("parsed") == 1, F.get("parsed", 0)))
+        .withColumn("settings", F.when(is_whole, F.get("parsed", 0)))
         .drop("parsed")
     )
 

@@ -73,8 +73,10 @@ def test_clauses_behind_a_very_long_column_list_are_found(spark):
         ("map<string,struct<a:int,a:date>>", {".key": "string", ".value.a": "int"}),
         ("array<a>,b<c>", {"": "array<a>,b<c>"}),
         ("array<" * 2000 + "int" + ">" * 2000, {".element" * 2000: "int"}),
+        ("struct<a:map<x>,f(1):array<y>z>", {".a": "map<x>", ".f(1)": "array<y>z"}),
+        ("array<struct<a:int,b>>", {".element": "struct<a:int,b>"}),
     ],
-    ids=["plain", "nested", "repeated", "ill-formed", "deep"],
+    ids=["plain", "nested", "repeated", "ill-formed", "deep", "odd members", "unnamed member"],
 )
 def test_type_leaves(spark, text, leaves):
     assert evaluate(spark, type_leaves(F.col("text")), text) == leaves

@@ -14,7 +14,7 @@ STATED = sorted(name for name, report in reports().items() if expected_sql(repor
 def assert_joins_on_keys_only(result, capsys):
     result.explain()
     plan = capsys.readouterr().out
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert operator not in plan
 
 
