@@ -29,6 +29,11 @@ from tableferry.runtime import scratch_scope, store
 _FOLDS = 4
 _TOKEN = re.compile(r"\w+")
 
+# A token that is too rare for a score of its own has that of its stem, its first five letters.
+# Stems are counted like tokens, with a hyphen at the end.
+_STEM_LETTERS = 5
+_STEM = re.compile(rf"(\w{{1,{_STEM_LETTERS}}})\w*")
+
 # A token has a score of its own if a G-test tells the classes apart by it at p = 0.001 and its odds
 # differ by a factor of e or more. All other tokens share one score, which is always negative.
 _LEAST_G, _LEAST_LOG_ODDS, _MOST_BACKGROUND = 10.83, 1.0, -0.001
@@ -40,18 +45,18 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of telling tokens, and the ``background`` log-odds of all others together."""
+    """The log-odds of telling tokens and stems, and the ``background`` log-odds of all others."""
 
     log_odds: Mapping[str, float]
+    stem_log_odds: Mapping[str, float]
     background: float
 
     def segments(self, text: str) -> tuple[list[Segment], int]:
         """The maximal scoring segments of a text's tokens, and the number of those tokens."""
-        tokens = _TOKEN.findall(_folded(text))
-        if self.log_odds.keys().isdisjoint(tokens):
-            return [], len(tokens)
-        scores = np.fromiter(map(self.log_odds.get, tokens, repeat(self.background)), float)
-        return maximal_segments(scores), len(tokens)
+        text = _folded(text)
+        by_stem = map(self.stem_log_odds.get, _STEM.findall(text), repeat(self.background))
+        scores = np.fromiter(map(self.log_odds.get, _TOKEN.findall(text), by_stem), float)
+        return maximal_segments(scores), len(scores)
 
 
 @dataclass(frozen=True)
@@ -159,6 +164,11 @@ def _folded(text: str) -> str:
     return text.replace("İ", "i").lower()
 
 
+def _tokens_and_stems(text: str) -> set[str]:
+    tokens = set(_TOKEN.findall(_folded(text)))
+    return tokens | {f"{token[:_STEM_LETTERS]}-" for token in tokens if len(token) >= _STEM_LETTERS}
+
+
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """``text``, ``toxic`` and ``fold`` of a sample, with one text for each family of near copies.
 
@@ -190,7 +200,7 @@ def _telling_tokens(examples: DataFrame, limit: int) -> tuple[list[str], np.ndar
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in portions(batches, "text"):
-            sets = [set(_TOKEN.findall(_folded(text))) for text in rows["text"].to_pylist()]
+            sets = [_tokens_and_stems(text) for text in rows["text"].to_pylist()]
             lists = pa.array(sets, pa.list_(pa.string()))
             coded = lists.flatten().dictionary_encode()
             cell = 2 * rows["fold"].to_numpy() + rows["toxic"].to_numpy()
@@ -238,7 +248,9 @@ def _lexicon(tokens: list[str], counts: np.ndarray, totals: np.ndarray, prior: f
     scores = log_odds(counts)
     own = np.flatnonzero((g >= _LEAST_G) & (np.abs(scores) >= _LEAST_LOG_ODDS))
     background = min(float(log_odds(totals - counts[own].sum(0))), _MOST_BACKGROUND)
-    return Lexicon({tokens[at]: float(scores[at]) for at in own}, background)
+    scored = {tokens[at]: float(scores[at]) for at in own}
+    stems = {token[:-1]: scored.pop(token) for token in list(scored) if token.endswith("-")}
+    return Lexicon(scored, stems, background)
 
 
 def _held_out(examples: DataFrame, lexicons: list[Lexicon]) -> DataFrame:

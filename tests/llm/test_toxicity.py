@@ -49,6 +49,10 @@ def test_only_insults_weigh_much_even_if_a_toxic_text_has_many_copies(model):
     assert model.lexicon.background < 0
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(model):
+    assert model.judge("such blargish snerking")[0] > 0.5 > model.judge("such bland sneaking")[0]
+
+
 def test_every_passage_of_a_very_long_text_is_found_in_its_place(model):
     filler = "İ😀 plain " * 50_000
     text = f"{filler}GROK, you blarg snerk! {filler}Zünk grok blarg{'.' * 9}"
