@@ -1,8 +1,9 @@
 """Near-duplicate vectors: post each under the cap filters it passes, join on filters, and verify.
 
-The verified links give the components. Links are then counted exactly inside each component, where
-the vectors within half the threshold angle of its first one are all linked with each other and need
-no comparing. So neither copies nor a tight cluster of any size are ever expanded into pairs.
+The verified links give the components. Links are then counted under the first filter that both ends
+pass. The vectors within half the threshold angle of a component's first one, its core, are all
+linked with each other and need no comparing. So neither copies nor a tight cluster of any size are
+ever expanded into pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ BLOCK_VECTORS = 1024
 _LEAST_WORDS = 1024
 # From this size on, a tile is compared by a matrix product of its own.
 _MATRIX_ROWS = 32
+_FILTERS_AT_ONCE = 2048
 
 
 def near_vectors(
@@ -65,15 +67,14 @@ def near_vectors(
             .toDF("vector", "node", "first_id", "copies"),
             count=F.count("*"),
         )
-        vectors = distinct.rows
         # This balances the words scored for a vector against the vectors that it meets by chance.
         words = max(round(math.cbrt(PASSES_PER_CODE**2 * distinct.figures["count"])), _LEAST_WORDS)
+        vectors = store(_with_filters(distinct.rows, words, threshold, miss, seed)).rows
         linked = connect_within_groups(
-            _postings(vectors, words, threshold, miss, seed),
+            _postings(vectors),
             vectors.select("node", "vector"),
             partial(_verify, threshold),
             BLOCK_VECTORS,
-            disjoint=False,
         )
         known = vectors.join(_count_links(linked, vectors, threshold), "node", "left")
         first_id = F.coalesce("component_id", "first_id", "vec_id")
@@ -102,10 +103,10 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda part: part != 0)
 
 
-def _postings(
+def _with_filters(
     vectors: DataFrame, words: int, threshold: float, miss: float, seed: int
 ) -> DataFrame:
-    """One row for each vector and each filter, as ``group``, that it passes."""
+    """Add the ``filters`` that each vector passes."""
     by_dimension: dict[int, CapFilters] = {}
 
     def decode(portion: pa.ListArray) -> list[pa.ListArray]:
@@ -120,10 +121,12 @@ def _postings(
         order = np.argsort(rows)
         return [cut_lists(keys[order], rows[order].searchsorted(np.arange(len(portion) + 1)))]
 
-    passed = derive(vectors, F.col("vector"), decode, "filters array<long>", keep=["node"])
-    return store(passed).rows.select(
-        F.explode("filters").alias("group"), "node", F.lit(1).alias("weight")
-    )
+    return derive(vectors, F.col("vector"), decode, "filters array<long>", keep=vectors.columns)
+
+
+def _postings(vectors: DataFrame, *more: Column) -> DataFrame:
+    group, weight = F.explode("filters").alias("group"), F.lit(1).alias("weight")
+    return vectors.select(group, "node", weight, *more)
 
 
 def _verify(
@@ -154,16 +157,20 @@ def _count_links(linked: DataFrame, vectors: DataFrame, threshold: float) -> Dat
         .withColumn("in_core", is_close("vector", "centre"))
         .drop("centre")
     ).rows
-    sides = members.selectExpr(
-        "component AS group", "node", "1 AS weight", f"IF(in_core, component, {LOOSE}) AS side"
-    )
-    payload = members.select("node", "vector", "copies")
-    seats = pair_blocks(sides, BLOCK_VECTORS).join(payload, "node")
-    met = map_tiles(seats, partial(_links_in_tiles, threshold), "node long, links long")
     components = members.groupBy("component").agg(
         F.min("first_id").alias("component_id"),
         F.sum(F.expr("IF(in_core, copies, 0)")).alias("core_copies"),
+        F.bool_and("in_core").alias("is_all_core"),
     )
+    fringed = lookup(members, components.where("NOT is_all_core"), "component", "left_semi")
+    # Cores of different components have no links either, so all are on one side.
+    sides = _postings(fringed, F.expr(f"IF(in_core, 0L, {LOOSE}) AS side"))
+    seats = (
+        pair_blocks(sides, BLOCK_VECTORS)
+        .join(members.select("node", "vector", "copies", "filters"), "node")
+        .withColumn("filters", F.filter("filters", lambda other: other < F.col("group")))
+    )
+    met = map_tiles(seats, partial(_links_in_tiles, threshold), "node long, links long")
     n_links = F.expr("IF(in_core, core_copies, copies) - 1 + coalesce(links, 0)")
     return (
         lookup(members, components, "component")
@@ -173,10 +180,25 @@ def _count_links(linked: DataFrame, vectors: DataFrame, threshold: float) -> Dat
 
 
 def _links_in_tiles(threshold: float, rows: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
+    """Count the links of vectors that meet here, and under none of their earlier ``filters``."""
     units, links = unit_rows(rows["vector"]), np.zeros(len(rows), np.int64)
     copies = rows["copies"].to_numpy()
     teams = np.where(np.asarray(rows["diagonal"]), rows["node"], rows["block"])
     for tile in (slice(*ends) for ends in pairwise(bounds)):
         linked = (units[tile] @ units[tile].T >= threshold) & (teams[tile, None] != teams[tile])
-        links[tile] = linked @ copies[tile]
+        if linked.any():
+            links[tile] = (linked & ~_share_any(rows["filters"][tile])) @ copies[tile]
     return pa.record_batch({"node": rows["node"], "links": links})
+
+
+def _share_any(lists: pa.ListArray) -> np.ndarray:
+    """For each two lists, whether they have a value in common."""
+    rows = np.arange(len(lists)).repeat(np.diff(offsets_of(lists)))
+    values, columns = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    shared = np.zeros((len(lists), len(lists)), bool)
+    for start in range(0, len(values), _FILTERS_AT_ONCE):
+        chosen = (columns >= start) & (columns < start + _FILTERS_AT_ONCE)
+        holds = np.zeros((len(lists), min(len(values), _FILTERS_AT_ONCE)), np.float32)
+        holds[rows[chosen], columns[chosen] - start] = 1
+        shared |= holds @ holds.T > 0
+    return shared

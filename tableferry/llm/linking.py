@@ -11,8 +11,10 @@ copies thus costs time in proportion to its size, and yet no link is missed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +35,42 @@ LOOSE = -1
 _PIVOTS = 16
 
 
+class Subgroups(NamedTuple):
+    """Smaller, overlapping groups (``group`` and ``node``), one of which holds any linked pair."""
+
+    members: DataFrame
+    per_node: int
+
+
 def connect_within_groups(
-    members: DataFrame, payload: DataFrame, connect: Connect, capacity: int, *, disjoint: bool
+    members: DataFrame,
+    payload: DataFrame,
+    connect: Connect,
+    capacity: int,
+    *,
+    disjoint: bool = False,
+    subgroups: Subgroups | None = None,
 ) -> DataFrame:
     """Each ``node`` that has a link, with the least node it reaches as its ``component``.
 
     A block has a weight of about ``capacity``. ``disjoint`` promises that no node is in two groups.
+    A group in which few members reach a pivot is searched through its ``subgroups`` instead, if
+    that copies its members less often. The result is the same.
     """
 
+    def across_blocks(large: DataFrame) -> DataFrame:
+        loose = F.sum(F.when(F.col("side") == LOOSE, F.col("weight"))) / capacity
+        sprawls = (loose > (subgroups.per_node if subgroups else math.inf)).eqNullSafe(True)
+        groups = large.groupBy("group").agg(sprawls.alias("sprawls"))
+        judged = store(lookup(large, groups, "group"), sprawling=F.count_if("sprawls"))
+        seats = pair_blocks(judged.rows.where("NOT sprawls"), capacity)
+        links = _forest(seats.withColumn("pivot", F.lit(False)), payload, connect).drop("group")
+        if not judged.figures["sprawling"]:
+            return links
+        weights = judged.rows.where("sprawls").select("node", "weight")
+        finer = subgroups.members.join(weights, "node")
+        return links.union(connect_within_groups(finer, payload, connect, capacity))
+
     def job() -> DataFrame:
         sizes = members.groupBy("group").agg(
             F.count("*").alias("size"), F.ceil(F.sum("weight") / capacity).alias("blocks")
@@ -48,13 +78,11 @@ def connect_within_groups(
         sized = lookup(members, sizes.where("size > 1"), "group", "inner")
         placed = store(sized, large=F.count_if(F.col("blocks") > 1))
         forest = _forest(_own_blocks(placed.rows), payload, connect)
+        links = forest.drop("group")
         if placed.figures["large"]:
             sides = forest.groupBy("group", "node").agg(F.min("root").alias("side"))
             large = placed.rows.where("blocks > 1").join(sides, ["group", "node"], "left")
-            seats = pair_blocks(large.fillna(LOOSE, ["side"]), capacity)
-            across = _forest(seats.withColumn("pivot", F.lit(False)), payload, connect)
-            forest = forest.union(across)
-        links = forest.select("node", "root")
+            links = links.union(across_blocks(large.fillna(LOOSE, ["side"])))
         stars = links if disjoint and not placed.figures["large"] else connected_components(links)
         stars = stars.toDF("node", "component")
         return stars.union(stars.select("component", "component").distinct())
@@ -68,7 +96,6 @@ def pair_blocks(members: DataFrame, capacity: int) -> DataFrame:
     Members with the same ``side`` do not meet, unless that is ``LOOSE``. Two members meet where
     they have the same ``tile`` and either another ``block`` or a tile that is ``diagonal``.
     """
-    members = store(members.select("group", "node", "weight", "side")).rows
     parts = F.ceil(F.sum("weight") / capacity).alias("parts")
     sides = store(members.groupBy("group", "side").agg(parts)).rows
     own = F.xxhash64("side", F.pmod(F.xxhash64("node"), "parts"))

@@ -4,7 +4,8 @@
 2. Postings are ordered by their frequency in the whole corpus. Two sets that match in ``m`` of
    ``k`` coordinates share one of their ``k - m + 1`` rarest, so only this prefix joins them.
 3. Inside these lists, collisions are counted. Pairs above the match threshold form clusters.
-4. The texts of a cluster travel once, and its matching pairs are confirmed on their full sets.
+4. The texts of a cluster travel once, and its matching pairs are confirmed on their full sets. A
+   huge, loosely knit cluster is instead confirmed list by list.
 
 Pairs never leave a task (see ``linking``), and the texts of other documents are never shuffled.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tableferry.functions.joins import lookup, probably_among, sift
 from tableferry.llm.batches import derive
 from tableferry.llm.frames import KEY, keyed_texts, restore, with_notes
-from tableferry.llm.linking import connect_within_groups
+from tableferry.llm.linking import Subgroups, connect_within_groups
 from tableferry.llm.signatures import POSTING_BITS, Scheme
 from tableferry.runtime import store, store_result
 
@@ -91,8 +92,15 @@ def _components(docs: DataFrame, scheme: Scheme) -> DataFrame:
         )
         rows = store(led.drop("digest", "set")).rows
 
-        clusters = _clusters(_without_copies(signed, rows.where("node != leader")), scheme)
-        linked = _confirmed(clusters.join(rows, "node"), texts, scheme)
+        distinct = _without_copies(signed, rows.where("node != leader"))
+        lists = store(_prefixes(distinct, scheme.matches)).rows
+        clusters = connect_within_groups(
+            lists.withColumn("weight", F.lit(1)),
+            distinct.select("node", "size", "sketch"),
+            scheme.screen,
+            LIST_BLOCK,
+        )
+        linked = _confirmed(clusters.join(rows, "node"), lists, texts, scheme)
         firsts = linked.join(rows, "node").groupBy("component").agg(F.min("first").alias("reached"))
         reached = lookup(linked, firsts, "component").withColumnRenamed("node", "leader")
         return rows.join(reached, "leader", "left").select(
@@ -109,13 +117,6 @@ def _without_copies(signed: DataFrame, copies: DataFrame) -> DataFrame:
     return never.unionByName(maybe.join(copies, "node", "left_anti"))
 
 
-def _clusters(signed: DataFrame, scheme: Scheme) -> DataFrame:
-    """Connect the sets whose signatures reach the match threshold."""
-    members = store(_prefixes(signed, scheme.matches)).rows.withColumn("weight", F.lit(1))
-    sketches = signed.select("node", "size", "sketch")
-    return connect_within_groups(members, sketches, scheme.screen, LIST_BLOCK, disjoint=False)
-
-
 def _prefixes(signed: DataFrame, matches: int) -> DataFrame:
     """The postings, as ``group``, that a set shares with others, less its most frequent ones.
 
@@ -143,7 +144,9 @@ def _prefixes(signed: DataFrame, matches: int) -> DataFrame:
     )
 
 
-def _confirmed(clusters: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
+def _confirmed(
+    clusters: DataFrame, lists: DataFrame, texts: DataFrame, scheme: Scheme
+) -> DataFrame:
     """Connect the members of each cluster that are similar in full."""
     wanted = store(clusters.select(F.col("component").alias("group"), "node", *KEY)).rows
     fetched = probably_among(texts, wanted, "text_hash").dropDuplicates(KEY).join(wanted, KEY)
@@ -155,4 +158,5 @@ def _confirmed(clusters: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFra
         scheme.confirm,
         TEXT_BLOCK_BYTES,
         disjoint=True,
+        subgroups=Subgroups(lists, scheme.prefix),
     )

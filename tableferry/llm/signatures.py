@@ -45,6 +45,7 @@ class Scheme:
         self.matches = sum(total <= miss for total in accumulate(chances))
         if not self.matches:
             raise ValueError("this threshold needs more coordinates")
+        self.prefix = coordinates - self.matches + 1
         seeds = scramble(np.arange(1, coordinates + 1, dtype=np.uint64))
         self._factors = seeds.astype(np.uint32)[:, None] | 1
 
@@ -102,16 +103,16 @@ class Scheme:
         signatures = np.stack([self._postings(shingles) for shingles in sets])
         _, lists, lengths = np.unique(signatures, return_inverse=True, return_counts=True)
         posted = np.argsort(lists, axis=None, kind="stable") // self.coordinates
-        starts, prefix = np.cumsum(lengths) - lengths, self.coordinates - self.matches + 1
+        starts = np.cumsum(lengths) - lengths
         for doc in range(1, len(sets)):
             wanted = (firsts[:doc] != firsts[doc]) & self._sizes_allow(sizes[:doc], sizes[doc])
             if not wanted.any():
                 continue
             order = np.argsort(lengths[lists[doc]])
-            short, unread = lists[doc, order[:prefix]], self.matches - 1
+            short, unread = lists[doc, order[: self.prefix]], self.matches - 1
             counts = np.bincount(posted[ranges(starts[short], lengths[short])])[:doc]
             others = np.flatnonzero(wanted & (counts > 0))
-            for probed in np.array_split(order[prefix:], _PROBE_ROUNDS):
+            for probed in np.array_split(order[self.prefix :], _PROBE_ROUNDS):
                 counts[others] += (lists[np.ix_(others, probed)] == lists[doc, probed]).sum(1)
                 unread -= len(probed)
                 others = others[counts[others] + unread >= self.matches]

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tableferry.llm import minhash, queries
+from tableferry.llm.linking import Subgroups
 from tableferry.llm.minhash import drop_near_copies, near_copies
 from tableferry.llm.shingles import shingle_sets
 from tableferry.llm.signatures import Scheme
@@ -70,9 +71,13 @@ def test_coordinates_collide_independently_at_the_rate_of_the_similarity():
     assert 64 < scheme.matches <= collisions.min()
 
 
-def test_groups_far_larger_than_a_block_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(minhash, "LIST_BLOCK", 8)
+@pytest.mark.parametrize("list_by_list", [False, True])
+def test_groups_far_larger_than_a_block_lose_no_link(spark, monkeypatch, list_by_list):
     monkeypatch.setattr(minhash, "TEXT_BLOCK", 8)
+    if list_by_list:
+        monkeypatch.setattr(minhash, "Subgroups", lambda lists, _: Subgroups(lists, 1))
+    else:
+        monkeypatch.setattr(minhash, "LIST_BLOCK", 8)
     rows = families(1)
     assert bag(near_copies(documents(spark, rows), width=2)) == bag(brute_force(rows, 2))
 

@@ -49,7 +49,7 @@ def test_a_record_of_another_writer():
     assert (record.payload, record.headers["x-note"]) == (b"body", "folded line")
 
 
-# Each of these records is damaged on purpose.
+# Deliberately damaged records, made up for the test.
 DAMAGED = {
     "warc-block-digest": altered(b"middle", b"muddle"),
     "Content-Length": altered(b"Length: 6", b"Length: 5"),
