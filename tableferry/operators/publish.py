@@ -309,7 +309,8 @@ class _Detour(Swap):
         return Swap(self.spark, self.name).staging
 
     def is_interrupted(self) -> bool:
-        return not self._is_name_taken() and self.helper(self.staging) is not None
+        interim = None if self._is_name_taken() else self.helper(self.staging)
+        return interim is not None and VERIFIED_ROWS in interim.properties
 
     def finish(self) -> int:
         self.take_name()
@@ -390,7 +391,7 @@ def _check_replaceable(existing: TableDefinition, copy: Copy, occupancy: Occupan
         if other := occupancy.inside(folder, besides=[name]):
             raise MigrationError(f"dropping {name} would delete the files of {other}")
     elif _holds_folder(existing, copy):
-        if other := occupancy.overlapping(folder, besides=[name]):
+        if other := occupancy.overlapping(folder, [name, name.with_suffix(STAGING_SUFFIX)]):
             raise MigrationError(f"{folder} overlaps the files of {other}")
         are_files = existing.provider in PLAIN_FILES and copy.target.provider in PLAIN_FILES
         if name.schema.catalog != SESSION_CATALOG or not are_files:

@@ -22,7 +22,10 @@ from tableferry.sources.catalog import SqlContext, find
 from tableferry.sources.exports import VIEW
 
 # The nodes by which an analysed plan names the tables, views and table functions that it reads.
-_READ_IN_PLAN = re.compile(r"(?m)^[ :+-]*(?:SubqueryAlias|SQLFunctionNode) (\S+\.\S+\.\S+)$")
+_PART = r"(?:\w+|(?:`[^`]*`)+)"
+_READ_IN_PLAN = re.compile(
+    rf"(?m)^[ :+-]*(?:SubqueryAlias|SQLFunctionNode) ({_PART}\.{_PART}\.{_PART})$"
+)
 
 # The current schema and the settings belong to the whole session.
 _SESSION_LOCK = Lock()

@@ -23,7 +23,7 @@ _OPENING = re.compile(r"\s*+\(")
 
 # The words with which a list of relations ends, or never begins.
 _CLAUSE_WORDS = frozenset(
-    "select with values where group having qualify window order sort cluster distribute limit "
+    "select with where group having qualify window order sort cluster distribute limit "
     "union intersect except minus".split()
 )
 

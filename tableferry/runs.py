@@ -177,6 +177,7 @@ class _Statuses:
         self._logged, self._logged_at = 0, time.monotonic()
 
     def add(self, status: dict[str, object]) -> None:
+        logger.info("%(method)s %(source_name)s -> %(target_name)s: %(status_code)s", status)
         self.all.append(status)
         if time.monotonic() - self._logged_at >= LOG_EVERY_SECONDS:
             self.flush()
@@ -239,7 +240,6 @@ def _attempt(step: Step) -> dict[str, object]:
     except Exception as error:
         logger.debug("%s of %s failed", step.method, step.source, exc_info=True)
         outcome = Outcome(describe_error(error), FAILED)
-    logger.info("%s %s -> %s: %s", step.method, step.source, step.target, outcome.status_code)
     return {
         "object_name": step.source.name,
         "object_type": step.object_type,

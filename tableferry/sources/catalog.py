@@ -130,7 +130,8 @@ def object_names(spark: SparkSession, schema: SchemaName) -> list[str]:
     if not spark.catalog.databaseExists(schema.sql):
         raise ValueError(f"there is no schema {schema}")
     listed = spark.sql(f"SHOW TABLES IN {schema.sql}").collect()
-    return sorted(row.tableName.lower() for row in listed if not row.isTemporary)
+    # A temporary view has no namespace, but is not flagged if it is dropped during the listing.
+    return sorted(row.tableName.lower() for row in listed if row.namespace and not row.isTemporary)
 
 
 def choose(available: Iterable[str], listed: NameList, owner: SchemaName | str) -> list[str]:

@@ -8,12 +8,15 @@ from collections.abc import Collection
 from threading import Lock
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from tableferry.names import SESSION_CATALOG, ObjectName, SchemaName
 from tableferry.runtime import concurrently
 from tableferry.sources.catalog import find, schema_names
 
+# Describing a schema fails if one of its tables, or a temporary view, is dropped meanwhile.
+_ATTEMPTS = 10
+
 
 class Occupancy:
     """The locations of all tables in the session catalog and in the catalogs of some schemas.
@@ -65,14 +68,18 @@ class Occupancy:
             return []
 
     def _locations_in(self, schema: SchemaName) -> list[tuple[str, ObjectName]]:
-        try:
-            tables = self._spark.sql(f"SHOW TABLE EXTENDED IN {schema.sql} LIKE '*'").collect()
-        except AnalysisException as error:
-            if error.getCondition() != "SCHEMA_NOT_FOUND":
-                raise
-            return []
         return [
             (f"{location.rstrip('/')}/", schema.child(table.tableName))
-            for table in tables
+            for table in self._described(schema, _ATTEMPTS)
             for location in re.findall(r"(?m)^Location: (.*)$", table.information)
         ]
+
+    def _described(self, schema: SchemaName, attempts: int) -> list[Row]:
+        try:
+            return self._spark.sql(f"SHOW TABLE EXTENDED IN {schema.sql} LIKE '*'").collect()
+        except AnalysisException as error:
+            if error.getCondition() == "SCHEMA_NOT_FOUND":
+                return []
+            if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND" and attempts > 1:
+                return self._described(schema, attempts - 1)
+            raise

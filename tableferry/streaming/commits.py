@@ -76,8 +76,12 @@ class Appender:
         # Beside the table's data, readers skip the folder and moving out of it is cheap.
         folder = Scratch(self.spark, f"{table.location}/_staging")
         staged = StagedRows(self.spark, table, folder.path)
-        for rows in parts:
-            staged.add(rows)
+        try:
+            for rows in parts:
+                staged.add(rows)
+        except Exception:
+            folder.discard()
+            raise
         self._note(batch_id, task, folder.path)
         if task == _ADD:
             self._move_in(staged)

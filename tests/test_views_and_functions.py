@@ -41,6 +41,7 @@ def both_have_loads(house):
         ("FROM Identifier( 'sales.orders' ) o", "FROM Identifier( 'shop.orders' ) o"),
         ("identifier('sales.orders x'), my_identifier('sales.orders')", None),
         ("SELECT sales.region FROM sales.sales", "SELECT sales.region FROM shop.sales"),
+        ("FROM VALUES (1), (2) v(x), sales.a", "FROM VALUES (1), (2) v(x), shop.a"),
         ("SELECT sales.home.city, sales.* FROM orders AS sales", None),
         ("SELECT extract(day FROM sales.day), 1 IS DISTINCT FROM sales.id FROM x sales", None),
         (
