@@ -133,6 +133,7 @@ class Codec:
         cuts = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] <= ord(" "))
         cuts[spaces] = _IS_ASCII_SPACE[data[spaces]] & ~_MAY_START_SPACE[data[spaces + 1]]
+        cuts[text_starts - 1] = False  # What follows a text's last byte belongs to the next text.
         cuts[text_starts] = True
         word_starts = np.flatnonzero(cuts)
         ids = self._words.get(cut_bytes(data, word_starts))

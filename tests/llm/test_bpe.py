@@ -5,7 +5,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -43,6 +43,7 @@ def assert_agrees(name, texts):
 @pytest.mark.parametrize("name", FILES)
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3)).map("".join), min_size=1))
+@example(texts=["", "\n\n", "a", " ", "b  ", "c"])
 def test_any_text_is_encoded_as_the_library_does(name, texts):
     assert_agrees(name, texts)
 
