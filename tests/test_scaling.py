@@ -84,17 +84,17 @@ def test_the_readers_of_a_wide_view_are_not_paired_with_its_tables(spark, monkey
         *(item(f"t{n}", "MANAGED") for n in range(300)),
         *(item(f"v{n}", "VIEW", "FROM wide") for n in range(300)),
     )
-    reached, reach = [], views.graph.reachable_leaves
+    inherited, join = [], views.graph.fan_out
 
-    def recorded(**edges):
-        reached.append(reach(**edges))
-        return reached[0]
+    def recorded(*arguments):
+        inherited.append(join(*arguments).count())
+        return join(*arguments)
 
-    monkeypatch.setattr(views.graph, "reachable_leaves", recorded)
+    monkeypatch.setattr(views.graph, "fan_out", recorded)
     blockers = views.view_blockers(source, source.limit(0))
 
     assert bag(blockers.select("unmigrated_tables")) == {(300,): 301}
-    assert reached[0].count() == 301
+    assert inherited == [300]
 
 
 def test_only_a_new_layout_costs_a_copy_a_shuffle(house, plan_of):
