@@ -114,6 +114,9 @@ class Codec:
         self._final_ids = [ids[letter + word_end] for letter in alphabet]
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._splitter = _Splitter(spec, added)
+        # White space before an added token is cut as at the end of a text, so it stays in one word.
+        firsts = [text.encode()[0] for text in added]
+        self._starts_word = ~(_MAY_START_SPACE | np.isin(np.arange(256), firsts))
         self._words, self._pieces = _Memo(self._encode_words), _Memo(self._encode_pieces)
 
         self._joins_bytes = spec["decoder"] is not None
@@ -132,7 +135,7 @@ class Codec:
         # A word starts with the last character of a run of white space: no piece spans that cut.
         cuts = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] <= ord(" "))
-        cuts[spaces] = _IS_ASCII_SPACE[data[spaces]] & ~_MAY_START_SPACE[data[spaces + 1]]
+        cuts[spaces] = _IS_ASCII_SPACE[data[spaces]] & self._starts_word[data[spaces + 1]]
         cuts[text_starts - 1] = False  # What follows a text's last byte belongs to the next text.
         cuts[text_starts] = True
         word_starts = np.flatnonzero(cuts)

@@ -43,7 +43,7 @@ def assert_agrees(name, texts):
 @pytest.mark.parametrize("name", FILES)
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3)).map("".join), min_size=1))
-@example(texts=["", "\n\n", "a", " ", "b  ", "c"])
+@example(texts=["", "\n\n", "a", " ", "b  ", "c", "\n\n<|endoftext|>"])
 def test_any_text_is_encoded_as_the_library_does(name, texts):
     assert_agrees(name, texts)
 
