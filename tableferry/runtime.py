@@ -26,7 +26,12 @@ Result = TypeVar("Result")
 # How many partitions or files one statement, filter or round of calls names at most.
 GROUP_SIZE = 1000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# For jobs of many stored steps: shuffle files go after each step instead of waiting for a garbage
+# collection, and the Arrow batches for Python, which lie outside the heap, stay small.
+FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -116,12 +121,9 @@ def store(rows: DataFrame, **figures: Column) -> Stored:
 
 
 def store_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
-    """Store the rows that a job returns, and discard all that it stored on the way to them.
-
-    Its shuffle files go after each step too, instead of waiting for a garbage collection.
-    """
+    """Store the rows that a job returns, and discard all that it stored on the way to them."""
     folder = scoped_folder(spark)
-    with scratch_scope(), settings(spark, {_SHUFFLE_CLEANUP: "true"}):
+    with scratch_scope(), settings(spark, FRUGAL_SETTINGS):
         return _store_in(folder, job(), {}).rows
 
 
