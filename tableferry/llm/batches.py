@@ -19,7 +19,7 @@ PORTION_BYTES = 4 * 2**20
 
 def derive(
     rows: DataFrame,
-    source: Column,
+    source: Column | str,
     compute: Callable[[pa.Array], Sequence],
     schema: str,
     *,
@@ -27,22 +27,24 @@ def derive(
 ) -> DataFrame:
     """The columns ``keep``, and those of ``schema`` as computed from ``source``, row for row.
 
-    ``source`` holds strings, bytes or lists, and no null. ``compute`` gets it in portions and
-    returns one Arrow array, NumPy array or list for each column of ``schema``.
+    ``source`` holds strings, bytes or lists. It is an expression, or the name of a kept column,
+    which then travels only once. ``compute`` gets it in portions and returns one Arrow array, NumPy
+    array or list for each column of ``schema``.
     """
     added = StructType.fromDDL(schema)
     types = to_arrow_schema(added).types
     shape = rows.drop(*(name for name in rows.columns if name not in keep))
-    every = carry(rows, source=source)
+    extra = {} if isinstance(source, str) else {"source": source}
+    every = carry(rows, **extra)
     wanted = [own for own, name in zip(every.columns, rows.columns) if name in keep]
-    work = carry(every.select(*wanted, "source"))
-    result = StructType(work.schema.fields[:-1] + added.fields)
+    work = carry(every.select(*wanted, *extra))
+    position = len(wanted) if extra else shape.columns.index(source)
+    result = StructType(work.schema.fields[: len(wanted)] + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, len(wanted)):
-            *kept, values = portion.columns
-            made = map(_as_array, compute(values), types)
-            yield pa.record_batch([*kept, *made], names=result.names)
+        for portion in portions(batches, position):
+            made = map(_as_array, compute(portion.column(position)), types)
+            yield pa.record_batch([*portion.columns[: len(wanted)], *made], names=result.names)
 
     return restore(work.mapInArrow(run, result), shape, **{n: F.col(n) for n in added.names})
 
@@ -53,12 +55,17 @@ def other_columns(rows: DataFrame, name: str) -> list[str]:
 
 
 def portions(batches: Iterator[pa.RecordBatch], column: int | str) -> Iterator[pa.RecordBatch]:
-    """Cut batches by the total length of one column. No row is ever cut."""
+    """Cut batches by the total length of one column. No row is ever cut.
+
+    A worker process lives on between tasks, so what it has freed is handed back after each batch.
+    """
     for batch in batches:
         starts = offsets_of(batch.column(column))[:-1]
         _, cuts = np.unique(starts // PORTION_BYTES, return_index=True)
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def _as_array(values: Sequence, kind: pa.DataType) -> pa.Array:

@@ -42,6 +42,7 @@ _MAY_START_SPACE = _IS_ASCII_SPACE | np.isin(np.arange(256), list(b"\xc2\xe1\xe2
 
 _GONE = -1
 MEMO_BYTES = 32 * 2**20
+_KEYS_AT_ONCE = 2**15
 
 
 def merge_symbols(
@@ -219,7 +220,8 @@ class _Memo:
         slots[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = coded.dictionary.filter(slots < 0)
         slots[slots < 0] = len(self._keys) + np.arange(len(new))
-        values = pa.concat_arrays([self._values, self._compute(new.to_pylist())])
+        parts = (new[at : at + _KEYS_AT_ONCE] for at in range(0, len(new), _KEYS_AT_ONCE))
+        values = pa.concat_arrays([self._values, *(self._compute(p.to_pylist()) for p in parts)])
         if self._keys.nbytes + new.nbytes + values.nbytes <= MEMO_BYTES:
             self._keys, self._values = pa.concat_arrays([self._keys, new]), values
         return values.take(slots).take(coded.indices)

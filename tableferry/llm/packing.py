@@ -21,7 +21,7 @@ from tableferry.llm.batches import bytes_of, cut_bytes, cut_lists, derive, offse
 from tableferry.llm.bin_plan import Pattern, plan_bins
 from tableferry.llm.bpe import ID_BYTES, SharedCodec, token_count
 from tableferry.llm.frames import carry, restore, texts
-from tableferry.runtime import local_frame, store
+from tableferry.runtime import FRUGAL_SETTINGS, local_frame, settings, store
 
 SEQUENCE_TOKENS = 4096
 
@@ -78,10 +78,11 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     Other columns pass through, except that the two results replace columns of their names.
     """
     length = F.col("length").cast("long")
-    work = store(
-        carry(pieces, length=length, order=F.struct("doc_id", "piece")),
-        misfits=F.count_if(~F.coalesce(length, F.lit(0)).between(1, capacity)),
-    )
+    with settings(pieces.sparkSession, FRUGAL_SETTINGS):
+        work = store(
+            carry(pieces, length=length, order=F.struct("doc_id", "piece")),
+            misfits=F.count_if(~F.coalesce(length, F.lit(0)).between(1, capacity)),
+        )
     if work.figures["misfits"]:
         raise ValueError(f"{work.figures['misfits']} pieces are not 1 to {capacity} tokens long")
 

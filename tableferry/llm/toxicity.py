@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from tableferry.llm.batches import cut_lists, derive, offsets_of, other_columns, portions
 from tableferry.llm.calibration import Sigmoid, fit_sigmoid
-from tableferry.llm.frames import carry, restore, texts, whole_text
+from tableferry.llm.frames import carried, carry, restore, texts, whole_text
 from tableferry.llm.segments import Segment, maximal_segments
 from tableferry.llm.shingles import shingle_sets
-from tableferry.runtime import scratch_scope, store
+from tableferry.runtime import FRUGAL_SETTINGS, scratch_scope, settings, store
 
 _FOLDS = 4
 _TOKEN = re.compile(r"\w+")
@@ -119,7 +119,7 @@ def fit_toxicity(
     of both classes the lexicon is empty and all texts score alike: low, unless all examples are
     toxic.
     """
-    with scratch_scope():
+    with scratch_scope(), settings(docs.sparkSession, FRUGAL_SETTINGS):
         examples = _examples(docs, labels, max_examples)
         tokens, counts, totals = _telling_tokens(examples, max_tokens)
 
@@ -142,21 +142,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     and an empty table gives an empty result. Other columns pass through, except that the results
     replace columns of their names.
     """
-    return _judged(docs, model, other_columns(docs, "text"))
+    return _judged(docs, model, whole_text(), other_columns(docs, "text"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The documents that score below the threshold, with all their columns unchanged."""
-    work = carry(docs, text=F.col("text"))
-    judged = _judged(work, model, other_columns(work, "text"))
+    work = carry(docs)
+    judged = _judged(work, model, carried(docs, "text"), work.columns)
     return restore(judged.where(F.col("score") < threshold), docs)
 
 
-def _judged(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
+def _judged(
+    docs: DataFrame, model: ToxicityModel, source: Column | str, keep: list[str]
+) -> DataFrame:
     def compute(portion: pa.Array) -> Iterator[tuple]:
-        return zip(*map(model.judge, portion.to_pylist()))
+        return zip(*(model.judge(text or "") for text in portion.to_pylist()))
 
-    return derive(docs, whole_text(), compute, _SCORES, keep=keep)
+    return derive(docs, source, compute, _SCORES, keep=keep)
 
 
 def _folded(text: str) -> str:
