@@ -25,8 +25,8 @@ from tableferry.runtime import FRUGAL_SETTINGS, local_frame, settings, store
 
 SEQUENCE_TOKENS = 4096
 
-# Pieces of one length are ranked in at least so many blocks, of at most about so many rows.
-_FEWEST_BLOCKS, _BLOCK_ROWS = 64, 1_000_000
+# Pieces of one length are ranked in at least so many blocks, of at most about so many tokens.
+_FEWEST_BLOCKS, _BLOCK_TOKENS = 64, 2**21
 
 _SLOTS = "length long, first_rank long, slots long, each long, first_sequence long, offset long"
 
@@ -90,8 +90,9 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     histogram = dict(work.rows.groupBy("length").count().collect())
     slots = local_frame(pieces.sparkSession, _slot_runs(plan_bins(histogram, capacity)), _SLOTS)
 
-    blocks = max(_FEWEST_BLOCKS, max(histogram.values(), default=0) // _BLOCK_ROWS)
-    salted = work.rows.withColumn("block", F.pmod(F.xxhash64("order"), F.lit(blocks)))
+    needed = (histogram.get(size, 0) * size // _BLOCK_TOKENS for size in range(capacity + 1))
+    blocks = F.expr(f"greatest(array{tuple(needed)}[int(length)], {_FEWEST_BLOCKS})")
+    salted = work.rows.withColumn("block", F.pmod(F.xxhash64("order"), blocks))
     ranked = with_running_total(salted, "rank", F.lit(1), order=["order"], group=["length"])
     placed = (
         ranked.join(F.broadcast(slots), "length")
