@@ -1,7 +1,10 @@
 """Near-duplicate vectors: post each under the cap filters it passes, join on filters, and verify.
 
-The verified links give the components. Links are then counted under the first filter that both ends
-pass. The vectors within half the threshold angle of a component's first one, its core, are all
+A posting carries a sketch instead of the vector, so the join costs the same in any dimension. Only
+vectors whose sketches are close under some filter travel whole, in groups that are verified.
+
+The verified links give the components. Links are then counted in the first group that holds both
+ends. The vectors within half the threshold angle of a component's first one, its core, are all
 linked with each other and need no comparing. So neither copies nor a tight cluster of any size are
 ever expanded into pairs.
 """
@@ -9,6 +12,7 @@ ever expanded into pairs.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 
@@ -17,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.joins import lookup
+from tableferry.functions.joins import lookup, sift
 from tableferry.llm.batches import cut_lists, derive, offsets_of
 from tableferry.llm.cap_filters import PASSES_PER_CODE, CapFilters
 from tableferry.llm.linking import (
@@ -28,14 +32,20 @@ from tableferry.llm.linking import (
     pair_blocks,
     sweep,
 )
+from tableferry.llm.sign_sketches import WORD_BITS, SignSketches
 from tableferry.runtime import store, store_result
 
-BLOCK_VECTORS = 1024
+# How many vectors, and how many sketches, a task compares at once.
+BLOCK_VECTORS, BLOCK_SKETCHES = 1024, 4096
 
 _LEAST_WORDS = 1024
+# The share of the permitted misses that is left to the sketches.
+_SKETCH_MISSES = 0.01
+# So many postings of a full block are counted to tell whether a filter is crowded.
+_PROBES_PER_BLOCK = 16
 # From this size on, a tile is compared by a matrix product of its own.
 _MATRIX_ROWS = 32
-_FILTERS_AT_ONCE = 2048
+_GROUPS_AT_ONCE = 2048
 
 
 def near_vectors(
@@ -67,16 +77,16 @@ def near_vectors(
             .toDF("vector", "node", "first_id", "copies"),
             count=F.count("*"),
         )
-        # This balances the words scored for a vector against the vectors that it meets by chance.
-        words = max(round(math.cbrt(PASSES_PER_CODE**2 * distinct.figures["count"])), _LEAST_WORDS)
-        vectors = store(_with_filters(distinct.rows, words, threshold, miss, seed)).rows
+        count = distinct.figures["count"]
+        search = partial(_candidates, distinct.rows, count, threshold, miss, seed)
+        vectors = store_result(embeddings.sparkSession, search)
         linked = connect_within_groups(
             _postings(vectors),
             vectors.select("node", "vector"),
             partial(_verify, threshold),
             BLOCK_VECTORS,
         )
-        known = vectors.join(_count_links(linked, vectors, threshold), "node", "left")
+        known = distinct.rows.join(_count_links(linked, vectors, threshold), "node", "left")
         first_id = F.coalesce("component_id", "first_id", "vec_id")
         return lookup(rows, known, "vector").select(
             "vec_id",
@@ -103,29 +113,60 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda part: part != 0)
 
 
-def _with_filters(
-    vectors: DataFrame, words: int, threshold: float, miss: float, seed: int
+def _candidates(
+    vectors: DataFrame, count: int, threshold: float, miss: float, seed: int
+) -> DataFrame:
+    """Those of ``count`` vectors that may have a link, with the ``groups`` to look for it in.
+
+    Close sketches form a group that is named after its least node, so near copies that share many
+    filters meet in few groups. A filter too crowded for one task is a group as it is. Probes decide
+    only which of these two ways a filter goes; every posting goes one of them.
+    """
+    # This balances the words scored for a vector against the vectors that it meets by chance.
+    words = max(round(math.cbrt(PASSES_PER_CODE**2 * count)), _LEAST_WORDS)
+    # Two words of sketch suit filters that hold one stranger, and each further word 32 times more.
+    strangers = max(PASSES_PER_CODE * count / words**2, 1)
+    bits = WORD_BITS * (2 + math.ceil(math.log(strangers, 32)))
+    sketches = SignSketches(bits, threshold, miss * _SKETCH_MISSES, seed)
+
+    def filters(dimension: int) -> CapFilters:
+        return CapFilters(dimension, words, threshold, miss * (1 - _SKETCH_MISSES), seed)
+
+    marked = store(_marked(vectors, filters, sketches)).rows
+    posted = marked.select(F.explode("filters").alias("tile"), "node", "sketch")
+    probes = posted.where(F.xxhash64("node") % (BLOCK_SKETCHES // _PROBES_PER_BLOCK) == 0)
+    full = probes.groupBy("tile").count().where(F.col("count") > _PROBES_PER_BLOCK)
+    crowded, sparse = sift(posted, full, "tile")
+    screened = map_tiles(sparse, sketches.screen, "group long, node long", "node")
+    members = screened.union(crowded.select("tile", "node"))
+    return vectors.join(members.groupBy("node").agg(F.collect_set("group").alias("groups")), "node")
+
+
+def _marked(
+    vectors: DataFrame, filters: Callable[[int], CapFilters], sketches: SignSketches
 ) -> DataFrame:
-    """Add the ``filters`` that each vector passes."""
+    """Each ``node`` with the ``filters`` that its vector passes, and its ``sketch``."""
     by_dimension: dict[int, CapFilters] = {}
 
-    def decode(portion: pa.ListArray) -> list[pa.ListArray]:
+    def decode(portion: pa.ListArray) -> list[pa.Array]:
         units, lengths, found = unit_rows(portion), np.diff(offsets_of(portion)), []
         for length in np.unique(lengths).tolist():
             if length not in by_dimension:
-                by_dimension[length] = CapFilters(length, words, threshold, miss, seed)
+                by_dimension[length] = filters(length)
             chosen = np.flatnonzero(lengths == length)
             rows, keys = by_dimension[length].passed(units[chosen, :length])
             found.append((chosen[rows], keys))
         rows, keys = map(np.concatenate, zip(*found))
         order = np.argsort(rows)
-        return [cut_lists(keys[order], rows[order].searchsorted(np.arange(len(portion) + 1)))]
+        bounds = rows[order].searchsorted(np.arange(len(portion) + 1))
+        return [cut_lists(keys[order], bounds), sketches.of(units)]
 
-    return derive(vectors, F.col("vector"), decode, "filters array<long>", keep=vectors.columns)
+    schema = "filters array<long>, sketch binary"
+    return derive(vectors, F.col("vector"), decode, schema, keep=["node"])
 
 
 def _postings(vectors: DataFrame, *more: Column) -> DataFrame:
-    group, weight = F.explode("filters").alias("group"), F.lit(1).alias("weight")
+    group, weight = F.explode("groups").alias("group"), F.lit(1).alias("weight")
     return vectors.select(group, "node", weight, *more)
 
 
@@ -167,8 +208,8 @@ def _count_links(linked: DataFrame, vectors: DataFrame, threshold: float) -> Dat
     sides = _postings(fringed, F.expr(f"IF(in_core, 0L, {LOOSE}) AS side"))
     seats = (
         pair_blocks(sides, BLOCK_VECTORS)
-        .join(members.select("node", "vector", "copies", "filters"), "node")
-        .withColumn("filters", F.filter("filters", lambda other: other < F.col("group")))
+        .join(members.select("node", "vector", "copies", "groups"), "node")
+        .withColumn("groups", F.filter("groups", lambda other: other < F.col("group")))
     )
     met = map_tiles(seats, partial(_links_in_tiles, threshold), "node long, links long")
     n_links = F.expr("IF(in_core, core_copies, copies) - 1 + coalesce(links, 0)")
@@ -180,14 +221,14 @@ def _count_links(linked: DataFrame, vectors: DataFrame, threshold: float) -> Dat
 
 
 def _links_in_tiles(threshold: float, rows: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
-    """Count the links of vectors that meet here, and under none of their earlier ``filters``."""
+    """Count the links of vectors that meet here, and in none of their earlier ``groups``."""
     units, links = unit_rows(rows["vector"]), np.zeros(len(rows), np.int64)
     copies = rows["copies"].to_numpy()
     teams = np.where(np.asarray(rows["diagonal"]), rows["node"], rows["block"])
     for tile in (slice(*ends) for ends in pairwise(bounds)):
         linked = (units[tile] @ units[tile].T >= threshold) & (teams[tile, None] != teams[tile])
         if linked.any():
-            links[tile] = (linked & ~_share_any(rows["filters"][tile])) @ copies[tile]
+            links[tile] = (linked & ~_share_any(rows["groups"][tile])) @ copies[tile]
     return pa.record_batch({"node": rows["node"], "links": links})
 
 
@@ -196,9 +237,9 @@ def _share_any(lists: pa.ListArray) -> np.ndarray:
     rows = np.arange(len(lists)).repeat(np.diff(offsets_of(lists)))
     values, columns = np.unique(lists.flatten().to_numpy(), return_inverse=True)
     shared = np.zeros((len(lists), len(lists)), bool)
-    for start in range(0, len(values), _FILTERS_AT_ONCE):
-        chosen = (columns >= start) & (columns < start + _FILTERS_AT_ONCE)
-        holds = np.zeros((len(lists), min(len(values), _FILTERS_AT_ONCE)), np.float32)
+    for start in range(0, len(values), _GROUPS_AT_ONCE):
+        chosen = (columns >= start) & (columns < start + _GROUPS_AT_ONCE)
+        holds = np.zeros((len(lists), min(len(values), _GROUPS_AT_ONCE)), np.float32)
         holds[rows[chosen], columns[chosen] - start] = 1
         shared |= holds @ holds.T > 0
     return shared

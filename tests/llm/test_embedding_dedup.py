@@ -1,10 +1,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from tableferry.llm import embedding_dedup, queries
 from tableferry.llm.cap_filters import CapFilters, ProductCode
 from tableferry.llm.embedding_dedup import near_vectors
+from tableferry.llm.sign_sketches import SignSketches
 from tests.llm.support import components, frame, with_clashes
 from tests.support import bag, duck_over
 
@@ -38,7 +41,24 @@ def test_pairs_right_at_the_threshold_share_a_filter():
     assert len({row for row, _ in sides[0] & sides[1]}) >= 2997
 
 
-def test_clusters_far_larger_than_a_block_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("bits", [128, 320])
+def test_sketches_keep_pairs_at_the_threshold_and_turn_strangers_away(bits):
+    planes = np.linalg.qr(np.random.default_rng(4).normal(size=(5000, 48, 2)))[0]
+    sketches = SignSketches(bits, 0.95, 1e-6, seed=0)
+
+    def pairs_kept(cosine):
+        units = np.hstack([planes @ [1, 0], planes @ [cosine, math.sqrt(1 - cosine**2)]])
+        rows = {"node": np.arange(10_000), "sketch": sketches.of(units.reshape(10_000, 48))}
+        return len(sketches.screen(pa.record_batch(rows), np.arange(0, 10_001, 2))) // 2
+
+    assert pairs_kept(0.95) == 5000
+    assert pairs_kept(0.3) < 10
+    assert sketches.of(planes[..., 0]) == sketches.of(np.pad(planes[..., 0], [(0, 0), (0, 9)]))
+
+
+@pytest.mark.parametrize("block_sketches", [32, embedding_dedup.BLOCK_SKETCHES])
+def test_clusters_far_larger_than_a_block_lose_no_link(spark, monkeypatch, block_sketches):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_SKETCHES", block_sketches)
     monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 30)
     chance = np.random.default_rng(3)
     clouds = [
