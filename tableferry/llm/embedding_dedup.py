@@ -118,9 +118,9 @@ def _candidates(
 ) -> DataFrame:
     """Those of ``count`` vectors that may have a link, with the ``groups`` to look for it in.
 
-    Close sketches form a group that is named after its least node, so near copies that share many
-    filters meet in few groups. A filter too crowded for one task is a group as it is. Probes decide
-    only which of these two ways a filter goes; every posting goes one of them.
+    The close sketches of a filter join the group of their least node. A filter too crowded for one
+    task joins that of its least probe whole. Either way, near copies that share many filters meet
+    in few groups. The probes decide only which way a filter goes; every posting goes one of them.
     """
     # This balances the words scored for a vector against the vectors that it meets by chance.
     words = max(round(math.cbrt(PASSES_PER_CODE**2 * count)), _LEAST_WORDS)
@@ -135,11 +135,13 @@ def _candidates(
     marked = store(_marked(vectors, filters, sketches)).rows
     posted = marked.select(F.explode("filters").alias("tile"), "node", "sketch")
     probes = posted.where(F.xxhash64("node") % (BLOCK_SKETCHES // _PROBES_PER_BLOCK) == 0)
-    full = probes.groupBy("tile").count().where(F.col("count") > _PROBES_PER_BLOCK)
+    probed = probes.groupBy("tile").agg(F.count("*").alias("count"), F.min("node").alias("least"))
+    full = store(probed.where(F.col("count") > _PROBES_PER_BLOCK)).rows
     crowded, sparse = sift(posted, full, "tile")
     screened = map_tiles(sparse, sketches.screen, "group long, node long", "node")
-    members = screened.union(crowded.select("tile", "node"))
-    return vectors.join(members.groupBy("node").agg(F.collect_set("group").alias("groups")), "node")
+    whole = lookup(crowded, full, "tile").select(F.coalesce("least", "tile"), "node")
+    groups = screened.union(whole).groupBy("node").agg(F.collect_set("group").alias("groups"))
+    return vectors.join(groups, "node")
 
 
 def _marked(

@@ -71,6 +71,18 @@ def test_clusters_far_larger_than_a_block_lose_no_link(spark, monkeypatch, block
     assert bag(near_vectors(frame(spark, rows, VECTORS))) == bag(brute_force(rows))
 
 
+def test_a_crowd_travels_in_few_groups_and_strangers_hardly_at_all(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_SKETCHES", 64)
+    chance = np.random.default_rng(5)
+    crowd = chance.normal(size=64) + 0.03 * chance.normal(size=(1000, 64))
+    rows = list(enumerate(np.vstack([crowd, chance.normal(size=(2000, 64))]).tolist()))
+    vectors = frame(spark, rows, "node long, vector array<double>")
+    found = embedding_dedup._candidates(vectors, len(rows), 0.95, 1e-4, seed=0).collect()
+    trips = {row.node: len(row.groups) for row in found}
+    assert sum(trips.pop(node) for node in range(len(crowd))) < 10 * len(crowd)
+    assert len(trips) < 20
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     cases = [((100 + n, vector), (0, 100 + n, True)) for n, vector in enumerate(unusable)] + [
