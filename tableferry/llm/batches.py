@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from tableferry.llm.frames import carry, restore
 
-PORTION_BYTES = 4 * 2**20
+# Splitting and hashing a portion of text takes some twenty times its size.
+PORTION_BYTES = 2**19
 
 
 def derive(
