@@ -27,10 +27,12 @@ Result = TypeVar("Result")
 GROUP_SIZE = 1000
 
 # For jobs of many stored steps: shuffle files go after each step instead of waiting for a garbage
-# collection, and the Arrow batches for Python, which lie outside the heap, stay small.
+# collection, and what a task buffers stays small: Arrow batches, scanned rows and row groups.
 FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "parquet.block.size": str(16 * 2**20),
 }
 
 
