@@ -30,7 +30,7 @@ _FOLDS = 4
 _TOKEN = re.compile(r"\w+")
 
 # A token that is too rare for a score of its own has that of its stem, its first five letters.
-# Stems are counted like tokens, with a hyphen at the end.
+# A stem is written with a hyphen at the end, and pools the counts of all its tokens.
 _STEM_LETTERS = 5
 _STEM = re.compile(rf"(\w{{1,{_STEM_LETTERS}}})\w*")
 
@@ -166,11 +166,6 @@ def _folded(text: str) -> str:
     return text.replace("İ", "i").lower()
 
 
-def _tokens_and_stems(text: str) -> set[str]:
-    tokens = set(_TOKEN.findall(_folded(text)))
-    return tokens | {f"{token[:_STEM_LETTERS]}-" for token in tokens if len(token) >= _STEM_LETTERS}
-
-
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """``text``, ``toxic`` and ``fold`` of a sample, with one text for each family of near copies.
 
@@ -197,12 +192,15 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _telling_tokens(examples: DataFrame, limit: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The most telling tokens, their document counts by fold and class, and those of all."""
+    """The most telling tokens and stems, their counts by fold and class, and those of all.
+
+    A token counts once for each document that has it.
+    """
     cells = range(2 * _FOLDS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in portions(batches, "text"):
-            sets = [_tokens_and_stems(text) for text in rows["text"].to_pylist()]
+            sets = [set(_TOKEN.findall(_folded(text))) for text in rows["text"].to_pylist()]
             lists = pa.array(sets, pa.list_(pa.string()))
             coded = lists.flatten().dictionary_encode()
             cell = 2 * rows["fold"].to_numpy() + rows["toxic"].to_numpy()
@@ -213,7 +211,10 @@ def _telling_tokens(examples: DataFrame, limit: int) -> tuple[list[str], np.ndar
 
     summed = F.array(*(F.coalesce(F.sum(F.col("counts")[cell]), F.lit(0)) for cell in cells))
     partial = examples.mapInArrow(count, "token string, counts array<long>")
-    counted = store(partial.groupBy("token").agg(summed.alias("counts"))).rows
+    tokens = store(partial.groupBy("token").agg(summed.alias("counts"))).rows
+    stem = F.concat(F.substring("token", 1, _STEM_LETTERS), F.lit("-"))
+    stems = tokens.where(F.length("token") >= _STEM_LETTERS).groupBy(stem).agg(summed)
+    counted = tokens.union(stems)
     totals = np.reshape(counted.agg(summed).first()[0], (_FOLDS, 2))
 
     # The test is repeated for each lexicon. Half its bar leaves room for the folds to differ.

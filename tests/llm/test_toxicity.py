@@ -53,6 +53,15 @@ def test_an_unseen_form_of_an_insult_is_known_by_its_stem(model):
     assert model.judge("such blargish snerking")[0] > 0.5 > model.judge("such bland sneaking")[0]
 
 
+def test_a_stem_is_learned_from_many_forms_in_few_documents(spark):
+    chance = random.Random(4)
+    insults = [[f"vexor{doc_id}{form}" for form in "abcde"] for doc_id in range(2)]
+    insults += [INSULTS] * 18 + [[]] * 80
+    rows = [(n, " ".join(words(chance, 150, 800) + own)) for n, own in enumerate(insults)]
+    labels = frame(spark, [(n, int(bool(own))) for n, own in enumerate(insults)], LABELS)
+    assert fit_toxicity(documents(spark, rows), labels).lexicon.stem_log_odds["vexor"] > 3
+
+
 def test_every_passage_of_a_very_long_text_is_found_in_its_place(model):
     filler = "İ😀 plain " * 50_000
     text = f"{filler}GROK, you blarg snerk! {filler}Zünk grok blarg{'.' * 9}"
