@@ -45,8 +45,8 @@ def render(html: str) -> str:
 
     Blocks start a line, and paragraphs, headings, lists and tables have an empty line around them.
     List items get ``*`` or their number and a hanging indent, table cells are padded into columns,
-    and preformatted text keeps its white space. What is hidden by its kind, by an attribute or by
-    an inline style is left out; style sheets and scripts are not evaluated.
+    and preformatted text keeps its white space. What is hidden by its kind, an attribute, an inline
+    style or a simple rule of the page (see ``html_styles``) is left out. Scripts are not run.
     """
     return "\n".join(_lines(build_tree(html), in_list=False)).strip("\n")
 

@@ -7,6 +7,8 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
+from tableferry.llm.html_styles import HIDING, StyleSheet
+
 # Deeper elements lend their content to their parent, which bounds recursion and loses no text.
 DEEPEST = 100
 
@@ -79,7 +81,14 @@ class Element:
 def build_tree(html: str) -> Element:
     """The tree of any text, however malformed, in time proportional to its length."""
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
-    builder, position = _Builder(), 0
+    builder = _parsed(html, StyleSheet())
+    # A rule also applies to what stands before it, so a page with such rules is read again.
+    sheet = StyleSheet(builder.sheets)
+    return (_parsed(html, sheet) if sheet else builder).root
+
+
+def _parsed(html: str, sheet: StyleSheet) -> _Builder:
+    builder, position = _Builder(sheet), 0
     while markup := _MARKUP.search(html, position):
         builder.text(_unescaped(html[position : markup.start()]))
         position = markup.end()
@@ -92,20 +101,25 @@ def build_tree(html: str) -> Element:
             builder.text(_unescaped(raw) if tag == "textarea" else raw)
             position += len(raw)
     builder.text(_unescaped(html[position:]))
-    return builder.root
+    return builder
 
 
 class _Builder:
     """The stack of open elements, with the depths at which each tag is open."""
 
-    def __init__(self) -> None:
+    def __init__(self, sheet: StyleSheet):
         self.root = Element("")
+        self.sheets: list[str] = []
+        self._sheet = sheet
         self._stack = [self.root]
         self._depths: dict[str, list[int]] = defaultdict(list)
 
     def text(self, text: str) -> None:
         parent = self._stack[-1]
-        if text and parent.visible and not _is_folded(parent):
+        if parent.tag == "style" and "template" not in self._depths:
+            always = parent.attributes.get("media", "").lower() in ("", "all", "screen")
+            self.sheets.append(text if always else f"@media {{{text}}}")
+        elif text and parent.visible and not _is_folded(parent):
             opens_block = parent.tag in _PREFORMATTED and not parent.children
             parent.children.append(text.removeprefix("\n") if opens_block else text)
 
@@ -124,7 +138,7 @@ class _Builder:
             self._pop_to(self._innermost(_TABLE_SCOPE | _TABLE_PARTS) + 1)
             if tag in CELLS and self._stack[-1].tag != "tr":
                 self._push(Element("tr"))
-        self._push(_element(tag, attributes))
+        self._push(_element(tag, attributes, self._sheet))
         if tag in _VOID or (attributes.endswith("/") and self._innermost({"math", "svg"})):
             self._pop_to(len(self._stack) - 1)
             return False
@@ -165,7 +179,7 @@ class _Builder:
     def _push(self, element: Element) -> None:
         parent, style = self._stack[-1], element.style
         visibility = style.get("visibility", "visible" if parent.visible else "hidden")
-        element.visible = visibility not in ("hidden", "collapse")
+        element.visible = visibility not in HIDING["visibility"]
         usual = "pre" if parent.preformatted or element.tag in _PREFORMATTED else "normal"
         element.preformatted = style.get("white-space", usual).startswith("pre")
         if _is_displayed(element) and (element.tag == "summary" or not _is_folded(parent)):
@@ -179,22 +193,20 @@ class _Builder:
         self._stack.append(element)
 
 
-def _element(tag: str, attribute_text: str) -> Element:
-    element = Element(tag)
+def _element(tag: str, attribute_text: str, sheet: StyleSheet) -> Element:
+    attributes: dict[str, str] = {}
     for name, *values in _ATTRIBUTE.findall(attribute_text):
-        element.attributes.setdefault(name.lower(), "".join(values))
-    if style := element.attributes.get("style"):
-        for declaration in style.lower().replace("!important", "").split(";"):
-            name, _, value = declaration.partition(":")
-            element.style[name.strip()] = value.strip()
-    return element
+        attributes.setdefault(name.lower(), "".join(values))
+    # A rule hides a whole page only until a script has loaded.
+    rules = StyleSheet() if tag in ("body", "html") else sheet
+    return Element(tag, attributes, rules.style_of(tag, attributes))
 
 
 def _is_displayed(element: Element) -> bool:
     return not (
         element.tag in _NEVER_SHOWN
         or "hidden" in element.attributes
-        or element.style.get("display") == "none"
+        or element.style.get("display") in HIDING["display"]
         or (element.tag == "dialog" and "open" not in element.attributes)
     )
 

@@ -45,6 +45,21 @@ HIDING = [
     "<template><table><td>no</template><svg><title/><desc>no</desc></svg>yes",
     "<table><tr hidden><td>no<tr><td>yes</table>",
     "<html><body></body></html>yes",
+    "<p class='a b'>no<p id=c>no<p class=B>yes<style>.b, P#c { display: none }</style>",
+    "<style>#a{display:block} .b{display:none}</style><p class=b>no<p class=b id=a>yes",
+    "<style>.a{display:block}</style><style>.b{display:none</style><p class='b a'>no</p>yes",
+    "<style>p{display:none} i{display:none!important}</style><p style=display:block>yes<i "
+    "style=display:inline>no",
+    "<style>@import 'a;{'; /* b{display:none} */ p{visibility:hidden} b{visibility:visible}</style>"
+    "<p>no<b>yes",
+    "<style>@media print{p{display:none}} div p, p:hover, p.a.b{display:none}</style>"
+    "<p class=a>yes",
+    "<style media=print>p{display:none}</style><template><style>p{display:none}</style></template>"
+    "<!-- <style>p{display:none}</style> --><p>yes",
+    "<style>.tab{display:none} .open > .tab{display:flex}</style><div class=open><p class=tab>yes",
+    r"<style>.off{display:none} @media (width>9px){.md\:on{display:flex}}</style><p class='off "
+    "md:on'>yes",
+    "<style>body{display:none}</style><body>yes",
 ]
 SHOWING_TAGS = (
     "p div b li ul ol table tr td th tbody caption br pre h1 dd blockquote select".split()
@@ -76,6 +91,11 @@ def test_any_depth_is_rendered_whole(opening):
     assert text.count("x") == 3000
 
 
+@given(st.lists(st.sampled_from([*"{};,:'\"@.#*> p", "/*", "*/", "display:", "none", "!"])))
+def test_any_style_sheet_is_survived_and_can_only_hide(parts):
+    assert render(f"a<style>{''.join(parts)}</style><p>b") in ("a", "a\n\nb")
+
+
 def test_a_long_cell_is_whole_but_does_not_pad_its_column():
     text = render(f"<table><td>{'x' * 10_000}<td>y" + "<tr><td>a<td>b" * 1000)
     assert text.startswith("x" * 10_000 + "  y\n")
