@@ -6,10 +6,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from itertools import islice
+from threading import Lock
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -148,18 +149,42 @@ def scratch_schema(spark: SparkSession, label: str) -> SchemaName:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
+    """Change session settings for the length of a block.
+
+    The blocks of several threads may end in any order: the latest one that is still open decides,
+    and the session gets its own value back after the last.
+    """
+    with ExitStack() as stack:
         for key, value in values.items():
-            spark.conf.set(key, value)
+            stack.enter_context(_setting(spark, key, value))
+        yield
+
+
+# For each changed setting of a session: its own value under None, then that of each open block.
+_HELD: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_HELD_LOCK = Lock()
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _HELD_LOCK:
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        held = _HELD.setdefault((spark, key), {None: before})
+        held[block] = value
+    try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
+        with _HELD_LOCK:
+            del held[block]
+            *earlier, latest = held.values()
+            if not earlier:
+                del _HELD[spark, key]
+            if latest is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, latest)
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """Steps that run side by side, and what they leave behind."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from threading import Barrier
 
@@ -98,3 +99,15 @@ def test_a_stored_result_outlives_what_was_stored_on_the_way(spark):
 
     assert runtime.store_result(spark, job).count() == 3
     assert not Path(spent[0].folder.path.removeprefix("file:")).exists()
+
+
+def test_jobs_that_overlap_keep_their_settings_and_leave_none_behind(spark):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(runtime.settings(spark, {key: "3"}))
+        second.enter_context(runtime.settings(spark, {key: "5"}))
+        first.close()
+        assert spark.conf.get(key) == "5"
+
+    assert spark.conf.get(key) == before
