@@ -6,16 +6,16 @@ memory. ``id_array`` unpacks them.
 
 from __future__ import annotations
 
-import json
 import os
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.llm.batches import derive, other_columns
-from tableferry.llm.bpe_codec import Codec, check_supported
+from tableferry.llm.bpe_codec import Codec
 from tableferry.llm.frames import whole_text
 
 ID_BYTES = 4
@@ -27,18 +27,21 @@ def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -
 
 
 class SharedCodec:
-    """A tokenizer file, read where the application starts and sent to each executor once."""
+    """The codec of a tokenizer file, built once by the application and sent to each executor.
+
+    Parsing the file leaves a process far larger than the codec is, so no worker does that.
+    """
 
     def __init__(self, spark: SparkSession, file: str | Path):
-        content = Path(file).read_text(encoding="utf-8")
-        check_supported(json.loads(content))
-        self._shared = spark.sparkContext.broadcast({"content": content})
+        codec = Codec(Path(file).read_text(encoding="utf-8"))
+        # Unlike the pickle of a broadcast, this one carries the codec's code with it.
+        self._shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(codec)})
 
     def get(self) -> Codec:
         """The codec of this worker process. It keeps what it has memorised from task to task."""
         held = self._shared.value
         if "codec" not in held:
-            held["codec"] = Codec(held["content"])
+            held["codec"] = cloudpickle.loads(held.pop("pickled"))
         return held["codec"]
 
 

@@ -41,7 +41,7 @@ _IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _MAY_START_SPACE = _IS_ASCII_SPACE | np.isin(np.arange(256), list(b"\xc2\xe1\xe2\xe3"))
 
 _GONE = -1
-MEMO_BYTES = 32 * 2**20
+MEMO_BYTES = 8 * 2**20
 _KEYS_AT_ONCE = 2**15
 
 
@@ -73,7 +73,7 @@ def merge_symbols(
     return [symbol for symbol in symbols if symbol != _GONE]
 
 
-def check_supported(spec: dict) -> None:
+def _check_supported(spec: dict) -> None:
     """Raise ``ValueError`` for a tokenizer file that ``Codec`` would not follow exactly."""
     model, steps = spec["model"], _steps(spec)
     kinds = {step["type"] for step in steps}
@@ -106,6 +106,7 @@ class Codec:
 
     def __init__(self, file_content: str):
         spec = json.loads(file_content)
+        _check_supported(spec)
         model, alphabet = spec["model"], _byte_alphabet()
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
@@ -118,7 +119,7 @@ class Codec:
         # White space before an added token is cut as at the end of a text, so it stays in one word.
         firsts = [text.encode()[0] for text in added]
         self._starts_word = ~(_MAY_START_SPACE | np.isin(np.arange(256), firsts))
-        self._words, self._pieces = _Memo(self._encode_words), _Memo(self._encode_pieces)
+        self._words, self._pieces = _Memo(), _Memo()
 
         self._joins_bytes = spec["decoder"] is not None
         to_bytes = {ord(letter): byte for byte, letter in enumerate(alphabet)}
@@ -140,7 +141,7 @@ class Codec:
         cuts[text_starts - 1] = False  # What follows a text's last byte belongs to the next text.
         cuts[text_starts] = True
         word_starts = np.flatnonzero(cuts)
-        ids = self._words.get(cut_bytes(data, word_starts))
+        ids = self._words.get(cut_bytes(data, word_starts), self._encode_words)
         return _concatenated(ids, np.searchsorted(word_starts, text_starts))
 
     def decode(self, packed: pa.BinaryArray) -> pa.Array:
@@ -158,7 +159,8 @@ class Codec:
     def _encode_words(self, words: list[bytes]) -> pa.BinaryArray:
         split = [self._splitter.pieces(word.decode(errors="replace")) for word in words]
         pieces = pa.array(split, pa.list_(pa.binary()))
-        return _concatenated(self._pieces.get(pieces.flatten()), offsets_of(pieces))
+        ids = self._pieces.get(pieces.flatten(), self._encode_pieces)
+        return _concatenated(ids, offsets_of(pieces))
 
     def _encode_pieces(self, pieces: list[bytes]) -> pa.BinaryArray:
         return pa.array([self._encode_piece(piece) for piece in pieces], pa.binary())
@@ -207,13 +209,19 @@ class _Splitter:
 
 
 class _Memo:
-    """Remembers a function of byte strings until it is full; by then it knows the common ones."""
+    """Remembers a function of byte strings. When it is full, it forgets the half used least.
 
-    def __init__(self, compute: Callable[[list[bytes]], pa.BinaryArray]):
-        self._compute = compute
+    It does not hold that function: a reference back to the codec would keep both in a worker's
+    memory after their job, until a full garbage collection.
+    """
+
+    def __init__(self) -> None:
         self._keys = self._values = pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int32)
 
-    def get(self, keys: pa.BinaryArray) -> pa.BinaryArray:
+    def get(
+        self, keys: pa.BinaryArray, compute: Callable[[list[bytes]], pa.BinaryArray]
+    ) -> pa.BinaryArray:
         coded = keys.dictionary_encode()
         asked = pc.index_in(self._keys, coded.dictionary).fill_null(-1).to_numpy()
         slots = np.full(len(coded.dictionary), -1)
@@ -221,10 +229,19 @@ class _Memo:
         new = coded.dictionary.filter(slots < 0)
         slots[slots < 0] = len(self._keys) + np.arange(len(new))
         parts = (new[at : at + _KEYS_AT_ONCE] for at in range(0, len(new), _KEYS_AT_ONCE))
-        values = pa.concat_arrays([self._values, *(self._compute(p.to_pylist()) for p in parts)])
-        if self._keys.nbytes + new.nbytes + values.nbytes <= MEMO_BYTES:
-            self._keys, self._values = pa.concat_arrays([self._keys, new]), values
-        return values.take(slots).take(coded.indices)
+        self._values = pa.concat_arrays([self._values, *(compute(p.to_pylist()) for p in parts)])
+        self._keys = pa.concat_arrays([self._keys, new])
+        self._uses = np.pad(self._uses + (asked >= 0), (0, len(new)))
+        found = self._values.take(slots).take(coded.indices)
+        while len(self._keys) and self._keys.nbytes + self._values.nbytes > MEMO_BYTES:
+            self._forget_half()
+        return found
+
+    def _forget_half(self) -> None:
+        """Past uses lose half their weight, so the memo follows a change of language or topic."""
+        kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
+        self._keys, self._values = self._keys.take(kept), self._values.take(kept)
+        self._uses = self._uses[kept] // 2
 
 
 def _concatenated(parts: pa.BinaryArray, starts: np.ndarray) -> pa.BinaryArray:

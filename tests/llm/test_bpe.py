@@ -1,5 +1,6 @@
 import hashlib
 import json
+import weakref
 from functools import cache
 
 import numpy as np
@@ -59,6 +60,28 @@ def test_one_very_long_word_and_a_full_memo(monkeypatch):
     assert_agrees(FILES[0], ["a" * 50_001 + "banana" * 5_000, "not remembered " * 20_000])
 
 
+def test_a_full_memo_learns_a_word_that_becomes_common_later(monkeypatch):
+    monkeypatch.setattr(bpe_codec, "MEMO_BYTES", 2000)
+    memo, computed = bpe_codec._Memo(), []
+
+    def upper(keys):
+        computed.extend(keys)
+        return pa.array([key.upper() for key in keys])
+
+    for portion in range(100):
+        keys = [b"rare %d %d" % (portion, n) for n in range(5)] + [b"common"] * (portion >= 50)
+        assert memo.get(pa.array(keys), upper).to_pylist() == [key.upper() for key in keys]
+    assert computed.count(b"common") <= 2
+
+
+def test_a_codec_is_freed_as_soon_as_its_job_lets_go_of_it():
+    codec = bpe_codec.Codec(bpe.tokenizer_file().read_text(encoding="utf-8"))
+    codec.encode(pa.array(["some words"]))
+    watched = weakref.ref(codec)
+    del codec
+    assert watched() is None
+
+
 def test_odd_rows_make_the_round_trip(spark):
     file = bpe.tokenizer_file("byte_bpe_50k.json")
     rows = [(1, None), (2, ""), (None, " two\n\nlines "), (3, "é😀"), (3, "é😀")]
