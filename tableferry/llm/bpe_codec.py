@@ -7,7 +7,9 @@ piece is merged once, and its ids are then copied to wherever it occurs.
 from __future__ import annotations
 
 import json
+import string
 import struct
+import zlib
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -36,39 +38,42 @@ _WORDWISE_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False},
 )
 
+# Nearly all words of Latin script are one piece, in which normalising can only lower A to Z.
+_PLAIN_WORD = "^ ?[A-Za-zß-öø-ÿ]+$"
+
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # In UTF-8, any other white space starts with one of these four bytes.
 _MAY_START_SPACE = _IS_ASCII_SPACE | np.isin(np.arange(256), list(b"\xc2\xe1\xe2\xe3"))
 
 _GONE = -1
-MEMO_BYTES = 8 * 2**20
+MEMO_BYTES = 16 * 2**20
 _KEYS_AT_ONCE = 2**15
 
 
-def merge_symbols(
-    symbols: list[int], ranks: dict[tuple[int, int], int], merged: list[int]
-) -> list[int]:
+def merge_symbols(symbols: list[int], ranks: list[dict[int, int]], merged: list[int]) -> list[int]:
     """Apply merges, lowest rank first and leftmost among equals, in O(n log n).
 
     The symbols form a doubly linked list. A heap holds the rank and place of each mergeable pair;
-    an entry is stale, and skipped, if that pair no longer stands there.
+    an entry is stale, and skipped, if that pair no longer stands there. ``ranks[left][right]`` is
+    the rank of a pair, and ``ranks[_GONE]`` is empty.
     """
-    queue = [(ranks[pair], at) for at, pair in enumerate(pairwise(symbols)) if pair in ranks]
+    queue = [(ranks[a][b], at) for at, (a, b) in enumerate(pairwise(symbols)) if b in ranks[a]]
     heapify(queue)
     symbols = [*symbols, _GONE]
     before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
     while queue:
         rank, left = heappop(queue)
         right = after[left]
-        if ranks.get((symbols[left], symbols[right])) != rank:
+        if ranks[symbols[left]].get(symbols[right]) != rank:
             continue
         symbol = symbols[left] = merged[rank]
         symbols[right] = _GONE
         previous, following = before[left], after[right]
         after[left], before[following] = following, left
-        if (rank := ranks.get((symbols[previous], symbol))) is not None:
+        if (rank := ranks[symbols[previous]].get(symbol)) is not None:
             heappush(queue, (rank, previous))
-        if (rank := ranks.get((symbol, symbols[following]))) is not None:
+        if (rank := ranks[symbol].get(symbols[following])) is not None:
             heappush(queue, (rank, left))
     return [symbol for symbol in symbols if symbol != _GONE]
 
@@ -110,7 +115,7 @@ class Codec:
         model, alphabet = spec["model"], _byte_alphabet()
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
+        self._ranks = _rank_table(ids, pairs)
         self._merged = [ids[left + right] for left, right in pairs]
         self._inner_ids = [ids[letter] for letter in alphabet]
         self._final_ids = [ids[letter + word_end] for letter in alphabet]
@@ -119,7 +124,9 @@ class Codec:
         # White space before an added token is cut as at the end of a text, so it stays in one word.
         firsts = [text.encode()[0] for text in added]
         self._starts_word = ~(_MAY_START_SPACE | np.isin(np.arange(256), firsts))
-        self._words, self._pieces = _Memo(), _Memo()
+        marks = set(string.punctuation).difference(*added)
+        self._ends_letters = np.isin(np.arange(256), list(map(ord, marks)))
+        self._words, self._pieces = _Memo(share=0.25), _Memo(share=0.75)
 
         self._joins_bytes = spec["decoder"] is not None
         to_bytes = {ord(letter): byte for byte, letter in enumerate(alphabet)}
@@ -140,8 +147,12 @@ class Codec:
         cuts[spaces] = _IS_ASCII_SPACE[data[spaces]] & self._starts_word[data[spaces + 1]]
         cuts[text_starts - 1] = False  # What follows a text's last byte belongs to the next text.
         cuts[text_starts] = True
+        # Nor does a piece go on from a letter to a punctuation mark, unless an added token does.
+        marks = np.flatnonzero(self._ends_letters[data[1:]]) + 1
+        cuts[marks] |= _IS_ASCII_LETTER[data[marks - 1]]
         word_starts = np.flatnonzero(cuts)
-        ids = self._words.get(cut_bytes(data, word_starts), self._encode_words)
+        words = cut_bytes(data, word_starts).dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
         return _concatenated(ids, np.searchsorted(word_starts, text_starts))
 
     def decode(self, packed: pa.BinaryArray) -> pa.Array:
@@ -156,7 +167,17 @@ class Codec:
         joined = _concatenated(tokens, starts).to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
-    def _encode_words(self, words: list[bytes]) -> pa.BinaryArray:
+    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        is_plain = np.asarray(pc.match_substring_regex(words.view(pa.string()), _PLAIN_WORD))
+        plain = self._splitter.plain_pieces(words.filter(is_plain))
+        found = [
+            self._words.get(words.filter(~is_plain), self._split_and_encode),
+            self._pieces.get(plain, self._encode_pieces),
+        ]
+        places = np.where(is_plain, len(found[0]) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays(found).take(places)
+
+    def _split_and_encode(self, words: list[bytes]) -> pa.BinaryArray:
         split = [self._splitter.pieces(word.decode(errors="replace")) for word in words]
         pieces = pa.array(split, pa.list_(pa.binary()))
         ids = self._pieces.get(pieces.flatten(), self._encode_pieces)
@@ -182,8 +203,8 @@ class _Splitter:
 
     def __init__(self, spec: dict, added: dict[str, int]):
         kinds = {step["type"] for step in _steps(spec)}
-        self._lowers = "Lowercase" in kinds
-        self._pattern = regex.compile(_WORD_PATTERN if "Split" in kinds else _BYTE_LEVEL_PATTERN)
+        self._lowers, self._drops_spaces = "Lowercase" in kinds, "Split" in kinds
+        self._pattern = regex.compile(_WORD_PATTERN if self._drops_spaces else _BYTE_LEVEL_PATTERN)
         self._added = {text: self.ADDED + struct.pack("<I", n) for text, n in added.items()}
         any_added = "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) or "(?!)"
         self._around_added = regex.compile(f"({any_added})")
@@ -192,6 +213,13 @@ class _Splitter:
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self._steps = Tokenizer.from_str(json.dumps(spec | no_model))
 
+    def plain_pieces(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The one piece of each word that matches ``_PLAIN_WORD``."""
+        pieces = words.view(pa.string())
+        if self._drops_spaces:
+            pieces = pc.ascii_ltrim_whitespace(pieces)
+        return (pc.ascii_lower(pieces) if self._lowers else pieces).view(pa.binary())
+
     def pieces(self, word: str) -> list[bytes]:
         if self._unusual.search(word):
             return [piece for part in self._around_added.split(word) for piece in self._cut(part)]
@@ -215,33 +243,65 @@ class _Memo:
     memory after their job, until a full garbage collection.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, share: float = 1.0):
+        self._share = share
         self._keys = self._values = pa.array([], pa.binary())
         self._uses = np.zeros(0, np.int32)
+        # An index: the hashes of the keys in ascending order, and the slot of each.
+        self._hashes, self._slots = np.zeros(0, np.uint32), np.zeros(0, np.int32)
 
     def get(
         self, keys: pa.BinaryArray, compute: Callable[[list[bytes]], pa.BinaryArray]
     ) -> pa.BinaryArray:
         coded = keys.dictionary_encode()
-        asked = pc.index_in(self._keys, coded.dictionary).fill_null(-1).to_numpy()
-        slots = np.full(len(coded.dictionary), -1)
-        slots[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = coded.dictionary.filter(slots < 0)
-        slots[slots < 0] = len(self._keys) + np.arange(len(new))
-        parts = (new[at : at + _KEYS_AT_ONCE] for at in range(0, len(new), _KEYS_AT_ONCE))
-        self._values = pa.concat_arrays([self._values, *(compute(p.to_pylist()) for p in parts)])
-        self._keys = pa.concat_arrays([self._keys, new])
-        self._uses = np.pad(self._uses + (asked >= 0), (0, len(new)))
+        asked = np.asarray(coded.dictionary)
+        hashes = np.fromiter(map(zlib.crc32, asked), np.uint32, len(asked))
+        slots = self._find(coded.dictionary, hashes)
+        self._uses[slots[slots >= 0]] += 1
+        new = np.flatnonzero(slots < 0)
+        for start in range(0, len(new), _KEYS_AT_ONCE):
+            part = new[start : start + _KEYS_AT_ONCE]
+            values = compute(asked[part].tolist())
+            slots[part] = self._add(coded.dictionary.take(part), hashes[part], values)
         found = self._values.take(slots).take(coded.indices)
-        while len(self._keys) and self._keys.nbytes + self._values.nbytes > MEMO_BYTES:
+        room = self._share * MEMO_BYTES
+        while len(self._keys) and self._keys.nbytes + self._values.nbytes > room:
             self._forget_half()
         return found
 
+    def _find(self, keys: pa.BinaryArray, hashes: np.ndarray) -> np.ndarray:
+        """The slot of each key, or -1. Keys are compared, so a shared hash costs only a miss."""
+        if not len(self._keys):
+            return np.full(len(keys), -1)
+        slots = self._slots.take(self._hashes.searchsorted(hashes), mode="clip")
+        return np.where(pc.equal(self._keys.take(slots), keys), slots, -1)
+
+    def _add(self, keys: pa.BinaryArray, hashes: np.ndarray, values: pa.BinaryArray) -> np.ndarray:
+        slots, order = len(self._keys) + np.arange(len(keys)), np.argsort(hashes)
+        places = self._hashes.searchsorted(hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._slots = np.insert(self._slots, places, slots[order])
+        self._keys = pa.concat_arrays([self._keys, keys])
+        self._values = pa.concat_arrays([self._values, values])
+        self._uses = np.pad(self._uses, (0, len(keys)))
+        return slots
+
     def _forget_half(self) -> None:
         """Past uses lose half their weight, so the memo follows a change of language or topic."""
-        kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
+        chosen = np.sort(np.argsort(-self._uses[self._slots])[: len(self._slots) // 2])
+        kept = self._slots[chosen]
+        self._hashes, self._slots = self._hashes[chosen], np.arange(len(kept), dtype=np.int32)
         self._keys, self._values = self._keys.take(kept), self._values.take(kept)
-        self._uses = self._uses[kept] // 2
+        self._uses = (self._uses[kept] + 1) // 2
+
+
+def _rank_table(ids: dict[str, int], pairs: list[list[str]]) -> list[dict[int, int]]:
+    """For each symbol, its partners to the right and their ranks. The last entry has none."""
+    table: list[dict[int, int]] = [{}] * (max(ids.values()) + 2)
+    for rank, (left, right) in enumerate(pairs):
+        partners = table[ids[left]] = table[ids[left]] or {}
+        partners[ids[right]] = rank
+    return table
 
 
 def _concatenated(parts: pa.BinaryArray, starts: np.ndarray) -> pa.BinaryArray:

@@ -1,6 +1,7 @@
 import hashlib
 import json
 import weakref
+import zlib
 from functools import cache
 
 import numpy as np
@@ -74,6 +75,14 @@ def test_a_full_memo_learns_a_word_that_becomes_common_later(monkeypatch):
     assert computed.count(b"common") <= 2
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_words_beside_punctuation_and_words_that_share_a_hash(name):
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    punctuated = "Don't, I'LL.. a=\u0338 x<|endoftext|>y, été."
+    for text in ("plumless", "buckeroo", "plumless", punctuated):
+        assert_agrees(name, [text, ".", "a", "'s"])
+
+
 def test_a_codec_is_freed_as_soon_as_its_job_lets_go_of_it():
     codec = bpe_codec.Codec(bpe.tokenizer_file().read_text(encoding="utf-8"))
     codec.encode(pa.array(["some words"]))
