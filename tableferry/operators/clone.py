replace_external_table: reuse row counts that are known

Symptom: Cloning or rewriting onto an external table scanned tables again just for a row count that the step before could give.
Evidence: On 783,428 shipments, 7 of 40 scans were such recounts: the source of a clone (2), the interim copy (3), and both sides of a refresh that changed nothing (2).
Fix: Verification takes the count from the earlier pass: the clone's write, the interim copy's count under its name, or the refresh's comparison. Every table that is written or renamed is still counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1150 -> 976 s, shuffle 4.61 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 3.84 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4926 -> 3958 s, shuffle 27.60 -> 27.60 GB, spill 36.53 -> 23.41 GB, read 30.21 -> 23.08 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 1107 -> 1040 MB; with hot keys, at 1 GB of input CPU 1094 -> 906 s, shuffle 4.61 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 3.82 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -111,7 +111,8 @@ def _clone(
     else:
         files = table_files(spark, source)
         size, action = files.size_in_bytes(), "replace" if existing else "create"
-        published = publish(replace(copy, files=files) if method.copy_files else copy, occupancy)
+        copy = replace(copy, files=files) if method.copy_files else copy.scanned_once()
+        published = publish(copy, occupancy)
         outcome = Outcome.verified(*published, action=action, source_bytes=size)
     _clone_load_history(spark, source.name, name, occupancy)
     stamp(spark, source.name, "cloned", name, f"{wanted.object_type.lower()} clone", began)

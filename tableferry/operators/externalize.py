@@ -19,7 +19,14 @@ from tableferry.names import (
 )
 from tableferry.operators import ddl
 from tableferry.operators.file_copy import table_files
-from tableferry.operators.publish import Copy, Swap, check_folder, folder_for, fresh_rows
+from tableferry.operators.publish import (
+    Copy,
+    Swap,
+    check_folder,
+    folder_for,
+    fresh_rows,
+    lenient_read,
+)
 from tableferry.operators.register import Registration, register_steps
 from tableferry.provenance import STAMP_KEYS
 from tableferry.reconcile.verify import assert_copy
@@ -29,9 +36,6 @@ from tableferry.sources.catalog import TableDefinition
 from tableferry.sources.exports import EXTERNAL, MANAGED
 from tableferry.sources.occupancy import Occupancy
 
-# With one of these options or session settings, a scan passes over files that it cannot read.
-_LENIENT_READS = ("ignoreCorruptFiles", "ignoreMissingFiles")
-
 
 def externalize_in_place(
     spark: SparkSession,
@@ -124,10 +128,8 @@ def _check_droppable(table: TableDefinition, occupancy: Occupancy) -> None:
 
 def _check_read_whole(spark: SparkSession, table: TableDefinition) -> None:
     """Refuse a swap in which the copy and its verification could both miss the same file."""
-    options = {key.lower(): value for key, value in table.options.items()}
-    for name in _LENIENT_READS:
-        if options.get(name.lower(), spark.conf.get(f"spark.sql.files.{name}")).lower() == "true":
-            raise ValueError(f"{table.name} cannot be swapped while {name} is on")
+    if name := lenient_read(spark, table):
+        raise ValueError(f"{table.name} cannot be swapped while {name} is on")
 
 
 def external_copy(spark: SparkSession, name: ObjectName, folder: str) -> Copy:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.errors import MigrationError
+from tableferry.functions.aggregates import total
 from tableferry.functions.rows import columns, same_key
 from tableferry.names import ObjectName
 from tableferry.operators import partitions
@@ -24,7 +25,7 @@ from tableferry.reconcile.content import fingerprints
 from tableferry.reconcile.sides import per_side, stacked
 from tableferry.reconcile.verify import assert_copy, schema_difference
 from tableferry.runs import await_turn
-from tableferry.runtime import scoped_folder, scratch_scope, store
+from tableferry.runtime import Stored, scoped_folder, scratch_scope, store
 from tableferry.sources import storage
 from tableferry.sources.catalog import TableDefinition, describe
 
@@ -62,13 +63,19 @@ def refresh_clone(
         compared = fingerprints(wanted, held, by)
     if_changed = _action("added", "dropped", "rewritten")
     action = F.when(F.col("content_match"), "kept").otherwise(if_changed)
-    changes = _stored_changes(compared, by, action)
-    touched = changes.where("_action != 'kept'").select(partitions.partition_of_row(target))
+    differs = F.col("_action") != "kept"
+    changes = _stored_changes(
+        compared, by, action, differing=F.count_if(differs), source_rows=total("rows_after")
+    )
+    touched = changes.rows.where(differs).select(partitions.partition_of_row(target))
 
     def renewed(chosen: Column) -> DataFrame:
         return Copy(source, target, wanted.where(chosen)).arranged()
 
-    return _update(changes, wanted, target, _exchange(wanted, target, touched, renewed))
+    written = _exchange(wanted, target, touched, renewed)
+    # If every partition is kept, the comparison has already counted both tables as they are now.
+    verified = None if changes.figures["differing"] else changes.figures["source_rows"]
+    return _update(changes.rows, wanted, target, written, verified)
 
 
 def _compare_touched(
@@ -127,7 +134,7 @@ def merge_changes(
     )
     # Once stored, the keys have a known size, and Spark broadcasts them only if that is small.
     action = _action("insert", "delete", "replace")
-    found = _stored_changes(differing, [*key, "_partitions"], action)
+    found = _stored_changes(differing, [*key, "_partitions"], action).rows
     changes, touched = found.drop("_partitions"), found.select(F.explode("_partitions")).distinct()
 
     def matching(rows: DataFrame, how: str) -> DataFrame:
@@ -140,10 +147,17 @@ def merge_changes(
     return _update(changes, wanted, target, _exchange(wanted, target, touched, merged))
 
 
-def _update(changes: DataFrame, wanted: DataFrame, table: TableDefinition, written: int) -> Update:
+def _update(
+    changes: DataFrame,
+    wanted: DataFrame,
+    table: TableDefinition,
+    written: int,
+    verified: int | None = None,
+) -> Update:
     """The action gets its name last, since a table may have a column that is called so too."""
-    rows = assert_copy(wanted, fresh_rows(wanted.sparkSession, table.name))
-    return Update(changes.withColumnRenamed("_action", "action"), written, rows)
+    if verified is None:
+        verified = assert_copy(wanted, fresh_rows(wanted.sparkSession, table.name))
+    return Update(changes.withColumnRenamed("_action", "action"), written, verified)
 
 
 def _action(only_in_source: str, only_in_target: str, in_both: str) -> Column:
@@ -154,10 +168,12 @@ def _action(only_in_source: str, only_in_target: str, in_both: str) -> Column:
     )
 
 
-def _stored_changes(compared: DataFrame, by: Sequence[str], action: Column) -> DataFrame:
+def _stored_changes(
+    compared: DataFrame, by: Sequence[str], action: Column, **figures: Column
+) -> Stored:
     """The comparison as a list of changes, stored before the target that it reads is altered."""
     counts = (F.col("target_rows").alias("rows_before"), F.col("source_rows").alias("rows_after"))
-    return store(compared.select(*columns(by), action.alias("_action"), *counts)).rows
+    return store(compared.select(*columns(by), action.alias("_action"), *counts), **figures)
 
 
 def _comparable_rows(

@@ -38,6 +38,9 @@ VERIFIED_ROWS = "tableferry.verified_rows"
 
 BY_FILES, BY_ROWS = "copied file by file", "copied row by row"
 
+# With one of these options or session settings, a scan passes over files that it cannot read.
+_LENIENT_READS = ("ignoreCorruptFiles", "ignoreMissingFiles")
+
 
 def fresh_rows(spark: SparkSession, name: ObjectName) -> DataFrame:
     """The rows of a table as they are on storage now, not as a cached listing has them."""
@@ -45,6 +48,15 @@ def fresh_rows(spark: SparkSession, name: ObjectName) -> DataFrame:
     return spark.table(name.sql)
 
 
+def lenient_read(spark: SparkSession, table: TableDefinition) -> str | None:
+    """The option or setting, if one is on, that lets a scan of the table miss rows."""
+    options = {key.lower(): value for key, value in table.options.items()}
+    for name in _LENIENT_READS:
+        if options.get(name.lower(), spark.conf.get(f"spark.sql.files.{name}")).lower() == "true":
+            return name
+    return None
+
+
 def declare_over_files(table: TableDefinition, rows: DataFrame) -> None:
     """Create an external table over files that already hold ``rows``, with all its partitions."""
     declared = None if table.provider in SELF_DESCRIBING else rows.schema
@@ -87,6 +99,8 @@ class Copy:
     """If given, these files of the source are copied as they are, where that is possible."""
     witness: Witness | None = None
     """If given, the target is verified against what was written, not against a second read."""
+    row_count: int | None = None
+    """If given, the rows have just been counted, and verification does not count them again."""
 
     def declare(self, table: TableDefinition) -> None:
         """Create the empty table, or none if its catalog cannot hold the whole partitioning.
@@ -132,32 +146,48 @@ class Copy:
             # is confirmed by reading the rows once more.
             with suppress(VerificationError):
                 return self.witness.assert_copy(held)
-        return assert_copy(self.rows, held, self._by_value)
+        return assert_copy(self.rows, held, self._by_value, source_rows=self.row_count)
 
     def witnessed(self) -> Copy:
         """The same copy, computing its rows only once."""
         return replace(self, witness=Witness(self.rows.schema, self._by_value))
 
+    def scanned_once(self) -> Copy:
+        """The same copy, witnessed if all rows of the source's files go straight to the writer."""
+        may_miss_rows = lenient_read(self.rows.sparkSession, self.source)
+        if self.source.provider not in PLAIN_FILES or may_miss_rows or self._is_shuffled:
+            return self
+        return self.witnessed()
+
     @property
     def _by_value(self) -> bool:
         """A text format may alter values, and is read whole for a count anyway."""
         return self.compare_values or self.target.provider in TEXT_FORMATS
 
+    @property
+    def _is_shuffled(self) -> bool:
+        if wanted := self.target.partition_columns:
+            return not (self.is_plain_scan and set(wanted) <= set(self.source.partition_columns))
+        return bool(self.target.clustering_columns)
+
     def arranged(self) -> DataFrame:
         """The rows, distributed for the target's layout. Only a new layout costs a shuffle."""
-        wanted = self.target.partition_columns
-        follows_files = self.is_plain_scan and set(wanted) <= set(self.source.partition_columns)
-        if wanted and not follows_files:
+        if not self._is_shuffled:
+            return self.rows
+        if self.target.partition_columns:
             return partitions.rebalanced(self.rows, self.target)
-        if not wanted and self.target.clustering_columns:
-            # The hash lets a very frequent value spread over neighbouring files.
-            keys = columns(self.target.clustering_columns)
-            ranged = self.rows.repartitionByRange(*keys, row_hash(self.rows.schema))
-            return ranged.sortWithinPartitions(*keys)
-        return self.rows
+        # The hash lets a very frequent value spread over neighbouring files.
+        keys = columns(self.target.clustering_columns)
+        ranged = self.rows.repartitionByRange(*keys, row_hash(self.rows.schema))
+        return ranged.sortWithinPartitions(*keys)
 
     def _outgoing(self) -> DataFrame:
-        return self.witness.watch(self.arranged()) if self.witness else self.arranged()
+        """The arranged rows. A witness stands at their source, or else right after the shuffle."""
+        if not self.witness:
+            return self.arranged()
+        if self._is_shuffled:
+            return self.witness.watch(self.arranged())
+        return replace(self, rows=self.witness.watch(self.rows)).arranged()
 
 
 def _partitioning(table: TableDefinition) -> tuple[int, int, int]:
@@ -367,11 +397,11 @@ def _via_interim(detour: _Detour, copy: Copy) -> Copy:
     if detour.helper(detour.retired):
         ddl.drop_table(spark, detour.retired)
     detour.release_name()
-    detour.finish()
+    count = detour.finish()
     interim = describe(spark, detour.name)
     files = table_files(spark, interim) if method == BY_FILES else None
     rows = spark.table(interim.name.sql)
-    return Copy(interim, copy.target, rows, copy.compare_values, files=files)
+    return Copy(interim, copy.target, rows, copy.compare_values, files=files, row_count=count)
 
 
 def _holds_folder(existing: TableDefinition, copy: Copy) -> bool:

@@ -41,19 +41,32 @@ def schema_difference(source: StructType, target: StructType, strict: bool) -> s
     return f"columns differ: {', '.join(changed)}" if changed else None
 
 
-def row_counts(source: DataFrame, target: DataFrame) -> tuple[int, int]:
-    """The row counts of both sides, from one job that reads no column."""
+def row_counts(
+    source: DataFrame, target: DataFrame, source_rows: int | None = None
+) -> tuple[int, int]:
+    """The row counts of both sides, from one job that reads no column and skips a known count."""
+    if source_rows is not None:
+        return source_rows, target.count()
     counts = stacked(source.select(), target.select()).agg(*per_side("rows", F.count_if))
     return tuple(counts.collect()[0])
 
 
-def assert_copy(source: DataFrame, target: DataFrame, compare_values: bool = False) -> int:
-    """Return the row count, or raise if columns, counts or, on request, values differ."""
+def assert_copy(
+    source: DataFrame,
+    target: DataFrame,
+    compare_values: bool = False,
+    *,
+    source_rows: int | None = None,
+) -> int:
+    """Return the row count, or raise if columns, counts or, on request, values differ.
+
+    A side whose row count is given is only read to compare values.
+    """
     assert_same_columns(source.schema, target.schema)
     if compare_values:
         found = fingerprints(source, target).collect()[0]
         return _agreed_count(found.source_rows, found.target_rows, found.content_match)
-    return _agreed_count(*row_counts(source, target), same_values=True)
+    return _agreed_count(*row_counts(source, target, source_rows), same_values=True)
 
 
 def assert_same_columns(source: StructType, target: StructType) -> None:
@@ -71,24 +84,25 @@ class Witness:
 
     def __init__(self, schema: StructType, compare_values: bool):
         self._schema = schema
-        self._hash = row_hash(schema) if compare_values else F.lit(0)
+        # A mere count adds no column, for which each row would be copied on its way to the writer.
+        self._hash = {_WITNESSED: row_hash(schema)} if compare_values else {}
         self._seen = Observation()
 
     def watch(self, rows: DataFrame) -> DataFrame:
         """The same rows, to be written with no shuffle in between, so each task counts once."""
-        hashed = rows.withColumn(_WITNESSED, self._hash)
+        hashed = rows.withColumns(self._hash)
         return hashed.observe(self._seen, *self._figures()).drop(_WITNESSED)
 
     def assert_copy(self, target: DataFrame) -> int:
         """Once the rows are written, return their count, or raise if the target differs."""
         assert_same_columns(self._schema, target.schema)
-        (held,) = target.select(self._hash.alias(_WITNESSED)).agg(*self._figures()).collect()
+        (held,) = target.withColumns(self._hash).agg(*self._figures()).collect()
         seen = self._seen.get
         return _agreed_count(seen["rows"], held.rows, seen["digest"] == held.digest)
 
-    @staticmethod
-    def _figures() -> list[Column]:
-        return [F.count("*").alias("rows"), digest(_WITNESSED).alias("digest")]
+    def _figures(self) -> list[Column]:
+        content = digest(_WITNESSED) if self._hash else F.lit("")
+        return [F.count("*").alias("rows"), content.alias("digest")]
 
 
 def _agreed_count(source_rows: int, target_rows: int, same_values: bool) -> int:
