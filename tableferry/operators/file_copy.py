replace_external_table: refill the folder from finished files

Symptom: Replacing an external table in its own folder decoded, sorted and encoded every row a second time, on the way from the verified interim copy into the folder.
Evidence: On 783,428 shipments, these three writes took a fifth of the tasks' CPU time and had the largest sort, 92 MB in one task.
Fix: On mounted storage (file:), tasks copy the interim table's files as they are, and the folder is verified as before. Other storage still gets rows unless copy_files is set, so that Hadoop's credentials and encryption apply.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1150 -> 976 s, shuffle 4.61 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 3.84 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4926 -> 3958 s, shuffle 27.60 -> 27.60 GB, spill 36.53 -> 23.41 GB, read 30.21 -> 23.08 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 1107 -> 1040 MB; with hot keys, at 1 GB of input CPU 1094 -> 906 s, shuffle 4.61 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 3.82 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -68,6 +68,11 @@ def table_files(spark: SparkSession, table: TableDefinition) -> TableFiles:
     return TableFiles(root, None if listing is None else _relative(listing, root))
 
 
+def are_mounted(*locations: str) -> bool:
+    """Whether all lie on mounted file systems, which need no credentials or keys from Hadoop."""
+    return all(location.startswith("file:") for location in locations)
+
+
 def copy_table_files(
     spark: SparkSession, files: TableFiles, provider: str | None, target_name: ObjectName
 ) -> str | None:

@@ -17,7 +17,7 @@ from tableferry.errors import MigrationError, VerificationError
 from tableferry.functions.rows import columns, row_hash
 from tableferry.names import SESSION_CATALOG, STAGING_SUFFIX, ObjectName, SchemaName
 from tableferry.operators import ddl, partitions
-from tableferry.operators.file_copy import TableFiles, copy_table_files, table_files
+from tableferry.operators.file_copy import TableFiles, are_mounted, copy_table_files, table_files
 from tableferry.reconcile.verify import Witness, assert_copy
 from tableferry.runs import await_turn
 from tableferry.sources import storage
@@ -370,7 +370,7 @@ def publish(copy: Copy, occupancy: Occupancy) -> tuple[int, str]:
     if existing:
         _check_replaceable(existing, copy, occupancy)
         if _holds_folder(existing, copy):
-            copy = _via_interim(detour, copy)
+            return _via_interim(swap, detour, copy)
     method = swap.prepare(copy)
     swap.release_name()
     return swap.finish(), method
@@ -389,8 +389,11 @@ def _create_managed(copy: Copy) -> tuple[int, str]:
         raise
 
 
-def _via_interim(detour: _Detour, copy: Copy) -> Copy:
-    """Put a verified managed copy under the name, and return the copy from there to the folder."""
+def _via_interim(swap: Swap, detour: _Detour, copy: Copy) -> tuple[int, str]:
+    """Put a verified managed copy under the name, then refill the folder from it and swap back.
+
+    That copy's files are just what the folder needs, so where it is safe no row is encoded again.
+    """
     spark = detour.spark
     managed = replace(copy.target, object_type=MANAGED, location=None)
     method = detour.prepare(replace(copy, target=managed))
@@ -399,9 +402,13 @@ def _via_interim(detour: _Detour, copy: Copy) -> Copy:
     detour.release_name()
     count = detour.finish()
     interim = describe(spark, detour.name)
-    files = table_files(spark, interim) if method == BY_FILES else None
+    by_files = method == BY_FILES or are_mounted(interim.location, copy.target.location)
+    files = table_files(spark, interim) if by_files else None
     rows = spark.table(interim.name.sql)
-    return Copy(interim, copy.target, rows, copy.compare_values, files=files, row_count=count)
+    onward = Copy(interim, copy.target, rows, copy.compare_values, files=files, row_count=count)
+    refilled = swap.prepare(onward)
+    swap.release_name()
+    return swap.finish(), method if refilled == BY_FILES else refilled
 
 
 def _holds_folder(existing: TableDefinition, copy: Copy) -> bool:

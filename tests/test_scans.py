@@ -2,14 +2,15 @@
 
 import re
 from collections import Counter
+from functools import partial
 
 import pytest
 
-from tableferry import clone_tables, runtime
-from tableferry.operators import partitions
+from tableferry import clone_tables, rewrite_tables, runtime
+from tableferry.operators import file_copy, partitions, publish
 from tableferry.operators.publish import Copy
 from tableferry.runtime import settings
-from tests.support import bag, same_rows, succeeded
+from tests.support import bag, crash, same_rows, statuses, succeeded
 
 BY_AREA = "PARTITIONED BY (area)"
 
@@ -110,7 +111,7 @@ def test_a_replacement_in_its_own_folder_counts_a_table_once_per_name(house, sca
     house.create_loads("$t.loads", f"LOCATION '{tmp_path}/loads'")
     succeeded(clone_tables(*house.route, location=str(tmp_path)))
 
-    assert scans == {"$s.loads": 1, "$t.loads_interim": 1, "$t.loads_temporary": 1, "$t.loads": 3}
+    assert scans == {"$s.loads": 1, "$t.loads_interim": 1, "$t.loads_temporary": 1, "$t.loads": 2}
     assert same_rows(house.table("$s.loads"), house.table("$t.loads"))
 
 
@@ -126,3 +127,39 @@ def test_a_folder_that_was_refilled_wrongly_does_not_get_the_name(house, monkeyp
 
     assert "the source has 6 rows, the target 5" in status.status_text
     assert same_rows(house.table("$s.loads"), house.table("$t.loads"))
+
+
+@pytest.mark.parametrize(
+    ("job", "using", "text"),
+    [(clone_tables, "parquet", "copied row by row"), (rewrite_tables, "json", "rewritten as json")],
+)
+def test_a_mounted_folder_gets_the_files_of_the_interim_copy(
+    house, monkeypatch, tmp_path, job, using, text
+):
+    house.create_loads(clauses=BY_AREA, using=using)
+    house.create_loads("$t.loads", f"PARTITIONED BY (id) LOCATION '{tmp_path}/loads'")
+    refill, interim_files = Copy.refill, set()
+
+    def noting_refill(copy, table):
+        interim_files.update(house.files("$t.loads"))
+        return refill(copy, table)
+
+    monkeypatch.setattr(Copy, "refill", noting_refill)
+
+    assert succeeded(job(*house.route, location=str(tmp_path)))["loads"].status_text == text
+    assert house.files("$t.loads").keys() == interim_files
+    assert same_rows(house.table("$s.loads"), house.table("$t.loads"))
+
+
+def test_a_failed_transfer_loses_no_row_and_other_storage_needs_none(house, monkeypatch, tmp_path):
+    house.create_loads(clauses=BY_AREA)
+    house.create_loads("$t.loads", f"LOCATION '{tmp_path}/loads'")
+    monkeypatch.setattr(file_copy, "_transfer", crash)
+
+    assert statuses(clone_tables(*house.route, location=str(tmp_path))) == [("loads", "FAILED")]
+    assert same_rows(house.table("$s.loads"), house.table("$t.loads"))
+
+    monkeypatch.setattr(publish, "are_mounted", partial(file_copy.are_mounted, "s3a://bucket"))
+    succeeded(clone_tables(*house.route, location=str(tmp_path)))
+    assert house.target_names() == ["loads"]
+    assert same_rows(house.table("$s.loads"), house.table("$t.loads"))
