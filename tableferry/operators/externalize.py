@@ -141,7 +141,7 @@ def external_copy(spark: SparkSession, name: ObjectName, folder: str) -> Copy:
         properties=ddl.clone_properties(original) | stamps,
         comment=original.comment,
     )
-    return Copy(original, wanted, fresh_rows(spark, name), compare_values=True)
+    return Copy(original, wanted, fresh_rows(spark, name), compare_values=True).scanned_once()
 
 
 def _swap(swap: Swap, folder: str, copy_files: bool) -> Outcome:
@@ -154,16 +154,36 @@ def _swap(swap: Swap, folder: str, copy_files: bool) -> Outcome:
         return Outcome("already external at this location", action="none")
     reused, method = _verify_leftover(swap, copy), "copied by an earlier run"
     if not reused:
-        files = table_files(swap.spark, copy.source) if copy_files else None
-        method = swap.prepare(replace(copy, files=files))
+        method = _prepare(swap, copy, copy_files)
     await_turn()
     # The copy saw the files of its start. A writer that was not paused may have added some since.
-    assert_copy(fresh_rows(swap.spark, swap.name), swap.spark.table(swap.staging.sql))
+    _assert_current(swap)
     swap.release_name()
     text = f"moved to {folder}, {method}{ddl.withheld_note(copy.source)}"
     return Outcome.verified(swap.finish(), text, action="resume" if reused else "replace")
 
 
+def _prepare(swap: Swap, copy: Copy, copy_files: bool) -> str:
+    """Stage and verify a new copy. Returns how it was made."""
+    list_files = partial(table_files, swap.spark, copy.source)
+    if copy_files:
+        return swap.prepare(replace(copy, files=list_files(), witness=None))
+    listed = list_files().fingerprint() if copy.witness else None
+    if listed is None:
+        return swap.prepare(replace(copy, witness=None))
+    method = swap.prepare(copy)
+    # One scan of the original is enough only if no writer has exchanged its files meanwhile.
+    if list_files().fingerprint() != listed:
+        _assert_current(swap, compare_values=True)
+    return method
+
+
+def _assert_current(swap: Swap, compare_values: bool = False) -> None:
+    """Raise if the original, as it is now, differs from its verified copy."""
+    original, staged = fresh_rows(swap.spark, swap.name), swap.spark.table(swap.staging.sql)
+    assert_copy(original, staged, compare_values, target_rows=swap.verified_rows())
+
+
 def _verify_leftover(swap: Swap, copy: Copy) -> bool:
     """Whether an earlier run left a staging copy that is complete and still current."""
     staged = swap.helper(swap.staging)

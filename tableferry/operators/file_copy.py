@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions import paths
 from tableferry.functions.aggregates import total
+from tableferry.functions.rows import digest
 from tableferry.names import SESSION_CATALOG, ObjectName
 from tableferry.operators import partitions
 from tableferry.runtime import concurrently, in_groups, store
@@ -50,6 +51,12 @@ class TableFiles:
             return None
         return 0 if self.listing is None else self.listing.agg(total("size_bytes")).first()[0]
 
+    def fingerprint(self) -> str | None:
+        """A digest of the names and sizes of all files; None if no file is known."""
+        if self.listing is None:
+            return None
+        return self.listing.agg(digest("xxhash64(path, size_bytes)")).first()[0]
+
 
 def table_files(spark: SparkSession, table: TableDefinition) -> TableFiles:
     """List the files of the table's registered partitions. No file is opened."""

@@ -141,7 +141,7 @@ class Copy:
     def verify(self, name: ObjectName) -> int:
         """Return the row count of the table, or raise if it does not hold the rows."""
         held = fresh_rows(self.rows.sparkSession, name)
-        if self.witness:
+        if self.witness and self.witness.has_watched:
             # If a format shuffles on its own, tasks that ran again are seen twice. So a mismatch
             # is confirmed by reading the rows once more.
             with suppress(VerificationError):
@@ -243,6 +243,10 @@ class Swap:
         rows = copy.verify(self.staging)
         ddl.set_properties(self.spark, self.staging, {VERIFIED_ROWS: str(rows)})
 
+    def verified_rows(self) -> int:
+        """The row count with which the staged copy has passed."""
+        return int(describe(self.spark, self.staging).properties[VERIFIED_ROWS])
+
     def prepare(self, copy: Copy) -> str:
         """Stage, verify and await the turn to publish. Returns how the copy was made.
 

@@ -42,11 +42,16 @@ def schema_difference(source: StructType, target: StructType, strict: bool) -> s
 
 
 def row_counts(
-    source: DataFrame, target: DataFrame, source_rows: int | None = None
+    source: DataFrame,
+    target: DataFrame,
+    source_rows: int | None = None,
+    target_rows: int | None = None,
 ) -> tuple[int, int]:
     """The row counts of both sides, from one job that reads no column and skips a known count."""
     if source_rows is not None:
         return source_rows, target.count()
+    if target_rows is not None:
+        return source.count(), target_rows
     counts = stacked(source.select(), target.select()).agg(*per_side("rows", F.count_if))
     return tuple(counts.collect()[0])
 
@@ -57,16 +62,17 @@ def assert_copy(
     compare_values: bool = False,
     *,
     source_rows: int | None = None,
+    target_rows: int | None = None,
 ) -> int:
     """Return the row count, or raise if columns, counts or, on request, values differ.
 
-    A side whose row count is given is only read to compare values.
+    The row count of one side may be given. That side is then only read to compare values.
     """
     assert_same_columns(source.schema, target.schema)
     if compare_values:
         found = fingerprints(source, target).collect()[0]
         return _agreed_count(found.source_rows, found.target_rows, found.content_match)
-    return _agreed_count(*row_counts(source, target, source_rows), same_values=True)
+    return _agreed_count(*row_counts(source, target, source_rows, target_rows), same_values=True)
 
 
 def assert_same_columns(source: StructType, target: StructType) -> None:
@@ -86,10 +92,16 @@ class Witness:
         self._schema = schema
         # A mere count adds no column, for which each row would be copied on its way to the writer.
         self._hash = {_WITNESSED: row_hash(schema)} if compare_values else {}
-        self._seen = Observation()
+        self._seen: Observation | None = None
+
+    @property
+    def has_watched(self) -> bool:
+        """Whether it was given rows to watch. If not, it has nothing to verify a copy against."""
+        return self._seen is not None
 
     def watch(self, rows: DataFrame) -> DataFrame:
         """The same rows, to be written with no shuffle in between, so each task counts once."""
+        self._seen = Observation()
         hashed = rows.withColumns(self._hash)
         return hashed.observe(self._seen, *self._figures()).drop(_WITNESSED)
 

@@ -6,9 +6,9 @@ from functools import partial
 
 import pytest
 
-from tableferry import clone_tables, rewrite_tables, runtime
+from tableferry import clone_tables, externalize_by_copy, rewrite_tables, runtime
 from tableferry.operators import file_copy, partitions, publish
-from tableferry.operators.publish import Copy
+from tableferry.operators.publish import Copy, Swap
 from tableferry.runtime import settings
 from tests.support import bag, crash, same_rows, statuses, succeeded
 
@@ -163,3 +163,61 @@ def test_a_failed_transfer_loses_no_row_and_other_storage_needs_none(house, monk
     succeeded(clone_tables(*house.route, location=str(tmp_path)))
     assert house.target_names() == ["loads"]
     assert same_rows(house.table("$s.loads"), house.table("$t.loads"))
+
+
+def swap(house, folder):
+    return externalize_by_copy(*house.route[:2], str(folder))
+
+
+def test_a_swap_scans_its_original_to_copy_it_and_to_count_it(house, scans, tmp_path):
+    house.create_loads(clauses=BY_AREA)
+    rows = bag(house.table("$s.loads"))
+    scans.clear()
+    succeeded(swap(house, tmp_path))
+
+    # The third scan under the name counts the copy that has taken it.
+    assert scans == {"$s.loads": 3, "$s.loads_temporary": 1}
+    assert bag(house.table("$s.loads")) == rows
+
+
+def test_a_restart_scans_the_copy_that_it_finds_once(house, scans, monkeypatch, tmp_path):
+    house.create_loads(clauses=BY_AREA)
+    with monkeypatch.context() as patch:
+        patch.setattr(Swap, "verify", crash)
+        swap(house, tmp_path)
+    scans.clear()
+    status = succeeded(swap(house, tmp_path))["loads"]
+
+    assert (status.action, status.target_rows) == ("resume", 6)
+    assert scans == {"$s.loads": 3, "$s.loads_temporary": 1}
+
+
+def test_a_swap_notices_values_that_were_overwritten_during_its_copy(house, monkeypatch, tmp_path):
+    house.create_loads(clauses=BY_AREA)
+    stage = Swap.stage
+
+    def stage_beside_a_writer(*arguments):
+        stage(*arguments)
+        house.sql("INSERT OVERWRITE $s.loads PARTITION (area = '007') VALUES (4, 0)")
+
+    monkeypatch.setattr(Swap, "stage", stage_beside_a_writer)
+
+    assert "values differ" in swap(house, tmp_path).first().status_text
+    assert bag(house.table("$s.loads").where("id = 4")) == {(4, 0, "007"): 1}
+
+
+def test_a_swap_that_loses_a_null_keeps_the_original(house, monkeypatch, tmp_path):
+    house.create_loads()
+    damage_writes(monkeypatch, lambda rows: rows.fillna("", "area"))
+
+    assert "values differ" in swap(house, tmp_path).first().status_text
+    assert house.describe("$s.loads").object_type == "MANAGED"
+
+
+def test_empty_tables_are_swapped(house, tmp_path):
+    house.sql(
+        f"CREATE TABLE $s.no_file (id INT, area STRING) USING parquet {BY_AREA}",
+        "CREATE TABLE $s.empty_file USING parquet AS SELECT * FROM $s.no_file",
+    )
+
+    assert [row.target_rows for row in succeeded(swap(house, tmp_path)).values()] == [0, 0]
